@@ -41,10 +41,10 @@ def region_segments(
             F.count_if(F.col("distance") > _EPSILON),
         ).first()
         vacant = [segment for segment in range(segments) if segment not in sizes]
-        if vacant and off_centre:
-            members = materialize(_fill_vacancies(judged, vacant))
-        elif misplaced > tolerance * sum(sizes.values()):
+        if misplaced > tolerance * sum(sizes.values()):
             members = judged.select(*REGION, F.col("nearest").alias("segment"))
+        elif vacant and off_centre:
+            members = materialize(_fill_vacancies(judged, vacant))
         else:
             return judged.select(*REGION, "fact_rows", "segment")
     raise NotConverged(f"Regions were still moving after {max_passes} passes")

@@ -18,6 +18,11 @@ def present(*columns: str) -> Column:
     return reduce(and_, (F.col(column).isNotNull() for column in columns))
 
 
+def is_finite(value: Column) -> Column:
+    """Whether a number is neither infinite nor NaN, which Spark orders above infinity."""
+    return F.abs(value) < float("inf")
+
+
 def filter_rank_band(df: DataFrame, best: int = 1, worst: int = TOP_RANKS) -> DataFrame:
     """The rows ranked from `best` to `worst`, both included."""
     return df.where(F.col("rank").between(best, worst))

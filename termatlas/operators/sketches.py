@@ -1,11 +1,11 @@
 """Approximate answers from mergeable sketches, whose size does not grow with the rows."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termatlas.functions.ranks import CHART_DEPTH
 from termatlas.operators.cleaning import coerce_dates
-from termatlas.operators.filters import filter_rank_band, present
+from termatlas.operators.filters import filter_rank_band, is_finite, present
 from termatlas.operators.joins import join_on, lookup_join
 from termatlas.operators.selections import by_period, with_periods
 from termatlas.operators.slices import display_term
@@ -71,15 +71,10 @@ def score_quantiles(observations: DataFrame, accuracy: int = 1000) -> DataFrame:
     estimates = F.percentile_approx("score", list(QUANTILES.values()), accuracy)
     return (
         filter_rank_band(observations, worst=CHART_DEPTH)
-        .where(present("country_name") & _is_finite(F.col("score")))
+        .where(present("country_name") & is_finite(F.col("score")))
         .groupBy("country_name", "rank")
         .agg(
             F.count("*").alias("scored_rows"),
             *(estimates[nth].alias(name) for nth, name in enumerate(QUANTILES)),
         )
     )
-
-
-def _is_finite(value: Column) -> Column:
-    # Spark orders NaN above infinity.
-    return F.abs(value) < float("inf")

@@ -22,7 +22,7 @@ def word_frequencies(
     """The heaviest lower-case words of each slice, with `count` and `weight` up to 1.
 
     Numbers and stop words are left out, and a plural counts as its singular where the slice has
-    both. A singular sorts before its plural, so grouping by stem and taking the smaller does that.
+    both. Grouping by stem and keeping the shorter form does that without a self-join.
     """
     words = (
         stats.select(*by, "count", F.explode(tokens(F.col("display_term"))).alias("token"))
@@ -79,8 +79,8 @@ def phrase_frequencies(
 def _word_and_pair_counts(stats: DataFrame, by: Sequence[str], stop_words: DataFrame) -> DataFrame:
     """The `count` and usual `text` of each stem (`first`) and pair of stems (`first`, `second`)."""
     split = stats.select(*by, "count", tokens(F.col("display_term")).alias("tokens"))
-    placed = split.select("*", F.posexplode("tokens").alias("place", "first_text"))
-    placed = placed.withColumn("second_text", F.get("tokens", F.col("place") + 1))
+    placed = split.select("*", F.posexplode("tokens").alias("_nth", "first_text"))
+    placed = placed.withColumn("second_text", F.get("tokens", F.col("_nth") + 1))
     stops = stop_words.select("word", F.lit(True).alias("is_stop"))
     for place in ("first", "second"):
         usable = F.col("is_stop").isNull() & ~is_number(F.col("word"))

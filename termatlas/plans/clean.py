@@ -5,16 +5,16 @@ from pyspark.sql import DataFrame
 from termatlas.operators import audits, cleaning
 from termatlas.operators.boundaries import (
     best_boundary_match,
-    country_boundaries,
     poor_match_counts,
     poor_region_matches,
 )
 from termatlas.operators.cleaning import AliasMode
 from termatlas.plans.publishing import publish_all
 from termatlas.schemas import CLEANED
+from termatlas.scratch import materialize
 from termatlas.session import run_together
 from termatlas.sources.csv_tables import scan_cleaned_csv, write_csv
-from termatlas.sources.geojson import scan_boundaries
+from termatlas.sources.files import reads_from
 
 
 def raw_audit_report(raw: DataFrame, countries: DataFrame, output: str) -> DataFrame:
@@ -33,7 +33,7 @@ def clean_export(
     observations: DataFrame,
     aliases: DataFrame,
     countries: DataFrame,
-    boundary_files: DataFrame,
+    boundaries: DataFrame,
     output: str,
     mode: AliasMode = AliasMode.LITERAL,
 ) -> DataFrame:
@@ -41,12 +41,12 @@ def clean_export(
 
     Four audits go to `cleaning_audits`. What they find changes no row and does not stop the job.
     """
-    spark = observations.sparkSession
+    spark, folder = observations.sparkSession, f"{output}/cleaned_csv"
+    if reads_from(observations, folder):
+        # The job is cleaning its own output, and must not replace it while still reading it.
+        observations = materialize(observations)
     cleaned = cleaning.clean_trends(observations, aliases, mode).select(*CLEANED.names)
-    matches = best_boundary_match(
-        cleaning.region_name_map(observations, aliases, mode),
-        country_boundaries(scan_boundaries(boundary_files), countries),
-    )
+    matches = best_boundary_match(cleaning.region_name_map(observations, aliases, mode), boundaries)
     codes = observations.select(*audits.COUNTRY_COLUMNS)
     reports = {
         "poor_match_counts": poor_match_counts(poor_region_matches(matches)),
@@ -54,7 +54,6 @@ def clean_export(
         "date_validity": audits.date_validity(observations),
         "country_code_mismatches": audits.country_code_mismatches(codes, countries),
     }
-    folder = f"{output}/cleaned_csv"
     run_together(
         spark,
         lambda: publish_all(reports, f"{output}/cleaning_audits"),

@@ -31,7 +31,7 @@ def full_refresh(
     aliases: DataFrame,
     groups: DataFrame,
     countries: DataFrame,
-    boundary_files: DataFrame,
+    boundaries: DataFrame,
     warehouse: Warehouse,
     output: str,
     mode: AliasMode = AliasMode.LITERAL,
@@ -43,7 +43,7 @@ def full_refresh(
     with _stage("extract"):
         observations = extract_csv(lines, f"{output}/extract").records.drop("file_name")
     with _stage("clean"):
-        cleaned = clean_export(observations, aliases, countries, boundary_files, output, mode)
+        cleaned = clean_export(observations, aliases, countries, boundaries, output, mode)
     with _stage("load"):
         # The CSV is parsed once; each table then reads only its own columns.
         cleaned = materialize(cleaned)

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termatlas.operators import leaderboard, selections, slices
-from termatlas.operators.boundaries import country_boundaries
 from termatlas.operators.cleaning import attach_term_groups
 from termatlas.operators.joins import join_on, lookup_join
 from termatlas.operators.word_clouds import word_frequencies
@@ -47,7 +46,7 @@ def global_report(
 def regional_report(
     requests: DataFrame,
     facts: DataFrame,
-    boundary_files: DataFrame,
+    boundaries: DataFrame,
     countries: DataFrame,
     stop_words: DataFrame,
     output: str,
@@ -58,7 +57,6 @@ def regional_report(
     `requests` maps each request to its `selection_id` and `slice_id`. `map_values` is written per
     selection, and `rank_tables` and `word_weights` per slice. A country without a map gets none.
     """
-    boundaries = country_boundaries(geojson.scan_boundaries(boundary_files), countries)
     facts, boundaries = run_together(
         facts.sparkSession,
         lambda: materialize(facts.select(*_FACT_COLUMNS)),
@@ -94,15 +92,13 @@ def boundary_report(boundary_files: DataFrame, output: str) -> DataFrame:
     return geojson.with_extent(geojson.scan_boundaries(boundary_files)).drop("properties", "geometry")
 
 
-def map_layer_export(
-    facts: DataFrame, boundary_files: DataFrame, countries: DataFrame, output: str
-) -> DataFrame:
+def map_layer_export(facts: DataFrame, boundaries: DataFrame, output: str) -> DataFrame:
     """Replace `map_layers` with each country's boundaries and leading terms, and read them back."""
     spark, folder = facts.sparkSession, f"{output}/map_layers"
     facts, boundaries = run_together(
         spark,
         lambda: materialize(facts.select(*_FACT_COLUMNS)),
-        lambda: materialize(country_boundaries(geojson.scan_boundaries(boundary_files), countries)),
+        lambda: materialize(boundaries),
     )
     coverage = selections.boundary_coverage(boundaries, selections.region_cells(facts))
     geojson.write_map_layers(selections.with_leading_term(coverage, facts), folder)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from termatlas.functions.names import ADMIN_WORDS
 from termatlas.operators import cleaning
 from termatlas.plans import clean
-from termatlas.queries.shared import region_names_of
+from termatlas.queries.shared import boundaries_of, region_names_of
 from termatlas.scratch import new_folder
 from termatlas.sources.inputs import Inputs
 
@@ -113,7 +113,7 @@ def clean_export(spark: SparkSession, data_dir: str) -> DataFrame:
         inputs["observations"],
         inputs["region_aliases"],
         inputs["country_reference"],
-        inputs["boundary_files"],
+        boundaries_of(inputs),
         new_folder(spark, "clean"),
     )
 

@@ -88,9 +88,5 @@ def boundary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def map_layer_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish a GeoJSON layer per country with each boundary's leading term, and read it back."""
     inputs = Inputs(spark, data_dir)
-    return reports.map_layer_export(
-        facts_of(inputs),
-        inputs["boundary_files"],
-        inputs["country_reference"],
-        new_folder(spark, "layers"),
-    )
+    output = new_folder(spark, "layers")
+    return reports.map_layer_export(facts_of(inputs), boundaries_of(inputs), output)

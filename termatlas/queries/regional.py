@@ -143,7 +143,7 @@ def regional_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.regional_report(
         inputs["dashboard_requests"],
         facts_of(inputs),
-        inputs["boundary_files"],
+        boundaries_of(inputs),
         inputs["country_reference"],
         inputs["stop_words"],
         new_folder(spark, "regional"),

@@ -12,6 +12,7 @@ from termatlas.queries.cleaning import (
     with_term_groups_sql,
 )
 from termatlas.queries.shared import (
+    boundaries_of,
     load_inputs_of,
     parsed_lines_of,
     region_names_of,
@@ -195,7 +196,7 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
         inputs["region_aliases"],
         inputs["term_groups"],
         inputs["country_reference"],
-        inputs["boundary_files"],
+        boundaries_of(inputs),
         scratch_warehouse(spark),
         new_folder(spark, "refresh"),
     )

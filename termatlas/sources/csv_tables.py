@@ -8,6 +8,7 @@ from termatlas import schemas
 _DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -30,5 +31,5 @@ def scan_cleaned_csv(spark: SparkSession, folder: str) -> DataFrame:
 def scan_term_groups(spark: SparkSession, path: str) -> DataFrame:
     """A term group table, bound by header name. An empty field is null and `""` is empty text."""
     # With any null token other than the empty one, Spark tells those two apart.
-    reader = spark.read.options(**_DIALECT, multiLine=True, nullValue="￿")
+    reader = spark.read.options(**_DIALECT, multiLine=True, nullValue="\uffff")
     return reader.csv(path).select(*schemas.TERM_GROUPS.names)

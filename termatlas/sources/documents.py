@@ -9,6 +9,11 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     return _as_documents(spark.read.text(folder, wholetext=True))
 
 
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The `file_name` of every non-empty file in `folder`, without reading any of them."""
+    return spark.read.format("binaryFile").load(folder).select(source_file_name())
+
+
 def watch_documents(spark: SparkSession, folder: str, files_per_batch: int = 10_000) -> DataFrame:
     """A stream of the files that appear in `folder`. A file name is taken in only once."""
     reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, fileNameOnly=True)

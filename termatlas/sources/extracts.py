@@ -42,7 +42,7 @@ NULL_TOKENS = (
 _FIELD_AND_COMMA = r'("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'
 _DECIMAL = r"\A[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]{1,2})?\z"
 _WHOLE = r"\A[+-]?[0-9]+(?:\.0*)?\z"
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 def document_lines(documents: DataFrame) -> DataFrame:

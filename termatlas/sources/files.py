@@ -1,5 +1,7 @@
 """Folder access through Hadoop's file system, so that any URI that Spark can read works."""
 
+from urllib.parse import urlsplit
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -9,6 +11,13 @@ def store_parquet(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def reads_from(df: DataFrame, folder: str) -> bool:
+    """Whether any file behind `df` lies in `folder`."""
+    system, path = _resolve(df.sparkSession, folder)
+    inside = system.makeQualified(path).toUri().getRawPath() + "/"
+    return any(urlsplit(file).path.startswith(inside) for file in df.inputFiles())
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a Hadoop glob pattern."""
     system, path = _resolve(spark, pattern)
