@@ -49,8 +49,3 @@ def most_similar(data_name: Column, choices: Column) -> Column:
 def ngrams(text: Column, n: int) -> Column:
     """Every run of `n` consecutive code points in `text`, in order and with repeats."""
     return F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{n}}}))."), 1)
-
-
-def trigram_set(text: Column) -> Column:
-    """The distinct trigrams of `text`."""
-    return F.array_distinct(ngrams(text, 3))

@@ -18,14 +18,17 @@ def blank_separated(text: Column) -> Column:
 
 def without_possessive(word: Column) -> Column:
     """`word` less one final apostrophe-s."""
-    return F.regexp_replace(word, r"'[sS]\z", "")
+    possessive = word.endswith("'s") | word.endswith("'S")
+    return F.when(possessive, F.left(word, F.length(word) - 2)).otherwise(word)
 
 
 def is_number(word: Column) -> Column:
     """Whether `word` is all decimal digits, in any script."""
-    return word.rlike(r"\A\p{Nd}+\z")
+    # Most words start with an ASCII letter, and never reach the pattern.
+    return ~word.between("A", "{") & word.rlike(r"\A\p{Nd}+\z")
 
 
 def singular(word: Column) -> Column:
     """A lower-case `word` less its final s, unless it ends in ss."""
-    return F.regexp_replace(word, r"(?<!s)s\z", "")
+    plural = word.endswith("s") & ~word.endswith("ss")
+    return F.when(plural, F.left(word, F.length(word) - 1)).otherwise(word)

@@ -49,7 +49,7 @@ def by_period(facts: DataFrame) -> DataFrame:
 
 
 def region_cells(facts: DataFrame) -> DataFrame:
-    """The `fact_rows`, `week_count` and smallest final region name of every cell."""
+    """The `fact_rows` and the smallest final region name of every cell."""
     weekly = facts.groupBy(*REGION, "region_name_final", "week").count()
     region_or_country = F.explode(F.array("region_name_norm", F.lit(None)))
     return materialize(
@@ -57,7 +57,6 @@ def region_cells(facts: DataFrame) -> DataFrame:
         .groupBy(*CELL)
         .agg(
             F.sum("count").alias("fact_rows"),
-            F.count_distinct("week").alias("week_count"),
             F.min("region_name_final").alias("region_name_final"),
         )
     )
@@ -145,10 +144,16 @@ def region_highlight(resolved: DataFrame, boundaries: DataFrame, identifier: str
 def boundary_coverage(boundaries: DataFrame, cells: DataFrame) -> DataFrame:
     """Add what choosing each boundary finds over all weeks: `exact`, `fuzzy` or `none`."""
     choices = with_wanted_key(boundaries, "boundary_name")
-    regions = cells.where(F.col("period") == ALL_WEEKS).drop("period", "region_name_final")
+    overall = F.col("period") == ALL_WEEKS
+    regions = cells.groupBy(*REGION).agg(
+        F.max(F.when(overall, F.col("fact_rows"))).alias("fact_rows"),
+        F.count_if(~overall).alias("week_count"),
+    )
     key = ["country_name", "wanted_key"]
     closest = first_per_group(
-        similar_regions(choices, regions), key, [F.desc("similarity"), F.desc("region_name_norm")]
+        similar_regions(choices, cells.where(overall)),
+        key,
+        [F.desc("similarity"), F.desc("region_name_norm")],
     )
     found = F.col("region_name_norm")
     kind = F.when(found == F.col("wanted_key"), "exact").when(found.isNotNull(), "fuzzy")

@@ -14,6 +14,8 @@ from termatlas.operators.cleaning import AliasMode, coerce_dates, name_regions,
 from termatlas.operators.filters import filter_rank_band, present
 from termatlas.operators.joins import join_on, lookup_join
 from termatlas.operators.ordering import first_per_group
+from termatlas.schemas import DATE_COLUMNS
+from termatlas.scratch import materialize
 
 REGION = ["country_name", "region_name_norm"]
 # A null region_name_norm stands for the whole country.
@@ -30,15 +32,14 @@ def rankable(observations: DataFrame) -> DataFrame:
 def ranked_facts(
     observations: DataFrame, aliases: DataFrame, mode: AliasMode = AliasMode.LITERAL
 ) -> DataFrame:
-    """The distinct top-five observations, with final region names and their match keys."""
-    return (
-        coerce_dates(rankable(observations))
-        .select(*_IDENTITY, "translate", "week", "refresh_date", "score", "rank")
-        .distinct()
-        .transform(name_regions, aliases, mode)
-        .drop("region_name_cleaned")
-        .transform(region_match_key)
-    )
+    """The distinct top-five observations, with final region names and their match keys.
+
+    The names are worked out once per region and then looked up.
+    """
+    rows, place = rankable(observations), ["country_name", "region_name"]
+    names = region_match_key(name_regions(rows.select(*place).distinct(), aliases, mode))
+    facts = coerce_dates(rows).select(*_IDENTITY, "translate", *DATE_COLUMNS, "score", "rank")
+    return lookup_join(facts.distinct(), materialize(names.drop("region_name_cleaned")), place)
 
 
 def every_slice(facts: DataFrame) -> DataFrame:

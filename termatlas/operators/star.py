@@ -64,15 +64,15 @@ def dimension_versions(
 
 
 def usual_versions(versions: DataFrame, table: str) -> DataFrame:
-    """The most frequent version of each non-null key; ties go to the smallest, nulls last."""
+    """The most frequent version of each key. Ties go to the smallest, nulls last."""
     key, columns = PRIMARY_KEYS[table], STAR_TABLES[table].names
     order = [F.desc("row_count"), *(F.asc_nulls_last(c) for c in columns if c not in key)]
-    return first_per_group(versions, key, order).where(present(*key)).select(*columns)
+    return first_per_group(versions, key, order).select(*columns)
 
 
 def mark_kept(versions: DataFrame, table: str) -> DataFrame:
     """Add `kept`: whether a version is the one that the dimension `table` stores for its key."""
-    winners = usual_versions(versions, table).withColumn("kept", F.lit(True))
+    winners = usual_versions(versions, table).withColumn("kept", present(*PRIMARY_KEYS[table]))
     # Joining on the whole version, not the key, spreads a key that has very many versions.
     return join_on(versions, winners, STAR_TABLES[table].names, "left").fillna({"kept": False})
 

@@ -79,7 +79,7 @@ def phrase_frequencies(
 def _word_and_pair_counts(stats: DataFrame, by: Sequence[str], stop_words: DataFrame) -> DataFrame:
     """The `count` and usual `text` of each stem (`first`) and pair of stems (`first`, `second`)."""
     split = stats.select(*by, "count", tokens(F.col("display_term")).alias("tokens"))
-    placed = split.select("*", F.posexplode("tokens").alias("_nth", "first_text"))
+    placed = split.select("*", F.posexplode_outer("tokens").alias("_nth", "first_text"))
     placed = placed.withColumn("second_text", F.get("tokens", F.col("_nth") + 1))
     stops = stop_words.select("word", F.lit(True).alias("is_stop"))
     for place in ("first", "second"):

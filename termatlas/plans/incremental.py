@@ -73,7 +73,7 @@ def upsert_terms(table: MergeTable, batch: int, rows: DataFrame, groups: DataFra
         initial = F.struct(*_MEANING)
     else:
         rows, initial = rows.where(present("translate")), F.lit(None)
-    offered = star.usual_versions(star.term_versions(rows, groups), "terms")
+    offered = star.usual_versions(star.term_versions(rows.where(present("term")), groups), "terms")
 
     def upsert(stored: DataFrame, new: DataFrame) -> DataFrame:
         version = F.struct(*_MEANING, "last_batch")

@@ -82,7 +82,7 @@ def publish_star(tables: Mapping[str, DataFrame], warehouse: Warehouse) -> dict[
     # At most one row per constraint.
     broken = keys.broken_constraints(staged).collect()
     if broken:
-        raise BrokenKeys("; ".join(f"{count} keys break the {name}" for name, count in broken))
+        raise BrokenKeys("; ".join(f"{name}: {count} findings" for name, count in broken))
     warehouse.publish(load_id)
     log.info("Published load %d in %s", load_id, warehouse.database)
     return staged

@@ -106,6 +106,9 @@ class MergeTable(_BatchTable):
         """Replace the partitions that `rows` fall in with `combine(their stored rows, rows)`."""
         if not self._is_due(batch):
             return
+        if not self.batches():
+            self._commit(batch, combine(self.read(), rows))
+            return
         rows.persist()
         try:
             self._commit(batch, combine(self.read(self.partitions_of(rows)), rows))

@@ -47,11 +47,13 @@ _BYTE_ORDER_MARK = "\ufeff"
 
 def document_lines(documents: DataFrame) -> DataFrame:
     """The record lines of (file_name, content) rows, each with its `header` and `line_order`."""
-    lines = F.array_remove(F.split("content", r"\r?\n"), "")
+    lines = F.array_remove(F.split(F.replace("content", F.lit("\r\n"), F.lit("\n")), "\n"), "")
+    # For a plain explode, Spark adds a filter on its input and so splits every file three times.
+    numbered = F.posexplode_outer("lines").alias("line_order", "line")
     return (
         documents.select("file_name", lines.alias("lines"))
         .withColumn("header", _header_fields(F.get("lines", 0)))
-        .select("file_name", "header", F.posexplode("lines").alias("line_order", "line"))
+        .select("file_name", "header", numbered)
         .where(F.col("line_order") > 0)
     )
 
@@ -94,16 +96,18 @@ def parse_lines(
     Unknown columns are ignored. Absent columns, missing trailing fields and unreadable numbers
     are null. A line with more fields than its header is rejected and keeps its text in `line`.
     """
-    split = lines.withColumn("fields", _fields(F.col("line")))
+
+    def text_of(name: str) -> Column:
+        return F.get("fields", F.array_position("header", name).cast("int") - 1).alias(name)
+
     rejected = F.size("fields") > F.size("header")
-    picked = split.select(
+    texts = lines.withColumn("fields", _fields(F.col("line"))).select(
         "file_name",
         "line_order",
         rejected.alias("rejected"),
         F.when(rejected, F.col("line")).alias("line"),
-        *(F.get("fields", F.array_position("header", n).cast("int") - 1).alias(n) for n in schema.names),
+        *map(text_of, schema.names),
     )
-    texts = picked.withColumns({name: _unquoted(F.col(name)) for name in schema.names})
     return texts.withColumns({field.name: _typed(field, null_tokens) for field in schema})
 
 
@@ -128,11 +132,12 @@ def scan_trends_csv(
 
 def _fields(line: Column) -> Column:
     with_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
-    return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))
+    plain = F.split(line, ",")
+    return F.when(line.contains('"'), F.transform(with_quotes, _unquoted)).otherwise(plain)
 
 
 def _header_fields(line: Column) -> Column:
-    return F.transform(_fields(F.ltrim(line, F.lit(_BYTE_ORDER_MARK))), _unquoted)
+    return _fields(F.ltrim(line, F.lit(_BYTE_ORDER_MARK)))
 
 
 def _unquoted(field: Column) -> Column:

@@ -35,7 +35,7 @@ def scan_boundaries(documents: DataFrame, pattern: str = FILE_NAME_PATTERN) -> D
     name = F.col("feature.properties.NAME_1")
     return (
         _parse(documents, pattern)
-        .select("iso3", F.posexplode("features").alias("position", "feature"))
+        .select("iso3", F.posexplode_outer("features").alias("position", "feature"))
         .where(name.isNotNull())
         .select(
             "iso3",
