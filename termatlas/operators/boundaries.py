@@ -11,6 +11,7 @@ from termatlas.functions.similarity import most_similar
 from termatlas.operators.cleaning import AliasMode, pick_alias
 from termatlas.operators.filters import present
 from termatlas.operators.joins import join_on, lookup_join, shuffle_partitions
+from termatlas.scratch import materialize
 
 GOOD_MATCH = 0.8
 # What boundary documents write for a property that has no value.
@@ -23,11 +24,9 @@ def country_boundaries(boundaries: DataFrame, countries: DataFrame) -> DataFrame
     return lookup_join(boundaries, listed, ["iso3"], "inner")
 
 
-def boundary_key_lookup(boundaries: DataFrame) -> DataFrame:
-    """The `selected_name` that each match key picks on a country's map: the last in its file."""
-    keyed = boundaries.withColumn("wanted_key", match_key(F.col("boundary_name")))
-    last = F.max_by("boundary_name", "position")
-    return keyed.groupBy("country_name", "wanted_key").agg(last.alias("selected_name"))
+def boundary_names(boundaries: DataFrame) -> DataFrame:
+    """Each country's boundary names by `position`, stored so that documents are parsed once."""
+    return materialize(boundaries.select("country_name", "position", "boundary_name"))
 
 
 def best_boundary_match(named: DataFrame, boundaries: DataFrame) -> DataFrame:

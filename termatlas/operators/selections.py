@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from termatlas.functions.names import match_key
 from termatlas.functions.similarity import name_similarity, ngrams
 from termatlas.operators import slices
-from termatlas.operators.boundaries import GOOD_MATCH, boundary_key_lookup
+from termatlas.operators.boundaries import GOOD_MATCH
 from termatlas.operators.filters import filter_rank_one, present
 from termatlas.operators.joins import join_on, lookup_join
 from termatlas.operators.ordering import first_per_group
@@ -124,6 +124,14 @@ def resolve_region(choices: DataFrame, cells: DataFrame, cutoff: float = GOOD_MA
     return resolved.withColumn("match_kind", kind).fillna({"slice_rows": 0})
 
 
+def boundary_key_lookup(choices: DataFrame, boundaries: DataFrame) -> DataFrame:
+    """Add `selected_name`: the boundary that has the wanted key, or the last of several."""
+    key = ["country_name", "wanted_key"]
+    keyed = boundaries.withColumn("wanted_key", match_key(F.col("boundary_name")))
+    last = keyed.groupBy(*key).agg(F.max_by("boundary_name", "position").alias("selected_name"))
+    return lookup_join(choices, last, key)
+
+
 def region_highlight(resolved: DataFrame, boundaries: DataFrame, identifier: str) -> DataFrame:
     """The map `value` of each boundary for each resolved choice: 0.1 where another is selected.
 
@@ -134,7 +142,7 @@ def region_highlight(resolved: DataFrame, boundaries: DataFrame, identifier: str
     names = boundaries.select("country_name", "position", "boundary_name")
     return (
         resolved.select(identifier, "country_name", wanted)
-        .transform(lookup_join, boundary_key_lookup(names), ["country_name", "wanted_key"])
+        .transform(boundary_key_lookup, names)
         .transform(lookup_join, names, ["country_name"], "inner")
         .withColumn("value", F.when(dimmed, 0.1).otherwise(1.0))
         .select(identifier, "position", "boundary_name", "value")

@@ -88,6 +88,17 @@ def publish_star(tables: Mapping[str, DataFrame], warehouse: Warehouse) -> dict[
     return staged
 
 
+def load_star(
+    observations: DataFrame,
+    aliases: DataFrame,
+    groups: DataFrame,
+    warehouse: Warehouse,
+    mode: AliasMode = AliasMode.LITERAL,
+) -> dict[str, DataFrame]:
+    """Replace the four tables of the star and return them as stored."""
+    return publish_star(build_star(observations, aliases, groups, mode).tables, warehouse)
+
+
 def load_wide_table(
     observations: DataFrame,
     aliases: DataFrame,

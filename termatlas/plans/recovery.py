@@ -6,10 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from termatlas.operators.keys import stack
-from termatlas.plans.load import build_star, publish_star, row_counts
+from termatlas.plans.load import load_star, row_counts
 from termatlas.schemas import STAR_TABLES
 from termatlas.scratch import materialize
-from termatlas.session import run_together
 from termatlas.sources.warehouse import Warehouse
 
 
@@ -41,15 +40,12 @@ def restart_drill(
 
     Returns the `visible_rows` that a reader of each table got in the `phase` stopped and restarted.
     """
-    _, second = run_together(
-        warehouse.spark,
-        lambda: publish_star(build_star(first_input, aliases, groups).tables, warehouse),
-        lambda: build_star(second_input, aliases, groups),
-    )
+    load_star(first_input, aliases, groups, warehouse)
     with suppress(LoadStopped):
-        publish_star(second.tables, StoppingWarehouse(**vars(warehouse), stop_before=stop_before))
+        stopping = StoppingWarehouse(**vars(warehouse), stop_before=stop_before)
+        load_star(second_input, aliases, groups, stopping)
     stopped = _visible_rows(warehouse)
-    publish_star(second.tables, warehouse)
+    load_star(second_input, aliases, groups, warehouse)
     return stack("phase", [("stopped", stopped), ("restarted", _visible_rows(warehouse))])
 
 

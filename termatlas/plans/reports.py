@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termatlas.operators import leaderboard, selections, slices
+from termatlas.operators.boundaries import boundary_names
 from termatlas.operators.cleaning import attach_term_groups
 from termatlas.operators.joins import join_on, lookup_join
 from termatlas.operators.word_clouds import word_frequencies
@@ -60,7 +61,7 @@ def regional_report(
     facts, boundaries = run_together(
         facts.sparkSession,
         lambda: materialize(facts.select(*_FACT_COLUMNS)),
-        lambda: materialize(boundaries.select("country_name", "position", "boundary_name")),
+        lambda: boundary_names(boundaries),
     )
     mapped = lookup_join(requests, boundaries, ["country_name"], "left_semi")
     asked = selections.as_choices(mapped).fillna({"translated": True})

@@ -67,21 +67,29 @@ FROM region_aliases r
 
 
 def boundary_key_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The boundary that each match key selects on a country's map, where names share a key too."""
-    return boundaries.boundary_key_lookup(boundaries_of(Inputs(spark, data_dir)))
+    """The boundary that each request's region names on its country's map, if any."""
+    inputs = Inputs(spark, data_dir)
+    choices = selections.with_wanted_key(inputs["dashboard_requests"])
+    found = selections.boundary_key_lookup(choices, boundaries.boundary_names(boundaries_of(inputs)))
+    return found.select("request_id", "wanted_key", "selected_name")
 
 
 BOUNDARY_KEY_LOOKUP_SQL = f"""
-SELECT country_name, {match_key_sql("boundary_name")} AS wanted_key,
-       arg_max(boundary_name, position) AS selected_name
-FROM ({COUNTRY_BOUNDARIES_SQL}) GROUP BY ALL
+SELECT request_id, wanted_key, arg_max(boundary_name, position) AS selected_name
+FROM (
+    SELECT *, if(region <> 'All Regions', {match_key_sql("region")}, NULL) AS wanted_key
+    FROM dashboard_requests
+) r
+LEFT JOIN ({COUNTRY_BOUNDARIES_SQL}) b
+  ON r.country_name = b.country_name AND wanted_key = {match_key_sql("boundary_name")}
+GROUP BY request_id, wanted_key
 """
 
 
 def boundary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every boundary, whether choosing it finds data exactly, approximately or not at all."""
     inputs = Inputs(spark, data_dir)
-    names = boundaries_of(inputs).select("country_name", "position", "boundary_name")
+    names = boundaries.boundary_names(boundaries_of(inputs))
     return selections.boundary_coverage(names, selections.region_cells(facts_of(inputs)))
 
 

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termatlas.operators import selections, slices, word_clouds
+from termatlas.operators.boundaries import boundary_names
 from termatlas.operators.slices import SLICE
 from termatlas.plans import reports
 from termatlas.queries.cleaning import CLEAN_TRENDS_SQL, match_key_sql
 from termatlas.queries.shared import boundaries_of, facts_of
-from termatlas.scratch import materialize, new_folder
+from termatlas.scratch import new_folder
 from termatlas.sources.inputs import Inputs
 
 _SLICE = ", ".join(SLICE)
@@ -133,7 +134,7 @@ def resolve_region(spark: SparkSession, data_dir: str) -> DataFrame:
 def region_highlight(spark: SparkSession, data_dir: str) -> DataFrame:
     """The map values of each request: which of its country's boundaries are highlighted."""
     inputs = Inputs(spark, data_dir)
-    boundaries = materialize(boundaries_of(inputs).drop("properties", "geometry"))
+    boundaries = boundary_names(boundaries_of(inputs))
     return selections.region_highlight(_resolved_requests(inputs), boundaries, "request_id")
 
 

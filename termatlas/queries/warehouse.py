@@ -136,8 +136,8 @@ FROM (
 
 def star_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the four tables, and join their top-five facts to country, region and term."""
-    built = load.build_star(*load_inputs_of(Inputs(spark, data_dir)))
-    return star.star_join(load.publish_star(built.tables, scratch_warehouse(spark)))
+    stored = load.load_star(*load_inputs_of(Inputs(spark, data_dir)), scratch_warehouse(spark))
+    return star.star_join(stored)
 
 
 STAR_JOIN_SQL = f"""
