@@ -28,6 +28,11 @@ def is_number(word: Column) -> Column:
     return ~word.between("A", "{") & word.rlike(r"\A\p{Nd}+\z")
 
 
+def has_other_script(text: Column) -> Column:
+    """Whether `text` has a letter from outside the Latin script."""
+    return text.rlike(r"[\p{L}&&\P{IsLatin}]")
+
+
 def singular(word: Column) -> Column:
     """A lower-case `word` less its final s, unless it ends in ss."""
     plural = word.endswith("s") & ~word.endswith("ss")

@@ -3,7 +3,7 @@
 import datetime
 import logging
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from termatlas.models.classifier import Classified, area_under_roc, fit_probability
@@ -42,7 +42,7 @@ def predict_retention(
     return Classified(scored, auc)
 
 
-def _days(first: int, last: int):
+def _days(first: int, last: int) -> WindowSpec:
     """A term's sightings in a country, from `first` to `last` days after the current one."""
     history = Window.partitionBy("country_name", "translate").orderBy(F.unix_date("week"))
     return history.rangeBetween(first, last)
@@ -58,7 +58,8 @@ def _with_context(sightings: DataFrame) -> DataFrame:
 def _with_outcome(df: DataFrame, sightings: DataFrame) -> DataFrame:
     weeks = sightings.select("country_name", F.date_sub("week", 7).alias("week")).distinct()
     followed = join_on(df, weeks.withColumn("followed", F.lit(True)), COUNTRY_WEEK, "left")
-    return followed.withColumn("stayed", F.when(F.col("followed"), F.count("*").over(_days(7, 7)) > 0))
+    seen_again = F.count("*").over(_days(7, 7)) > 0
+    return followed.withColumn("stayed", F.when(F.col("followed"), seen_again))
 
 
 def _features() -> dict[str, Column]:

@@ -46,10 +46,7 @@ def impute_scores(observations: DataFrame, folds: int = FOLDS) -> Imputed:
 
     fitted: list[str] = []
     for name, (key, shrinkage) in _EFFECTS.items():
-        per_fold = []
-        for fold in range(folds):
-            residual = F.when(F.col("fold") != fold, F.col("score") - _estimate(fitted, F.lit(fold)))
-            per_fold.append(F.sum(residual) / (F.count(residual) + shrinkage))
+        per_fold = [_mean_residual(fitted, fold, shrinkage) for fold in range(folds)]
         effects = facts.where(is_scored).groupBy(*key).agg(F.array(*per_fold).alias(name))
         facts = lookup_join(facts, materialize(effects), key, null_safe=True)
         fitted.append(name)
@@ -62,6 +59,12 @@ def impute_scores(observations: DataFrame, folds: int = FOLDS) -> Imputed:
     return Imputed(facts.select(*FACTS.names, bounded.alias("estimate")), *errors)
 
 
+def _mean_residual(effects: Sequence[str], fold: int, shrinkage: float) -> Column:
+    """What the given effects leave unexplained in a group's scores outside `fold`."""
+    residual = F.when(F.col("fold") != fold, F.col("score") - _estimate(effects, F.lit(fold)))
+    return F.sum(residual) / (F.count(residual) + shrinkage)
+
+
 def _estimate(effects: Sequence[str], fold: Column) -> Column:
     """The score according to the given effects, as they were fitted without `fold`."""
     parts = (F.coalesce(F.get(name, fold), F.lit(0.0)) for name in effects)

@@ -35,18 +35,18 @@ def region_segments(
     for _ in range(max_passes):
         # One row per segment.
         sizes = dict(members.groupBy("segment").count().collect())
-        judged = materialize(_with_nearest_centre(profiles, members, sizes, segments))
-        misplaced, off_centre = judged.agg(
+        measured = materialize(_with_nearest_centre(profiles, members, sizes, segments))
+        misplaced, off_centre = measured.agg(
             F.count_if(F.col("nearest") != F.col("segment")),
             F.count_if(F.col("distance") > _EPSILON),
         ).first()
         vacant = [segment for segment in range(segments) if segment not in sizes]
         if misplaced > tolerance * sum(sizes.values()):
-            members = judged.select(*REGION, F.col("nearest").alias("segment"))
+            members = measured.select(*REGION, F.col("nearest").alias("segment"))
         elif vacant and off_centre:
-            members = materialize(_fill_vacancies(judged, vacant))
+            members = materialize(_fill_vacancies(measured, vacant))
         else:
-            return judged.select(*REGION, "fact_rows", "segment")
+            return measured.select(*REGION, "fact_rows", "segment")
     raise NotConverged(f"Regions were still moving after {max_passes} passes")
 
 
@@ -79,9 +79,8 @@ def _with_nearest_centre(
     """Each region's squared `distance` to its own centre, and the `nearest` segment."""
     segment, weight = F.col("segment"), F.col("weight")
     placed = lookup_join(profiles, members, REGION, "inner")
-    means = [
-        F.sum(F.when(segment == n, weight).otherwise(0.0)) / sizes.get(n, 1) for n in range(segments)
-    ]
+    totals = [F.sum(F.when(segment == n, weight).otherwise(0.0)) for n in range(segments)]
+    means = [total / sizes.get(n, 1) for n, total in enumerate(totals)]
     centres = materialize(placed.groupBy("translate").agg(F.array(*means).alias("centres")))
     centre = [F.get("centres", n) for n in range(segments)]
     squares = centres.agg(*(F.sum(value * value) for value in centre)).first()
@@ -102,11 +101,12 @@ def _with_nearest_centre(
     )
 
 
-def _fill_vacancies(judged: DataFrame, vacant: list[int]) -> DataFrame:
+def _fill_vacancies(measured: DataFrame, vacant: list[int]) -> DataFrame:
     """Move the regions farthest from their centres to the empty segments, one from each segment."""
     farthest_first = [F.desc("distance"), *REGION]
-    outliers = first_per_group(judged.where(F.col("distance") > _EPSILON), ["segment"], farthest_first)
+    off_centre = measured.where(F.col("distance") > _EPSILON)
+    outliers = first_per_group(off_centre, ["segment"], farthest_first)
     vacancy = F.get(F.lit(vacant), F.row_number().over(Window.orderBy(*farthest_first)) - 1)
     moves = outliers.select(*REGION, vacancy.alias("vacancy"))
-    moved = join_on(judged, moves, REGION, "left")
+    moved = join_on(measured, moves, REGION, "left")
     return moved.select(*REGION, F.coalesce("vacancy", "segment").alias("segment"))

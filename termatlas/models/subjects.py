@@ -55,7 +55,7 @@ def subjects_of(observations: DataFrame, min_cosine: float = MIN_COSINE) -> Data
     wordings, total = materialize_counting(counted.agg(F.count("*").alias("row_count")))
     words = materialize(
         wordings.withColumn("token", F.explode(tokens(F.lower("translate"))))
-        .select("translate", "row_count", singular(without_possessive(F.col("token"))).alias("word"))
+        .select(*wordings.columns, singular(without_possessive(F.col("token"))).alias("word"))
         .where(~is_number(F.col("word")))
         .distinct()
     )

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termatlas.functions.similarity import ngrams
-from termatlas.functions.words import blank_separated
+from termatlas.functions.words import blank_separated, has_other_script
 from termatlas.operators.filters import present
 from termatlas.operators.joins import lookup_join
 from termatlas.operators.ordering import first_per_group
@@ -18,8 +18,6 @@ from termatlas.scratch import materialize
 # How many delivered rows one verdict on a translation outweighs, for it or against it.
 VERDICT_WEIGHT = 3
 
-_OTHER_SCRIPT = r"[\p{L}&&\P{IsLatin}]"
-
 
 def translate_terms(observations: DataFrame, reviews: DataFrame) -> DataFrame:
     """One `translate` per distinct non-null term, with its `row_count` and `missing_rows`.
@@ -50,17 +48,19 @@ def fill_translations(observations: DataFrame, translations: DataFrame) -> DataF
     """Fill each null or empty `translate` from `translations`. Other rows stay as they are."""
     lookup = translations.select("term", F.col("translate").alias("_found"))
     filled = F.coalesce(F.nullif("translate", F.lit("")), "_found", "translate")
-    return lookup_join(observations, lookup, ["term"]).withColumn("translate", filled).drop("_found")
+    looked_up = lookup_join(observations, lookup, ["term"])
+    return looked_up.withColumn("translate", filled).drop("_found")
 
 
 def _best_supported(seen: DataFrame, reviews: DataFrame) -> DataFrame:
     verdict = F.when(F.col("is_correct"), 1).otherwise(-1)
-    judged = reviews.where(present("is_correct")).select("term", "translate", F.lit(0), verdict)
+    decided = reviews.where(present("is_correct")).select("term", "translate", F.lit(0), verdict)
     support = F.sum("count") + VERDICT_WEIGHT * F.sum("verdict")
+    usable = (F.col("translate") != "") & ~has_other_script(F.col("translate"))
     options = (
         seen.withColumn("verdict", F.lit(0))
-        .union(judged)
-        .where(present("term") & (F.col("translate") != "") & ~F.col("translate").rlike(_OTHER_SCRIPT))
+        .union(decided)
+        .where(present("term") & usable)
         .groupBy("term", "translate")
         .agg(
             support.alias("support"),
@@ -80,28 +80,31 @@ def _usual_partners(pairs: DataFrame, sources: Column, targets: Column) -> DataF
         .groupBy("source", "target")
         .count()
     )
-    return materialize(first_per_group(counts, ["source"], [F.desc("count"), "target"]).drop("count"))
+    usual = first_per_group(counts, ["source"], [F.desc("count"), "target"])
+    return materialize(usual.drop("count"))
 
 
 def _word_by_word(terms: DataFrame, known: DataFrame) -> DataFrame:
     glossary = _usual_partners(known, *(blank_separated(F.lower(c)) for c in ("term", "translate")))
-    foreign = glossary.where(F.col("source").rlike(_OTHER_SCRIPT))
+    foreign = glossary.where(has_other_script(F.col("source")))
     alphabet = _usual_partners(foreign, ngrams(F.col("source"), 1), ngrams(F.col("target"), 1))
-    alphabet = alphabet.where(F.col("source").rlike(_OTHER_SCRIPT)).toDF("letter", "written_as")
+    alphabet = alphabet.where(has_other_script(F.col("source"))).toDF("letter", "written_as")
 
     word, piece = F.col("word"), F.col("piece")
     # A word that translates to itself keeps its capitals. An unknown one is taken letter by letter.
     translated = F.when(F.col("target") == F.col("source"), word).otherwise(F.col("target"))
     pieces = F.when(present("target"), F.array(translated)).otherwise(ngrams(word, 1))
+    pieces = F.array_append(pieces, " ")
     written = F.when(piece == F.col("letter"), F.col("written_as")).otherwise(F.upper("written_as"))
     placed = F.struct("word_no", "piece_no", F.coalesce(written, piece).alias("text"))
+    in_order = F.sort_array(F.collect_list(placed))["text"]
     return (
         terms.select("term", F.posexplode(blank_separated(F.col("term"))).alias("word_no", "word"))
         .withColumn("source", F.lower(word))
         .transform(lookup_join, glossary, ["source"])
-        .select("term", "word_no", F.posexplode(F.array_append(pieces, " ")).alias("piece_no", "piece"))
+        .select("term", "word_no", F.posexplode(pieces).alias("piece_no", "piece"))
         .withColumn("letter", F.lower(piece))
         .transform(lookup_join, alphabet, ["letter"])
         .groupBy("term")
-        .agg(F.rtrim(F.array_join(F.sort_array(F.collect_list(placed))["text"], "")).alias("translate"))
+        .agg(F.rtrim(F.array_join(in_order, "")).alias("translate"))
     )

@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termatlas.functions.words import blank_separated
+from termatlas.functions.words import blank_separated, has_other_script
 from termatlas.models.classifier import Classified, area_under_roc, fit_probability
 from termatlas.models.folds import FOLDS, term_fold
 from termatlas.scratch import materialize
@@ -42,7 +42,7 @@ def check_translations(reviews: DataFrame, folds: int = FOLDS) -> Classified:
 def _features() -> dict[str, Column]:
     term, proposal = F.col("term"), F.col("translate")
     source, target = F.col("term_words"), F.col("translate_words")
-    other_script = term.rlike(r"[\p{L}&&\P{IsLatin}]")
+    other_script = has_other_script(term)
     shared = F.size(F.array_intersect(source, target))
     added_words = F.size(target) - F.size(source)
     growth = F.log((F.length(proposal) + 1) / (F.length(term) + 1))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from termatlas.operators.charts import LISTING, listed_rows
 from termatlas.operators.cleaning import attach_term_groups
 from termatlas.operators.filters import filter_rank_band, present
-from termatlas.operators.joins import join_on, lookup_join, shuffle_partitions
+from termatlas.operators.joins import join_on, lookup_join, spread
 from termatlas.operators.ordering import top_per_group
 from termatlas.operators.slices import REGION
 from termatlas.scratch import materialize, materialize_counting
@@ -77,7 +77,8 @@ def related_terms(
         together = _with_crowded_listings(together, crowd, limit)
 
     wanted = (F.col("together") >= min_together) & (F.col("translate") != F.col("related"))
-    top = top_per_group(together.where(wanted), ["translate"], [F.desc("together"), "related"], limit)
+    closest_first = [F.desc("together"), "related"]
+    top = top_per_group(together.where(wanted), ["translate"], closest_first, limit)
     confidence = F.col("together") / F.col("count")
     return join_on(top, members.groupBy("translate").count(), ["translate"]).select(
         "translate", "related", "together", confidence.alias("confidence"), "position"
@@ -94,9 +95,9 @@ def _with_crowded_listings(together: DataFrame, crowd: DataFrame, limit: int) ->
     fingerprint = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), *LISTING)) for seed in (1, 2)))
     cohorts = materialize(crowd.groupBy("translate").agg(fingerprint.alias("cohort")))
     others = cohorts.toDF("related", "other")
-    seats = materialize(join_on(crowd, cohorts, ["translate"]).select(*LISTING, "cohort").distinct())
+    seats = materialize(join_on(crowd, cohorts, ["translate"]).drop("translate").distinct())
     overlaps = materialize(
-        seats.repartition(shuffle_partitions(seats), "cohort", *LISTING)
+        spread(seats)
         .transform(lookup_join, seats.withColumnRenamed("cohort", "other"), LISTING, "inner")
         .groupBy("cohort", "other")
         .agg(F.count("*").alias("overlap"))
@@ -121,7 +122,7 @@ def _with_crowded_listings(together: DataFrame, crowd: DataFrame, limit: int) ->
 
 
 def distinctive_region_terms(facts: DataFrame, limit: int = 5, min_rows: int = 3) -> DataFrame:
-    """The terms with the highest `lift` in each region: its share there over that in its country."""
+    """The terms with the highest `lift` in each region: their share there over the country's."""
     counts = materialize(
         facts.where(present("translate"))
         .groupBy(*REGION, "translate")
@@ -132,7 +133,8 @@ def distinctive_region_terms(facts: DataFrame, limit: int = 5, min_rows: int = 3
         return join_on(df, counts.groupBy(*by).agg(F.sum("region_rows").alias(name)), by)
 
     rows, country_rows = F.col("region_rows"), F.col("country_rows")
-    frequent = with_total(counts.where(rows >= min_rows), ["country_name", "translate"], "country_rows")
+    frequent = counts.where(rows >= min_rows)
+    frequent = with_total(frequent, ["country_name", "translate"], "country_rows")
     # Within a region, lift goes with this ratio. Its 25 decimals tell apart fractions of counts
     # in the trillions, which doubles would not.
     concentration = rows.cast("decimal(25,12)") / country_rows.cast("decimal(13,0)")

@@ -1,6 +1,8 @@
 """Data-quality audits of observations. They return their findings and never change a row."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -85,6 +87,12 @@ def region_code_mismatches(df: DataFrame) -> DataFrame:
     return df.where(_is_region_mismatch())
 
 
+def faulty_rows(raw: DataFrame, countries: DataFrame) -> DataFrame:
+    """The rows that have a bad date or fail either code check."""
+    faults = [*map(_is_bad_date, DATE_COLUMNS), _is_country_mismatch(), _is_region_mismatch()]
+    return _with_listed_code(raw, countries).where(reduce(or_, faults)).select(*raw.columns)
+
+
 def audit_summary(raw: DataFrame, countries: DataFrame) -> DataFrame:
     """The number of `findings` of every raw-data check on every column it covers, in one pass."""
     checks = {("missing", field.name): _is_missing(field) for field in raw.schema}

@@ -10,7 +10,7 @@ from termatlas.functions.names import match_key, without_white_space
 from termatlas.functions.similarity import most_similar
 from termatlas.operators.cleaning import AliasMode, pick_alias
 from termatlas.operators.filters import present
-from termatlas.operators.joins import join_on, lookup_join, shuffle_partitions
+from termatlas.operators.joins import join_on, lookup_join, spread
 from termatlas.scratch import materialize
 
 GOOD_MATCH = 0.8
@@ -42,7 +42,7 @@ def best_boundary_match(named: DataFrame, boundaries: DataFrame) -> DataFrame:
     choices = F.when(on_map, F.array(name)).otherwise(F.col("match_names"))
     return (
         join_on(names, _match_names(boundaries), ["country_name"])
-        .repartition(shuffle_partitions(names), *key)
+        .transform(spread)
         .select(*key, most_similar(name, choices).alias("match"))
         .select(*key, "match.*")
     )
@@ -64,7 +64,7 @@ def poor_match_counts(poor: DataFrame) -> DataFrame:
 
 
 def alias_audit(name_map: DataFrame, aliases: DataFrame, boundaries: DataFrame) -> DataFrame:
-    """How many rows pick each alias in either mode, and how many it sends off their country's map."""
+    """How many rows pick each alias in either mode, and how many it sends off their map."""
     picks = pick_alias(name_map, aliases, AliasMode.LITERAL).withColumnRenamed("picked", "literal")
     picks = pick_alias(picks, aliases, AliasMode.COMPACT).withColumnRenamed("picked", "compact")
     target = without_white_space(F.col("compact.canonical"))

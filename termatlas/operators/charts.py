@@ -13,6 +13,7 @@ from termatlas.functions.dates import parse_date
 from termatlas.functions.ranks import TOP_RANKS
 from termatlas.operators.cleaning import coerce_dates
 from termatlas.operators.filters import filter_rank_band, present
+from termatlas.operators.joins import lookup_join
 from termatlas.operators.ordering import group_leaders
 from termatlas.schemas import DATE, DATE_COLUMNS, DOUBLE, INT, TEXT, columns
 
@@ -46,6 +47,16 @@ def newest_publications(entries: DataFrame, newest: Sequence[str] = ("refresh_da
     return group_leaders(entries.distinct(), CHART, F.struct(*newest))
 
 
+def merge_publications(
+    stored: DataFrame, delivered: DataFrame, newest: Sequence[str] = ("refresh_date",)
+) -> DataFrame:
+    """The `newest_publications` of both. Charts that were not delivered just pass through."""
+    touched = delivered.select(*CHART).distinct()
+    contested = lookup_join(stored, touched, CHART, "left_semi").unionByName(delivered)
+    untouched = lookup_join(stored, touched, CHART, "left_anti")
+    return untouched.unionByName(newest_publications(contested, newest))
+
+
 def chart_completeness(observations: DataFrame) -> DataFrame:
     """The listings whose top five has `missing_ranks` or `contested_ranks` (several terms)."""
     claims_rank = F.col("rank").between(1, TOP_RANKS) & present("term")

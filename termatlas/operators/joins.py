@@ -1,6 +1,6 @@
 """Equi-joins that hold up when one key has a large share of the rows.
 
-Both functions keep the left side's columns in their order and add the right side's other columns.
+They all keep the left side's columns in their order and add the right side's other columns.
 """
 
 from collections.abc import Sequence
@@ -66,8 +66,19 @@ def lookup_join(
     return join_on(salted, copies, [*on, "_salt"], how, null_safe).drop("_salt")
 
 
-def shuffle_partitions(df: DataFrame) -> int:
-    """How many tasks the session of `df` spreads a shuffle over."""
+def narrowed_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Spare a later shuffle the rows that match none of `keys`, if that takes no shuffle itself."""
+    if not _fits_broadcast(keys):
+        return rows
+    return join_on(rows, F.broadcast(keys), keys.columns, "left_semi")
+
+
+def spread(df: DataFrame, *by: str) -> DataFrame:
+    """Spread few rows over all tasks ahead of costly work, which their size doesn't foretell."""
+    return df.repartition(_shuffle_partitions(df), *by)
+
+
+def _shuffle_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
@@ -79,6 +90,6 @@ def _fits_broadcast(df: DataFrame) -> bool:
 def _fan_outs(rows: DataFrame, on: Sequence[str]) -> DataFrame:
     """The hashes of the most frequent keys, each with the number of tasks to spread it over."""
     counts = rows.groupBy(F.xxhash64(*on).alias("_key_hash")).count()
-    tasks = F.least("count", F.lit(shuffle_partitions(rows))).cast("int")
+    tasks = F.least("count", F.lit(_shuffle_partitions(rows))).cast("int")
     frequent = counts.orderBy(F.desc("count"), "_key_hash").limit(SALTED_KEYS)
     return frequent.select("_key_hash", tasks.alias("_fan_out"))

@@ -12,7 +12,7 @@ from termatlas.functions.similarity import name_similarity, ngrams
 from termatlas.operators import slices
 from termatlas.operators.boundaries import GOOD_MATCH
 from termatlas.operators.filters import filter_rank_one, present
-from termatlas.operators.joins import join_on, lookup_join
+from termatlas.operators.joins import join_on, lookup_join, spread
 from termatlas.operators.ordering import first_per_group
 from termatlas.operators.slices import REGION
 from termatlas.scratch import materialize
@@ -67,14 +67,15 @@ def similar_regions(wanted: DataFrame, regions: DataFrame, cutoff: float = GOOD_
 
     Keys meet through the letter pairs they share, counting a mark at either end. M matched
     characters keep M + 1 letter pairs intact, less one for each unmatched character. That gives a
-    least number of shared pairs which no similar key misses, and only keys that reach it are scored.
+    least number of shared pairs which no similar key misses. Only keys that reach it are scored.
     """
     if not 2 / 3 < cutoff <= 1:
         raise ValueError("The cutoff must lie above 2/3, where similar keys share a letter pair")
 
     def letter_pairs(df: DataFrame, key: str) -> DataFrame:
         keys = df.select("country_name", key).distinct().where(present("country_name", key))
-        return keys.withColumn("pair", F.explode(ngrams(F.concat(F.lit("^"), key, F.lit("$")), 2)))
+        marked = F.concat(F.lit("^"), key, F.lit("$"))
+        return spread(keys, key).withColumn("pair", F.explode(ngrams(marked, 2)))
 
     lengths = F.length("wanted_key"), F.length("region_name_norm")
     total, bound = lengths[0] + lengths[1], cutoff - 1e-9

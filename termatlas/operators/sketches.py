@@ -53,15 +53,14 @@ def frequent_terms(observations: DataFrame, share: float = 0.01) -> DataFrame:
     A frequent-items sketch with k counters is off by at most 3.5 / k of the rows. The counters
     are chosen to keep that below a quarter of `share`, and the cut lies at three quarters.
     """
-    counters = int(16 / share)
-    heaviest = F.call_function("approx_top_k", F.col("translate"), F.lit(int(2 / share)), F.lit(counters))
+    reported, counters = F.lit(int(2 / share)), F.lit(int(16 / share))
+    heaviest = F.call_function("approx_top_k", F.col("translate"), reported, counters)
+    estimates = F.inline("heaviest").alias("translate", "estimated_rows")
     return (
         observations.where(present("country_name", "translate"))
         .groupBy("country_name")
         .agg(heaviest.alias("heaviest"), F.count("*").alias("country_rows"))
-        .select(
-            "country_name", F.inline("heaviest").alias("translate", "estimated_rows"), "country_rows"
-        )
+        .select("country_name", estimates, "country_rows")
         .where(F.col("estimated_rows") >= 0.75 * share * F.col("country_rows"))
     )
 

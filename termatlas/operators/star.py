@@ -89,7 +89,7 @@ def rejected_rows(versions: Mapping[str, DataFrame]) -> DataFrame:
         reason = F.when(present(*PRIMARY_KEYS[name]), "another version won").otherwise("null key")
         return versions[name].where(~F.col("kept")).select(reason.alias("reason"), "*")
 
-    return stack("table_name", ((name, rejected(name)) for name in versions)).drop("kept")
+    return stack("table_name", {name: rejected(name) for name in versions}).drop("kept")
 
 
 def distinct_facts(observations: DataFrame) -> DataFrame:

@@ -39,7 +39,7 @@ def cluster_terms(
     links = lookup_join(to_core, cores, ["text"], "inner").select("node", "other_node")
     roots = connected_components(links.where(F.col("node") < F.col("other_node")), max_passes)
 
-    reached = to_core.select("text", F.col("other_node").alias("node"), F.lit(False).alias("is_core"))
+    reached = to_core.selectExpr("text", "other_node AS node", "false AS is_core")
     labels = (
         reached.unionByName(cores.withColumn("is_core", F.lit(True)))
         .transform(lookup_join, roots, ["node"])

@@ -54,11 +54,11 @@ def phrase_frequencies(
 
     pairs = counts.where(present("second"))
     for place in ("first", "second"):
-        alone = words.select(*by, F.col("first").alias(place), F.col("count").alias(f"{place}_count"))
+        alone = words.select(*by, "first", "count").toDF(*by, place, f"{place}_count")
         pairs = join_on(pairs, alone, [*by, place])
-    totals = words.groupBy(*by).agg(F.sum("count").alias("total"))
+    pairs = join_on(pairs, words.groupBy(*by).agg(F.sum("count").alias("total")), by)
     score = _collocation_score(*map(F.col, ("count", "first_count", "second_count", "total")))
-    phrases = materialize(join_on(pairs, totals, by).where(score > min_score).select(*counts.columns))
+    phrases = materialize(pairs.where(score > min_score).select(*counts.columns))
 
     taken = (
         phrases.select(*by, "count", F.explode(F.array("first", "second")).alias("first"))

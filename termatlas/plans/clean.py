@@ -19,12 +19,14 @@ from termatlas.sources.files import reads_from
 
 def raw_audit_report(raw: DataFrame, countries: DataFrame, output: str) -> DataFrame:
     """Write the rows that fail each raw-data check, and return the findings per check."""
+    # One scan finds the rows for all three lists.
+    faulty = materialize(audits.faulty_rows(raw, countries))
     reports = {
         "summary": audits.audit_summary(raw, countries),
-        "invalid_dates": audits.invalid_dates(raw),
         "country_values": audits.distinct_values(raw),
-        "country_code_mismatches": audits.country_code_mismatches(raw, countries),
-        "region_code_mismatches": audits.region_code_mismatches(raw),
+        "invalid_dates": audits.invalid_dates(faulty),
+        "country_code_mismatches": audits.country_code_mismatches(faulty, countries),
+        "region_code_mismatches": audits.region_code_mismatches(faulty),
     }
     return publish_all(reports, f"{output}/raw_audits")["summary"]
 

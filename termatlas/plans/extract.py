@@ -34,10 +34,8 @@ def extract_csv(lines: DataFrame, output: str) -> Extract:
     `lines` comes from `extracts.folder_lines` or `extracts.document_lines`.
     """
     parsed = extracts.parse_lines(lines)
-    stored = publish_all(
-        {"records": extracts.accepted_records(parsed), "quarantine": extracts.rejected_records(parsed)},
-        output,
-    )
+    accepted, rejected = extracts.accepted_records(parsed), extracts.rejected_records(parsed)
+    stored = publish_all({"records": accepted, "quarantine": rejected}, output)
     rows_read = stored["records"].count()
     log.info("Read %d rows", rows_read)
     return Extract(stored["records"], stored["quarantine"], rows_read)

@@ -20,7 +20,7 @@ _COUNTERS = {
 def strict_load_gate(
     files: DataFrame, records: DataFrame, aliases: DataFrame, groups: DataFrame, output: str
 ) -> DataFrame:
-    """Judge each `file_name` in `files` by its own `records`, and return the verdicts.
+    """Check each `file_name` in `files` by its own `records`, and return the verdicts.
 
     A key is bad if it holds a null or has several versions within the file. Writes `bad_keys`,
     `verdicts` and, last, the wide rows of the sound files as `accepted_rows`.
@@ -30,12 +30,13 @@ def strict_load_gate(
     versions = {n: rows.select("file_name", *STAR_TABLES[n].names).distinct() for n in DIMENSIONS}
     bad_keys = publish(bad_dimension_keys(versions, by=["file_name"]), f"{output}/bad_keys")
 
+    sizes = records.groupBy("file_name").agg(F.count("*").alias("row_count"))
     faults = bad_keys.groupBy("file_name").agg(
         *(F.count_if(F.col("table_name") == table).alias(name) for table, name in _COUNTERS.items())
     )
     verdicts = publish(
         files.select("file_name")
-        .join(records.groupBy("file_name").agg(F.count("*").alias("row_count")), "file_name", "left")
+        .join(sizes, "file_name", "left")
         .join(faults, "file_name", "left")
         .fillna(0)
         .withColumn("accepted", F.greatest(*_COUNTERS.values()) == 0),

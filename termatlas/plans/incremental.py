@@ -6,6 +6,7 @@ The streaming jobs apply their micro-batches through these same functions.
 """
 
 from collections.abc import Iterator, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from termatlas.functions.dates import month_number
 from termatlas.operators import charts, star
 from termatlas.operators.cleaning import coerce_dates
 from termatlas.operators.filters import present
-from termatlas.operators.joins import join_on
+from termatlas.operators.joins import join_on, narrowed_to
 from termatlas.schemas import FACTS, INT, OBSERVATIONS, STAR_TABLES, TEXT, columns
 from termatlas.sources.batch_tables import INITIAL_BATCH, AppendTable, MergeTable
 
@@ -47,7 +48,8 @@ def unseen_facts(table: AppendTable, rows: DataFrame) -> DataFrame:
     facts = star.distinct_facts(rows)
     if not table.batches():
         return facts
-    stored = table.read(table.partitions_of(coerce_dates(rows)))
+    listings = coerce_dates(rows).select(*charts.LISTING).distinct()
+    stored = narrowed_to(table.read(table.partitions_of(listings)), listings)
     return join_on(facts, stored.select(*FACTS.names), FACTS.names, "left_anti")
 
 
@@ -114,10 +116,7 @@ def merge_latest_charts(
     """Replace every stored chart that a delivery has under the same or a later refresh date."""
     quarantine.append(batch, charts.unlisted_rows(rows))
     offered = charts.listed_rows(rows).withColumn("batch_no", _batch_no(batch))
-
-    def keep_newest(stored: DataFrame, new: DataFrame) -> DataFrame:
-        return charts.newest_publications(stored.unionByName(new), ["refresh_date", "batch_no"])
-
+    keep_newest = partial(charts.merge_publications, newest=["refresh_date", "batch_no"])
     table.merge(batch, offered.select(*table.schema.names), keep_newest)
 
 

@@ -146,5 +146,5 @@ def database_load(
 
 def row_counts(tables: Mapping[str, DataFrame], name: str) -> DataFrame:
     """One row per `table_name`, with its number of rows as `name`."""
-    counts = ((table, rows.agg(F.count("*").alias(name))) for table, rows in tables.items())
+    counts = {table: rows.agg(F.count("*").alias(name)) for table, rows in tables.items()}
     return keys.stack("table_name", counts)

@@ -46,7 +46,7 @@ def restart_drill(
         load_star(second_input, aliases, groups, stopping)
     stopped = _visible_rows(warehouse)
     load_star(second_input, aliases, groups, warehouse)
-    return stack("phase", [("stopped", stopped), ("restarted", _visible_rows(warehouse))])
+    return stack("phase", {"stopped": stopped, "restarted": _visible_rows(warehouse)})
 
 
 def _visible_rows(warehouse: Warehouse) -> DataFrame:

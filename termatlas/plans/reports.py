@@ -27,7 +27,7 @@ def grouped_rank_one_counts(observations: DataFrame, groups: DataFrame) -> DataF
 def global_report(
     observations: DataFrame, groups: DataFrame, output: str, page_size: int = leaderboard.PAGE_SIZE
 ) -> DataFrame:
-    """Write the paged `leaderboard`, the sorted `final_terms` and `term_reach`; return the first."""
+    """Write the sorted `final_terms`, `term_reach` and the paged `leaderboard`; return that."""
 
     def write_leaderboard() -> DataFrame:
         board = leaderboard.country_leaderboard(grouped_rank_one_counts(observations, groups))
@@ -78,8 +78,9 @@ def regional_report(
         .join(selections.regions_selected(facts, covered, by), by, "left")
     )
     answered = join_on(asked, chosen.join(answers, by, "left"), _SELECTION)
+    every_request = requests.select("request_id").join(answered, "request_id", "left")
     reports = {
-        "requests": _request_metrics(requests.select("request_id").join(answered, "request_id", "left")),
+        "requests": _request_metrics(every_request),
         "map_values": selections.region_highlight(chosen, boundaries, "selection_id"),
         "rank_tables": slices.best_term_ranks(shown, by),
         "word_weights": word_frequencies(stats.where("in_cloud"), by, stop_words),
@@ -90,7 +91,8 @@ def regional_report(
 def boundary_report(boundary_files: DataFrame, output: str) -> DataFrame:
     """Write the `unreadable_files`, and return every boundary with the extent a map must fit."""
     publish(geojson.unreadable_files(boundary_files), f"{output}/unreadable_files")
-    return geojson.with_extent(geojson.scan_boundaries(boundary_files)).drop("properties", "geometry")
+    boundaries = geojson.with_extent(geojson.scan_boundaries(boundary_files))
+    return boundaries.drop("properties", "geometry")
 
 
 def map_layer_export(facts: DataFrame, boundaries: DataFrame, output: str) -> DataFrame:
@@ -110,8 +112,13 @@ def map_layer_export(facts: DataFrame, boundaries: DataFrame, output: str) -> Da
 
 def _resolve_selections(asked: DataFrame, facts: DataFrame) -> DataFrame:
     """The distinct selections, resolved. Both ids are those of the first request concerned."""
-    distinct = materialize(asked.groupBy(*_SELECTION).agg(F.min("request_id").alias("selection_id")))
-    resolved = materialize(selections.resolve_region(distinct, selections.region_cells(facts)))
+    first_request = F.min("request_id").alias("selection_id")
+    distinct, cells = run_together(
+        facts.sparkSession,
+        lambda: materialize(asked.groupBy(*_SELECTION).agg(first_request)),
+        lambda: selections.region_cells(facts),
+    )
+    resolved = materialize(selections.resolve_region(distinct, cells))
     slice_ids = resolved.groupBy(*_SLICE).agg(F.min("selection_id").alias("slice_id"))
     return materialize(join_on(resolved, slice_ids, _SLICE))
 

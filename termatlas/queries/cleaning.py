@@ -107,7 +107,7 @@ JOIN ({CLEAN_REGION_NAMES_SQL}) n
 
 
 def clean_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaning job: clean, audit and publish as CSV. Returns the rows read back from the CSV."""
+    """The cleaning job: clean, audit and publish as CSV. Returns the rows as read back."""
     inputs = Inputs(spark, data_dir)
     return clean.clean_export(
         inputs["observations"],

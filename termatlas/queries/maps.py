@@ -70,7 +70,8 @@ def boundary_key_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The boundary that each request's region names on its country's map, if any."""
     inputs = Inputs(spark, data_dir)
     choices = selections.with_wanted_key(inputs["dashboard_requests"])
-    found = selections.boundary_key_lookup(choices, boundaries.boundary_names(boundaries_of(inputs)))
+    names = boundaries.boundary_names(boundaries_of(inputs))
+    found = selections.boundary_key_lookup(choices, names)
     return found.select("request_id", "wanted_key", "selected_name")
 
 

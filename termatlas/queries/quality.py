@@ -122,7 +122,8 @@ FROM (
 
 def primary_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The null and repeated dimension keys on which a strict load would fail."""
-    return keys.bad_dimension_keys(star.dimension_versions(*load_inputs_of(Inputs(spark, data_dir))))
+    versions = star.dimension_versions(*load_inputs_of(Inputs(spark, data_dir)))
+    return keys.bad_dimension_keys(versions)
 
 
 PRIMARY_KEY_VIOLATIONS_SQL = f"""
@@ -151,10 +152,12 @@ FOREIGN_KEY_VIOLATIONS_SQL = """
 SELECT 'countries' AS parent_table, * FROM observation_updates
 ANTI JOIN observations USING (country_code) WHERE country_code IS NOT NULL
 UNION ALL
-SELECT 'regions', * FROM observation_updates ANTI JOIN observations USING (region_name, country_code)
+SELECT 'regions', * FROM observation_updates
+ANTI JOIN observations USING (region_name, country_code)
 WHERE region_name IS NOT NULL AND country_code IS NOT NULL
 UNION ALL
-SELECT 'terms', * FROM observation_updates ANTI JOIN observations USING (term) WHERE term IS NOT NULL
+SELECT 'terms', * FROM observation_updates
+ANTI JOIN observations USING (term) WHERE term IS NOT NULL
 """
 
 

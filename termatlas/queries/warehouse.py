@@ -1,5 +1,7 @@
 """The warehouse: its dimensions and facts, full loads and later deliveries."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 
 from termatlas.operators import star
@@ -259,9 +261,10 @@ SELECT DISTINCT country_code, region_name, week, refresh_date, rank, term, score
 FROM ({_ALL_DELIVERIES_SQL})
 WHERE COLUMNS(['country_code', 'region_name', 'week', 'refresh_date']) IS NOT NULL
 QUALIFY 1 = rank() OVER (
-    PARTITION BY country_code, region_name, week ORDER BY refresh_date DESC, batch_no DESC NULLS LAST)
+    PARTITION BY country_code, region_name, week
+    ORDER BY refresh_date DESC, batch_no DESC NULLS LAST)
 """
 
 
-def _deliveries(inputs: Inputs):
+def _deliveries(inputs: Inputs) -> Iterator[tuple[int, DataFrame]]:
     return incremental.deliveries(inputs["observations"], inputs["observation_updates"])

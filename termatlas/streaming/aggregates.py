@@ -122,6 +122,6 @@ def _add_counts(stored: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def _best(ranked: DataFrame) -> DataFrame:
-    stats = slices.term_stats(ranked.withColumnRenamed("translate", "display_term"), ["country_name"])
-    best = slices.best_term_ranks(stats, ["country_name"])
+    shown, by = ranked.withColumnRenamed("translate", "display_term"), ["country_name"]
+    best = slices.best_term_ranks(slices.term_stats(shown, by), by)
     return best.withColumnRenamed("display_term", "translate")

@@ -80,11 +80,8 @@ class LatestCharts(StreamJob):
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         self.quarantine.append(batch, charts.unlisted_rows(rows))
-        self.table.merge(
-            batch,
-            charts.listed_rows(rows).select(*charts.ENTRIES.names),
-            lambda stored, new: charts.newest_publications(stored.unionByName(new)),
-        )
+        entries = charts.listed_rows(rows).select(*charts.ENTRIES.names)
+        self.table.merge(batch, entries, charts.merge_publications)
 
     def result(self) -> DataFrame:
         return self.table.read()

@@ -182,7 +182,7 @@ def _csv_files(chance):
         "   \n"
         "-4,.5,\"\",None"
     )
-    sound = "country_code,region_name,term,translate\nAR,Upland,weer,weather\nAR,Upland,weer,weather\n"
+    sound = "country_code,region_name,term,translate\n" + "AR,Upland,weer,weather\n" * 2
     return [
         ("usual.csv", usual),
         ("usual again+1%.csv", usual),

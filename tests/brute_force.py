@@ -105,10 +105,8 @@ def map_values(folder, country, region, kind):
     boundaries = maps_by_country(folder).get(country, [])
     by_key = {match_key(row["boundary_name"]): row["boundary_name"] for row in boundaries}
     selected = None if kind == "all" else by_key.get(match_key(region))
-    return [
-        (row["position"], row["boundary_name"], 1.0 if selected in (None, row["boundary_name"]) else 0.1)
-        for row in boundaries
-    ]
+    places = [(row["position"], row["boundary_name"]) for row in boundaries]
+    return [(position, name, 1.0 if selected in (None, name) else 0.1) for position, name in places]
 
 
 def word_cloud(texts, stop_words):

@@ -50,7 +50,8 @@ def test_bad_dates_are_located(spark, data):
 def test_streamed_files_are_extracted_and_cleaned(spark, data, tmp_path):
     read = brute_force.csv_records(data)
     result = streams.stream_csv_ingest(spark, data)
-    assert_same_rows(result.select("file_name", "term"), [(r["file_name"], r["term"]) for r in read])
+    origins = [(row["file_name"], row["term"]) for row in read]
+    assert_same_rows(result.select("file_name", "term"), origins)
     as_table = write_tables(
         tmp_path, {"observations": read, "region_aliases": sql(data, "FROM region_aliases")}
     )
@@ -85,7 +86,8 @@ def test_any_text_survives_the_cleaned_csv(spark, tmp_path):
     pieces = ['"', ",", "\\", "\n", "\r", " ", "#", "\x00", "é", "NA"]
     texts = ["".join(mix) for size in (1, 2, 3) for mix in itertools.product(pieces, repeat=size)]
     nothing = dict.fromkeys(schemas.CLEANED.names)
-    rows = [nothing | dict.fromkeys(["country_name", "term", "region_name_final"], t) for t in texts]
+    first_middle_and_last = ["country_name", "term", "region_name_final"]
+    rows = [nothing | dict.fromkeys(first_middle_and_last, text) for text in texts]
     rows += [nothing, nothing | {"week": datetime.date.min, "score": float("-inf")}]
     csv_tables.write_csv(frame(spark, rows, schemas.CLEANED), str(tmp_path))
     assert_same_rows(csv_tables.scan_cleaned_csv(spark, str(tmp_path)), rows)
@@ -120,7 +122,8 @@ def test_clean_export_audits_and_can_run_again_and_on_its_own_output(spark, awkw
 
 def test_raw_audit_writes_the_rows_behind_its_findings(spark, awkward_data, tmp_path):
     inputs = Inputs(spark, awkward_data)
-    summary = clean.raw_audit_report(inputs["observations"], inputs["country_reference"], str(tmp_path))
+    raw, countries = inputs["observations"], inputs["country_reference"]
+    summary = clean.raw_audit_report(raw, countries, str(tmp_path))
     findings = dict(summary.groupBy("check_name").sum("findings").collect())
     for check, report in {
         "invalid_date": "invalid_dates",

@@ -10,7 +10,12 @@ from termatlas.plans import gate, load, recovery, refresh
 from termatlas.queries import warehouse as queries
 from termatlas.queries.cleaning import CLEAN_EXPORT_SQL
 from termatlas.queries.leaderboard import PAGED_LEADERBOARD_SQL
-from termatlas.queries.shared import boundaries_of, load_inputs_of, parsed_lines_of, scratch_warehouse
+from termatlas.queries.shared import (
+    boundaries_of,
+    load_inputs_of,
+    parsed_lines_of,
+    scratch_warehouse,
+)
 from termatlas.sources import extracts
 from termatlas.sources.inputs import Inputs
 from termatlas.sources.jdbc import SqlDatabase
@@ -73,9 +78,11 @@ def test_a_stopped_load_stays_invisible_wherever_it_stops(spark):
 def test_broken_keys_are_not_published(spark):
     warehouse, tables = scratch_warehouse(spark), star_of(spark, "a", "b")
     tables["terms"] = tables["terms"].withColumn("term", F.lit("a"))
+    tables["trends"] = tables["trends"].withColumn("trend_id", F.lit(1))
     with pytest.raises(load.BrokenKeys) as failure:
         load.publish_star(tables, warehouse)
     assert "primary key of terms" in str(failure.value)
+    assert "primary key of trends" in str(failure.value)
     assert "foreign key from trends to terms" in str(failure.value)
     with pytest.raises(LookupError):
         warehouse.star()
@@ -152,9 +159,9 @@ def test_full_refresh_twice_over_the_same_folders(spark, awkward_data, tmp_path)
         """,
     )
     arguments = refresh_arguments(Inputs(spark, awkward_data))
-    warehouse = scratch_warehouse(spark)
+    warehouse, output = scratch_warehouse(spark), str(tmp_path / "out")
     for _ in range(2):
-        assert_same_rows(refresh.full_refresh(*arguments, warehouse, str(tmp_path / "out")), expected)
+        assert_same_rows(refresh.full_refresh(*arguments, warehouse, output), expected)
 
 
 def test_a_failed_stage_stops_the_later_ones(spark, awkward_data, tmp_path):

@@ -18,8 +18,8 @@ from tests.support import assert_same_rows, frame, sql
 
 
 def best_matches(folder):
-    names = {(r["country_name"], r["region_name_final"]) for r in sql(folder, CLEAN_REGION_NAMES_SQL)}
-    for country, name in names:
+    names = f"SELECT DISTINCT country_name, region_name_final FROM ({CLEAN_REGION_NAMES_SQL})"
+    for country, name in map(dict.values, sql(folder, names)):
         choices = [row["match_name"] for row in maps_by_country(folder).get(country, [])]
         if choices and name is not None:
             score, best = min((-similarity(name, choice), choice) for choice in choices)
@@ -37,9 +37,10 @@ def poor_matches(folder):
 def covered(folder):
     for country, boundaries in maps_by_country(folder).items():
         for boundary in boundaries:
-            kind, key, _, facts = brute_force.resolve(folder, country, boundary["boundary_name"], None)
-            place = country, boundary["position"], boundary["boundary_name"]
-            yield (place, boundary, "none", None, []) if kind == "all" else (place, boundary, kind, key, facts)
+            name = boundary["boundary_name"]
+            kind, key, _, facts = brute_force.resolve(folder, country, name, None)
+            found = ("none", None, []) if kind == "all" else (kind, key, facts)
+            yield (country, boundary["position"], name), boundary, *found
 
 
 def test_best_boundary_match(spark, data):

@@ -13,6 +13,7 @@ from termatlas.queries import estimates, grouping
 from termatlas.queries.history import TOP_FIVE_SQL
 from termatlas.queries.regional import RANKED_FACTS_SQL
 from termatlas.queries.warehouse import DISTINCT_FACTS_SQL
+from termatlas.schemas import TEXT
 from termatlas.sources.inputs import Inputs
 from tests import brute_force
 from tests.support import assert_same_rows, frame, observation, records, sql
@@ -29,8 +30,7 @@ def test_translation_check_ranks_well_and_never_sees_a_terms_own_verdicts(spark,
     assert auc >= 0.85
     assert checked.held_out_auc == pytest.approx(auc, abs=0.005)
 
-    (term,) = sql(medium_data, "SELECT mode(term) AS term FROM translation_reviews WHERE is_correct")
-    own = F.col("term") == term["term"]
+    own = F.col("term") == reviews.where("is_correct").agg(F.mode("term")).first()[0]
     flipped = reviews.withColumn("is_correct", F.col("is_correct") != own.eqNullSafe(True))
     ids = reviews.where(own).select("review_id")
     before, after = (
@@ -58,11 +58,12 @@ def test_retention_ranks_well_and_never_looks_ahead(spark, medium_data):
 def test_retention_outcomes(spark, data):
     rows = sql(data, f"SELECT DISTINCT country_name, translate, week FROM ({TOP_FIVE_SQL})")
     seen = {tuple(row.values()) for row in rows if None not in row.values()}
-    covered = {(country, week) for country, _, week in seen}
+    stays = {(country, term, week - WEEK) for country, term, week in seen if week.year > 1}
+    followed = {(country, week) for country, _, week in stays}
     expected = [
-        (c, t, week, (c, t, week + WEEK) in seen if week.year < 9999 and (c, week + WEEK) in covered else None)
-        for c, t, week in seen
-        if week >= retention.FIRST_PREDICTED_WEEK
+        (*sighting, sighting in stays if (sighting[0], sighting[2]) in followed else None)
+        for sighting in seen
+        if sighting[2] >= retention.FIRST_PREDICTED_WEEK
     ]
     predicted = records(estimates.term_retention_model(spark, data))
     assert all(0 <= row.pop("p_stay") <= 1 for row in predicted)
@@ -74,12 +75,12 @@ def test_score_estimates_beat_the_rank_mean_without_a_terms_own_scores(spark, me
     imputed = scores.impute_scores(observations)
     scored = imputed.rows.toPandas().dropna(subset="score")
     by_rank = scored.groupby("rank", dropna=False).score.transform("mean")
-    error, baseline = (np.sqrt(((guess - scored.score) ** 2).mean()) for guess in (scored.estimate, by_rank))
+    error = np.sqrt(((scored.estimate - scored.score) ** 2).mean())
+    baseline = np.sqrt(((by_rank - scored.score) ** 2).mean())
     assert error <= 0.8 * baseline
     assert imputed.held_out_rmse == pytest.approx(error)
 
-    (term,) = sql(medium_data, "SELECT mode(term) AS term FROM observations")
-    own = F.col("term") == term["term"]
+    own = F.col("term") == observations.agg(F.mode("term")).first()[0]
     altered = observations.withColumn("score", F.col("score") / F.when(own, 9).otherwise(1))
     after = scores.impute_scores(altered)
     assert_same_rows(*(result.rows.where(own).drop("score") for result in (imputed, after)))
@@ -95,7 +96,7 @@ def test_every_awkward_row_gets_an_estimate(spark, awkward_data):
 
 def test_regions_lie_nearest_to_their_own_segments_centre(spark, data):
     region = ["country_name", "region_name_norm"]
-    facts = pd.DataFrame(sql(data, f"SELECT {', '.join(region)}, translate FROM ({RANKED_FACTS_SQL})"))
+    facts = pd.DataFrame(sql(data, RANKED_FACTS_SQL))
     counts = facts.groupby([*region, "translate"]).size().unstack(fill_value=0)
     found = estimates.region_segments(spark, data).toPandas().set_index(region).sort_index()
     assert found.fact_rows.to_dict() == counts.sum(axis=1).to_dict()
@@ -115,19 +116,20 @@ def test_segments_are_all_used_while_profiles_differ(spark, kinds, used):
     # The regions differ only in terms that are too light to take part in the start.
     shared = [f"common {number}" for number in range(70)] * 3
     rows = [("Arland", str(r), term) for r in range(200) for term in (*shared, f"rare {r % kinds}")]
-    schema = schemas.columns(**dict.fromkeys(["country_name", "region_name_norm", "translate"], schemas.TEXT))
+    schema = schemas.columns(country_name=TEXT, region_name_norm=TEXT, translate=TEXT)
     found = segments.region_segments(frame(spark, rows, schema))
     assert found.select("segment").distinct().count() == used
 
 
 def test_wordings_of_one_subject_share_a_label(spark):
-    background = [f"{name}{n} {kind}" for n in range(40) for name, kind in (("a", "tickets"), ("b", "marathon"))]
-    background += [f"when is the c{n}" for n in range(40)]
+    templates = "a{} tickets", "b{} marathon", "when is the c{}"
+    background = [template.format(number) for template in templates for number in range(40)]
     texts = ["oslund marathon"] * 3 + ["when is the Oslund marathon", "marathons oslund 2025"]
     texts += ["velmo tickets"] * 2 + ["ticket velmo's", "the blue whale band", "?!"]
     observations = frame(spark, [observation(translate=text) for text in texts + background])
     curated = [("velmo tickets", "Velmo"), ("the blue whale band", "velmo tickets")]
-    clusters = subjects.semantic_term_clusters(observations, frame(spark, curated, schemas.TERM_GROUPS))
+    groups = frame(spark, curated, schemas.TERM_GROUPS)
+    clusters = subjects.semantic_term_clusters(observations, groups)
     labels = {row.translate: (row.normalized_term, row.basis) for row in clusters.collect()}
     assert {text: labels.pop(text) for text in set(texts)} == {
         "oslund marathon": ("oslund marathon", "wording"),
@@ -145,10 +147,11 @@ def test_subjects_agree_with_the_curated_groups_they_never_saw(spark, medium_dat
     found = subjects.subjects_of(Inputs(spark, medium_data)["observations"])
     flattened = sql(medium_data, grouping.FLATTEN_TERM_GROUPS_SQL)
     curated = {row["translate"]: row["normalized_term"] for row in flattened}
+    known = {*curated, *curated.values()}
     agreements = [
         curated[text] == curated.get(subject, subject)
         for text, _, subject in found.collect()
-        if text != subject and text in curated and (subject in curated or subject in curated.values())
+        if text != subject and text in curated and subject in known
     ]
     assert len(agreements) > 50
     assert np.mean(agreements) >= 0.9
@@ -156,7 +159,7 @@ def test_subjects_agree_with_the_curated_groups_they_never_saw(spark, medium_dat
 
 def test_every_translation_gets_one_label(spark, awkward_data):
     clusters = records(grouping.semantic_term_clusters(spark, awkward_data))
-    assert sorted(row["translate"] for row in clusters) == sorted(brute_force.translations(awkward_data))
+    assert_same_rows([row["translate"] for row in clusters], brute_force.translations(awkward_data))
     assert all(row["normalized_term"] is not None for row in clusters)
 
 
@@ -165,7 +168,8 @@ def test_translations_come_from_verdicts_rows_words_and_letters(spark):
     pairs += [("kaart Oslo", ""), ("Рим weer", None), ("unheard of", None), (None, "nothing")]
     observations = frame(spark, [observation(term=term, translate=text) for term, text in pairs])
     verdicts = [(1, "kaart", "cart", False), (2, "kaart", "map", True), (3, "мир", "x", None)]
-    found = translation.translate_terms(observations, frame(spark, verdicts, schemas.TRANSLATION_REVIEWS))
+    reviews = frame(spark, verdicts, schemas.TRANSLATION_REVIEWS)
+    found = translation.translate_terms(observations, reviews)
     assert_same_rows(
         found,
         [

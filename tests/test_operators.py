@@ -51,7 +51,8 @@ def facts(observations, aliases):
 )
 def test_only_compact_mode_finds_aliases_behind_spaces(observations, aliases, mode, north):
     names = cleaning.clean_trends(observations, aliases, mode).select("region_name_final")
-    assert {row[0] for row in names.collect()} == {north, "VlakLand", "Hillside", "Harbour", "OldTown"}
+    found = {row[0] for row in names.collect()}
+    assert found == {north, "VlakLand", "Hillside", "Harbour", "OldTown"}
 
 
 def test_cleaning_twice_is_cleaning_once(spark, awkward_data):
@@ -100,4 +101,5 @@ def test_narrowing_to_weeks_and_a_region(facts):
 def test_word_clouds_show_original_terms_only_in_latin_script_countries(spark, facts):
     countries = frame(spark, [("Arland", "AR", "ARL", True)], schemas.COUNTRY_REFERENCE)
     shown = slices.script_aware_term(facts, countries, translated=False).select("display_term")
-    assert {row[0] for row in shown.collect()} == {"weer", "météo", "voetbal", "grève", "soccer", None}
+    found = {row[0] for row in shown.collect()}
+    assert found == {"weer", "météo", "voetbal", "grève", "soccer", None}

@@ -5,7 +5,7 @@ from termatlas.queries import regional
 from termatlas.queries.shared import boundaries_of, facts_of
 from termatlas.sources.inputs import Inputs
 from tests import brute_force
-from tests.support import assert_same_rows, records, sql
+from tests.support import assert_same_rows, sql
 
 
 def resolved(folder):
@@ -80,4 +80,4 @@ def test_regional_report_and_the_tables_it_writes(spark, data, tmp_path):
     for name, rows in expected.items():
         written = spark.read.parquet(f"{tmp_path}/{name}")
         link = written.columns[0]
-        assert_same_rows(records(requests.select("request_id", link).join(written, link).drop(link)), rows)
+        assert_same_rows(requests.select("request_id", link).join(written, link).drop(link), rows)

@@ -39,7 +39,7 @@ def test_frequent_terms(spark, data):
 
 def test_frequent_terms_among_far_more_terms_than_counters(spark):
     term = "CASE WHEN id % 3 = 0 THEN id % 99 WHEN id % 251 = 0 THEN -1 ELSE id + 100 END"
-    rows = spark.range(200_000).selectExpr("'Arland' AS country_name", f"string({term}) AS translate")
+    rows = spark.range(200_000).selectExpr("'Arland' country_name", f"string({term}) translate")
     assert_frequent_terms(frequent_terms(rows), records(rows))
 
 
@@ -47,7 +47,8 @@ def test_score_quantiles_are_within_one_percent_in_rank(spark, data):
     groups = sql(
         data,
         """SELECT country_name, rank, list(score) AS scores FROM observations
-        WHERE country_name IS NOT NULL AND rank BETWEEN 1 AND 25 AND isfinite(score) GROUP BY ALL""",
+        WHERE country_name IS NOT NULL AND rank BETWEEN 1 AND 25 AND isfinite(score)
+        GROUP BY ALL""",
     )
     scores_of = {(group["country_name"], group["rank"]): group["scores"] for group in groups}
     for row in records(estimates.approx_score_quantiles(spark, data)):

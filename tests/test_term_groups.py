@@ -43,8 +43,10 @@ def test_assign_new_terms(spark, data):
     labelled = [tuple(row.values()) for row in groups if None not in row.values()]
     expected = []
     for text in set(brute_force.translations(data, "observation_updates")) - listed:
-        options = [(brute_force.edit_distance(text.lower(), t.lower(), 2), t, n) for t, n in labelled]
-        distance, *nearest = min(options)
+        distance, *nearest = min(
+            (brute_force.edit_distance(text.lower(), known.lower(), 2), known, label)
+            for known, label in labelled
+        )
         expected.append((text, *nearest, distance) if distance <= 2 else (text, None, None, None))
     assert_same_rows(grouping.assign_new_terms(spark, data), expected)
 
@@ -73,7 +75,7 @@ def test_clusters_and_their_reach(spark, data):
 
     labels = {text: label for text, label, _ in clusters}
     spellings = {}
-    for row in sql(data, "FROM observations WHERE translate IS NOT NULL AND country_name IS NOT NULL"):
+    for row in sql(data, "FROM observations WHERE (translate || country_name) IS NOT NULL"):
         text = row["translate"]
         spellings.setdefault((labels.get(text, text), row["country_name"]), []).append(text)
     reach = [(*key, len(texts), len(set(texts))) for key, texts in spellings.items()]
