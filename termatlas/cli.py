@@ -119,6 +119,8 @@ def run_clean(run: Run) -> None:
     """Clean and audit the observations, and publish them as CSV."""
     lookups = run.aliases, run.countries, run.boundaries()
     clean.clean_export(run.observations(), *lookups, run.output, run.mode)
+    for audit in ("poor_match_counts", "null_profile", "date_validity", "country_code_mismatches"):
+        run.spark.read.parquet(f"{run.output}/cleaning_audits/{audit}").show()
 
 
 def run_load(run: Run) -> None:

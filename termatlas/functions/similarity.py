@@ -49,3 +49,9 @@ def most_similar(data_name: Column, choices: Column) -> Column:
 def ngrams(text: Column, n: int) -> Column:
     """Every run of `n` consecutive code points in `text`, in order and with repeats."""
     return F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{n}}}))."), 1)
+
+
+def common_prefix_length(a: Column, b: Column) -> Column:
+    """How many code points two texts have in common from their start."""
+    same = F.zip_with(ngrams(a, 1), ngrams(b, 1), lambda x, y: x.eqNullSafe(y))
+    return F.array_position(F.array_append(same, False), False).cast("int") - 1

@@ -16,7 +16,7 @@ from termatlas.operators.graphs import follow_pointers
 from termatlas.operators.joins import join_on, lookup_join
 from termatlas.operators.ordering import first_per_group
 from termatlas.operators.term_groups import flatten_term_groups
-from termatlas.scratch import materialize, materialize_counting
+from termatlas.scratch import materialize
 from termatlas.session import run_together
 
 MIN_COSINE = 0.7
@@ -52,7 +52,8 @@ def semantic_term_clusters(
 def subjects_of(observations: DataFrame, min_cosine: float = MIN_COSINE) -> DataFrame:
     """Each translation's `row_count` and `subject`: the most searched wording that it leads to."""
     counted = observations.where(present("translate")).groupBy("translate")
-    wordings, total = materialize_counting(counted.agg(F.count("*").alias("row_count")))
+    wordings = materialize(counted.agg(F.count("*").alias("row_count")))
+    total = wordings.count()
     words = materialize(
         wordings.withColumn("token", F.explode(tokens(F.lower("translate"))))
         .select(*wordings.columns, singular(without_possessive(F.col("token"))).alias("word"))

@@ -9,7 +9,7 @@ from termatlas.operators.filters import filter_rank_band, present
 from termatlas.operators.joins import join_on, lookup_join, spread
 from termatlas.operators.ordering import top_per_group
 from termatlas.operators.slices import REGION
-from termatlas.scratch import materialize, materialize_counting
+from termatlas.scratch import materialize
 
 # A sound top five has five terms. One with more than this many is never expanded into pairs.
 CROWDED_LISTING = 32
@@ -61,7 +61,7 @@ def related_terms(
         .distinct()
     )
     sizes = members.groupBy(*LISTING).count()
-    large, any_large = materialize_counting(sizes.where(F.col("count") > crowded).drop("count"))
+    large = materialize(sizes.where(F.col("count") > crowded).drop("count"))
 
     together = (
         lookup_join(members, large, LISTING, "left_anti")
@@ -72,7 +72,7 @@ def related_terms(
         .groupBy("translate", "related")
         .agg(F.count("*").alias("together"))
     )
-    if any_large:
+    if not large.isEmpty():
         crowd = lookup_join(members, large, LISTING, "left_semi")
         together = _with_crowded_listings(together, crowd, limit)
 

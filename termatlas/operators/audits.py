@@ -12,7 +12,7 @@ from termatlas.functions.dates import parse_date
 from termatlas.operators.cleaning import clean_trends
 from termatlas.operators.filters import present
 from termatlas.operators.joins import lookup_join
-from termatlas.operators.ordering import number_rows
+from termatlas.operators.ordering import number_within
 from termatlas.schemas import DATE_COLUMNS
 
 COUNTRY_COLUMNS = ("country_name", "country_code")
@@ -61,7 +61,7 @@ def invalid_dates(raw: DataFrame, columns: Sequence[str] = DATE_COLUMNS) -> Data
 def locate_invalid_dates(records: DataFrame) -> DataFrame:
     """The bad dates of delivered records by file, `position` among its records from 0, and text."""
     dates = records.select("file_name", "line_order", *DATE_COLUMNS)
-    numbered = number_rows(dates, "position", by=["file_name"], order=["line_order"], start=0)
+    numbered = number_within(dates, "position", by=["file_name"], order=["line_order"], start=0)
     return invalid_dates(numbered).select("file_name", "position", "column_name", "raw_value")
 
 

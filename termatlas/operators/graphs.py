@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termatlas.operators.joins import join_on, lookup_join
-from termatlas.scratch import materialize, materialize_counting
+from termatlas.scratch import materialize
 
 MAX_PASSES = 64
 
@@ -27,8 +27,8 @@ def connected_components(edges: DataFrame, max_passes: int = MAX_PASSES) -> Data
     oriented = edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
     links = materialize(oriented.where(F.col("high") != F.col("low")))
     for _ in range(max_passes):
-        links, moved = materialize_counting(_small_star(_large_star(links)), F.col("moved"))
-        if not moved:
+        links = materialize(_small_star(_large_star(links)))
+        if links.where("moved").isEmpty():
             return links.select(F.col("high").alias("node"), F.col("low").alias("root"))
     raise NotConverged(f"Components were still merging after {max_passes} passes")
 
@@ -47,12 +47,12 @@ def follow_pointers(pointers: DataFrame, max_passes: int = MAX_PASSES) -> DataFr
             (node != target).cast("long").alias("hops"),
             (node == target).alias("ended"),
             target.alias("smallest"),
-            F.when(F.lit(False), target).alias("smallest_ahead"),
+            F.lit(None).cast(pointers.schema["target"].dataType).alias("smallest_ahead"),
         )
     )
     for _ in range(max_passes):
-        paths, changed = materialize_counting(_look_twice_as_far(paths), F.col("changed"))
-        if not changed:
+        paths = materialize(_look_twice_as_far(paths))
+        if paths.where("changed").isEmpty():
             ended = F.col("ended")
             return paths.select(
                 "node",

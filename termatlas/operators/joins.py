@@ -8,6 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from termatlas.scratch import is_local
+
 # Any key outside the most frequent 1,000 holds less than a thousandth of the rows.
 SALTED_KEYS = 1000
 
@@ -75,11 +77,15 @@ def narrowed_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
 
 def spread(df: DataFrame, *by: str) -> DataFrame:
     """Spread few rows over all tasks ahead of costly work, which their size doesn't foretell."""
-    return df.repartition(_shuffle_partitions(df), *by)
+    return df.repartition(_task_count(df), *by)
 
 
-def _shuffle_partitions(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _task_count(df: DataFrame) -> int:
+    spark = df.sparkSession
+    if is_local(spark):
+        return spark.sparkContext.defaultParallelism
+    # A cluster may still be growing, so its present size says little.
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _fits_broadcast(df: DataFrame) -> bool:
@@ -90,6 +96,6 @@ def _fits_broadcast(df: DataFrame) -> bool:
 def _fan_outs(rows: DataFrame, on: Sequence[str]) -> DataFrame:
     """The hashes of the most frequent keys, each with the number of tasks to spread it over."""
     counts = rows.groupBy(F.xxhash64(*on).alias("_key_hash")).count()
-    tasks = F.least("count", F.lit(_shuffle_partitions(rows))).cast("int")
+    tasks = F.least("count", F.lit(_task_count(rows))).cast("int")
     frequent = counts.orderBy(F.desc("count"), "_key_hash").limit(SALTED_KEYS)
     return frequent.select("_key_hash", tasks.alias("_fan_out"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from termatlas.operators.cleaning import attach_term_groups, coerce_dates
 from termatlas.operators.filters import filter_rank_one, present
-from termatlas.operators.ordering import group_leaders, number_rows
+from termatlas.operators.ordering import group_leaders, number_rows, number_within
 from termatlas.operators.slices import rankable
 
 PAGE_SIZE = 6
@@ -88,5 +88,5 @@ def selector_options(observations: DataFrame, groups: DataFrame) -> DataFrame:
         .distinct()
         .where(present("value"))
     )
-    numbered = number_rows(options, "position", by=["list_name"], order=["value"])
+    numbered = number_within(options, "position", by=["list_name"], order=["value"])
     return numbered.select("list_name", "position", "value")

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -41,25 +42,41 @@ def group_leaders(df: DataFrame, by: Sequence[str], measure: Column) -> DataFram
     return join_on(measured, highest, [*by, "_measure"], "left_semi").drop("_measure")
 
 
-def number_rows(
-    df: DataFrame, name: str, by: Sequence[str] = (), order: Order = (), start: int = 1
+def number_rows(df: DataFrame, name: str, order: Order = (), start: int = 1) -> DataFrame:
+    """Add a gapless bigint `name` that counts from `start`, along `order` if one is given.
+
+    Every partition numbers its own rows, and shifts them by the rows in the partitions before it.
+    """
+    stored, runs = _stored_runs(df, [], order)
+    parts, shifts, last_number = [], [], start - 1
+    # One row per partition.
+    for part, rows, last_id in sorted(runs.collect()):
+        last_number += rows
+        parts.append(part)
+        shifts.append(last_number - last_id)
+    table = pa.table({"_part": pa.array(parts, "int32"), "_shift": pa.array(shifts, "int64")})
+    numbered = stored.join(F.broadcast(df.sparkSession.createDataFrame(table)), "_part")
+    return numbered.select(*df.columns, (F.col("_id") + F.col("_shift")).alias(name))
+
+
+def number_within(
+    df: DataFrame, name: str, by: Sequence[str], order: Order, start: int = 1
 ) -> DataFrame:
-    """Add a gapless bigint `name` that counts from `start` within each group, along `order`.
+    """As `number_rows`, but starting again in each group. A group may span many partitions."""
+    stored, runs = _stored_runs(df, by, order)
+    last_number = F.sum("rows").over(Window.partitionBy(*by).orderBy("_part")) + (start - 1)
+    shifts = runs.select(*by, "_part", (last_number - F.col("last_id")).alias("_shift"))
+    numbered = join_on(stored, shifts, [*by, "_part"])
+    return numbered.select(*df.columns, (F.col("_id") + F.col("_shift")).alias(name))
+
+
+def _stored_runs(df: DataFrame, by: Sequence[str], order: Order) -> tuple[DataFrame, DataFrame]:
+    """The rows with ids that are consecutive per partition, and each group's run in each partition.
 
-    Every partition numbers its own rows, and then shifts them by the rows in the partitions before
-    it. The partitions are stored in between, so a lost executor cannot change what was counted.
-    Without an order, which row gets which number is open.
+    The rows are stored before they are counted, so a lost executor cannot change what was counted.
     """
     arranged = df.orderBy(*by, *order) if order else df
     places = {"_part": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
     stored = materialize(arranged.withColumns(places))
-
-    runs = stored.groupBy(*by, "_part").agg(F.count("*").alias("rows"), F.max("_id").alias("last"))
-    rows_so_far = F.sum("rows").over(Window.partitionBy(*by).orderBy("_part"))
-    shift = rows_so_far - F.col("last") + (start - 1)
-    shifts = runs.select(*by, "_part", shift.alias("_shift"))
-    if not by:
-        # One row per partition.
-        shifts = F.broadcast(shifts)
-    numbered = join_on(stored, shifts, [*by, "_part"])
-    return numbered.select(*df.columns, (F.col("_id") + F.col("_shift")).alias(name))
+    extent = F.count("*").alias("rows"), F.max("_id").alias("last_id")
+    return stored, stored.groupBy(*by, "_part").agg(*extent)

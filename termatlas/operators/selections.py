@@ -92,6 +92,14 @@ def similar_regions(wanted: DataFrame, regions: DataFrame, cutoff: float = GOOD_
     )
 
 
+def closest_data_region(choices: DataFrame, cells: DataFrame) -> DataFrame:
+    """Add the most similar `region_name_norm` that has facts in any week, if one is close."""
+    key = ["country_name", "wanted_key"]
+    similar = similar_regions(choices, cells.where(F.col("period") == ALL_WEEKS))
+    closest = first_per_group(similar, key, [F.desc("similarity"), F.desc("region_name_norm")])
+    return join_on(choices, closest, key, "left")
+
+
 def resolve_region(choices: DataFrame, cells: DataFrame, cutoff: float = GOOD_MATCH) -> DataFrame:
     """Add the slice of the data that each choice resolves to.
 
@@ -152,21 +160,18 @@ def region_highlight(resolved: DataFrame, boundaries: DataFrame, identifier: str
 
 def boundary_coverage(boundaries: DataFrame, cells: DataFrame) -> DataFrame:
     """Add what choosing each boundary finds over all weeks: `exact`, `fuzzy` or `none`."""
-    choices = with_wanted_key(boundaries, "boundary_name")
-    overall = F.col("period") == ALL_WEEKS
-    regions = cells.groupBy(*REGION).agg(
-        F.max(F.when(overall, F.col("fact_rows"))).alias("fact_rows"),
-        F.count_if(~overall).alias("week_count"),
-    )
-    key = ["country_name", "wanted_key"]
-    closest = first_per_group(
-        similar_regions(choices, cells.where(overall)),
-        key,
-        [F.desc("similarity"), F.desc("region_name_norm")],
+    closest = closest_data_region(with_wanted_key(boundaries, "boundary_name"), cells)
+    overall, found = F.col("period") == ALL_WEEKS, F.col("region_name_norm")
+    regions = (
+        cells.where(found.isNotNull())
+        .groupBy(*REGION)
+        .agg(
+            F.max(F.when(overall, F.col("fact_rows"))).alias("fact_rows"),
+            F.count_if(~overall).alias("week_count"),
+        )
     )
-    found = F.col("region_name_norm")
     kind = F.when(found == F.col("wanted_key"), "exact").when(found.isNotNull(), "fuzzy")
-    return join_on(choices, join_on(closest, regions, REGION), key, "left").select(
+    return join_on(closest, regions, REGION, "left").select(
         *boundaries.columns,
         kind.otherwise("none").alias("match_kind"),
         found.alias("matched_key"),

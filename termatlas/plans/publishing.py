@@ -4,8 +4,7 @@ import logging
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from termatlas.session import run_together
 from termatlas.sources.files import store_parquet
@@ -15,9 +14,9 @@ log = logging.getLogger(__name__)
 
 def publish(report: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet table at `path`, log how many rows it has and return them."""
-    written = Observation()
-    stored = store_parquet(report.observe(written, F.count("*").alias("rows")), path)
-    log.info("Wrote %d rows to %s", written.get["rows"], path)
+    stored = store_parquet(report, path)
+    if log.isEnabledFor(logging.INFO):
+        log.info("Wrote %d rows to %s", stored.count(), path)
     return stored
 
 

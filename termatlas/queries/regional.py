@@ -124,6 +124,14 @@ def word_cloud_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     return word_clouds.phrase_frequencies(_cloud_terms(inputs), SLICE, inputs["stop_words"])
 
 
+def closest_data_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The region in the data that is most like each request's, whatever weeks it asks for."""
+    inputs = Inputs(spark, data_dir)
+    choices = selections.with_wanted_key(inputs["dashboard_requests"])
+    closest = selections.closest_data_region(choices, selections.region_cells(facts_of(inputs)))
+    return closest.select("request_id", "wanted_key", "region_name_norm", "similarity")
+
+
 def resolve_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """The slice that each request gets: by exact key, else by the closest, else its country."""
     return _resolved_requests(Inputs(spark, data_dir)).select(

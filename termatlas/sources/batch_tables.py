@@ -19,7 +19,7 @@ from termatlas.sources import files
 INITIAL_BATCH = -(2**32)
 
 _MARKER = "_COMMITTED"
-_BATCH_FOLDER = re.compile(r"/batch=(-?\d+)/[^/]+\Z")
+_BATCH_FOLDER = re.compile(r"/batch=(initial|-?\d+)/[^/]+\Z")
 
 
 @dataclass(frozen=True, eq=False)
@@ -41,7 +41,7 @@ class _BatchTable:
         ]
         if not folders:
             return self.spark.createDataFrame([], self.schema).limit(0)
-        return self.spark.read.schema(self.schema).parquet(*folders)
+        return self.spark.read.schema(self.schema).parquet(*map(files.literal_glob, folders))
 
     def partitions_of(self, rows: DataFrame) -> set[int]:
         """The partitions that `rows` fall in."""
@@ -51,7 +51,7 @@ class _BatchTable:
 
     def batches(self) -> set[int]:
         """The numbers of the committed batches."""
-        markers = files.glob(self.spark, f"{self._folder('*')}/{_MARKER}")
+        markers = files.glob(self.spark, self.location, f"batch=*/{_MARKER}")
         return {_batch_of(marker) for marker in markers}
 
     def _live(self, batches: list[int]) -> list[int]:
@@ -68,13 +68,13 @@ class _BatchTable:
         writer.mode("overwrite").parquet(self._folder(batch))
         files.touch(self.spark, f"{self._folder(batch)}/{_MARKER}")
 
-    def _folder(self, batch: int | str) -> str:
-        return f"{self.location}/batch={batch}"
+    def _folder(self, batch: int) -> str:
+        return f"{self.location}/batch={'initial' if batch == INITIAL_BATCH else batch}"
 
     def _batches_by_partition(self) -> dict[int, list[int]]:
         committed = self.batches()
         found: dict[int, list[int]] = {}
-        for folder in files.glob(self.spark, f"{self._folder('*')}/part=*"):
+        for folder in files.glob(self.spark, self.location, "batch=*/part=*"):
             if _batch_of(folder) in committed:
                 found.setdefault(int(folder.rpartition("=")[2]), []).append(_batch_of(folder))
         return found
@@ -139,4 +139,5 @@ class MergeTable(_BatchTable):
 
 
 def _batch_of(path: str) -> int:
-    return int(_BATCH_FOLDER.search(path).group(1))
+    name = _BATCH_FOLDER.search(path).group(1)
+    return INITIAL_BATCH if name == "initial" else int(name)

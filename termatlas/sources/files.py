@@ -1,5 +1,6 @@
 """Folder access through Hadoop's file system, so that any URI that Spark can read works."""
 
+import re
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 def store_parquet(df: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet table at `path` with `df` and return the stored rows."""
     df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(literal_glob(path))
 
 
 def reads_from(df: DataFrame, folder: str) -> bool:
@@ -18,18 +19,35 @@ def reads_from(df: DataFrame, folder: str) -> bool:
     return any(urlsplit(file).path.startswith(inside) for file in df.inputFiles())
 
 
-def glob(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a Hadoop glob pattern."""
-    system, path = _resolve(spark, pattern)
+def qualified(spark: SparkSession, location: str) -> str:
+    """`location` as an absolute path with its file system."""
+    system, path = _resolve(spark, location)
+    return system.makeQualified(path).toString()
+
+
+def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths under `folder` that match a Hadoop glob pattern."""
+    system, path = _resolve(spark, f"{literal_glob(folder)}/{pattern}")
     return [status.getPath().toString() for status in system.globStatus(path) or []]
 
 
+def literal_glob(path: str) -> str:
+    """The glob pattern that matches just `path`. Spark writes to paths, but reads patterns."""
+    return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path)
+
+
 def touch(spark: SparkSession, file: str) -> None:
     """Create an empty file. It is either there or not, which makes it a commit marker."""
     system, path = _resolve(spark, file)
     system.create(path, False).close()
 
 
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder, unless it exists."""
+    system, path = _resolve(spark, folder)
+    system.mkdirs(path)
+
+
 def make_temporary_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder that goes when the application ends. An existing one is refused."""
     system, path = _resolve(spark, folder)

@@ -32,7 +32,7 @@ class Warehouse:
     def replace_wide_table(self, rows: DataFrame) -> DataFrame:
         """Replace the wide table, creating the database if it is absent, and read it back."""
         self._create_database()
-        writer = rows.write.option("path", f"{self.location}/{self.wide_table}")
+        writer = rows.write.option("path", self._folder(self.wide_table))
         writer.saveAsTable(self._name(self.wide_table), format="parquet", mode="overwrite")
         return self.table(self.wide_table)
 
@@ -90,21 +90,27 @@ class Warehouse:
     def _name(self, table: str) -> str:
         return f"{_identifier(self.database)}.{_identifier(table)}"
 
+    def _folder(self, table: str = "") -> str:
+        # The catalog would take a relative path to start in Spark's own warehouse folder.
+        return files.qualified(self.spark, f"{self.location}/{table}")
+
     def _create_database(self) -> None:
         self.spark.sql(
             f"CREATE DATABASE IF NOT EXISTS {_identifier(self.database)}"
-            f" LOCATION {_literal(self.location)}"
+            f" LOCATION {_literal(self._folder())}"
         )
 
     def _register(self, table: str, schema: T.StructType, partitions: list[str]) -> None:
         if self.spark.catalog.tableExists(self._name(table)):
             return
+        folder = self._folder(table)
+        files.make_folder(self.spark, folder)
         partitioning = f"PARTITIONED BY ({', '.join(partitions)})" if partitions else ""
         self.spark.sql(
             f"CREATE TABLE {self._name(table)} ({schema.toDDL()}) USING parquet {partitioning}"
-            f" LOCATION {_literal(f'{self.location}/{table}')}"
+            f" LOCATION {_literal(folder)}"
         )
-        if partitions and files.glob(self.spark, f"{self.location}/{table}/load_id=*"):
+        if partitions and files.glob(self.spark, folder, "load_id=*"):
             # Without a metastore, a new session has to find the loads of earlier ones.
             self.spark.catalog.recoverPartitions(self._name(table))
 

@@ -1,6 +1,7 @@
 """One Spark session and the data folders that the tests run on."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -16,11 +17,11 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(folder / "shared"),
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
         "spark.sql.shuffle.partitions": "8",
+        "spark.default.parallelism": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "6g",
-        # Tiny inputs finish before an optimising compiler pays off.
         "spark.driver.extraJavaOptions": (
-            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+            "-Xms3g -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
             f" -Dderby.stream.error.file={folder / 'derby.log'}"
         ),
     }
@@ -55,6 +56,22 @@ def data(request):
     return request.getfixturevalue(f"{request.param}_data")
 
 
+@pytest.fixture(scope="module")
+def side_by_side(request):
+    """Runs `work` for every selected value of one of the module's parameters, several at a time.
+
+    On tiny tables a query mostly waits for its own planning, so a sweep gains a lot from this.
+    """
+
+    def run(parameter, work):
+        tests = [test for test in request.session.items if test.module is request.module]
+        values = {test.callspec.params[parameter] for test in tests if hasattr(test, "callspec")}
+        with ThreadPoolExecutor(6) as pool:
+            return {value: pool.submit(work, value) for value in values}
+
+    return run
+
+
 @pytest.fixture
 def settings(spark):
     """Changes session settings for one test."""

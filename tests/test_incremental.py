@@ -15,7 +15,7 @@ NUMBERS = schemas.columns(key=schemas.INT, value=schemas.INT)
 
 
 def test_a_batch_that_stopped_before_its_commit_is_invisible(spark, tmp_path, monkeypatch):
-    table = AppendTable(spark, str(tmp_path), NUMBERS, F.col("key"))
+    table = AppendTable(spark, str(tmp_path / "odd [name]"), NUMBERS, F.col("key"))
     table.append(1, frame(spark, [(1, 1)], NUMBERS))
     with monkeypatch.context() as patched:
         patched.setattr(files, "touch", lambda *_: None)

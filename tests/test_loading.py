@@ -1,5 +1,7 @@
 """Full loads, the strict gate and the refresh."""
 
+import os
+
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
@@ -96,6 +98,12 @@ def test_a_new_catalog_finds_the_published_load(spark, tmp_path):
     assert_same_rows(reopened.star()["trends"], tables["trends"])
 
 
+def test_a_relative_location_starts_in_the_working_folder(spark, tmp_path):
+    warehouse = Warehouse(spark, os.path.relpath(tmp_path), "relative")
+    warehouse.replace_wide_table(frame(spark, [observation()]))
+    assert list(tmp_path.glob("wide/*.parquet"))
+
+
 def test_the_sql_database_enforces_keys_and_loads_again(spark):
     database = SqlDatabase(spark, "jdbc:derby:memory:keys", connections=2)
     tables = star_of(spark, "a", "a ", "A", "x" * 40_000)

@@ -37,6 +37,15 @@ def test_resolve_region(spark, data):
     assert_same_rows(regional.resolve_region(spark, data), expected)
 
 
+def test_closest_data_region_ignores_the_weeks(spark, awkward_data):
+    expected = []
+    for request in sql(awkward_data, "FROM dashboard_requests"):
+        country, region = request["country_name"], request["region"]
+        _, key, score, _ = brute_force.resolve(awkward_data, country, region, None)
+        expected.append((request["request_id"], key, score))
+    assert_same_rows(regional.closest_data_region(spark, awkward_data).drop("wanted_key"), expected)
+
+
 def test_region_highlight(spark, data):
     expected = [
         (request["request_id"], *value)

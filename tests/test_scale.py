@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from termatlas import scratch
 from termatlas.operators import affinity
 from termatlas.operators.joins import join_on, lookup_join
-from termatlas.operators.ordering import mark_leaders, number_rows
+from termatlas.operators.ordering import mark_leaders, number_rows, number_within
 from termatlas.queries import cleaning, history, leaderboard, quality, regional, streams, warehouse
 from termatlas.sources.inputs import Inputs
 from tests.support import assert_same_rows, executed_plan, observation, sql, write_tables
@@ -69,9 +69,11 @@ def test_results_hold_when_no_lookup_fits_a_broadcast(
 def test_numbering_runs_across_partitions_and_restarts_in_each_group(spark, settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rows = spark.range(3000).selectExpr("CASE WHEN id >= 2000 THEN id DIV 100 END AS group", "id")
-    numbered = number_rows(rows, "position", by=["group"], order=[F.desc("id")], start=0)
+    numbered = number_within(rows, "position", by=["group"], order=[F.desc("id")], start=0)
     expected = [(None, n, 1999 - n) for n in range(2000)]
     assert_same_rows(numbered, expected + [(n // 100, n, 99 - n % 100) for n in range(2000, 3000)])
+    overall = number_rows(rows.select("id"), "position", order=[F.desc("id")])
+    assert_same_rows(overall, [(n, 3000 - n) for n in range(3000)])
 
 
 @pytest.mark.parametrize("crowded", [1, 6])

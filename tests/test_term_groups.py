@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from termatlas.operators import graphs, overlap, spelling, term_groups
+from termatlas.operators import blocking, graphs, overlap, spelling, term_groups
 from termatlas.plans.grouping import publish_term_clusters
 from termatlas.queries import grouping
 from termatlas.schemas import INT, TERM_GROUPS, TEXT, columns
@@ -33,7 +33,7 @@ def test_similar_term_pairs(spark, data):
 def test_no_pair_is_lost_when_crowded_buckets_are_split(spark, distance):
     texts = scrambles(250, "aAb🎲é", 9)
     texts += [f"when is the {name} cup" for name in scrambles(80, "abcd", 6)]
-    found = spelling.similar_term_pairs(as_translations(spark, texts), distance, max_pairs=50)
+    found = spelling.similar_term_pairs(as_translations(spark, texts), distance, crowd=7)
     assert_same_rows(found, brute_force.similar_pairs(texts, distance))
 
 
@@ -62,13 +62,29 @@ def test_crowded_bands_lose_no_overlapping_pairs(spark):
     texts = [f"when is the {name} marathon" for name in scrambles(150, "abcdefgh", 8)]
     texts += scrambles(150, "abB", 7)
     translations = as_translations(spark, texts)
-    banded = bag(overlap.overlapping_term_pairs(translations, max_pairs=10**9))
-    split = bag(overlap.overlapping_term_pairs(translations, max_pairs=900))
+    banded = bag(overlap.overlapping_term_pairs(translations, crowd=10**9))
+    split = bag(overlap.overlapping_term_pairs(translations, crowd=30))
     true = bag(brute_force.overlapping_pairs(texts))
     assert banded <= split <= true
     assert len(banded) >= 0.9 * len(true)
 
 
+@pytest.mark.parametrize("join", [spelling.similar_term_pairs, overlap.overlapping_term_pairs])
+def test_texts_that_share_only_a_long_template_are_not_all_compared(spark, monkeypatch, join):
+    pair_uncrowded, compared = blocking.pair_uncrowded, []
+
+    def counting(entries):
+        pairs = pair_uncrowded(entries)
+        compared.append(pairs.count())
+        return pairs
+
+    for module in (blocking, overlap):
+        monkeypatch.setattr(module, "pair_uncrowded", counting)
+    text = "concat('when is the big winter ', left(md5(string(id)), 10), ' forecast today')"
+    join(spark.range(3000).selectExpr(f"{text} AS translate"))
+    assert sum(compared) < 3000 * 50
+
+
 def test_clusters_and_their_reach(spark, data):
     clusters = brute_force.dbscan(brute_force.translations(data))
     assert_same_rows(grouping.cluster_terms(spark, data), clusters)
