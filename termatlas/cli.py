@@ -262,8 +262,10 @@ def build_parser() -> argparse.ArgumentParser:
     stream = command("stream", run_stream).add_argument
     stream("job", choices=_STREAMS)
     stream("--every", help="keep running, and look for input this often, e.g. '10 minutes'")
-    query = command("query", run_query).add_argument
-    query("name", choices=sorted(all_queries()), metavar="name", help="one of: %(choices)s")
+    query = command("query", run_query)
+    query.add_argument("name", choices=all_queries(), metavar="name", help="see below")
+    query.formatter_class = argparse.RawDescriptionHelpFormatter
+    query.epilog = "\n".join(f"{name}\n    {run.__doc__}" for name, run in all_queries().items())
     return parser
 
 

@@ -15,7 +15,7 @@ from termatlas.schemas import STAR_TABLES, WIDE
 from termatlas.scratch import materialize
 from termatlas.session import run_together
 from termatlas.sources.jdbc import SqlDatabase
-from termatlas.sources.warehouse import Warehouse
+from termatlas.sources.warehouse import QUARANTINE, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -74,18 +74,17 @@ def build_star(
 
 
 def publish_star(tables: Mapping[str, DataFrame], warehouse: Warehouse) -> dict[str, DataFrame]:
-    """Stage the four tables, parents first, check their keys, and then publish them together."""
-    load_id = warehouse.begin_load()
-    for name in STAR_TABLES:
-        warehouse.stage(load_id, name, tables[name])
-    staged = warehouse.star(load_id)
+    """Check the keys of the four tables, stage them parents first, and publish them together."""
     # At most one row per constraint.
-    broken = keys.broken_constraints(staged).collect()
+    broken = keys.broken_constraints(tables).collect()
     if broken:
         raise BrokenKeys("; ".join(f"{name}: {count} findings" for name, count in broken))
+    load_id = warehouse.begin_load()
+    for name in STAR_TABLES:
+        warehouse.stage(load_id, name, tables[name])
     warehouse.publish(load_id)
     log.info("Published load %d in %s", load_id, warehouse.database)
-    return staged
+    return warehouse.star(load_id)
 
 
 def load_star(
@@ -126,7 +125,7 @@ def load_star_schema(
         partial(load_wide_table, observations, aliases, groups, warehouse, mode),
         partial(build_star, observations, aliases, groups, mode),
     )
-    rejected = publish(built.rejected, f"{warehouse.location}/quarantine")
+    rejected = publish(built.rejected, f"{warehouse.location}/{QUARANTINE}")
     stored = {"wide": wide, **publish_star(built.tables, warehouse)}
     rejections = rejected.groupBy("table_name").agg(F.count("*").alias("rejected_rows"))
     return row_counts(stored, "stored_rows").join(rejections, "table_name", "left").fillna(0)

@@ -7,14 +7,15 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from termatlas.session import run_together
-from termatlas.sources.files import store_parquet
+from termatlas.sources.files import read_back, replacing
 
 log = logging.getLogger(__name__)
 
 
 def publish(report: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet table at `path`, log how many rows it has and return them."""
-    stored = store_parquet(report, path)
+    replacing(report, path).parquet(path)
+    stored = read_back(report, path)
     if log.isEnabledFor(logging.INFO):
         log.info("Wrote %d rows to %s", stored.count(), path)
     return stored

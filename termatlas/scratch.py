@@ -38,4 +38,6 @@ def materialize(df: DataFrame) -> DataFrame:
     That cuts its lineage, computes it once however often it is used, and gives the planner its
     true size in place of an estimate.
     """
-    return files.store_parquet(df, f"{new_folder(df.sparkSession, 'step')}/rows")
+    folder = f"{new_folder(df.sparkSession, 'step')}/rows"
+    df.write.parquet(folder)
+    return files.read_back(df, folder)

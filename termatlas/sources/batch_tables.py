@@ -64,9 +64,9 @@ class _BatchTable:
             rows = rows.withColumn("part", F.lit(0))
         else:
             rows = rows.withColumn("part", self.partition).hint("rebalance", "part")
-        writer = rows.write.option("partitionOverwriteMode", "static").partitionBy("part")
-        writer.mode("overwrite").parquet(self._folder(batch))
-        files.touch(self.spark, f"{self._folder(batch)}/{_MARKER}")
+        folder = self._folder(batch)
+        files.replacing(rows, folder).partitionBy("part").parquet(folder)
+        files.touch(self.spark, f"{folder}/{_MARKER}")
 
     def _folder(self, batch: int) -> str:
         return f"{self.location}/batch={'initial' if batch == INITIAL_BATCH else batch}"

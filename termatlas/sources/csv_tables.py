@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from termatlas import schemas
+from termatlas.sources.files import replacing
 
 # Quotes are doubled, backslashes are plain text and outer spaces stay.
 _DIALECT = {
@@ -18,8 +19,8 @@ _ROWS_PER_FILE = 2_000_000
 
 def write_csv(df: DataFrame, folder: str) -> None:
     """Replace the CSV table in `folder`. Every file has a header and there is no index column."""
-    writer = df.write.options(**_DIALECT, lineSep="\n", maxRecordsPerFile=_ROWS_PER_FILE)
-    writer.mode("overwrite").csv(folder)
+    writer = replacing(df, folder).options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE)
+    writer.csv(folder, lineSep="\n")
 
 
 def scan_cleaned_csv(spark: SparkSession, folder: str) -> DataFrame:

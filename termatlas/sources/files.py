@@ -3,13 +3,24 @@
 import re
 from urllib.parse import urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+# Part files, partition folders, and markers or checksums.
+_SPARK_OUTPUT = re.compile(r"part-|\w+=|_SUCCESS|_temporary|\.(part-|_SUCCESS|spark-staging)")
 
-def store_parquet(df: DataFrame, path: str) -> DataFrame:
-    """Replace the Parquet table at `path` with `df` and return the stored rows."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(literal_glob(path))
+
+def replacing(df: DataFrame, folder: str) -> DataFrameWriter:
+    """A writer that replaces `folder`, provided that it holds nothing but earlier Spark output."""
+    names = (path.rpartition("/")[2] for path in glob(df.sparkSession, folder, "*"))
+    foreign = next((name for name in names if not _SPARK_OUTPUT.match(name)), None)
+    if foreign:
+        raise FileExistsError(f"Not replacing {folder}, since it holds {foreign}")
+    return df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+
+
+def read_back(df: DataFrame, folder: str) -> DataFrame:
+    """The Parquet table that `df` was written to."""
+    return df.sparkSession.read.schema(df.schema).parquet(literal_glob(folder))
 
 
 def reads_from(df: DataFrame, folder: str) -> bool:

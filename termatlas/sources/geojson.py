@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from termatlas.schemas import INT, LONG, TEXT, columns
+from termatlas.sources.files import replacing
 
 # The group is the country's three-letter code.
 FILE_NAME_PATTERN = r"\Abounds_(.+)_1\.json\z"
@@ -95,7 +96,7 @@ def write_map_layers(boundaries: DataFrame, folder: str) -> None:
         F.array_join(in_order["json"], ","),
     )
     layers = boundaries.groupBy("country_name", "country_code").agg(collection.alias("value"))
-    layers.drop("country_name").write.mode("overwrite").partitionBy("country_code").text(folder)
+    replacing(layers.drop("country_name"), folder).partitionBy("country_code").text(folder)
 
 
 def read_map_layers(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,6 +6,7 @@ Readers use the views `countries`, `regions`, `terms` and `trends`, which all sh
 published load. A load that stops halfway therefore stays invisible and can simply be run again.
 """
 
+import re
 import time
 from dataclasses import dataclass
 
@@ -16,6 +17,9 @@ from pyspark.sql import types as T
 from termatlas.schemas import LONG, STAR_TABLES, columns
 from termatlas.sources import files
 
+# The folder for the dimension rows that a load rejects.
+QUARANTINE = "quarantine"
+
 # Facts are partitioned by week, which is what the regional view filters on.
 _PARTITIONS = {"trends": ["week"]}
 
@@ -29,6 +33,12 @@ class Warehouse:
     database: str = "termatlas"
     wide_table: str = "wide"
 
+    def __post_init__(self) -> None:
+        # The wide table's name is also that of the folder which a load replaces.
+        taken = self.wide_table in (*STAR_TABLES, QUARANTINE) or self.wide_table.endswith("_loads")
+        if taken or not re.fullmatch(r"[a-z0-9_]+", self.wide_table):
+            raise ValueError(f"The wide table cannot be named {self.wide_table!r}")
+
     def replace_wide_table(self, rows: DataFrame) -> DataFrame:
         """Replace the wide table, creating the database if it is absent, and read it back."""
         self._create_database()

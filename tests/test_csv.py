@@ -100,6 +100,13 @@ def test_term_groups_bind_by_name_and_keep_empty_text(spark, tmp_path):
     assert_same_rows(csv_tables.scan_term_groups(spark, str(tmp_path)), rows)
 
 
+def test_a_folder_with_other_files_is_not_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        csv_tables.write_csv(frame(spark, [observation()]), str(tmp_path))
+    assert (tmp_path / "notes.txt").read_text() == "keep"
+
+
 def test_clean_export_audits_and_can_run_again_and_on_its_own_output(spark, awkward_data, tmp_path):
     inputs, output = Inputs(spark, awkward_data), str(tmp_path)
     lookups = inputs["region_aliases"], inputs["country_reference"], boundaries_of(inputs)

@@ -104,6 +104,12 @@ def test_a_relative_location_starts_in_the_working_folder(spark, tmp_path):
     assert list(tmp_path.glob("wide/*.parquet"))
 
 
+@pytest.mark.parametrize("name", ["", "..", "terms", "trends_loads", "quarantine"])
+def test_the_wide_table_cannot_take_another_folders_place(spark, tmp_path, name):
+    with pytest.raises(ValueError, match="cannot be named"):
+        Warehouse(spark, str(tmp_path), wide_table=name)
+
+
 def test_the_sql_database_enforces_keys_and_loads_again(spark):
     database = SqlDatabase(spark, "jdbc:derby:memory:keys", connections=2)
     tables = star_of(spark, "a", "a ", "A", "x" * 40_000)
