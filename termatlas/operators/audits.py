@@ -18,6 +18,11 @@ from termatlas.schemas import DATE_COLUMNS
 COUNTRY_COLUMNS = ("country_name", "country_code")
 
 
+def row_count(df: DataFrame) -> DataFrame:
+    """The `row_count` of `df`, repeats included."""
+    return df.agg(F.count("*").alias("row_count"))
+
+
 def null_profile(df: DataFrame) -> DataFrame:
     """How many values are `missing` (null or NaN) in each column, out of `total_rows`."""
     counts = {(field.name,): F.count_if(_is_missing(field)) for field in df.schema}

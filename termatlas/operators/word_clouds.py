@@ -110,12 +110,13 @@ def _word_and_pair_counts(stats: DataFrame, by: Sequence[str], stop_words: DataF
 def _collocation_score(together: Column, first: Column, second: Column, total: Column) -> Column:
     """The log-likelihood ratio of two words' 2x2 table; null unless they attract each other."""
 
-    def spread(*counts: Column) -> Column:
+    def n_log_n(*counts: Column) -> Column:
         return sum(F.when(count > 0, count * F.log(count)).otherwise(0.0) for count in counts)
 
-    cells = spread(together, first - together, second - together, total - first - second + together)
-    margins = spread(first, total - first, second, total - second)
-    return F.when(together / first > second / total, 2 * (cells - margins + spread(total)))
+    neither = total - first - second + together
+    cells = n_log_n(together, first - together, second - together, neither)
+    margins = n_log_n(first, total - first, second, total - second)
+    return F.when(together / first > second / total, 2 * (cells - margins + n_log_n(total)))
 
 
 def _heaviest(counts: DataFrame, by: Sequence[str], text: str, limit: int) -> DataFrame:

@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termatlas.operators import cleaning, keys, star
+from termatlas.operators import audits, cleaning, keys, star
 from termatlas.operators.cleaning import AliasMode
 from termatlas.plans.publishing import publish
 from termatlas.schemas import STAR_TABLES, WIDE
@@ -145,5 +145,5 @@ def database_load(
 
 def row_counts(tables: Mapping[str, DataFrame], name: str) -> DataFrame:
     """One row per `table_name`, with its number of rows as `name`."""
-    counts = {table: rows.agg(F.count("*").alias(name)) for table, rows in tables.items()}
+    counts = {table: audits.row_count(rows).toDF(name) for table, rows in tables.items()}
     return keys.stack("table_name", counts)

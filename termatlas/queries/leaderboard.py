@@ -48,6 +48,17 @@ FROM ({TOP_TERMS_BY_COUNTRY_SQL})
 """
 
 
+def leaderboard_page(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The page that the leaderboard opens on, and how many pages there are."""
+    return leaderboard.leaderboard_page(country_leaderboard(spark, data_dir), page=1)
+
+
+LEADERBOARD_PAGE_SQL = f"""
+SELECT *, 1 AS page, ceil(count(*) OVER () / 6)::INT AS page_count
+FROM ({COUNTRY_LEADERBOARD_SQL}) ORDER BY position LIMIT 6
+"""
+
+
 def global_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The global page as one job. Returns its paged leaderboard."""
     inputs = Inputs(spark, data_dir)

@@ -13,6 +13,14 @@ from termatlas.sources.extracts import accepted_records
 from termatlas.sources.inputs import Inputs
 
 
+def row_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many observations there are."""
+    return audits.row_count(Inputs(spark, data_dir)["observations"])
+
+
+ROW_COUNT_SQL = "SELECT count(*) AS row_count FROM observations"
+
+
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The missing values in every column, before and after cleaning."""
     inputs = Inputs(spark, data_dir)

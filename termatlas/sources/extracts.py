@@ -65,6 +65,7 @@ def folder_lines(spark: SparkSession, path: str) -> DataFrame:
     lines = materialize(
         spark.read.text(path, lineSep="\n")
         .select(
+            "_metadata.file_path",
             source_file_name(),
             F.struct(block, F.monotonically_increasing_id().alias("id")).alias("line_order"),
             F.regexp_replace("value", r"\r\z", "").alias("line"),
@@ -73,14 +74,14 @@ def folder_lines(spark: SparkSession, path: str) -> DataFrame:
     )
     first_lines = materialize(
         lines.where(F.col("line_order.block") == 0)
-        .groupBy("file_name")
+        .groupBy("file_path")
         .agg(
             F.min("line_order").alias("header_order"),
             _header_fields(F.min_by("line", "line_order")).alias("header"),
         )
     )
     return (
-        lookup_join(lines, first_lines, ["file_name"], "inner")
+        lookup_join(lines, first_lines, ["file_path"], "inner")
         .where(F.col("line_order") != F.col("header_order"))
         .select("file_name", "header", "line_order", "line")
     )
