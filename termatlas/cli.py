@@ -18,6 +18,7 @@ from termatlas.operators.term_groups import MIN_POINTS
 from termatlas.plans import clean, extract, gate, grouping, incremental, load, refresh, reports
 from termatlas.plans.publishing import publish
 from termatlas.queries.catalog import all_queries
+from termatlas.scratch import materialize
 from termatlas.session import build_session
 from termatlas.sources import csv_tables, documents, extracts, geojson
 from termatlas.sources.inputs import Inputs
@@ -61,10 +62,11 @@ class Run:
         return extracts.document_lines(self.inputs["csv_files"])
 
     def observations(self) -> DataFrame:
+        # Jobs read a few columns several times, so CSV is parsed once into a columnar table.
         if self.options.csv:
-            return extracts.scan_trends_csv(self.spark, self.options.csv)
+            return materialize(extracts.scan_trends_csv(self.spark, self.options.csv))
         if self.options.cleaned_csv:
-            return csv_tables.scan_cleaned_csv(self.spark, self.options.cleaned_csv)
+            return materialize(csv_tables.scan_cleaned_csv(self.spark, self.options.cleaned_csv))
         return self.inputs["observations"]
 
     def facts(self) -> DataFrame:

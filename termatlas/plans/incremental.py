@@ -2,10 +2,10 @@
 
 Each function applies one numbered delivery, and applying it again changes nothing. Facts and
 charts are partitioned by month, so a delivery reads and writes only the months it has rows for.
-The streaming jobs apply their micro-batches through these same functions.
+Of the terms, it writes only those that it has.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,9 +17,7 @@ from termatlas.operators.cleaning import coerce_dates
 from termatlas.operators.filters import present
 from termatlas.operators.joins import join_on, narrowed_to
 from termatlas.schemas import FACTS, INT, OBSERVATIONS, STAR_TABLES, TEXT, columns
-from termatlas.sources.batch_tables import INITIAL_BATCH, AppendTable, MergeTable
-
-KEY_BUCKETS = 8
+from termatlas.sources.batch_tables import INITIAL_BATCH, AppendTable, MergeTable, UpsertTable
 
 _MEANING = ["translate", "final_term"]
 
@@ -32,11 +30,6 @@ def deliveries(initial: DataFrame, updates: DataFrame) -> Iterator[tuple[int, Da
         yield number, updates.where(F.col("batch_no") == number).drop("batch_no")
 
 
-def key_bucket(key: Sequence[str], buckets: int = KEY_BUCKETS) -> Column:
-    """A partitioning for tables that have no date. It must stay the same for a table's life."""
-    return F.pmod(F.hash(*key), F.lit(buckets))
-
-
 def fact_table(spark: SparkSession, location: str) -> AppendTable:
     """The growing fact table. `added_by` is the batch that brought a fact, null at the start."""
     schema = columns(STAR_TABLES["trends"], added_by=INT)
@@ -62,14 +55,14 @@ def append_new_facts(table: AppendTable, batch: int, rows: DataFrame) -> None:
     table.append(batch, numbered.withColumn("added_by", _batch_no(batch)))
 
 
-def term_table(spark: SparkSession, location: str, buckets: int = KEY_BUCKETS) -> MergeTable:
+def term_table(spark: SparkSession, location: str) -> UpsertTable:
     """The term dimension, with the `last_batch` to supply a term and its `initial` meaning."""
     initial = columns(translate=TEXT, final_term=TEXT)
     schema = columns(STAR_TABLES["terms"], last_batch=INT, initial=initial)
-    return MergeTable(spark, location, schema, key_bucket(["term"], buckets))
+    return UpsertTable(spark, location, schema, ["term"])
 
 
-def upsert_terms(table: MergeTable, batch: int, rows: DataFrame, groups: DataFrame) -> None:
+def upsert_terms(table: UpsertTable, batch: int, rows: DataFrame, groups: DataFrame) -> None:
     """Insert a delivery's new terms, and give known ones its most frequent translation."""
     if batch == INITIAL_BATCH:
         initial = F.struct(*_MEANING)
@@ -89,7 +82,7 @@ def upsert_terms(table: MergeTable, batch: int, rows: DataFrame, groups: DataFra
     table.merge(batch, offered.withColumn("last_batch", _batch_no(batch)), upsert)
 
 
-def term_changes(table: MergeTable) -> DataFrame:
+def term_changes(table: UpsertTable) -> DataFrame:
     """The stored terms with their `status` since the start: inserted, updated or unchanged."""
     status = (
         F.when(F.isnull("initial"), "inserted")

@@ -6,42 +6,56 @@ already committed is skipped. Committed files are never changed. One job writes
 """
 
 import re
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from termatlas.operators.joins import lookup_join
+from termatlas.operators.ordering import first_per_group
+from termatlas.schemas import LONG, columns
 from termatlas.sources import files
 
 # The batch that holds a table's first contents. It comes before any 32-bit batch number.
 INITIAL_BATCH = -(2**32)
 
+# Gives the rows to store from the stored rows that a batch concerns and the batch's own.
+Combine = Callable[[DataFrame, DataFrame], DataFrame]
+
 _MARKER = "_COMMITTED"
 _BATCH_FOLDER = re.compile(r"/batch=(initial|-?\d+)/[^/]+\Z")
 
 
 @dataclass(frozen=True, eq=False)
-class _BatchTable:
-    """`partition` maps a row to a non-null integer out of a bounded set, such as its month."""
+class AppendTable:
+    """A table that holds the rows of all its batches.
+
+    `partition` maps a row to a non-null integer out of a bounded set, such as its month.
+    """
 
     spark: SparkSession
     location: str
     schema: T.StructType
     partition: Column | None = None
 
+    def append(self, batch: int, rows: DataFrame) -> None:
+        """Add `rows`, unless this batch has been added before."""
+        if batch in self.batches():
+            return
+        rows, folder = rows.select(*self.schema.names), self.folder(batch)
+        if self.partition is None:
+            rows = rows.withColumn("part", F.lit(0))
+        else:
+            rows = rows.withColumn("part", self.partition).hint("rebalance", "part")
+        files.replacing(rows, folder).partitionBy("part").parquet(folder)
+        files.touch(self.spark, f"{folder}/{_MARKER}")
+
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """The committed rows, of all partitions or of the given ones."""
-        folders = [
-            f"{self._folder(batch)}/part={part}"
-            for part, batches in self._batches_by_partition().items()
-            if partitions is None or part in partitions
-            for batch in self._live(batches)
-        ]
-        if not folders:
-            return self.spark.createDataFrame([], self.schema).limit(0)
-        return self.spark.read.schema(self.schema).parquet(*map(files.literal_glob, folders))
+        return self.read_pieces(self.pieces(partitions))
 
     def partitions_of(self, rows: DataFrame) -> set[int]:
         """The partitions that `rows` fall in."""
@@ -51,91 +65,141 @@ class _BatchTable:
 
     def batches(self) -> set[int]:
         """The numbers of the committed batches."""
-        markers = files.glob(self.spark, self.location, f"batch=*/{_MARKER}")
-        return {_batch_of(marker) for marker in markers}
-
-    def _live(self, batches: list[int]) -> list[int]:
-        """Those of the batches that wrote to a partition whose rows still count."""
-        raise NotImplementedError
-
-    def _commit(self, batch: int, rows: DataFrame) -> None:
-        rows = rows.select(*self.schema.names)
-        if self.partition is None:
-            rows = rows.withColumn("part", F.lit(0))
-        else:
-            rows = rows.withColumn("part", self.partition).hint("rebalance", "part")
-        folder = self._folder(batch)
-        files.replacing(rows, folder).partitionBy("part").parquet(folder)
-        files.touch(self.spark, f"{folder}/{_MARKER}")
-
-    def _folder(self, batch: int) -> str:
-        return f"{self.location}/batch={'initial' if batch == INITIAL_BATCH else batch}"
+        return set(map(_batch_of, files.glob(self.spark, self.location, f"batch=*/{_MARKER}")))
 
-    def _batches_by_partition(self) -> dict[int, list[int]]:
+    def pieces(self, partitions: Collection[int] | None = None) -> list[tuple[int, int]]:
+        """Each committed (batch, partition) that has rows, oldest first."""
         committed = self.batches()
-        found: dict[int, list[int]] = {}
-        for folder in files.glob(self.spark, self.location, "batch=*/part=*"):
-            if _batch_of(folder) in committed:
-                found.setdefault(int(folder.rpartition("=")[2]), []).append(_batch_of(folder))
-        return found
-
+        folders = files.glob(self.spark, self.location, "batch=*/part=*")
+        found = ((_batch_of(folder), int(folder.rpartition("=")[2])) for folder in folders)
+        return sorted(
+            (batch, part)
+            for batch, part in found
+            if batch in committed and (partitions is None or part in partitions)
+        )
 
-class AppendTable(_BatchTable):
-    """A table that holds the rows of all its batches."""
+    def read_pieces(self, pieces: Collection[tuple[int, int]]) -> DataFrame:
+        """The rows of the given pieces."""
+        if not pieces:
+            return self.spark.createDataFrame([], self.schema).limit(0)
+        folders = (files.literal_glob(self.folder(*piece)) for piece in pieces)
+        return self.spark.read.schema(self.schema).parquet(*folders)
 
-    def append(self, batch: int, rows: DataFrame) -> None:
-        """Add `rows`, unless this batch has been added before."""
-        if batch not in self.batches():
-            self._commit(batch, rows)
+    def folder(self, batch: int, part: int | None = None) -> str:
+        """Where a batch, or one partition of it, is stored."""
+        folder = f"{self.location}/batch={'initial' if batch == INITIAL_BATCH else batch}"
+        return folder if part is None else f"{folder}/part={part}"
 
-    def _live(self, batches: list[int]) -> list[int]:
-        return batches
+    def is_next(self, batch: int) -> bool:
+        """Whether `batch` is still to be applied, in a table whose batches must come in order."""
+        committed = self.batches()
+        if batch not in committed and batch < max(committed, default=batch):
+            raise ValueError(f"Batch {batch} arrives after batch {max(committed)} was applied")
+        return batch not in committed
 
 
-class MergeTable(_BatchTable):
+class MergeTable:
     """A table in which a batch replaces the partitions that it touches and leaves the others."""
 
-    def replace(self, batch: int, rows: DataFrame) -> None:
-        """Replace the partitions that `rows` fall in, unless this batch has been applied before."""
-        if self._is_due(batch):
-            self._commit(batch, rows)
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        schema: T.StructType,
+        partition: Column | None = None,
+    ):
+        self.schema = schema
+        self._versions = AppendTable(spark, location, schema, partition)
+
+    def replace(self, batch: int, rows: DataFrame) -> bool:
+        """Replace the partitions that `rows` fall in. False if this batch was applied before."""
+        due = self._versions.is_next(batch)
+        self._versions.append(batch, rows)
+        return due
+
+    def merge(self, batch: int, rows: DataFrame, combine: Combine) -> None:
+        """Replace the partitions that `rows` fall in with their stored rows and `rows` combined."""
+        if not self._versions.batches():
+            self.replace(batch, combine(self.read(), rows))
+        elif self._versions.is_next(batch):
+            with _cached(rows):
+                self.replace(batch, combine(self.read(self._versions.partitions_of(rows)), rows))
 
-    def merge(
-        self, batch: int, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
-    ) -> None:
-        """Replace the partitions that `rows` fall in with `combine(their stored rows, rows)`."""
-        if not self._is_due(batch):
-            return
-        if not self.batches():
-            self._commit(batch, combine(self.read(), rows))
-            return
-        rows.persist()
-        try:
-            self._commit(batch, combine(self.read(self.partitions_of(rows)), rows))
-        finally:
-            rows.unpersist()
+    def read(self, partitions: Collection[int] | None = None) -> DataFrame:
+        """The current rows, of all partitions or of the given ones."""
+        return self._versions.read_pieces(self._current(partitions))
 
     def partitions_written_by(self, batch: int) -> set[int]:
         """The partitions that a committed batch replaced."""
-        return {part for part, batches in self._batches_by_partition().items() if batch in batches}
+        return {part for writer, part in self._versions.pieces() if writer == batch}
 
     def superseded_folders(self) -> list[str]:
         """The folders that new readers no longer use, for a retention job to archive."""
-        return sorted(
-            f"{self._folder(batch)}/part={part}"
-            for part, batches in self._batches_by_partition().items()
-            for batch in batches
-            if batch != max(batches)
-        )
-
-    def _live(self, batches: list[int]) -> list[int]:
-        return [max(batches)]
-
-    def _is_due(self, batch: int) -> bool:
-        committed = self.batches()
-        if batch not in committed and batch < max(committed, default=batch):
-            raise ValueError(f"Batch {batch} arrives after batch {max(committed)} was merged")
-        return batch not in committed
+        pieces = sorted(set(self._versions.pieces()) - set(self._current()))
+        return [self._versions.folder(*piece) for piece in pieces]
+
+    def _current(self, partitions: Collection[int] | None = None) -> list[tuple[int, int]]:
+        newest = {part: batch for batch, part in self._versions.pieces(partitions)}
+        return [(batch, part) for part, batch in newest.items()]
+
+
+class UpsertTable:
+    """A table with one row per `key`, for rows that no partitioning would keep apart by batch.
+
+    A batch writes only the keys that it has, and a key's latest row counts. So that readers never
+    face a long history, every `rewrite_every` batches one writes the whole table. That number must
+    stay the same for a table's life.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        schema: T.StructType,
+        key: Sequence[str],
+        rewrite_every: int = 20,
+    ):
+        self.schema, self.key, self.rewrite_every = schema, key, rewrite_every
+        self._changes = AppendTable(spark, location, columns(schema, written_by=LONG))
+
+    def merge(self, batch: int, rows: DataFrame, combine: Combine) -> None:
+        """Store `rows`, which have one row per key, combined with the stored rows of their keys."""
+        if not self._changes.is_next(batch):
+            return
+        applied = len(self._changes.batches())
+        if applied % self.rewrite_every == 0:
+            self._write(batch, combine(self.read(), rows))
+            return
+        with _cached(rows):
+            keys = rows.select(*self.key)
+            concerned = lookup_join(self._history(), keys, self.key, "left_semi", null_safe=True)
+            self._write(batch, combine(self._latest(concerned), rows))
+
+    def read(self) -> DataFrame:
+        """The current row of every key."""
+        return self._latest(self._history())
+
+    def _history(self) -> DataFrame:
+        batches = sorted(self._changes.batches())
+        last_rewrite = max(batches[:: self.rewrite_every], default=INITIAL_BATCH)
+        pieces = [piece for piece in self._changes.pieces() if piece[0] >= last_rewrite]
+        return self._changes.read_pieces(pieces)
+
+    def _latest(self, history: DataFrame) -> DataFrame:
+        return first_per_group(history, self.key, [F.desc("written_by")]).drop("written_by")
+
+    def _write(self, batch: int, rows: DataFrame) -> None:
+        self._changes.append(batch, rows.withColumn("written_by", F.lit(batch).cast("long")))
+
+
+@contextmanager
+def _cached(rows: DataFrame) -> Iterator[None]:
+    """Compute a batch once for its several uses, which also tells the planner its size."""
+    try:
+        rows.persist().count()
+        yield
+    finally:
+        rows.unpersist()
 
 
 def _batch_of(path: str) -> int:

@@ -1,7 +1,7 @@
 """Streams that keep running figures: the leaderboard, weekly reach, best ranks and fault counts.
 
-Figures per term grow without bound, so they live in partitioned tables that each batch is added
-into. The fault counts have one row per day, and are a stateful aggregation.
+Figures per term grow without bound, so they live in stored tables that each batch is added into.
+The fault counts have one row per day, and are a stateful aggregation.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,9 +11,8 @@ from termatlas.functions.dates import month_number, parse_date, week_start
 from termatlas.operators import audits, leaderboard, slices
 from termatlas.operators.cleaning import attach_term_groups, coerce_dates
 from termatlas.operators.filters import filter_rank_band, present
-from termatlas.plans.incremental import key_bucket
 from termatlas.schemas import DATE, INT, LONG, TEXT, columns
-from termatlas.sources.batch_tables import MergeTable
+from termatlas.sources.batch_tables import MergeTable, UpsertTable
 from termatlas.streaming.runner import StreamJob
 
 _COUNTRY_TERM = ["country_name", "translate"]
@@ -27,7 +26,7 @@ class Leaderboard(StreamJob):
         super().__init__(location)
         counts = columns(country_name=TEXT, translate=TEXT, count=LONG)
         board = columns(country_name=TEXT, top_terms=TEXT, count=LONG, position=INT)
-        self.counts = MergeTable(spark, f"{location}/counts", counts, key_bucket(_COUNTRY_TERM))
+        self.counts = UpsertTable(spark, f"{location}/counts", counts, _COUNTRY_TERM)
         self.board = MergeTable(spark, f"{location}/leaderboard", board)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
@@ -75,7 +74,7 @@ class BestRanks(StreamJob):
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(location)
         schema = columns(country_name=TEXT, translate=TEXT, rank=INT, week=DATE, popularity=INT)
-        self.table = MergeTable(spark, f"{location}/best_ranks", schema, key_bucket(_COUNTRY_TERM))
+        self.table = UpsertTable(spark, f"{location}/best_ranks", schema, _COUNTRY_TERM)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         ranked = coerce_dates(filter_rank_band(rows).where(present(*_COUNTRY_TERM)))
@@ -107,10 +106,9 @@ class QualityMonitor(StreamJob):
         return audits.faults_by_refresh_date(stream, self.countries)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        if batch in self.table.batches():
+        if not self.table.replace(batch, rows):
             # Spark saves a batch's state only as its rows are read, also when it is replayed.
             rows.write.format("noop").mode("overwrite").save()
-        self.table.replace(batch, rows)
 
     def result(self) -> DataFrame:
         return self.table.read()

@@ -8,7 +8,7 @@ from termatlas import schemas
 from termatlas.plans import incremental
 from termatlas.queries import warehouse
 from termatlas.sources import files
-from termatlas.sources.batch_tables import INITIAL_BATCH, AppendTable, MergeTable
+from termatlas.sources.batch_tables import INITIAL_BATCH, AppendTable, MergeTable, UpsertTable
 from tests.support import assert_same_rows, frame, observation, records, sql
 
 NUMBERS = schemas.columns(key=schemas.INT, value=schemas.INT)
@@ -40,6 +40,20 @@ def test_a_merge_rewrites_only_the_partitions_it_touches(spark, tmp_path):
         table.replace(3, frame(spark, [(1, 3)], NUMBERS))
 
 
+def test_an_upsert_writes_only_its_own_keys_until_a_rewrite_is_due(spark, tmp_path):
+    def add(stored, new):
+        return stored.union(new).groupBy("key").agg(F.sum("value").cast("int").alias("value"))
+
+    table = UpsertTable(spark, str(tmp_path), NUMBERS, ["key"], rewrite_every=3)
+    for batch, keys in [(0, [1, 2, None]), (1, [None]), (1, [None]), (2, []), (7, [3]), (8, [1])]:
+        table.merge(batch, frame(spark, [(key, 1) for key in keys], NUMBERS), add)
+
+    assert_same_rows(table.read(), [(1, 2), (2, 1), (3, 1), (None, 2)])
+    written = [spark.read.parquet(f"{tmp_path}/batch={batch}").count() for batch in (1, 7, 8)]
+    assert written == [1, 4, 1]
+    assert all("batch=7" in file or "batch=8" in file for file in table.read().inputFiles())
+
+
 def test_appended_facts_get_ids_above_all_earlier_ones(spark, data):
     facts = sorted(records(warehouse.append_new_facts(spark, data)), key=lambda f: f["trend_id"])
     assert [fact.pop("trend_id") for fact in facts] == list(range(1, len(facts) + 1))
