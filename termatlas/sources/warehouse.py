@@ -46,22 +46,8 @@ class Warehouse:
         writer.saveAsTable(self._name(self.wide_table), format="parquet", mode="overwrite")
         return self.table(self.wide_table)
 
-    def register_star(self) -> None:
-        """Create the database, the star's tables and their views where the catalog lacks them."""
-        self._create_database()
-        self._register("published_loads", columns(load_id=LONG), [])
-        for name, schema in STAR_TABLES.items():
-            partitions = ["load_id", *_PARTITIONS.get(name, [])]
-            self._register(f"{name}_loads", columns(schema, load_id=LONG), partitions)
-            self.spark.sql(
-                f"CREATE VIEW IF NOT EXISTS {self._name(name)} AS"
-                f" SELECT {', '.join(schema.names)} FROM {self._name(f'{name}_loads')}"
-                f" WHERE load_id = (SELECT max(load_id) FROM {self._name('published_loads')})"
-            )
-
     def begin_load(self) -> int:
         """A load id that no earlier attempt has used, above all published ones."""
-        self.register_star()
         return max(time.time_ns() // 1000, (self.published_load() or 0) + 1)
 
     def stage(self, load_id: int, name: str, rows: DataFrame) -> None:
@@ -80,6 +66,7 @@ class Warehouse:
 
     def published_load(self) -> int | None:
         """The id of the load that readers see, or None before the first."""
+        self._register_star()
         self.spark.catalog.refreshTable(self._name("published_loads"))
         return self.table("published_loads").agg(F.max("load_id")).first()[0]
 
@@ -110,6 +97,19 @@ class Warehouse:
             f" LOCATION {_literal(self._folder())}"
         )
 
+    def _register_star(self) -> None:
+        """Create the database, the star's tables and their views where the catalog lacks them."""
+        self._create_database()
+        self._register("published_loads", columns(load_id=LONG), [])
+        for name, schema in STAR_TABLES.items():
+            partitions = ["load_id", *_PARTITIONS.get(name, [])]
+            self._register(f"{name}_loads", columns(schema, load_id=LONG), partitions)
+            self.spark.sql(
+                f"CREATE VIEW IF NOT EXISTS {self._name(name)} AS"
+                f" SELECT {', '.join(schema.names)} FROM {self._name(f'{name}_loads')}"
+                f" WHERE load_id = (SELECT max(load_id) FROM {self._name('published_loads')})"
+            )
+
     def _register(self, table: str, schema: T.StructType, partitions: list[str]) -> None:
         if self.spark.catalog.tableExists(self._name(table)):
             return

@@ -94,7 +94,6 @@ def test_a_new_catalog_finds_the_published_load(spark, tmp_path):
     tables = star_of(spark, "a", "b")
     load.publish_star(tables, Warehouse(spark, str(tmp_path), "before"))
     reopened = Warehouse(spark, str(tmp_path), "after")
-    reopened.register_star()
     assert_same_rows(reopened.star()["trends"], tables["trends"])
 
 
