@@ -1,13 +1,14 @@
 """Following links to their end, in a number of passes that is logarithmic in the longest path.
 
-Every pass is stored, so plans stay short and a lost executor repeats one pass at most.
+Every pass is stored in place of the one before, so plans stay short and a lost executor repeats
+one pass at most.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termatlas.operators.joins import join_on, lookup_join
-from termatlas.scratch import materialize
+from termatlas.operators.joins import join_on
+from termatlas.scratch import materialize, release
 
 MAX_PASSES = 64
 
@@ -27,7 +28,8 @@ def connected_components(edges: DataFrame, max_passes: int = MAX_PASSES) -> Data
     oriented = edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
     links = materialize(oriented.where(F.col("high") != F.col("low")))
     for _ in range(max_passes):
-        links = materialize(_small_star(_large_star(links)))
+        earlier, links = links, materialize(_small_star(_large_star(links)))
+        release(earlier)
         if links.where("moved").isEmpty():
             return links.select(F.col("high").alias("node"), F.col("low").alias("root"))
     raise NotConverged(f"Components were still merging after {max_passes} passes")
@@ -51,7 +53,8 @@ def follow_pointers(pointers: DataFrame, max_passes: int = MAX_PASSES) -> DataFr
         )
     )
     for _ in range(max_passes):
-        paths = materialize(_look_twice_as_far(paths))
+        earlier, paths = paths, materialize(_look_twice_as_far(paths))
+        release(earlier)
         if paths.where("changed").isEmpty():
             ended = F.col("ended")
             return paths.select(
@@ -66,7 +69,7 @@ def follow_pointers(pointers: DataFrame, max_passes: int = MAX_PASSES) -> DataFr
 def _large_star(links: DataFrame) -> DataFrame:
     """Move the lower end of each link on to that node's smallest neighbour."""
     smallest = links.groupBy("high").agg(F.min("low")).toDF("low", "smallest")
-    return lookup_join(links, smallest, ["low"]).select(
+    return join_on(links, smallest, ["low"], "left").select(
         "high", F.coalesce("smallest", "low").alias("low"), F.isnotnull("smallest").alias("moved")
     )
 
@@ -92,14 +95,14 @@ def _look_twice_as_far(paths: DataFrame) -> DataFrame:
     Once no path ends any more and no `smallest_ahead` changes, every later stretch of every open
     path has the same smallest value, which is then that of its circle.
     """
-    onward = paths.select(
+    onward = paths.where(F.isnotnull("node")).select(
         F.col("node").alias("via"), F.struct("target", "hops", "ended", "smallest").alias("next")
     )
     is_open, goes_on = ~F.col("ended"), F.isnotnull("next")
     ends = F.coalesce("next.ended", F.lit(True))
     same_ahead = F.col("next.smallest").eqNullSafe(F.col("smallest_ahead"))
     asking = paths.withColumn("via", F.when(is_open, F.col("target")))
-    return lookup_join(asking, onward, ["via"]).select(
+    return join_on(asking, onward, ["via"], "left").select(
         "node",
         F.coalesce("next.target", "target").alias("target"),
         (F.col("hops") + F.when(goes_on, F.col("next.hops")).otherwise(0)).alias("hops"),

@@ -2,11 +2,21 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from termatlas.sources import files
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_application_folders: dict[tuple[str, str], str] = {}
+_step_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_block_steps: ContextVar[list[DataFrame] | None] = ContextVar("block_steps", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that `spark.checkpoint.dir` names. Only a local session may leave it unset."""
@@ -27,17 +37,72 @@ def is_local(spark: SparkSession) -> bool:
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """Make a fresh folder in the shared folder. It lasts until the application ends."""
-    folder = f"{shared_folder(spark)}/termatlas-{label}-{uuid.uuid4().hex}"
-    files.make_temporary_folder(spark, folder)
+    folder = _unused_path(spark, label)
+    files.make_folder(spark, folder)
     return folder
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, compression: str | None = None) -> DataFrame:
     """Write `df` to the shared folder and read it back.
 
     That cuts its lineage, computes it once however often it is used, and gives the planner its
     true size in place of an estimate.
     """
-    folder = f"{new_folder(df.sparkSession, 'step')}/rows"
-    df.write.parquet(folder)
-    return files.read_back(df, folder)
+    folder = _unused_path(df.sparkSession, "step")
+    df.write.parquet(folder, compression=compression)
+    stored = files.read_back(df, folder)
+    _step_folders[stored] = folder
+    if (steps := _block_steps.get()) is not None:
+        steps.append(stored)
+    return stored
+
+
+def release(*steps: DataFrame) -> None:
+    """Remove tables that `materialize` returned. Any other DataFrame is left alone."""
+    for step in steps:
+        if folder := _step_folders.pop(step, None):
+            files.remove_own_folder(step.sparkSession, folder)
+
+
+@contextmanager
+def temporary_steps() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Release all that is materialized within the block when it ends.
+
+    It yields `keep`, which materializes a result that outlasts the block.
+    """
+    outer, steps = _block_steps.get(), []
+
+    def keep(df: DataFrame) -> DataFrame:
+        stored = materialize(df)
+        steps.remove(stored)
+        if outer is not None:
+            outer.append(stored)
+        return stored
+
+    token = _block_steps.set(steps)
+    try:
+        yield keep
+    finally:
+        _block_steps.reset(token)
+        release(*steps)
+
+
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block, an action's shuffle files go when it ends, not at a garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
+def _unused_path(spark: SparkSession, label: str) -> str:
+    """A path within the one folder that this application makes, and removes when it ends."""
+    place = spark.sparkContext.applicationId, shared_folder(spark)
+    if place not in _application_folders:
+        folder = f"{place[1]}/termatlas-{uuid.uuid4().hex}"
+        files.make_temporary_folder(spark, folder)
+        _application_folders[place] = folder
+    return f"{_application_folders[place]}/{label}-{uuid.uuid4().hex}"

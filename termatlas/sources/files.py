@@ -68,6 +68,12 @@ def make_temporary_folder(spark: SparkSession, folder: str) -> None:
     system.deleteOnExit(path)
 
 
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that this run made under a name of its own choosing."""
+    system, path = _resolve(spark, folder)
+    system.delete(path, True)
+
+
 def _resolve(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
