@@ -1,0 +1,60 @@
+"""From verified links to groups, without ever shuffling all the links of a dense group."""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from termatlas.operators.graphs import connected_components
+from termatlas.operators.joins import join_on
+
+EDGES = "node bigint, other bigint"
+EDGES_PER_TASK = 500_000
+
+
+def star_edges(ends: np.ndarray, other_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Edges that connect what the given ones do: from each node to the smallest that it reaches."""
+    nodes, indices = np.unique(np.concatenate([ends, other_ends]), return_inverse=True)
+    left, right = indices.reshape(2, -1)
+    root = np.arange(len(nodes))
+    while (apart := root[left] != root[right]).any():
+        left, right = root[left[apart]], root[right[apart]]
+        np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
+        while (root != root[root]).any():
+            root = root[root]
+    linked = root != np.arange(len(nodes))
+    return nodes[linked], nodes[root[linked]]
+
+
+def label_components(members: DataFrame, edges: DataFrame, label: str) -> DataFrame:
+    """Add `leader` to `members`: the smallest `label` among all that its `node` is connected to.
+
+    Both inputs are read more than once, so they should be stored. Edges with a common end are
+    first contracted within tasks, which leaves the distributed passes little to do.
+    """
+    tasks = edges.count() // EDGES_PER_TASK + 1
+    nearby = edges.select("node", "other").repartition(tasks, F.least("node", "other"))
+    roots = connected_components(nearby.mapInArrow(_contract, EDGES))
+    rooted = join_on(members, roots, ["node"], "left")
+    linked = rooted.where(F.isnotnull("root")).select("root", label)
+    own = members.select(F.col("node").alias("root"), label)
+    leaders = linked.union(own).groupBy("root").agg(F.min(label).alias("leader"))
+    rooted = rooted.withColumn("root", F.coalesce("root", "node"))
+    return join_on(rooted, leaders, ["root"]).drop("root")
+
+
+def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def stars(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+        ends = (column.to_numpy() for column in pa.Table.from_batches(held).columns)
+        return pa.record_batch(list(star_edges(*ends)), ["node", "other"])
+
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= 2 * EDGES_PER_TASK:
+            yield stars(held)
+            held = []
+    if held:
+        yield stars(held)
