@@ -2,8 +2,7 @@
 
 Name similarity is the gestalt ratio of Ratcliff and Metzener (1988): twice the characters in
 recursively found longest common substrings, divided by the summed lengths. It is not symmetric,
-and the name from the data always comes first. Each function is built in a closure, so that
-executors need not import this package.
+and the name from the data always comes first.
 """
 
 from difflib import SequenceMatcher
