@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from termatlas.functions.dates import parse_date
 from termatlas.operators.cleaning import clean_trends
 from termatlas.operators.filters import present
-from termatlas.operators.joins import lookup_join
+from termatlas.operators.joins import reference_join
 from termatlas.operators.ordering import number_within
 from termatlas.schemas import DATE_COLUMNS
 
@@ -188,7 +188,7 @@ def _is_bad_date(column: str) -> Column:
 
 def _with_listed_code(df: DataFrame, countries: DataFrame) -> DataFrame:
     listed = countries.select("country_name", F.col("country_code").alias("country_code_ref"))
-    return lookup_join(df, listed, ["country_name"])
+    return reference_join(df, listed, ["country_name"])
 
 
 def _is_country_mismatch() -> Column:

@@ -10,7 +10,7 @@ from termatlas.functions.names import match_key, without_white_space
 from termatlas.functions.similarity import most_similar
 from termatlas.operators.cleaning import AliasMode, pick_alias
 from termatlas.operators.filters import present
-from termatlas.operators.joins import join_on, lookup_join, spread
+from termatlas.operators.joins import join_on, reference_join, spread
 from termatlas.scratch import materialize
 
 GOOD_MATCH = 0.8
@@ -21,7 +21,7 @@ _ABSENT = "NA"
 def country_boundaries(boundaries: DataFrame, countries: DataFrame) -> DataFrame:
     """The boundaries of every listed country, with its name and code."""
     listed = countries.select("iso3", "country_name", "country_code")
-    return lookup_join(boundaries, listed, ["iso3"], "inner")
+    return reference_join(boundaries, listed, ["iso3"], "inner")
 
 
 def boundary_names(boundaries: DataFrame) -> DataFrame:

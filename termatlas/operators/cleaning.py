@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from termatlas.functions import names
 from termatlas.functions.dates import parse_date
-from termatlas.operators.joins import lookup_join
+from termatlas.operators.joins import lookup_join, reference_join
 from termatlas.schemas import DATE_COLUMNS
 
 
@@ -50,8 +50,8 @@ def pick_alias(df: DataFrame, aliases: DataFrame, mode: AliasMode) -> DataFrame:
     general = aliases.where(everywhere).select("alias", row.alias("_general"))
     return (
         df.withColumn("alias", wanted)
-        .transform(lookup_join, own, ["alias", "country_name"])
-        .transform(lookup_join, general, ["alias"])
+        .transform(reference_join, own, ["alias", "country_name"])
+        .transform(reference_join, general, ["alias"])
         .select(*df.columns, F.coalesce("_own", "_general").alias("picked"))
     )
 
@@ -129,4 +129,4 @@ def attach_term_groups(df: DataFrame, groups: DataFrame) -> DataFrame:
 
 def attach_iso3(df: DataFrame, countries: DataFrame, by: str, name: str = "iso3") -> DataFrame:
     """Add the three-letter code listed for the row's `country_name` or `country_code`, or null."""
-    return lookup_join(df, countries.select(by, F.col("iso3").alias(name)), [by])
+    return reference_join(df, countries.select(by, F.col("iso3").alias(name)), [by])

@@ -3,15 +3,17 @@
 They all keep the left side's columns in their order and add the right side's other columns.
 """
 
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from termatlas.scratch import is_local
 
-# Any key outside the most frequent 1,000 holds less than a thousandth of the rows.
-SALTED_KEYS = 1000
+# What each row and each of its fields take up in a broadcast table, besides text and lists.
+_ROW_BYTES, _FIELD_BYTES = 16, 8
 
 
 def join_on(
@@ -45,27 +47,23 @@ def lookup_join(
 ) -> DataFrame:
     """Join many rows to a lookup of any size with an inner, left, semi or anti join.
 
-    A lookup within the session's broadcast threshold is broadcast, and the rows stay where they
-    are. Beyond it, both sides are shuffled and the rows' most frequent keys are salted.
+    The lookup is measured first, so it should be stored or cheap. One that is within the session's
+    broadcast threshold when uncompressed is broadcast, and the rows stay where they are. Otherwise
+    both sides are shuffled, and adaptive execution splits the partitions of hot keys.
     """
     if _fits_broadcast(lookup):
         return join_on(rows, F.broadcast(lookup), on, how, null_safe)
-    if rows.isStreaming:
-        # A stream's keys cannot be counted ahead. To salt, join its micro-batches instead.
-        return join_on(rows, lookup, on, how, null_safe)
+    for key in () if null_safe else on:
+        lookup = lookup.where(F.isnotnull(key))
+    # The hint keeps the planner, which goes by compressed size, from broadcasting after all.
+    return join_on(rows, lookup.hint("merge"), on, how)
 
-    fan_outs = F.broadcast(_fan_outs(rows, on))
-    fan_out = F.coalesce("_fan_out", F.lit(1))
 
-    def with_fan_out(side: DataFrame) -> DataFrame:
-        return side.join(fan_outs, F.xxhash64(*on) == F.col("_key_hash"), "left")
-
-    # The partition id spreads even exact copies of a row, and is the same when a task is retried.
-    salt = F.pmod(F.spark_partition_id(), fan_out)
-    every_salt = F.explode(F.sequence(F.lit(0), fan_out - 1))
-    salted = with_fan_out(rows).select(*rows.columns, salt.alias("_salt"))
-    copies = with_fan_out(lookup).select(*lookup.columns, every_salt.alias("_salt"))
-    return join_on(salted, copies, [*on, "_salt"], how, null_safe).drop("_salt")
+def reference_join(
+    rows: DataFrame, reference: DataFrame, on: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """Join to a list that does not grow with the data: countries, boundaries, aliases or words."""
+    return join_on(rows, F.broadcast(reference), on, how, null_safe=False)
 
 
 def narrowed_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
@@ -89,13 +87,16 @@ def _task_count(df: DataFrame) -> int:
 
 
 def _fits_broadcast(df: DataFrame) -> bool:
-    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return size <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
-
-
-def _fan_outs(rows: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The hashes of the most frequent keys, each with the number of tasks to spread it over."""
-    counts = rows.groupBy(F.xxhash64(*on).alias("_key_hash")).count()
-    tasks = F.least("count", F.lit(_task_count(rows))).cast("int")
-    frequent = counts.orderBy(F.desc("count"), "_key_hash").limit(SALTED_KEYS)
-    return frequent.select("_key_hash", tasks.alias("_fan_out"))
+    setting = df.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
+    threshold = int(number) * 1024 ** ["", *"kmgtp"].index(unit)
+    if threshold <= 0:
+        return False
+    (size,) = df.agg(F.sum(sum(map(_field_bytes, df.schema), F.lit(_ROW_BYTES)))).collect()[0]
+    return (size or 0) <= threshold
+
+
+def _field_bytes(field: T.StructField) -> Column:
+    if isinstance(field.dataType, T.NumericType | T.BooleanType | T.DateType):
+        return F.lit(_FIELD_BYTES)
+    return _FIELD_BYTES + F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))

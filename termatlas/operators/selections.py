@@ -12,7 +12,7 @@ from termatlas.functions.similarity import name_similarity, ngrams
 from termatlas.operators import slices
 from termatlas.operators.boundaries import GOOD_MATCH
 from termatlas.operators.filters import filter_rank_one, present
-from termatlas.operators.joins import join_on, lookup_join, spread
+from termatlas.operators.joins import join_on, lookup_join, reference_join, spread
 from termatlas.operators.ordering import first_per_group
 from termatlas.operators.slices import REGION
 from termatlas.scratch import materialize
@@ -138,7 +138,7 @@ def boundary_key_lookup(choices: DataFrame, boundaries: DataFrame) -> DataFrame:
     key = ["country_name", "wanted_key"]
     keyed = boundaries.withColumn("wanted_key", match_key(F.col("boundary_name")))
     last = keyed.groupBy(*key).agg(F.max_by("boundary_name", "position").alias("selected_name"))
-    return lookup_join(choices, last, key)
+    return reference_join(choices, last, key)
 
 
 def region_highlight(resolved: DataFrame, boundaries: DataFrame, identifier: str) -> DataFrame:
@@ -152,7 +152,7 @@ def region_highlight(resolved: DataFrame, boundaries: DataFrame, identifier: str
     return (
         resolved.select(identifier, "country_name", wanted)
         .transform(boundary_key_lookup, names)
-        .transform(lookup_join, names, ["country_name"], "inner")
+        .transform(reference_join, names, ["country_name"], "inner")
         .withColumn("value", F.when(dimmed, 0.1).otherwise(1.0))
         .select(identifier, "position", "boundary_name", "value")
     )

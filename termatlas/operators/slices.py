@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from termatlas.functions import ranks
 from termatlas.operators.cleaning import AliasMode, coerce_dates, name_regions, region_match_key
 from termatlas.operators.filters import filter_rank_band, present
-from termatlas.operators.joins import join_on, lookup_join
+from termatlas.operators.joins import join_on, lookup_join, reference_join
 from termatlas.operators.ordering import first_per_group
 from termatlas.schemas import DATE_COLUMNS
 from termatlas.scratch import materialize
@@ -64,7 +64,7 @@ def with_cloud_language(
     scripts = countries.select("country_name", "latin_script")
     must_translate = ~F.coalesce("latin_script", F.lit(False))
     return (
-        lookup_join(df, scripts, ["country_name"])
+        reference_join(df, scripts, ["country_name"])
         .withColumn("cloud_translated", F.lit(translated) | must_translate)
         .drop("latin_script")
     )

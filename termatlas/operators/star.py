@@ -17,6 +17,7 @@ from termatlas.operators.joins import join_on, lookup_join
 from termatlas.operators.keys import stack
 from termatlas.operators.ordering import first_per_group, number_rows
 from termatlas.schemas import FACTS, PRIMARY_KEYS, STAR_TABLES
+from termatlas.scratch import materialize
 
 JOINED_COLUMNS = (
     "country_name",
@@ -111,7 +112,7 @@ def star_join(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The top-five facts with their country, region and term. A null key finds nothing."""
     wanted = {"countries": "country_name", "regions": "region_name_final", "terms": "translate"}
     joined = filter_rank_band(tables["trends"])
-    # Terms go first: theirs is the join that may be salted, which reads its left side twice.
+    # Terms go first: theirs is the join that may shuffle, and the rows are still narrow.
     for name in ("terms", "regions", "countries"):
         key = PRIMARY_KEYS[name]
         joined = lookup_join(joined, tables[name].select(*key, wanted[name]), key, "inner")
@@ -125,7 +126,8 @@ def remap_region_final(df: DataFrame, name_map: DataFrame) -> DataFrame:
     """
     key = ["country_name", "region_name"]
     before = df.withColumnRenamed("region_name_final", "stored_region_name_final")
-    after = lookup_join(before, name_map.select(*key, "region_name_final"), key, null_safe=True)
+    names = materialize(name_map.select(*key, "region_name_final"))
+    after = lookup_join(before, names, key, null_safe=True)
     return after.select(*df.columns, "stored_region_name_final")
 
 

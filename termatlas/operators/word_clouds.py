@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from termatlas.functions.words import is_number, singular, tokens, without_possessive
 from termatlas.operators.filters import present
-from termatlas.operators.joins import join_on, lookup_join
+from termatlas.operators.joins import join_on, reference_join
 from termatlas.operators.ordering import top_per_group
 from termatlas.scratch import materialize
 
@@ -28,7 +28,7 @@ def word_frequencies(
         stats.select(*by, "count", F.explode(tokens(F.col("display_term"))).alias("token"))
         .withColumn("word", without_possessive(F.lower("token")))
         .where(~is_number(F.col("word")))
-        .transform(lookup_join, stop_words.select("word"), ["word"], "left_anti")
+        .transform(reference_join, stop_words.select("word"), ["word"], "left_anti")
         .groupBy(*by, singular(F.col("word")).alias("stem"))
         .agg(F.min(F.length("word")).alias("letters"), F.sum("count").alias("count"))
     )
@@ -87,7 +87,7 @@ def _word_and_pair_counts(stats: DataFrame, by: Sequence[str], stop_words: DataF
         placed = (
             placed.withColumn(f"{place}_text", without_possessive(F.col(f"{place}_text")))
             .withColumn("word", F.lower(f"{place}_text"))
-            .transform(lookup_join, stops, ["word"])
+            .transform(reference_join, stops, ["word"])
             .withColumn(place, F.when(usable, singular(F.col("word"))))
             .drop("word", "is_stop")
         )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from termatlas.operators import leaderboard, selections, slices
 from termatlas.operators.boundaries import boundary_names
 from termatlas.operators.cleaning import attach_term_groups
-from termatlas.operators.joins import join_on, lookup_join
+from termatlas.operators.joins import join_on, reference_join
 from termatlas.operators.word_clouds import word_frequencies
 from termatlas.plans.publishing import publish, publish_all
 from termatlas.scratch import materialize
@@ -63,7 +63,7 @@ def regional_report(
         lambda: materialize(facts.select(*_FACT_COLUMNS)),
         lambda: boundary_names(boundaries),
     )
-    mapped = lookup_join(requests, boundaries, ["country_name"], "left_semi")
+    mapped = reference_join(requests, boundaries, ["country_name"], "left_semi")
     asked = selections.as_choices(mapped).fillna({"translated": True})
     chosen = _resolve_selections(asked, facts)
 

@@ -1,6 +1,9 @@
 """What has to hold for the jobs to run on far more data: spread-out work and lean plans."""
 
 import random
+import re
+from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,9 +12,10 @@ from termatlas import scratch
 from termatlas.operators import affinity
 from termatlas.operators.joins import join_on, lookup_join
 from termatlas.operators.ordering import mark_leaders, number_rows, number_within
+from termatlas.plans.load import wide_rows
 from termatlas.queries import cleaning, history, leaderboard, quality, regional, streams, warehouse
 from termatlas.sources.inputs import Inputs
-from tests.support import assert_same_rows, executed_plan, observation, sql, write_tables
+from tests.support import assert_same_rows, executed_plan, observation, records, sql, write_tables
 
 
 def skewed_rows(spark):
@@ -22,28 +26,49 @@ def skewed_rows(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 @pytest.mark.parametrize("null_safe", [True, False])
-def test_salting_changes_no_result(spark, no_broadcast, how, null_safe):
+def test_shuffling_a_lookup_changes_no_result(spark, no_broadcast, how, null_safe):
     rows = skewed_rows(spark)
     lookup = spark.range(6000).selectExpr("nullif(id % 4000, 9) AS key", "id AS value")
-    salted = lookup_join(rows, lookup, ["key"], how, null_safe)
-    assert_same_rows(salted, join_on(rows, lookup, ["key"], how, null_safe))
+    shuffled = lookup_join(rows, lookup, ["key"], how, null_safe)
+    assert_same_rows(shuffled, join_on(rows, lookup, ["key"], how, null_safe))
 
 
-def test_a_hot_key_is_spread_over_all_tasks(spark, no_broadcast, settings):
-    settings({"spark.sql.adaptive.enabled": "false"})
-    joined = lookup_join(skewed_rows(spark), spark.range(5000).toDF("key"), ["key"])
-    sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
-    assert max(sizes) < sum(sizes) / 4
-
-
-def test_a_hot_group_is_split_when_its_figure_is_joined_back(spark, no_broadcast, settings):
+@pytest.fixture
+def small_partitions(settings):
     settings(
         {
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
             "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
         }
     )
+
+
+def test_a_hot_key_is_spread_over_many_tasks(spark, no_broadcast, small_partitions):
+    rows = skewed_rows(spark).withColumn("load", F.xxhash64(F.monotonically_increasing_id()))
+    joined = lookup_join(rows, spark.range(5000).toDF("key").distinct(), ["key"])
+    sizes = Counter(row["task"] for row in records(joined.withColumn("task", F.spark_partition_id())))
+    assert max(sizes.values()) < sizes.total() / 4
+
+
+def test_a_lookup_is_broadcast_by_its_uncompressed_size(spark):
+    def plan(rows):
+        lookup = spark.range(rows, numPartitions=1).selectExpr("-1L AS key", "'same text' AS value")
+        return executed_plan(lookup_join(skewed_rows(spark), scratch.materialize(lookup), ["key"]))
+
+    assert "BroadcastHashJoin" in plan(1000)
+    assert "BroadcastHashJoin" not in plan(3_000_000)
+
+
+def test_the_wide_table_scans_the_observations_once(spark, small_data, no_broadcast):
+    inputs = Inputs(spark, small_data)
+    wide = wide_rows(inputs["observations"], inputs["region_aliases"], inputs["term_groups"])
+    plan = executed_plan(wide).partition("Initial Plan")[0]
+    assert len(re.findall(r"FileScan parquet \[[^\]]*translate#\d+(?!\d|,normalized)", plan)) == 1
+
+
+def test_a_hot_group_is_split_when_its_figure_is_joined_back(spark, no_broadcast, small_partitions):
     rows = skewed_rows(spark).withColumn("count", F.xxhash64(F.monotonically_increasing_id()))
     assert "skew=true" in executed_plan(mark_leaders(rows, ["key"], F.col("count")))
 
@@ -113,6 +138,17 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in stored.inputFiles())
 
 
+def test_temporary_steps_go_and_kept_ones_stay(spark, small_data):
+    given = Inputs(spark, small_data)["stop_words"]
+    with scratch.temporary_steps() as keep:
+        step = scratch.materialize(given)
+        kept = keep(step)
+        paths = [Path(df.inputFiles()[0].removeprefix("file://")) for df in (given, step, kept)]
+    assert [path.exists() for path in paths] == [True, False, True]
+    scratch.release(given, kept)
+    assert [path.exists() for path in paths] == [True, False, False]
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder(spark, monkeypatch):
     monkeypatch.setattr(type(spark.conf), "get", lambda *_: None)
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
