@@ -7,6 +7,9 @@ import numpy as np
 # How a vocabulary writes a space.
 SPACE_MARK = "▁".encode()
 
+# By position in a text: the length of the bytes to replace there, and their replacement.
+Matches = dict[int, tuple[int, bytes]]
+
 _SPACE = ord(" ")
 
 
@@ -22,8 +25,8 @@ class CharacterMap:
         self._values = units & (1 << 31) - 1
         self._replacements = compiled[4 + size :]
 
-    def longest_prefixes(self, data: np.ndarray) -> dict[int, tuple[int, bytes]]:
-        """By position in `data`: the length and replacement of the longest rule that starts there.
+    def longest_prefixes(self, data: np.ndarray) -> Matches:
+        """The longest rule that starts at each position of `data`.
 
         The trie is walked from all positions at once, one byte deeper per step.
         """
@@ -65,45 +68,49 @@ class Normalizer:
         gave rise to it, and then the offset at which the last one ends. Spaces stay spaces, and a
         space mark in the text becomes one, as the model cannot tell them apart.
         """
-        data, sources = self._rewrite(text)
-        end = len(text)
+        matches = self._matches(text)
+        data, sources = _rewrite(text, matches)
+        start, end = 0, len(text)
         if self._squeeze_spaces:
+            while (match := matches.get(start, (1, text[start : start + 1])))[1] == b" ":
+                start += match[0]
             is_space = data == _SPACE
             needed = ~(is_space & np.append(True, is_space[:-1]))
             data, sources = data[needed], sources[needed]
         if SPACE_MARK in data.tobytes():
             data, sources = _unmark(data, sources)
-        if self._add_prefix and text:
-            start = sources[:1] if self._squeeze_spaces else np.zeros(1, sources.dtype)
-            data = np.concatenate([np.full(len(start), _SPACE, np.uint8), data])
-            sources = np.concatenate([start, sources])
+        if self._add_prefix and start < end:
+            data, sources = np.append(np.uint8(_SPACE), data), np.append(np.int32(start), sources)
         if self._squeeze_spaces and (length := len(data.tobytes().rstrip(b" "))) < len(data):
             data, sources, end = data[:length], sources[:length], sources[length]
         return data, np.append(sources, np.int32(end))
 
-    def _rewrite(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
-        """Replace the longest match at each position, from left to right."""
-        data = np.frombuffer(text, np.uint8)
-        sources = np.arange(len(data), dtype=np.int32)
-        if not text.isascii():
-            sources = np.maximum.accumulate(sources * (data & 0xC0 != 0x80))
-
-        matches = self._map.longest_prefixes(data)
-        if not matches:
-            return data, sources
-        for symbol in self._symbols:
+    def _matches(self, text: bytes) -> Matches:
+        matches = self._map.longest_prefixes(np.frombuffer(text, np.uint8))
+        for symbol in self._symbols if matches else ():
             start = -1
             while (start := text.find(symbol, start + 1)) >= 0:
                 matches[start] = len(symbol), symbol
-
-        parts, origins, done = [], [], 0
-        for start, (length, replacement) in sorted(matches.items()):
-            if start >= done:
-                parts += [text[done:start], replacement]
-                origins += [sources[done:start], np.full(len(replacement), start, np.int32)]
-                done = start + length
-        rewritten = np.frombuffer(b"".join([*parts, text[done:]]), np.uint8)
-        return rewritten, np.concatenate([*origins, sources[done:]])
+        return matches
+
+
+def _rewrite(text: bytes, matches: Matches) -> tuple[np.ndarray, np.ndarray]:
+    """Replace the matches from left to right, skipping any that start within an earlier one."""
+    data = np.frombuffer(text, np.uint8)
+    sources = np.arange(len(data), dtype=np.int32)
+    if not text.isascii():
+        sources = np.maximum.accumulate(sources * (data & 0xC0 != 0x80))
+    if not matches:
+        return data, sources
+
+    parts, origins, done = [], [], 0
+    for start, (length, replacement) in sorted(matches.items()):
+        if start >= done:
+            parts += [text[done:start], replacement]
+            origins += [sources[done:start], np.full(len(replacement), start, np.int32)]
+            done = start + length
+    rewritten = np.frombuffer(b"".join([*parts, text[done:]]), np.uint8)
+    return rewritten, np.concatenate([*origins, sources[done:]])
 
 
 def _unmark(data: np.ndarray, sources: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
