@@ -18,9 +18,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termatlas.llm.batches import flatten, ship, unflatten
-from termatlas.llm.linking import label_components, star_edges
 from termatlas.llm.quantizer import SUBSPACE_WIDTH, Quantizer
 from termatlas.operators.joins import join_on, spread
+from termatlas.operators.linking import label_components, star_edges
 from termatlas.scratch import materialize, short_lived_shuffles, temporary_steps
 
 MIN_COSINE = 0.95

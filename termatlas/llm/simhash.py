@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from termatlas.llm.batches import add_text_columns, enumerate_runs, spare_name
 from termatlas.llm.golay import MAX_DISTANCE, GolayCode
-from termatlas.llm.linking import EDGES, label_components, star_edges
 from termatlas.llm.tables import document_key
 from termatlas.operators.joins import join_on
+from termatlas.operators.linking import EDGES, label_components, star_edges
 from termatlas.scratch import materialize, short_lived_shuffles, temporary_steps
 
 SHINGLE_WORDS = 3
