@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termatlas.operators.graphs import connected_components
+from termatlas.operators.graphs import MAX_PASSES, connected_components
 from termatlas.operators.joins import join_on
 
 EDGES = "node bigint, other bigint"
@@ -28,15 +28,18 @@ def star_edges(ends: np.ndarray, other_ends: np.ndarray) -> tuple[np.ndarray, np
     return nodes[linked], nodes[root[linked]]
 
 
-def label_components(members: DataFrame, edges: DataFrame, label: str) -> DataFrame:
+def label_components(
+    members: DataFrame, edges: DataFrame, label: str, max_passes: int = MAX_PASSES
+) -> DataFrame:
     """Add `leader` to `members`: the smallest `label` among all that its `node` is connected to.
 
     Both inputs are read more than once, so they should be stored. Edges with a common end are
     first contracted within tasks, which leaves the distributed passes little to do.
     """
     tasks = edges.count() // EDGES_PER_TASK + 1
-    nearby = edges.select("node", "other").repartition(tasks, F.least("node", "other"))
-    roots = connected_components(nearby.mapInArrow(_contract, EDGES))
+    ends = "node", "other"
+    nearby = edges.select(*ends).repartitionByRange(tasks, F.least(*ends), F.greatest(*ends))
+    roots = connected_components(nearby.mapInArrow(_contract, EDGES), max_passes)
     rooted = join_on(members, roots, ["node"], "left")
     linked = rooted.where(F.isnotnull("root")).select("root", label)
     own = members.select(F.col("node").alias("root"), label)
