@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 SLICE_BYTES = 2 * 2**20
 
+Batches = Iterator[pa.RecordBatch]
 Model = TypeVar("Model", bound=tuple)
 
 
@@ -69,6 +70,18 @@ def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
         start = stop
 
 
+def whole_groups(batches: Batches, key: str, size: int) -> Batches:
+    """Rows that come sorted by an integer `key`, about `size` at a time and with no group cut."""
+    held = []
+    for part in (batch[at : at + size] for batch in batches for at in range(0, len(batch), size)):
+        rows = pa.concat_batches([*held, part])
+        keys = rows[key].to_numpy()
+        last = keys.searchsorted(keys[-1])
+        held = [rows[last:]]
+        yield rows[:last]
+    yield from held
+
+
 def flatten(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts back to back, and the offsets between which each of them lies."""
     if not len(texts):

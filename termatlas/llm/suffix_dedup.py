@@ -9,31 +9,32 @@ every suffix would shuffle the corpus two hundred times over, so they are sorted
    cover. If another suffix starts with the same bytes, all of the run's windows are repeated.
 3. A run that shares its minimizer but not its bytes lies at the edge of a repeat. It is cut into
    shorter runs, along with one copy of each run with that minimizer, and these are sorted again.
-   In the last pass every remaining suffix is a run by itself.
+   In the last pass every remaining suffix is a run by itself. The few runs of most minimizers are
+   brought to one task for that. Those of a crowded one are sorted by all tasks, as in step 2.
 
 Hashes only ever rule windows out. Every repeat is found by comparing bytes, and none is missed.
 """
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termatlas.llm.batches import add_fields, flatten, slices, spare_name
-from termatlas.llm.minimizers import Runs, cut_runs
+from termatlas.llm import suffix_runs
+from termatlas.llm.batches import add_fields, slices, spare_name
+from termatlas.llm.expressions import let
 from termatlas.llm.suffix_sort import BUCKET_SUFFIXES, mark_equal_prefixes
 from termatlas.llm.tables import document_key
-from termatlas.operators.joins import join_on
-from termatlas.scratch import materialize, release, short_lived_shuffles, temporary_steps
+from termatlas.operators.joins import lookup_join
+from termatlas.scratch import materialize, short_lived_shuffles, temporary_steps
 
 WINDOW_BYTES = 200
 
 _SPANS = "array<struct<begin: int, end: int>>"
-_RUNS_AT_ONCE = 20_000
+# How much shorter runs get from one pass to the next.
+_REFINEMENT = 13
 
 
 def repeated_spans(
@@ -41,25 +42,35 @@ def repeated_spans(
 ) -> DataFrame:
     """For each `document` key with repeats, its maximal repeated byte ranges as ordered `spans`."""
     texts = docs.where(F.octet_length("text") >= window).select(
-        document_key().alias("document"), F.col("text").cast("binary").alias("prefix")
+        document_key().alias("document"), F.col("text").cast("binary").alias("text")
     )
-    reaches = sorted({2 * window // 3 + 1, window // 16 + 1, 1}, reverse=True)
-    span = ["document", F.col("start").alias("begin"), F.expr("start + length").alias("end")]
+    widest, crowd = 4 * window // 5 + 1, bucket_size // _REFINEMENT + 1
+    reaches = sorted({widest, widest // _REFINEMENT + 1, 1}, reverse=True)
 
     with short_lived_shuffles(docs.sparkSession), temporary_steps() as keep:
-        suffixes = _first_suffixes(texts, window, reaches[0])
-        found = None
-        for finer in [*reaches[1:], None]:
-            suffixes = materialize(suffixes, "zstd")
-            copies = materialize(suffixes.where(F.isnull("prefix")).select(*span))
-            marked = mark_equal_prefixes(suffixes.where(F.isnotnull("prefix")), bucket_size)
-            release(suffixes)
-            new = marked.where("repeated").select(*span).union(copies)
-            found = new if found is None else found.union(new)
-            if finer:
-                cut = partial(_suffixes, window=window, reach=finer)
-                suffixes = _at_edges(marked).mapInArrow(cut, marked.schema)
-        return keep(_merge_ranges(found.distinct()))
+        runs, found = _first_runs(texts, window, reaches.pop(0)), []
+        while True:
+            runs = materialize(runs, "zstd")
+            marked = mark_equal_prefixes(runs.where(F.isnotnull("minimizer")), bucket_size)
+            found += [runs.where(F.isnull("minimizer")), marked.where("repeated")]
+            if not reaches:
+                break
+
+            distinct = marked.where(F.isnotnull("prefix"))
+            sizes = distinct.groupBy("minimizer").count()
+            crowded = materialize(sizes.where(F.col("count") > crowd))
+            few = lookup_join(distinct, crowded, ["minimizer"], "left_anti")
+            found.append(_settle_edges(few, window, tuple(reaches), crowd))
+            if crowded.isEmpty():
+                break
+            cut = partial(suffix_runs.shorter_runs, window=window, reach=reaches.pop(0))
+            many = lookup_join(distinct, crowded, ["minimizer"], "left_semi")
+            runs = many.mapInArrow(cut, runs.schema)
+
+        # Repeated rows report the same ranges, which need to reach their document only once.
+        ranges = reduce(lambda some, more: some.union(more), found)
+        ranges = ranges.select("document", "start", "length").distinct()
+        return keep(_merge_ranges(ranges, F.col("start"), F.col("start") + F.col("length")))
 
 
 def cut_repeats(
@@ -96,118 +107,46 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_BYTES) -> DataFrame:
     ).drop(cut)
 
 
-def _first_suffixes(texts: DataFrame, window: int, reach: int) -> DataFrame:
-    """The suffixes at the starts of those runs whose minimizer occurs more than once."""
+def _first_runs(texts: DataFrame, window: int, reach: int) -> DataFrame:
+    """The runs whose minimizer occurs more than once."""
     key = f"document {texts.schema['document'].dataType.simpleString()}"
-
-    def list_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            data, offsets = flatten(batch["prefix"])
-            for runs in _gather(cut_runs(data, offsets, window, reach)):
-                begins = runs.firsts - offsets[runs.rows]
-                ranges = np.array([begins, begins + runs.windows], np.int32)
-                columns = [runs.minimizers, batch["document"].take(runs.rows), *ranges]
-                yield pa.record_batch(columns, ["minimizer", "document", "begin", "end"])
-
-    def cut_rest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (batch[rows] for batch in batches for rows in slices(batch["prefix"]))
-        return _suffixes((_outside_spans(part, window) for part in parts), window, reach)
-
-    runs = texts.mapInArrow(list_runs, f"minimizer bigint, {key}, begin int, end int")
+    listed = texts.mapInArrow(
+        partial(suffix_runs.list_minimizers, window=window, reach=reach),
+        f"minimizer bigint, {key}, begin int, end int",
+    )
     # A minimizer that occurs once brings its run along, so no join on a frequent one is needed.
     fields = ["document.doc_id", "document.version", "begin", "end"]
     only = [F.min(field).alias(field.rpartition(".")[2]) for field in fields]
-    lone = runs.groupBy("minimizer").agg(F.count("*").alias("n"), *only).where("n = 1")
-    unique = _merge_ranges(lone.withColumn("document", F.struct("doc_id", "version")))
-    schema = f"minimizer bigint, {key}, start int, length int, prefix binary, repeated boolean"
-    return _attach(texts, materialize(unique), "document").mapInArrow(cut_rest, schema)
-
-
-def _outside_spans(batch: pa.RecordBatch, window: int) -> pa.RecordBatch:
-    """The stretches of each text that hold the windows which start outside its `spans`."""
-    rows, starts, stretches = [], [], []
-    for row, (text, spans) in enumerate(zip(batch["prefix"].to_pylist(), batch["spans"].tolist())):
-        for begin, end in _gaps(spans or [], len(text) - window + 1):
-            rows.append(row)
-            starts.append(begin)
-            stretches.append(text[begin : end + window - 1])
-    return pa.record_batch(
-        {
-            "document": batch["document"].take(pa.array(rows, pa.int64())),
-            "start": pa.array(starts, pa.int32()),
-            "prefix": pa.array(stretches, pa.binary()),
-            "repeated": np.zeros(len(rows), bool),
-        }
+    lone = listed.groupBy("minimizer").agg(F.count("*").alias("n"), *only).where("n = 1")
+    lone = lone.withColumn("document", F.struct("doc_id", "version"))
+    unique = materialize(_merge_ranges(lone, F.col("begin"), F.col("end")))
+    return _attach(texts, unique, "document").mapInArrow(
+        partial(suffix_runs.runs_outside_spans, window=window, reach=reach),
+        f"minimizer bigint, {key}, start int, length int, prefix binary, repeated boolean",
     )
 
 
-def _suffixes(
-    stretches: Iterator[pa.RecordBatch], window: int, reach: int
-) -> Iterator[pa.RecordBatch]:
-    """The suffix at the start of each run of each stretch, with the run's bytes as its `prefix`.
+def _settle_edges(runs: DataFrame, window: int, reaches: tuple[int, ...], crowd: int) -> DataFrame:
+    settle = partial(suffix_runs.settle_edges, window=window, reaches=reaches, at_once=crowd)
+    together = runs.repartition("minimizer").sortWithinPartitions("minimizer")
+    return together.mapInArrow(settle, runs.schema.toNullable())
 
-    Of prefixes that are seen to be equal right here, as in a text that stutters, only the first
-    needs sorting. The others get a null prefix.
+
+def _merge_ranges(ranges: DataFrame, begin: Column, end: Column) -> DataFrame:
+    """Per `document`, the union of its ranges as ordered `spans`.
+
+    With begins and ends sorted apart, a span ends wherever the next begin lies beyond an end.
     """
-    for batch in stretches:
-        data, offsets = flatten(batch["prefix"])
-        flat, shifts = data.tobytes(), batch["start"].to_numpy() - offsets[:-1]
-        for runs in _gather(cut_runs(data, offsets, window, reach)):
-            lengths = runs.windows + window - 1
-            ranges = zip(runs.firsts.tolist(), (runs.firsts + lengths).tolist())
-            prefixes = pa.array([flat[begin:end] for begin, end in ranges], pa.binary())
-            codes = prefixes.dictionary_encode().indices.to_numpy()
-            is_first = np.diff(np.maximum.accumulate(codes), prepend=-1) > 0
-            repeated = pc.or_(batch["repeated"].take(runs.rows), np.bincount(codes)[codes] > 1)
-            yield pa.record_batch(
-                {
-                    "minimizer": runs.minimizers,
-                    "document": batch["document"].take(runs.rows),
-                    "start": (runs.firsts + shifts[runs.rows]).astype(np.int32),
-                    "length": lengths.astype(np.int32),
-                    "prefix": pc.if_else(is_first, prefixes, None),
-                    "repeated": repeated,
-                }
-            )
-
-
-def _gather(parts: Iterator[Runs]) -> Iterator[Runs]:
-    """The same runs in fewer and larger parts."""
-    held, count = [], 0
-    for part in parts:
-        held.append(part)
-        count += len(part.rows)
-        if count >= _RUNS_AT_ONCE:
-            yield Runs(*map(np.concatenate, zip(*held)))
-            held, count = [], 0
-    if count:
-        yield Runs(*map(np.concatenate, zip(*held)))
-
-
-def _at_edges(marked: DataFrame) -> DataFrame:
-    """The distinct runs of each minimizer that has several, unless all are known to be repeated."""
-    distinct = marked.where(F.isnotnull("prefix"))
-    is_open = (F.count("*") > 1) & ~F.bool_and("repeated")
-    undecided = distinct.groupBy("minimizer").agg(is_open.alias("open")).where("open").drop("open")
-    return join_on(distinct, undecided, ["minimizer"], "left_semi")
-
-
-def _merge_ranges(ranges: DataFrame) -> DataFrame:
-    """Per `document`, the union of its ranges from `begin` to `end` as ordered `spans`."""
-
-    @F.arrow_udf(_SPANS)
-    def merge(listed: pa.Array) -> pa.Array:
-        rows = pc.list_parent_indices(listed).to_numpy() << 32
-        packed = listed.flatten().to_numpy()
-        begins, ends = np.sort(rows | packed >> 32), np.sort(rows | packed & 2**32 - 1)
-        apart = begins[1:] > ends[:-1]
-        begins, ends = begins[np.append(True, apart)], ends[np.append(apart, True)]
-        spans = pa.StructArray.from_arrays(np.array([begins, ends]).astype("i4"), ["begin", "end"])
-        return pa.ListArray.from_arrays((begins >> 32).searchsorted(range(len(listed) + 1)), spans)
-
-    packed = F.shiftleft(F.col("begin").cast("long"), 32) + F.col("end")
-    listed = ranges.select("document", packed.alias("range")).repartition("document")
-    return listed.groupBy("document").agg(merge(F.collect_list("range")).alias("spans"))
+
+    def merge(begins: Column, ends: Column) -> Column:
+        opening = F.filter(begins, lambda at, nth: (nth == 0) | (at > F.get(ends, nth - 1)))
+        closing = F.filter(ends, lambda at, nth: at < F.coalesce(F.get(begins, nth + 1), at + 1))
+        return F.arrays_zip(opening, closing).cast(_SPANS)
+
+    begins, ends = (F.sort_array(F.collect_list(name)) for name in ("begin", "end"))
+    spans = let(begins, lambda begins: let(ends, lambda ends: merge(begins, ends)))
+    listed = ranges.select("document", begin.alias("begin"), end.alias("end"))
+    return listed.repartition("document").groupBy("document").agg(spans.alias("spans"))
 
 
 def _attach(rows: DataFrame, spans: DataFrame, key: str) -> DataFrame:
@@ -221,7 +160,7 @@ def _with_cut(
     """Add the struct `name` of each row's repeated `spans` and its `kept` bytes."""
 
     def rest(text: bytes, spans: list[dict]) -> bytes:
-        parts = [text[begin:end] for begin, end in _gaps(spans, len(text))]
+        parts = [text[begin:end] for begin, end in suffix_runs.gaps(spans, len(text))]
         if whole_characters:
             parts = [part.decode(errors="ignore").encode() for part in parts]
         return b"".join(parts)
@@ -244,9 +183,3 @@ def _with_cut(
     )
     keyed = docs.withColumn(key, document_key())
     return _attach(keyed, found, key).withColumn(name, result).drop(key, spans)
-
-
-def _gaps(spans: list[dict], length: int) -> list[tuple[int, int]]:
-    """The ranges below `length` that ordered spans leave free."""
-    edges = [0, *(edge for span in spans for edge in span.values()), length]
-    return [(begin, end) for begin, end in zip(edges[::2], edges[1::2]) if begin < end]

@@ -24,13 +24,28 @@ def mark_equal_prefixes(suffixes: DataFrame, bucket_size: int = BUCKET_SUFFIXES)
     """
     count, cores = suffixes.count(), suffixes.sparkSession.sparkContext.defaultParallelism
     buckets = max(count // bucket_size, min(cores, 10 * count // bucket_size)) + 1
-    ranged = suffixes.repartitionByRange(buckets, "prefix", "document", "start")
+    # As text, the same bytes are compared with the splitters without being copied each time.
+    order = F.col("prefix").cast("string"), "document", "start"
+    ranged = suffixes.repartitionByRange(buckets, *order)
     schema = ranged.withColumn("at_boundary", F.lit(None).cast("boolean")).schema
-    in_order = materialize(ranged.mapInArrow(_sort_bucket, schema), "zstd")
+    in_order = materialize(ranged.mapInArrow(_sort_partition, schema), "zstd")
 
     goes_on = F.count("*").over(Window.partitionBy("prefix")) > 1
     outer = in_order.where("at_boundary").withColumn("repeated", F.col("repeated") | goes_on)
-    return in_order.where("NOT at_boundary").union(outer).drop("at_boundary")
+    return in_order.where("NOT at_boundary").union(materialize(outer)).drop("at_boundary")
+
+
+def sort_bucket(bucket: pa.RecordBatch) -> pa.RecordBatch:
+    """Mark the suffixes that sort together as `repeated`, and the two outermost `at_boundary`."""
+    ranks = multikey_quicksort(bucket["prefix"])
+    is_first = np.zeros(len(ranks), bool)
+    is_first[np.unique(ranks, return_index=True)[1]] = True
+
+    columns = dict(zip(bucket.schema.names, bucket.columns))
+    columns["prefix"] = pc.if_else(is_first, bucket["prefix"], None)
+    columns["repeated"] = pc.or_(bucket["repeated"], np.bincount(ranks)[ranks] > 1)
+    columns["at_boundary"] = is_first & ((ranks == 0) | (ranks == ranks.max(initial=0)))
+    return pa.record_batch(columns)
 
 
 def multikey_quicksort(strings: pa.Array) -> np.ndarray:
@@ -69,17 +84,6 @@ def _as_words(strings: pa.Array) -> np.ndarray:
     return words
 
 
-def _sort_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    bucket = list(batches)
-    if not bucket:
-        return
-    bucket = pa.concat_batches(bucket)
-    ranks = multikey_quicksort(bucket["prefix"])
-    is_first = np.zeros(len(ranks), bool)
-    is_first[np.unique(ranks, return_index=True)[1]] = True
-
-    columns = dict(zip(bucket.schema.names, bucket.columns))
-    columns["prefix"] = pc.if_else(is_first, bucket["prefix"], None)
-    columns["repeated"] = pc.or_(bucket["repeated"], np.bincount(ranks)[ranks] > 1)
-    columns["at_boundary"] = is_first & ((ranks == 0) | (ranks == ranks.max()))
-    yield from pa.table(columns).to_batches(10_000)
+def _sort_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if parts := list(batches):
+        yield from pa.Table.from_batches([sort_bucket(pa.concat_batches(parts))]).to_batches(10_000)
