@@ -26,7 +26,8 @@ def plain_links(vectors):
     """Each row's id, number of links, component and whether it is kept."""
     near = unit(vectors) @ unit(vectors).T >= 0.95
     roots = dict(zip(*star_edges(*np.nonzero(near))))
-    return [(n, sum(row) - 1, roots.get(n, n), n not in roots) for n, row in enumerate(near.tolist())]
+    counts = (near.sum(axis=1) - 1).tolist()
+    return [(n, count, roots.get(n, n), n not in roots) for n, count in enumerate(counts)]
 
 
 def embeddings(spark, vectors):

@@ -15,7 +15,10 @@ TRAINING = {lang: prose(1, 50_000 if lang == "aa" else 3000, lang) for lang in S
 def plain_profile(text, size):
     words = "".join(letter if letter.isalpha() else " " for letter in text.lower()).split()
     counts = Counter(
-        f" {word} "[at : at + n] for word in words for n in (1, 2, 3) for at in range(len(word) + 3 - n)
+        f" {word} "[at : at + n]
+        for word in words
+        for n in (1, 2, 3)
+        for at in range(len(word) + 3 - n)
     )
     del counts[" "]
     return sorted(counts, key=lambda gram: (-counts[gram], len(gram), gram))[:size]
@@ -69,7 +72,8 @@ def test_equally_near_languages_go_by_name(spark):
 def test_empty_tables(spark, profiles):
     nothing = documents(spark, [])
     assert language.identify_languages(nothing, profiles).isEmpty()
-    unguided = language.identify_languages(documents(spark, ["ka"]), language.learn_profiles(nothing))
+    none = language.learn_profiles(nothing)
+    unguided = language.identify_languages(documents(spark, ["ka"]), none)
     assert_same_rows(unguided.select("lang_pred", "score"), [("und", 0.0)])
 
 

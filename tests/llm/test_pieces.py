@@ -28,7 +28,10 @@ def field(number, value):
 
 def with_rules(model, name):
     rules = sentencepiece.SentencePieceNormalizer(
-        rule_name=name, add_dummy_prefix=True, escape_whitespaces=True, remove_extra_whitespaces=True
+        rule_name=name,
+        add_dummy_prefix=True,
+        escape_whitespaces=True,
+        remove_extra_whitespaces=True,
     )
     return model + field(3, rules.serialized_normalizer_spec())
 
@@ -56,7 +59,8 @@ def model_path():
 @pytest.mark.parametrize("rules", ["own", "nmt_nfkc", "nfkc_cf", "tiny"])
 def test_ids_spans_and_decoding_match_the_library(spark, model_path, tmp_path, rules):
     model = Path(model_path).read_bytes()
-    model = tiny_model() if rules == "tiny" else model if rules == "own" else with_rules(model, rules)
+    if rules != "own":
+        model = tiny_model() if rules == "tiny" else with_rules(model, rules)
     (path := tmp_path / "pieces.model").write_bytes(model)
     library = SentencePieceProcessor(model_proto=model)
     texts = [*ODD_TEXTS, *jumbles(1500), prose(1, 40), prose(1, 40)]
@@ -68,7 +72,8 @@ def test_ids_spans_and_decoding_match_the_library(spark, model_path, tmp_path, r
 
     docs = with_clashing_columns(documents(spark, texts))
     encoded = pieces.encode_pieces(docs, str(path), round_trip=True)
-    assert_same_rows(encoded.select("text", "ids", "begins", "ends", "decoded"), map(expected, texts))
+    results = encoded.select("text", "ids", "begins", "ends", "decoded")
+    assert_same_rows(results, map(expected, texts))
     if rules == "tiny":
         counted = count_tokens(docs, str(path)).select("doc_id", "n_tokens")
         assert_same_rows(counted, [(n, len(expected(text)[1])) for n, text in enumerate(texts)])

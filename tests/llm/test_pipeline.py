@@ -62,4 +62,5 @@ def test_the_packed_ids_are_those_of_the_cleaned_texts(spark, data_dir):
 
 
 def test_empty_tables(spark, tmp_path):
-    assert corpus_pipeline.run(spark, write_data(spark, tmp_path, documents(spark, []), [])).isEmpty()
+    empty = write_data(spark, tmp_path, documents(spark, []), [])
+    assert corpus_pipeline.run(spark, empty).isEmpty()

@@ -53,7 +53,8 @@ def test_repeats_and_unusable_labels_change_nothing(spark, docs, labels, model):
 
 def test_the_sample_is_bounded(docs, labels):
     assert quality_model.train_quality_model(docs, labels, sample_rows=9, steps=1).examples == 9
-    assert 0 < quality_model.train_quality_model(docs, labels, sample_bytes=2000, steps=1).examples < 6
+    small = quality_model.train_quality_model(docs, labels, sample_bytes=2000, steps=1)
+    assert 0 < small.examples < 6
 
 
 def test_empty_tables(spark, docs, model):
@@ -65,7 +66,8 @@ def test_empty_tables(spark, docs, model):
 
 def test_held_out_accuracy(spark, medium_data):
     labels = read_table(spark, medium_data, "labels")
-    rows = records(queries.quality_scores(spark, medium_data).where("held_out").join(labels, "doc_id"))
+    held_out = queries.quality_scores(spark, medium_data).where("held_out")
+    rows = records(held_out.join(labels, "doc_id"))
     for label in (0, 1):
         right = [row["predicted"] == label for row in rows if row["quality"] == label]
         assert sum(right) >= 0.9 * len(right) > 0

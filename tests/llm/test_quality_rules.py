@@ -17,8 +17,10 @@ def plain_counts(text):
     lines = [line for line in text.split("\n") if re.search(word, line)]
     windows = list(zip(words, words[1:], words[2:]))
     seen = Counter(windows)
-    repeats = len({at + n for at, window in enumerate(windows) if seen[window] > 1 for n in range(3)})
-    symbols, failed = len(re.findall("[#*$%&|<>]", text)), len(words) < 50 or 2 * repeats > len(words)
+    starts = [at for at, window in enumerate(windows) if seen[window] > 1]
+    repeats = len({at + nth for at in starts for nth in range(3)})
+    symbols = len(re.findall("[#*$%&|<>]", text))
+    failed = len(words) < 50 or 2 * repeats > len(words)
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), repeats, failed
 
 

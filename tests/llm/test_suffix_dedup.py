@@ -48,7 +48,8 @@ def test_multikey_quicksort_orders_as_bytes_do():
 def test_equal_prefixes_meet_across_bucket_boundaries(spark):
     prefixes = [b"a", b"b", b"b", b"c", b"d", b"d", b"d", b"e"]
     rows = [(number, 0, prefix, False) for number, prefix in enumerate(prefixes)]
-    suffixes = spark.createDataFrame(rows, "document int, start int, prefix binary, repeated boolean")
+    schema = "document int, start int, prefix binary, repeated boolean"
+    suffixes = spark.createDataFrame(rows, schema)
     marked = mark_equal_prefixes(suffixes, bucket_size=1).select("document", "repeated")
     assert_same_rows(marked, [(n, prefixes.count(prefix) > 1) for n, prefix in enumerate(prefixes)])
 
@@ -62,7 +63,9 @@ def test_planted_and_odd_repeats(spark):
     # Joined up, these two would hold a copy of the third.
     halves = prose(3, 100)[:300]
     texts += [halves[:150], halves[150:], halves]
-    texts += [f"{n}{shared[chance.randrange(300) : -chance.randrange(1, 300)]}{n}" for n in range(60)]
+    for number in range(60):
+        part = shared[chance.randrange(300) : -chance.randrange(1, 300)]
+        texts.append(f"{number}{part}{number}")
     twice = prose(4, 80)
     ids = [*range(len(texts)), 500, 500, 500, None]
     assert_exact(spark, [*texts, twice, twice, prose(5, 80), shared], ids, 200, bucket_size=300)
@@ -83,7 +86,8 @@ def test_cleaned_texts_stay_valid_and_emptied_ones_go(spark):
     assert cleaned.dtypes == docs.dtypes
     assert_same_rows(
         cleaned.select("doc_id", "text", "n_chars"),
-        [(0, "one  two", 8), (1, "three  four", 11), (3, alone, len(alone)), (4, None, 0), (5, "", 0)],
+        [(0, "one  two", 8), (1, "three  four", 11), (3, alone, len(alone))]
+        + [(4, None, 0), (5, "", 0)],
     )
 
 

@@ -1,4 +1,4 @@
-"""Linking, ordering, validation and serialisation. All chat turns here are made up for the tests."""
+"""Linking, ordering, validation and serialisation. All chat turns are made up for the tests."""
 
 import json
 import random
@@ -35,7 +35,8 @@ BOOKINGS = {
     '{"town": {"$ref": "first"}, "version": 2, "extras": {"pool": true}}': [],
     "{}": ["$.town: required"],
     "[]": ["$: type"],
-    '{"town": 5, "nights": "5", "pets": 1}': ["$.nights: type", "$.pets: not_allowed", "$.town: type"],
+    '{"town": 5, "nights": "5"}': ["$.nights: type", "$.town: type"],
+    '{"town": "Ys", "pets": 1}': ["$.pets: not_allowed"],
     '{"town": "Y", "nights": 0.5}': ["$.nights: minimum", "$.nights: type", "$.town: minLength"],
     '{"town": "Ys-on-Sea", "nights": 10}': ["$.nights: maximum", "$.town: maxLength"],
     '{"town": "Ys", "board": "0", "version": 1}': ["$.board: enum", "$.version: const"],
@@ -76,7 +77,8 @@ def tangle():
 
 
 def link(spark, messages):
-    tools = [("book", json.dumps(BOOKING)), ("any", None), ("any", "{}"), (None, "{}"), ("odd", "{")]
+    tools = [("book", json.dumps(BOOKING)), ("any", None), ("any", "{}")]
+    tools += [(None, "{}"), ("odd", "{")]
     return link_tool_calls(
         with_clashing_columns(frame(spark, messages, StructType.fromDDL(MESSAGES))),
         frame(spark, tools, StructType.fromDDL(TOOLS)),
@@ -86,11 +88,13 @@ def link(spark, messages):
 @pytest.fixture(scope="module")
 def linked(spark):
     faulty = [("a", "any", using("b")), ("b", "any", using("a")), ("c", "any", using("z", "late"))]
-    faulty += [("d", "odd", "1"), ("d", "any", "2"), (None, None, "3"), ("e", "gone", using("late"))]
+    faulty += [("d", "odd", "1"), ("d", "any", "2"), (None, None, "3")]
+    faulty.append(("e", "gone", using("late")))
+    chained = [("c", "any", using("a", "b")), ("b", "any", using("a")), ("a", "any", "{}")]
     booked = [(str(n), "book", arguments) for n, arguments in enumerate(BOOKINGS)]
     messages = [
         (ORDERED, 0, "user", "Plan it", None, None),
-        calls(ORDERED, 1, ("c", "any", using("a", "b")), ("b", "any", using("a")), ("a", "any", "{}")),
+        calls(ORDERED, 1, *chained),
         result(ORDERED, 2, "c"),
         result(ORDERED, 3, "a"),
         calls(ORDERED, 4, ("d", "any", using("c")), text="One more"),
