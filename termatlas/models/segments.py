@@ -2,12 +2,11 @@
 
 A region's profile counts its facts per translation, scaled to length 1. The vocabulary has no
 bound, so neither profiles nor centres are ever vectors: both are tables of (owner, term, weight).
-MLlib only supplies a good start, from the few terms that carry the most weight.
 """
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+import logging
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from termatlas.operators.filters import present
@@ -15,30 +14,65 @@ from termatlas.operators.graphs import NotConverged
 from termatlas.operators.joins import join_on, lookup_join
 from termatlas.operators.ordering import first_per_group
 from termatlas.operators.slices import REGION
-from termatlas.scratch import materialize
+from termatlas.scratch import materialize, release, temporary_steps
+
+log = logging.getLogger(__name__)
 
 SEGMENTS = 8
-_START_TERMS = 64
+# Segments should leave no more than this share of the profiles' squared distance to their mean.
+MAX_RESIDUE = 0.9
 _EPSILON = 1e-9
 
 
 def region_segments(
-    facts: DataFrame, segments: int = SEGMENTS, tolerance: float = 0.01, max_passes: int = 100
+    facts: DataFrame,
+    segments: int = SEGMENTS,
+    tolerance: float = 0.01,
+    max_passes: int = 100,
+    max_starts: int = 6,
 ) -> DataFrame:
     """Each region's `fact_rows` and `segment`, numbered from 0.
 
     Regions move to their nearest centre until no more than the share `tolerance` of them would.
-    No segment stays empty while some region differs from its own segment's centre.
+    No segment stays empty while some region differs from its own segment's centre. While the
+    result leaves more than `MAX_RESIDUE`, the search starts anew, and the best run is returned.
     """
     profiles = _profiles(facts)
-    members = _starting_segments(profiles, segments)
+    regions = materialize(profiles.groupBy(*REGION).agg(F.sum("count").alias("fact_rows")))
+    if not (count := regions.count()):
+        return regions.withColumn("segment", F.lit(0))
+    totals = profiles.groupBy("translate").agg(F.sum("weight").alias("total"))
+    scatter = count - totals.agg(F.sum(F.pow("total", 2))).first()[0] / count
+
+    best, least = None, float("inf")
+    for start in range(max_starts):
+        with temporary_steps() as keep:
+            members = _starting_segments(profiles, regions, segments, start)
+            settled, residue = _settle(profiles, members, segments, tolerance, max_passes)
+            if residue < least:
+                best, least = keep(settled), residue
+        if least <= MAX_RESIDUE * scatter + _EPSILON * count:
+            return best
+    log.warning("The best segments leave %.3f of the scatter", least / scatter)
+    return best
+
+
+def _settle(
+    profiles: DataFrame, members: DataFrame, segments: int, tolerance: float, max_passes: int
+) -> tuple[DataFrame, float]:
+    """Lloyd's passes. Gives the segments, and the summed squared distance to their centres."""
+    measured = members
     for _ in range(max_passes):
         # One row per segment.
         sizes = dict(members.groupBy("segment").count().collect())
-        measured = materialize(_with_nearest_centre(profiles, members, sizes, segments))
-        misplaced, off_centre = measured.agg(
+        with temporary_steps() as keep:
+            earlier = measured
+            measured = keep(_with_nearest_centre(profiles, members, sizes, segments))
+        release(earlier)
+        misplaced, off_centre, residue = measured.agg(
             F.count_if(F.col("nearest") != F.col("segment")),
             F.count_if(F.col("distance") > _EPSILON),
+            F.sum("distance"),
         ).first()
         vacant = [segment for segment in range(segments) if segment not in sizes]
         if misplaced > tolerance * sum(sizes.values()):
@@ -46,7 +80,7 @@ def region_segments(
         elif vacant and off_centre:
             members = materialize(_fill_vacancies(measured, vacant))
         else:
-            return measured.select(*REGION, "fact_rows", "segment")
+            return measured.select(*REGION, "fact_rows", "segment"), residue
     raise NotConverged(f"Regions were still moving after {max_passes} passes")
 
 
@@ -57,20 +91,40 @@ def _profiles(facts: DataFrame) -> DataFrame:
     return materialize(join_on(counts, lengths, REGION).withColumn("weight", weight).drop("length"))
 
 
-def _starting_segments(profiles: DataFrame, segments: int) -> DataFrame:
-    mass = profiles.groupBy("translate").agg(F.sum("weight").alias("mass"))
-    heaviest = mass.orderBy(F.round("mass", 6).desc(), "translate").limit(_START_TERMS).collect()
-    if not heaviest:
-        return profiles.select(*REGION, F.lit(0).alias("segment"))
-
-    def weight_of(term: str) -> Column:
-        return F.max(F.when(F.col("translate") == term, F.col("weight")).otherwise(0.0))
+def _starting_segments(
+    profiles: DataFrame, regions: DataFrame, segments: int, start: int
+) -> DataFrame:
+    """Pick one region after another as a seed, and put each region with its nearest seed.
 
-    weights = F.array(*(weight_of(row.translate) for row in heaviest))
-    outlines = materialize(profiles.groupBy(*REGION).agg(weights.alias("weights")).orderBy(*REGION))
-    points = outlines.withColumn("features", array_to_vector(F.col("weights")))
-    model = KMeans(k=segments, seed=1, predictionCol="segment").fit(points)
-    return model.transform(points).select(*REGION, "segment")
+    Even starts draw seeds as k-means++ does, favouring regions with many facts, whose profiles are
+    the least noisy. Odd starts take the region farthest from all seeds so far, which finds groups
+    that differ little next to how their own members differ.
+    """
+    members = regions.withColumns({"distance": F.lit(4.0), "segment": F.lit(0)})
+    for segment in range(segments):
+        draw = F.pmod(F.xxhash64(F.lit(start), F.lit(segment), *REGION), F.lit(2**32))
+        luck = -F.col("fact_rows") / F.log((draw + 0.5) / 2**32)
+        appeal = F.round("distance", 9) if start % 2 else F.col("distance") * luck
+        apart = members.where(F.col("distance") > _EPSILON)
+        seed = apart.orderBy(appeal.desc(), draw, *REGION).select(*REGION).first()
+        if seed is None:
+            break
+        its_own = [F.col(name).eqNullSafe(seed[name]) for name in REGION]
+        its_terms = profiles.where(its_own[0] & its_own[1]).selectExpr("translate", "weight AS its")
+        products = (
+            join_on(profiles, its_terms, ["translate"])
+            .groupBy(*REGION)
+            .agg(F.sum(F.col("weight") * F.col("its")).alias("product"))
+        )
+        distance = 2 - 2 * F.coalesce("product", F.lit(0.0))
+        is_nearer = distance < F.col("distance") - _EPSILON
+        nearer = F.when(is_nearer, segment).otherwise(F.col("segment"))
+        members = materialize(
+            join_on(members, products, REGION, "left")
+            .withColumns({"distance": F.least(distance, "distance"), "segment": nearer})
+            .drop("product")
+        )
+    return members.select(*REGION, "segment")
 
 
 def _with_nearest_centre(

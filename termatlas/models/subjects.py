@@ -1,29 +1,39 @@
 """Grouping translations by their subject, however it is worded.
 
-What a search is about lies in its rare words: `when is the oslo marathon` and `oslo marathons 2025`
-differ only in common ones. So translations are compared by the cosine of their IDF-weighted word
-sets. Each is compared only with the most searched translation of each of its words, which keeps
-the work linear, and joins the most similar one. The curated groups then link the subjects whose
-wordings have nothing in common.
+Two translations are linked if
+
+* their IDF-weighted word sets are close. What a search is about lies in its rare words, and `when
+  is the oslo marathon` and `oslo marathons 2025` differ only in common ones;
+* both are well-supported translations of one term; or
+* a language model's vectors for them point the same way.
+
+A subject is all that such links connect. The curated groups then give the subjects their labels.
 """
 
-from pyspark.sql import DataFrame
+from functools import partial, reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termatlas.functions.words import is_number, singular, tokens, without_possessive
+from termatlas.operators.blocking import candidate_pairs
+from termatlas.operators.directions import link_directions
 from termatlas.operators.filters import present
-from termatlas.operators.graphs import follow_pointers
-from termatlas.operators.joins import join_on, lookup_join
+from termatlas.operators.joins import join_on, spread
+from termatlas.operators.linking import label_components
 from termatlas.operators.ordering import first_per_group
 from termatlas.operators.term_groups import flatten_term_groups
 from termatlas.scratch import materialize
 from termatlas.session import run_together
 
-MIN_COSINE = 0.7
+MIN_WORD_COSINE = 0.8
+MIN_VECTOR_COSINE = 0.9
+# A term's translation is well supported with so many rows, and with such a share of them.
+MIN_SUPPORT, MIN_SHARE = 3, 0.25
 
 
 def semantic_term_clusters(
-    observations: DataFrame, groups: DataFrame, min_cosine: float = MIN_COSINE
+    observations: DataFrame, groups: DataFrame, vectors: DataFrame | None = None
 ) -> DataFrame:
     """One `normalized_term` for every distinct translation, with its `row_count`.
 
@@ -32,7 +42,7 @@ def semantic_term_clusters(
     """
     subjects, flattened = run_together(
         observations.sparkSession,
-        lambda: subjects_of(observations, min_cosine),
+        lambda: subjects_of(observations, vectors),
         lambda: flatten_term_groups(groups),
     )
     curated = flattened.select("translate", F.col("normalized_term").alias("curated"))
@@ -49,42 +59,100 @@ def semantic_term_clusters(
     )
 
 
-def subjects_of(observations: DataFrame, min_cosine: float = MIN_COSINE) -> DataFrame:
-    """Each translation's `row_count` and `subject`: the most searched wording that it leads to."""
-    counted = observations.where(present("translate")).groupBy("translate")
-    wordings = materialize(counted.agg(F.count("*").alias("row_count")))
-    total = wordings.count()
-    words = materialize(
-        wordings.withColumn("token", F.explode(tokens(F.lower("translate"))))
-        .select(*wordings.columns, singular(without_possessive(F.col("token"))).alias("word"))
-        .where(~is_number(F.col("word")))
-        .distinct()
-    )
-    most_searched = F.min(F.struct(-F.col("row_count"), "translate"))["translate"]
-    vocabulary = words.groupBy("word").agg(
-        F.pow(F.log1p(total / F.count("*")), 2).alias("weight"), most_searched.alias("leader")
+def subjects_of(
+    observations: DataFrame,
+    vectors: DataFrame | None = None,
+    min_word_cosine: float = MIN_WORD_COSINE,
+    min_vector_cosine: float = MIN_VECTOR_COSINE,
+) -> DataFrame:
+    """Each translation's `row_count` and `subject`: the most searched wording it is linked to."""
+    translated = observations.where(present("translate"))
+    uses = materialize(translated.groupBy("term", "translate").count())
+    counted = uses.groupBy("translate").agg(F.sum("count").alias("row_count"))
+    wordings = materialize(counted.withColumn("node", F.monotonically_increasing_id()))
+    nodes = wordings.drop("row_count")
+
+    signals = [
+        partial(_links_by_words, nodes, min_word_cosine),
+        partial(_links_by_term, nodes, uses),
+    ]
+    if vectors is not None:
+        observed = vectors.join(nodes, "translate")
+        signals.append(partial(link_directions, observed, min_vector_cosine))
+    found = run_together(uses.sparkSession, *signals)
+    links = materialize(reduce(lambda some, more: some.union(more), found))
+
+    ranked = wordings.withColumn("claim", F.struct(-F.col("row_count"), "translate"))
+    subject = F.col("leader.translate").alias("subject")
+    return label_components(ranked, links, "claim").select("translate", "row_count", subject)
+
+
+def _links_by_term(nodes: DataFrame, uses: DataFrame) -> DataFrame:
+    given = uses.where(present("term") & (F.col("translate") != ""))
+    totals = given.groupBy("term").agg(F.sum("count").alias("total"))
+    supported = (
+        join_on(given.where(F.col("count") >= MIN_SUPPORT), totals, ["term"])
+        .where((F.col("count") >= MIN_SHARE * F.col("total")) & (F.col("count") < F.col("total")))
+        .transform(join_on, nodes, ["translate"])
     )
+    # The least share bounds each list.
+    rivals = supported.groupBy("term").agg(F.collect_list("node").alias("nodes"))
+    return rivals.select(F.explode("nodes").alias("node"), F.array_min("nodes").alias("other"))
+
+
+def _links_by_words(nodes: DataFrame, min_cosine: float) -> DataFrame:
+    """Link equal word sets, and then every two distinct ones that reach `min_cosine`.
+
+    Each of such two shares at least `min_cosine` squared of its weight with the other. So the
+    rarest word that they share comes early in both, and they meet in its bucket.
+    """
+    lowered = tokens(F.lower("translate"))
+    stems = F.transform(lowered, lambda word: singular(without_possessive(word)))
+    words = F.sort_array(F.array_distinct(F.filter(stems, lambda word: ~is_number(word))))
+    worded = materialize(spread(nodes).select("node", words.alias("words")))
+    worded = worded.where(F.size("words") > 0)
+    sets = materialize(worded.groupBy("words").agg(F.min("node").alias("text")))
+
+    members = sets.select("text", F.explode("words").alias("word"))
+    weight = F.pow(F.log1p(sets.count() / F.count("*")), 2).alias("weight")
+    rarest_first = F.sort_array(F.collect_list(F.struct("weight", "word")), asc=False)
     bags = materialize(
-        lookup_join(words, materialize(vocabulary), ["word"], "inner")
-        .groupBy("translate")
-        .agg(
-            F.collect_list(F.struct("word", "weight")).alias("words"),
-            F.sqrt(F.sum("weight")).alias("length"),
-            F.collect_set("leader").alias("leaders"),
-        )
+        join_on(members, members.groupBy("word").agg(weight), ["word"])
+        .groupBy("text")
+        .agg(rarest_first.alias("rest"), F.sum("weight").alias("total"))
     )
+    needs = min_cosine**2 * F.col("total") - 1e-6
+    entries = _split_by_word(bags.withColumns({"bucket": F.lit(0), "needs": needs}))
+    cosine = _weight(F.array_intersect("a", "b")) / F.sqrt(F.col("total_a") * F.col("total_b"))
+    close = (
+        candidate_pairs(entries, _split_by_word)
+        .distinct()
+        .transform(join_on, bags.toDF("text_a", "a", "total_a"), ["text_a"])
+        .transform(join_on, bags.toDF("text_b", "b", "total_b"), ["text_b"])
+        .where(F.round(cosine, 9) >= min_cosine)
+    )
+    equal = join_on(worded, sets, ["words"]).where("node != text")
+    return equal.selectExpr("node", "text AS other").union(close.select("text_a", "text_b"))
+
 
-    theirs = bags.select("translate", "words.word", "length").toDF("leader", "known", "its_length")
-    shared = F.filter("words", lambda entry: F.array_contains("known", entry.word))
-    product = F.aggregate(shared, F.lit(0.0), lambda so_far, entry: so_far + entry.weight)
-    options = (
-        bags.withColumn("leader", F.explode(F.array_remove("leaders", F.col("translate"))))
-        .transform(lookup_join, theirs, ["leader"], "inner")
-        .withColumn("cosine", F.round(product / F.col("length") / F.col("its_length"), 9))
-        .where(F.col("cosine") >= min_cosine)
-        .select(F.col("translate").alias("node"), F.col("leader").alias("target"), "cosine")
+def _split_by_word(entries: DataFrame) -> DataFrame:
+    """Move each entry to the bucket of each word that a partner can share with it next."""
+    skipped, still_needs = F.col("skipped"), F.col("needs") - F.col("next.weight")
+    rest = F.slice("rest", skipped + 2, F.size("rest"))
+    return (
+        entries.select("*", F.posexplode("rest").alias("skipped", "next"))
+        .where(_weight(rest) >= still_needs)
+        .select(
+            F.xxhash64("bucket", "next.word").alias("bucket"),
+            "text",
+            F.lit(True).alias("anchor"),
+            F.lit(True).alias("probe"),
+            (still_needs <= 0).alias("final"),
+            rest.alias("rest"),
+            still_needs.alias("needs"),
+        )
     )
-    # A leader is searched more than those it leads, so these links form no circles.
-    roots = follow_pointers(first_per_group(options, ["node"], [F.desc("cosine"), "target"]))
-    rooted = wordings.join(roots, F.col("translate") == F.col("node"), "left")
-    return rooted.select("translate", "row_count", F.coalesce("root", "translate").alias("subject"))
+
+
+def _weight(words: Column) -> Column:
+    return F.aggregate(words, F.lit(0.0), lambda so_far, entry: so_far + entry.weight)

@@ -72,13 +72,22 @@ def _best_supported(seen: DataFrame, reviews: DataFrame) -> DataFrame:
 
 
 def _usual_partners(pairs: DataFrame, sources: Column, targets: Column) -> DataFrame:
-    """Line up lists of equal length, and give each `source` its most frequent `target`."""
-    lists = pairs.select(sources.alias("source"), targets.alias("target"))
+    """Line up two lists, and give each `source` the `target` that it most often lies over.
+
+    Both lists are stretched to one length, and two entries count by how much they overlap. The
+    more the lengths differ, the less sure that is and the less it counts.
+    """
+    ours, theirs, nth, mth = F.size("sources"), F.size("targets"), F.col("nth"), F.col("mth")
+    begin, end = nth.cast("long") * theirs, (nth + 1).cast("long") * theirs
+    overlap = F.least(end, (mth + 1) * ours) - F.greatest(begin, mth * ours)
+    share = overlap / F.greatest(ours, theirs)
     counts = (
-        lists.where(F.size("source") == F.size("target"))
-        .select(F.inline(F.arrays_zip("source", "target")))
-        .groupBy("source", "target")
-        .count()
+        pairs.select(sources.alias("sources"), targets.alias("targets"))
+        .where(theirs > 0)
+        .select("*", F.posexplode("sources").alias("nth", "source"))
+        .withColumn("mth", F.explode(F.sequence(F.floor(begin / ours), F.ceil(end / ours) - 1)))
+        .groupBy("source", F.get("targets", mth.cast("int")).alias("target"))
+        .agg(F.round(F.sum(share * share), 9).alias("count"))
     )
     usual = first_per_group(counts, ["source"], [F.desc("count"), "target"])
     return materialize(usual.drop("count"))

@@ -39,6 +39,7 @@ WIDE = columns(CLEANED, normalized_term=TEXT, final_term=TEXT)
 OBSERVATION_UPDATES = columns(columns(batch_no=INT), OBSERVATIONS)
 DOCUMENTS = columns(file_name=TEXT, content=TEXT)
 TERM_GROUPS = columns(translate=TEXT, normalized_term=TEXT)
+TERM_VECTORS = columns(translate=TEXT, vector=T.ArrayType(T.FloatType()))
 REGION_ALIASES = columns(alias=TEXT, canonical=TEXT, country_name=TEXT)
 COUNTRY_REFERENCE = columns(country_name=TEXT, country_code=TEXT, iso3=TEXT, latin_script=BOOLEAN)
 STOP_WORDS = columns(word=TEXT)

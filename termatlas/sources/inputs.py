@@ -5,12 +5,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from termatlas import schemas
+from termatlas.sources import files
 
 SCHEMAS = {
     "observations": schemas.OBSERVATIONS,
     "observation_updates": schemas.OBSERVATION_UPDATES,
     "csv_files": schemas.DOCUMENTS,
     "term_groups": schemas.TERM_GROUPS,
+    "term_vectors": schemas.TERM_VECTORS,
     "dashboard_requests": schemas.DASHBOARD_REQUESTS,
     "translation_reviews": schemas.TRANSLATION_REVIEWS,
     "country_reference": schemas.COUNTRY_REFERENCE,
@@ -33,6 +35,10 @@ class Inputs:
     def __getitem__(self, name: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
 
+    def optional(self, name: str) -> DataFrame | None:
+        """The table, if the folder has it."""
+        return self[name] if files.glob(self.spark, self.folder, f"{name}.parquet") else None
+
     def stream(self, name: str) -> DataFrame:
         """The table as a stream that picks up files added to it."""
         reader = self.spark.readStream.schema(SCHEMAS[name])

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from termatlas import schemas
 from termatlas.models import retention, scores, segments, subjects, translation, translation_check
+from termatlas.operators.directions import link_directions
+from termatlas.operators.linking import star_edges
 from termatlas.queries import estimates, grouping
 from termatlas.queries.history import TOP_FIVE_SQL
 from termatlas.queries.regional import RANKED_FACTS_SQL
@@ -94,11 +96,10 @@ def test_every_awkward_row_gets_an_estimate(spark, awkward_data):
     assert len(checked) == 40 and all(0 <= row["p_correct"] <= 1 for row in checked)
 
 
-def test_regions_lie_nearest_to_their_own_segments_centre(spark, data):
+def assert_sound_segments(facts, segmented):
     region = ["country_name", "region_name_norm"]
-    facts = pd.DataFrame(sql(data, RANKED_FACTS_SQL))
     counts = facts.groupby([*region, "translate"]).size().unstack(fill_value=0)
-    found = estimates.region_segments(spark, data).toPandas().set_index(region).sort_index()
+    found = segmented.toPandas().set_index(region).sort_index()
     assert found.fact_rows.to_dict() == counts.sum(axis=1).to_dict()
     assert set(found.segment) == set(range(8))
 
@@ -111,13 +112,30 @@ def test_regions_lie_nearest_to_their_own_segments_centre(spark, data):
     assert own.sum() <= 0.9 * ((profiles - profiles.mean(axis=0)) ** 2).sum()
 
 
+def test_regions_lie_nearest_to_their_own_segments_centre(spark, data):
+    facts = pd.DataFrame(sql(data, RANKED_FACTS_SQL))
+    assert_sound_segments(facts, estimates.region_segments(spark, data))
+
+
+def test_kinds_are_found_beneath_many_common_terms_and_each_regions_own(spark):
+    common = [f"common {number}" for number in range(70)]
+    rows = [
+        ("Arland", str(r), term)
+        for r in range(160)
+        for term in [*common * 3, common[r * r % 70], *[f"kind {r % 8}"] * 6, *[f"own {r}"] * 12]
+    ]
+    schema = schemas.columns(country_name=TEXT, region_name_norm=TEXT, translate=TEXT)
+    facts = frame(spark, rows, schema)
+    assert_sound_segments(facts.toPandas(), segments.region_segments(facts))
+
+
 @pytest.mark.parametrize(("kinds", "used"), [(1, 1), (3, 3), (200, 8)])
 def test_segments_are_all_used_while_profiles_differ(spark, kinds, used):
-    # The regions differ only in terms that are too light to take part in the start.
+    # The regions differ only in one light term each.
     shared = [f"common {number}" for number in range(70)] * 3
     rows = [("Arland", str(r), term) for r in range(200) for term in (*shared, f"rare {r % kinds}")]
     schema = schemas.columns(country_name=TEXT, region_name_norm=TEXT, translate=TEXT)
-    found = segments.region_segments(frame(spark, rows, schema))
+    found = segments.region_segments(frame(spark, rows, schema), max_starts=2)
     assert found.select("segment").distinct().count() == used
 
 
@@ -143,19 +161,51 @@ def test_wordings_of_one_subject_share_a_label(spark):
     assert labels == {text: (text, "wording") for text in background}
 
 
+def test_planted_wordings_are_all_found_and_kept_apart(spark):
+    popular = ["oslo weather", "berlin marathon"] * 5
+    rows = [observation(term=text, translate=text) for text in popular]
+    planted = [["oslo marathon", "Oslo Marathon", "marathon oslo"]]
+    for n in range(200):
+        planted.append([f"town{n} fair{n}", f"the fair{n} of town{n}", f"fair{n}s town{n} 2025"])
+    rows += [observation(term=text, translate=text) for texts in planted for text in texts]
+    rows += [observation(term="voetbal", translate=text) for text in ["soccer", "football"] * 4]
+    rows.append(observation(term="voetbal", translate="foot"))
+    planted += [["soccer", "football"], ["foot"], ["oslo weather"], ["berlin marathon"]]
+    found = brute_force.grouped(records(subjects.subjects_of(frame(spark, rows))), "subject")
+    wordings = [sorted(row["translate"] for row in members) for members in found.values()]
+    assert sorted(wordings) == sorted(map(sorted, planted))
+
+
+def test_vectors_link_what_points_the_same_way_however_buckets_are_tiled(spark):
+    chance = np.random.default_rng(1)
+    subject = np.concatenate([np.zeros(200, int), np.arange(400) // 4 + 1])
+    vectors = (chance.normal(size=(101, 32))[subject] + chance.normal(0, 0.1, (600, 32))).tolist()
+    odd = [None, [], vectors[0][:5], [0.0] * 32, [np.nan] * 32, [None, *vectors[0][1:]]]
+    table = spark.createDataFrame(list(enumerate(vectors + odd)), "node long, vector array<float>")
+    edges = link_directions(table, 0.9, tile_rows=64).toArrow()
+    nodes, roots = star_edges(edges["node"].to_numpy(), edges["other"].to_numpy())
+    firsts = subject.searchsorted(subject)
+    assert dict(zip(nodes, roots)) == {n: first for n, first in enumerate(firsts) if n != first}
+
+
 def test_subjects_agree_with_the_curated_groups_they_never_saw(spark, medium_data):
-    found = subjects.subjects_of(Inputs(spark, medium_data)["observations"])
+    inputs = Inputs(spark, medium_data)
+    found = subjects.subjects_of(inputs["observations"], inputs["term_vectors"]).collect()
     flattened = sql(medium_data, grouping.FLATTEN_TERM_GROUPS_SQL)
     curated = {row["translate"]: row["normalized_term"] for row in flattened}
     known = {*curated, *curated.values()}
     agreements = [
         curated[text] == curated.get(subject, subject)
-        for text, _, subject in found.collect()
+        for text, _, subject in found
         if text != subject and text in curated and subject in known
     ]
     assert len(agreements) > 50
     assert np.mean(agreements) >= 0.9
 
+    subject_of = {text: subject for text, _, subject in found}
+    pairs = [pair for pair in curated.items() if len(set(pair) & subject_of.keys()) == 2]
+    assert np.mean([subject_of[text] == subject_of[label] for text, label in pairs]) >= 0.8
+
 
 def test_every_translation_gets_one_label(spark, awkward_data):
     clusters = records(grouping.semantic_term_clusters(spark, awkward_data))
@@ -187,6 +237,14 @@ def test_translations_come_from_verdicts_rows_words_and_letters(spark):
     assert sorted(row.translate for row in filled.collect()) == sorted(kept + added)
 
 
+def test_the_glossary_learns_from_pairs_of_unequal_length(spark):
+    pairs = [("weer in oslo", "weather oslo"), ("дом", "doom"), ("weer bern", None), ("мод", None)]
+    observations = frame(spark, [observation(term=term, translate=text) for term, text in pairs])
+    found = translation.translate_terms(observations, frame(spark, [], schemas.TRANSLATION_REVIEWS))
+    composed = found.where("method = 'glossary'").select("term", "translate")
+    assert_same_rows(composed, [("weer bern", "weather bern"), ("мод", "mod")])
+
+
 def test_withheld_translations_are_recovered(spark, medium_data):
     inputs = Inputs(spark, medium_data)
     observations, reviews = inputs["observations"], inputs["translation_reviews"]
