@@ -11,7 +11,7 @@ from termatlas.operators.ordering import top_per_group
 from termatlas.operators.slices import REGION
 from termatlas.scratch import materialize
 
-# A sound top five has five terms. One with more than this many is never expanded into pairs.
+# A sound top five has five terms. One with more than this many is paired by cohort, not by term.
 CROWDED_LISTING = 32
 
 
@@ -91,31 +91,37 @@ def _with_crowded_listings(together: DataFrame, crowd: DataFrame, limit: int) ->
     Terms that are in the same crowded listings form a cohort, and overlaps are counted between
     cohorts. A pair that also shares an ordinary listing gains its cohorts' overlap. Pairs that
     don't are tied within a cohort, where only the first few terms by name can win.
+
+    Only each cohort's best few overlaps are stored. Counting them is still quadratic in a
+    listing's cohorts, which are as many as its terms if crowded listings overlap at random.
     """
     fingerprint = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), *LISTING)) for seed in (1, 2)))
     cohorts = materialize(crowd.groupBy("translate").agg(fingerprint.alias("cohort")))
     others = cohorts.toDF("related", "other")
     seats = materialize(join_on(crowd, cohorts, ["translate"]).drop("translate").distinct())
-    overlaps = materialize(
-        spread(seats)
-        .transform(lookup_join, seats.withColumnRenamed("cohort", "other"), LISTING, "inner")
-        .groupBy("cohort", "other")
-        .agg(F.count("*").alias("overlap"))
-    )
+    their_seats = seats.withColumnRenamed("cohort", "other")
 
+    def overlaps(shared_seats: DataFrame) -> DataFrame:
+        return shared_seats.groupBy("cohort", "other").agg(F.count("*").alias("overlap"))
+
+    # A cohort's seats lie together, so its overlaps are counted and trimmed where they arise.
+    every_overlap = overlaps(lookup_join(spread(seats, "cohort"), their_seats, LISTING, "inner"))
     # One more than the limit, since a term may find itself among them.
-    firsts = top_per_group(others, ["other"], ["related"], limit + 1).drop("position")
-    favourites = top_per_group(
-        join_on(overlaps, firsts, ["other"]), ["cohort"], [F.desc("overlap"), "related"], limit + 1
-    )
+    firsts = materialize(top_per_group(others, ["other"], ["related"], limit + 1).drop("position"))
+    options = lookup_join(every_overlap, firsts, ["other"], "inner")
+    favourites = top_per_group(options, ["cohort"], [F.desc("overlap"), "related"], limit + 1)
     suggested = join_on(cohorts, favourites, ["cohort"]).withColumn("together", F.lit(0))
-    return (
+    contenders = materialize(
         together.unionByName(suggested.select(*together.columns))
         .groupBy("translate", "related")
         .agg(F.sum("together").alias("together"))
         .transform(join_on, cohorts, ["translate"], "left")
         .transform(join_on, others, ["related"], "left")
-        .transform(join_on, overlaps, ["cohort", "other"], "left")
+    )
+    wanted = contenders.select("cohort", "other").distinct()
+    shared = join_on(join_on(wanted, seats, ["cohort"]), their_seats, ["other", *LISTING])
+    return (
+        join_on(contenders, overlaps(shared), ["cohort", "other"], "left")
         .withColumn("together", F.col("together") + F.coalesce("overlap", F.lit(0)))
         .select(*together.columns)
     )

@@ -1,18 +1,84 @@
 """Making and repairing the table that maps translations to the label of their group."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from termatlas.operators.blocking import CROWD
 from termatlas.operators.cleaning import attach_term_groups
 from termatlas.operators.filters import present
-from termatlas.operators.graphs import MAX_PASSES, connected_components, follow_pointers
-from termatlas.operators.joins import join_on, lookup_join
+from termatlas.operators.graphs import MAX_PASSES, follow_pointers
+from termatlas.operators.joins import join_on
+from termatlas.operators.linking import label_components
 from termatlas.operators.spelling import MAX_DISTANCE, near_texts, spellings_of
-from termatlas.scratch import materialize
+from termatlas.scratch import materialize, temporary_steps
 
 MIN_POINTS = 3
 
 
+@dataclass(frozen=True)
+class SpellingGraph:
+    """Lower-case texts as numbered `points`, and enough of their `links` for exact clusters."""
+
+    spellings: DataFrame
+    points: DataFrame
+    links: DataFrame
+
+    @classmethod
+    def of(
+        cls, observations: DataFrame, max_distance: int, min_points: int, crowd: int = CROWD
+    ) -> "SpellingGraph":
+        """A graph that serves these settings, and any that are smaller."""
+        spellings = spellings_of(observations)
+        points = materialize(
+            spellings.groupBy("text")
+            .agg(F.min("translate").alias("name"), F.count("*").alias("weight"))
+            .withColumn("node", F.monotonically_increasing_id())
+        )
+        ends = points.select("text", "node", "weight")
+        links = materialize(
+            near_texts(spellings, max_distance, crowd, witnesses=max(min_points, 1))
+            .transform(join_on, ends.toDF("text_a", "node", "weight"), ["text_a"])
+            .transform(join_on, ends.toDF("text_b", "other", "other_weight"), ["text_b"])
+            .drop("text_a", "text_b")
+        )
+        return cls(spellings, points, links)
+
+    def clusters(
+        self, max_distance: int, min_points: int, max_passes: int = MAX_PASSES
+    ) -> DataFrame:
+        """What `cluster_terms` returns."""
+        links = self.links.where(F.col("distance") <= max_distance)
+        both_ways = links.selectExpr(
+            "stack(2, node, other, other_weight, other, node, weight) AS (node, other, weight)"
+        )
+        cores = materialize(
+            self.points.unionByName(both_ways, allowMissingColumns=True)
+            .groupBy("node")
+            .agg(F.min("name").alias("name"), F.sum("weight").alias("points"))
+            .where(F.col("points") >= min_points)
+        )
+        between_cores = materialize(
+            links.select("node", "other")
+            .transform(join_on, cores.select("node"), ["node"], "left_semi")
+            .transform(join_on, cores.selectExpr("node AS other"), ["other"], "left_semi")
+        )
+        labelled = label_components(cores, between_cores, "name", max_passes)
+        labels = (
+            both_ways.select("node", "other")
+            .union(cores.select("node", "node"))
+            .transform(join_on, labelled.selectExpr("node AS other", "leader"), ["other"])
+            .groupBy("node")
+            .agg(
+                F.min("leader").alias("normalized_term"),
+                F.bool_or(F.col("node") == F.col("other")).alias("is_core"),
+            )
+        )
+        named = join_on(self.spellings, self.points.join(labels, "node"), ["text"])
+        return named.select("translate", "normalized_term", "is_core")
+
+
 def cluster_terms(
     observations: DataFrame,
     max_distance: int = MAX_DISTANCE,
@@ -27,29 +93,9 @@ def cluster_terms(
 
     Spellings that differ only in case have the same neighbours, so they are one weighted node.
     """
-    spellings = spellings_of(observations)
-    near = near_texts(spellings, max_distance)
-    both_ways = F.explode(F.array(F.array("text_a", "text_b"), F.array("text_b", "text_a")))
-    neighbours = materialize(
-        near.select(both_ways.alias("ends")).selectExpr("ends[0] AS text", "ends[1] AS other")
-    )
-    cores = materialize(_core_points(spellings, neighbours, min_points))
-
-    to_core = lookup_join(neighbours, cores.toDF("other", "other_node"), ["other"], "inner")
-    links = lookup_join(to_core, cores, ["text"], "inner").select("node", "other_node")
-    roots = connected_components(links.where(F.col("node") < F.col("other_node")), max_passes)
-
-    reached = to_core.selectExpr("text", "other_node AS node", "false AS is_core")
-    labels = (
-        reached.unionByName(cores.withColumn("is_core", F.lit(True)))
-        .transform(lookup_join, roots, ["node"])
-        .groupBy("text")
-        .agg(
-            F.min(F.coalesce("root", "node")).alias("normalized_term"),
-            F.bool_or("is_core").alias("is_core"),
-        )
-    )
-    return join_on(spellings, labels, ["text"]).drop("text")
+    with temporary_steps() as keep:
+        graph = SpellingGraph.of(observations, max_distance, min_points)
+        return keep(graph.clusters(max_distance, min_points, max_passes))
 
 
 def reach_of_groups(observations: DataFrame, groups: DataFrame) -> DataFrame:
@@ -76,16 +122,3 @@ def flatten_term_groups(groups: DataFrame, max_passes: int = MAX_PASSES) -> Data
     )
     ends = follow_pointers(pointers, max_passes)
     return ends.withColumnsRenamed({"node": "translate", "root": "normalized_term"})
-
-
-def _core_points(spellings: DataFrame, neighbours: DataFrame, min_points: int) -> DataFrame:
-    """Each core `text`, with its smallest spelling as its `node`."""
-    own = spellings.groupBy("text").agg(F.min("translate").alias("node"), F.count("*").alias("n"))
-    theirs = lookup_join(neighbours, own.selectExpr("text AS other", "n"), ["other"], "inner")
-    return (
-        own.unionByName(theirs.drop("other"), allowMissingColumns=True)
-        .groupBy("text")
-        .agg(F.min("node").alias("node"), F.sum("n").alias("points"))
-        .where(F.col("points") >= min_points)
-        .drop("points")
-    )

@@ -1,13 +1,31 @@
-"""The job that publishes a fresh term group table."""
+"""The jobs that publish a fresh term group table."""
+
+from collections.abc import Sequence
+from functools import partial
+from itertools import product
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from termatlas.operators.filters import present
 from termatlas.operators.spelling import MAX_DISTANCE
-from termatlas.operators.term_groups import MIN_POINTS, cluster_terms
+from termatlas.operators.term_groups import (
+    MIN_POINTS,
+    SpellingGraph,
+    cluster_terms,
+    flatten_term_groups,
+)
 from termatlas.schemas import TERM_GROUPS
-from termatlas.scratch import materialize
+from termatlas.scratch import materialize, temporary_steps
+from termatlas.session import run_together
 from termatlas.sources.csv_tables import write_csv
 
+_TRIALS = (
+    "max_distance int, min_neighbours int, clusters bigint, noise_terms bigint,"
+    " largest_cluster bigint, curated_pairs bigint, found_pairs bigint, agreed_pairs bigint,"
+    " f1 double, best boolean"
+)
+
 
 def publish_term_clusters(
     observations: DataFrame,
@@ -16,6 +34,53 @@ def publish_term_clusters(
     min_points: int = MIN_POINTS,
 ) -> DataFrame:
     """Cluster the translations, and write them as the CSV `term_groups` that a load can read."""
-    clusters = materialize(cluster_terms(observations, max_distance, min_points))
+    clusters = cluster_terms(observations, max_distance, min_points)
     write_csv(clusters.select(*TERM_GROUPS.names), f"{output}/term_groups")
     return clusters
+
+
+def tune_term_clusters(
+    observations: DataFrame,
+    groups: DataFrame,
+    output: str,
+    distances: Sequence[int] = (1, 2, 3),
+    neighbours: Sequence[int] = (1, 2, 4),
+) -> DataFrame:
+    """Cluster under every setting, and write the `best` one's groups as the CSV `term_groups`.
+
+    A setting's `f1` compares the pairs of curated translations that share a cluster with those
+    that share a curated group. Pairs are counted from group sizes, and all settings use one graph.
+    """
+    spark = observations.sparkSession
+    with temporary_steps():
+        graph, flattened = run_together(
+            spark,
+            partial(SpellingGraph.of, observations, max(distances), max(neighbours) + 1),
+            partial(flatten_term_groups, groups),
+        )
+        curated = flattened.selectExpr("translate", "normalized_term AS curated")
+        judged = materialize(curated.join(graph.spellings, "translate", "left_semi"))
+        points, curated_pairs = graph.spellings.count(), _pairs_sharing(judged, "curated")
+
+        def trial(distance: int, least: int) -> tuple[tuple, DataFrame]:
+            clustered = graph.clusters(distance, least + 1)
+            found = materialize(clustered.join(judged, "translate", "left"))
+            sizes = found.groupBy("normalized_term").count()
+            summary = sizes.agg(F.count("*"), F.sum("count"), F.max("count"))
+            clusters, placed, largest = summary.first()
+            known = found.where(present("curated"))
+            found_pairs = _pairs_sharing(known, "normalized_term")
+            agreed = _pairs_sharing(known, "normalized_term", "curated")
+            f1 = 2 * agreed / max(1, curated_pairs + found_pairs)
+            shape = clusters, points - (placed or 0), largest or 0
+            return (distance, least, *shape, curated_pairs, found_pairs, agreed, f1), found
+
+        settings = product(sorted(distances), sorted(neighbours))
+        trials = run_together(spark, *(partial(trial, *setting) for setting in settings))
+        best, its_clusters = max(trials, key=lambda each: each[0][-1])
+        write_csv(its_clusters.select(*TERM_GROUPS.names), f"{output}/term_groups")
+    return spark.createDataFrame([(*figures, figures == best) for figures, _ in trials], _TRIALS)
+
+
+def _pairs_sharing(df: DataFrame, *labels: str) -> int:
+    return df.groupBy(*labels).count().selectExpr("sum(count * (count - 1) div 2)").first()[0] or 0

@@ -1,17 +1,19 @@
 """Similarity joins, clustering and link following, against comparing all pairs."""
 
 import random
+from collections import Counter
+from itertools import combinations, product
 
 import pytest
 from pyspark.sql import functions as F
 
 from termatlas.operators import blocking, graphs, overlap, spelling, term_groups
-from termatlas.plans.grouping import publish_term_clusters
+from termatlas.plans.grouping import publish_term_clusters, tune_term_clusters
 from termatlas.queries import grouping
 from termatlas.schemas import INT, TERM_GROUPS, TEXT, columns
 from termatlas.sources.csv_tables import scan_term_groups
 from tests import brute_force
-from tests.support import assert_same_rows, bag, frame, sql, write_tables
+from tests.support import assert_same_rows, frame, sql, write_tables
 
 
 def as_translations(spark, texts):
@@ -37,49 +39,100 @@ def test_no_pair_is_lost_when_crowded_buckets_are_split(spark, distance):
     assert_same_rows(found, brute_force.similar_pairs(texts, distance))
 
 
-def test_assign_new_terms(spark, data):
-    groups = sql(data, "FROM term_groups")
-    listed = {row["translate"] for row in groups}
-    labelled = [tuple(row.values()) for row in groups if None not in row.values()]
-    expected = []
-    for text in set(brute_force.translations(data, "observation_updates")) - listed:
+def nearest_groups(texts, groups):
+    labelled = [row for row in groups if None not in row]
+    for text in set(texts) - {known for known, _ in groups}:
         distance, *nearest = min(
             (brute_force.edit_distance(text.lower(), known.lower(), 2), known, label)
             for known, label in labelled
         )
-        expected.append((text, *nearest, distance) if distance <= 2 else (text, None, None, None))
+        yield (text, *nearest, distance) if distance <= 2 else (text, None, None, None)
+
+
+def letter_pairs(count):
+    """Made-up texts that are all within two edits of each other."""
+    return [chr(0x4E00 + n // 50) + chr(0x4E00 + n % 50) for n in range(count)]
+
+
+def test_assign_new_terms(spark, data):
+    groups = [tuple(row.values()) for row in sql(data, "FROM term_groups")]
+    expected = nearest_groups(brute_force.translations(data, "observation_updates"), groups)
     assert_same_rows(grouping.assign_new_terms(spark, data), expected)
 
 
-def test_overlapping_terms_are_true_and_nearly_all_found(spark, data):
-    true = bag(brute_force.overlapping_pairs(brute_force.translations(data)))
-    found = bag(grouping.approx_similar_terms(spark, data))
-    assert found <= true
-    assert len(found) >= 0.9 * len(true) > 0
+def test_mutual_neighbours_are_clustered_and_assigned_exactly(spark):
+    texts = letter_pairs(300) + [f"room {n}" for n in range(130)] + scrambles(200, "abcdeA一丁", 6)
+    graph = term_groups.SpellingGraph.of(as_translations(spark, texts), 2, 5, crowd=12)
+    assert graph.links.count() < len(brute_force.similar_pairs(texts)) / 2
+    for settings in [(2, 5), (1, 3)]:
+        assert_same_rows(graph.clusters(*settings), brute_force.dbscan(texts, *settings))
+
+    groups = [(text, f"label {number}") for number, text in enumerate(texts[1::3])]
+    tables = as_translations(spark, texts), frame(spark, groups, TERM_GROUPS)
+    assert_same_rows(spelling.assign_new_terms(*tables, crowd=12), nearest_groups(texts, groups))
+
+
+def test_twice_the_mutual_neighbours_take_about_twice_the_comparisons(spark, monkeypatch):
+    within_distance, compared = spelling._within_distance, []
+
+    def counting(pairs, k):
+        compared.append(pairs.count())
+        return within_distance(pairs, k)
+
+    monkeypatch.setattr(spelling, "_within_distance", counting)
+    for texts in (letter_pairs(1000), letter_pairs(2000)):
+        translations = as_translations(spark, texts)
+        term_groups.SpellingGraph.of(translations, 2, 3)
+        spelling.assign_new_terms(translations, frame(spark, zip(texts[::2], texts), TERM_GROUPS))
+    assert compared[2] < 2.2 * compared[0] and compared[3] < 2.2 * compared[1]
+
+
+def test_overlapping_terms(spark, data):
+    expected = brute_force.overlapping_pairs(brute_force.translations(data))
+    assert_same_rows(grouping.approx_similar_terms(spark, data), expected)
 
 
-def test_crowded_bands_lose_no_overlapping_pairs(spark):
+@pytest.mark.parametrize("crowd", [5, 10**9])
+def test_overlapping_terms_are_the_same_for_any_crowd(spark, crowd):
     texts = [f"when is the {name} marathon" for name in scrambles(150, "abcdefgh", 8)]
     texts += scrambles(150, "abB", 7)
-    translations = as_translations(spark, texts)
-    banded = bag(overlap.overlapping_term_pairs(translations, crowd=10**9))
-    split = bag(overlap.overlapping_term_pairs(translations, crowd=30))
-    true = bag(brute_force.overlapping_pairs(texts))
-    assert banded <= split <= true
-    assert len(banded) >= 0.9 * len(true)
+    found = overlap.overlapping_term_pairs(as_translations(spark, texts), crowd=crowd)
+    assert_same_rows(found, brute_force.overlapping_pairs(texts))
+
+
+def test_settings_are_measured_against_the_curated_groups(spark, tmp_path):
+    texts = set(scrambles(150, "abcdefA", 9))
+    curated = {text: f"group {text[:1].lower()}" for text in sorted(texts)[::2]}
+    pairs, expected, clusterings = list(combinations(curated, 2)), [], []
+    alike = {pair for pair in pairs if curated[pair[0]] == curated[pair[1]]}
+    for distance, least in product((1, 2, 3), (1, 2, 4)):
+        labels = {text: label for text, label, _ in brute_force.dbscan(texts, distance, least + 1)}
+        sizes = Counter(labels.values()).values()
+        found = {(a, b) for a, b in pairs if a in labels and labels[a] == labels.get(b)}
+        counts = len(alike), len(found), len(alike & found)
+        shape = len(sizes), len(texts) - len(labels), max(sizes, default=0)
+        expected.append((distance, least, *shape, *counts, 2 * counts[2] / sum(counts[:2])))
+        clusterings.append(labels.items())
+
+    best = max(expected, key=lambda row: row[-1])
+    tables = as_translations(spark, texts), frame(spark, curated.items(), TERM_GROUPS)
+    trials = tune_term_clusters(*tables, str(tmp_path))
+    assert_same_rows(trials, [(*row, row == best) for row in expected])
+    written = scan_term_groups(spark, f"{tmp_path}/term_groups")
+    assert_same_rows(written, clusterings[expected.index(best)])
 
 
 @pytest.mark.parametrize("join", [spelling.similar_term_pairs, overlap.overlapping_term_pairs])
 def test_texts_that_share_only_a_long_template_are_not_all_compared(spark, monkeypatch, join):
-    pair_uncrowded, compared = blocking.pair_uncrowded, []
+    pair_up, compared = blocking.pair_up, []
 
     def counting(entries):
-        pairs = pair_uncrowded(entries)
+        pairs = pair_up(entries)
         compared.append(pairs.count())
         return pairs
 
-    for module in (blocking, overlap):
-        monkeypatch.setattr(module, "pair_uncrowded", counting)
+    for module in (blocking, spelling):
+        monkeypatch.setattr(module, "pair_up", counting)
     text = "concat('when is the big winter ', left(md5(string(id)), 10), ' forecast today')"
     join(spark.range(3000).selectExpr(f"{text} AS translate"))
     assert sum(compared) < 3000 * 50
