@@ -42,7 +42,7 @@ def most_similar(data_name: Column, choices: Column) -> Column:
     def pick_all(names: pd.Series, candidates: pd.Series) -> pd.DataFrame:
         return pd.DataFrame(map(pick, names, candidates), columns=["best_match", "similarity"])
 
-    return pick_all(data_name, choices)
+    return pick_all.asNondeterministic()(data_name, choices)
 
 
 def ngrams(text: Column, n: int) -> Column:

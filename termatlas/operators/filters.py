@@ -55,4 +55,7 @@ def filter_country_weeks(
 
 def filter_region(df: DataFrame, region: str | None = None) -> DataFrame:
     """The rows whose `region_name_norm` is the match key of `region`; all rows without one."""
-    return df if region is None else df.where(F.col("region_name_norm") == match_key(F.lit(region)))
+    if region is None:
+        return df
+    (key,) = df.sparkSession.range(1, numPartitions=1).select(match_key(F.lit(region))).first()
+    return df.where(F.col("region_name_norm") == key)

@@ -4,7 +4,7 @@ Requests never meet single facts. The facts are summed up per cell, which is a r
 country in one week or in all weeks. Equal requests are answered once, from the cells they cover.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termatlas.functions.names import match_key
@@ -67,26 +67,40 @@ def similar_regions(wanted: DataFrame, regions: DataFrame, cutoff: float = GOOD_
 
     Keys meet through the letter pairs they share, counting a mark at either end. M matched
     characters keep M + 1 letter pairs intact, less one for each unmatched character. That gives a
-    least number of shared pairs which no similar key misses. Only keys that reach it are scored.
+    least number of shared pairs which no similar key misses. So a wanted key can leave out all but
+    one of that many, and leaves out those most common among the keys of each fitting length.
     """
     if not 2 / 3 < cutoff <= 1:
         raise ValueError("The cutoff must lie above 2/3, where similar keys share a letter pair")
 
-    def letter_pairs(df: DataFrame, key: str) -> DataFrame:
-        keys = df.select("country_name", key).distinct().where(present("country_name", key))
-        marked = F.concat(F.lit("^"), key, F.lit("$"))
-        return spread(keys, key).withColumn("pair", F.explode(ngrams(marked, 2)))
-
-    lengths = F.length("wanted_key"), F.length("region_name_norm")
-    total, bound = lengths[0] + lengths[1], cutoff - 1e-9
+    def letter_pairs(key: str) -> Column:
+        return ngrams(F.concat(F.lit("^"), key, F.lit("$")), 2)
+
+    def by_pair(df: DataFrame, key: str) -> DataFrame:
+        keys = df.select("country_name", key).where(present("country_name", key))
+        return spread(keys, key).distinct().withColumn("pair", F.explode(letter_pairs(key)))
+
+    block = ["country_name", "pair", "length"]
+    own_length, bound = F.length("wanted_key"), cutoff - 1e-9
+    total = own_length + F.col("length")
+    needed = (1.5 * bound - 1) * total + 1
+    listed = by_pair(regions, "region_name_norm").withColumn("length", F.length("region_name_norm"))
+    # A key is no longer than a name, so these windows are small.
+    each_length = Window.partitionBy("country_name", "wanted_key", "length")
+    rarest = (
+        by_pair(wanted, "wanted_key")
+        .transform(join_on, listed.groupBy(*block).count(), ["country_name", "pair"])
+        .where(2 * F.least(own_length, "length") >= bound * total)
+        .withColumn("nth", F.row_number().over(each_length.orderBy(F.desc("count"), "pair")))
+        .where(F.col("nth") >= needed)
+    )
+    marked = F.concat(F.lit("^"), "region_name_norm", F.lit("$"))
+    shared = F.size(F.filter(letter_pairs("wanted_key"), lambda pair: marked.contains(pair)))
     return (
-        letter_pairs(wanted, "wanted_key")
-        .join(letter_pairs(regions, "region_name_norm"), ["country_name", "pair"])
-        .where(2 * F.least(*lengths) >= bound * total)
-        .groupBy("country_name", "wanted_key", "region_name_norm")
-        .count()
-        .where(F.col("count") >= (1.5 * bound - 1) * total + 1)
-        .drop("count")
+        join_on(rarest, listed, block)
+        .where(shared >= needed)
+        .select("country_name", "wanted_key", "region_name_norm")
+        .distinct()
         .withColumn("similarity", name_similarity(F.col("region_name_norm"), F.col("wanted_key")))
         .where(F.col("similarity") >= cutoff)
     )
@@ -95,11 +109,29 @@ def similar_regions(wanted: DataFrame, regions: DataFrame, cutoff: float = GOOD_
 def closest_data_region(choices: DataFrame, cells: DataFrame) -> DataFrame:
     """Add the most similar `region_name_norm` that has facts in any week, if one is close."""
     key = ["country_name", "wanted_key"]
-    similar = similar_regions(choices, cells.where(F.col("period") == ALL_WEEKS))
-    closest = first_per_group(similar, key, [F.desc("similarity"), F.desc("region_name_norm")])
+    wanted = choices.select(*key, F.lit([ALL_WEEKS]).alias("periods")).distinct()
+    candidates = _candidate_regions(wanted, cells, GOOD_MATCH)
+    closest = first_per_group(candidates, key, [F.desc("similarity"), F.desc("region_name_norm")])
     return join_on(choices, closest, key, "left")
 
 
+def _candidate_regions(choices: DataFrame, cells: DataFrame, cutoff: float) -> DataFrame:
+    """Each wanted key itself where it has facts, and similar ones where a choice finds none."""
+    own_cells = cells.select(*CELL, "fact_rows").withColumnRenamed("region_name_norm", "wanted_key")
+    looked_up = materialize(
+        choices.where(present("wanted_key"))
+        .withColumn("period", F.explode("periods"))
+        .transform(join_on, own_cells, ["country_name", "wanted_key", "period"], "left")
+        .groupBy(*CHOICE)
+        .agg(F.bool_or(present("fact_rows")).alias("hit"))
+    )
+    exact = looked_up.where("hit").selectExpr(
+        "country_name", "wanted_key", "wanted_key AS region_name_norm", "1D AS similarity"
+    )
+    regions = cells.where(F.col("period") == ALL_WEEKS)
+    return exact.union(similar_regions(looked_up.where("NOT hit"), regions, cutoff)).distinct()
+
+
 def resolve_region(choices: DataFrame, cells: DataFrame, cutoff: float = GOOD_MATCH) -> DataFrame:
     """Add the slice of the data that each choice resolves to.
 
@@ -107,10 +139,10 @@ def resolve_region(choices: DataFrame, cells: DataFrame, cutoff: float = GOOD_MA
     key has, and otherwise `all`: the whole country. The most similar key wins, ties to the largest.
     Also adds `matched_key`, `matched_name`, `similarity` and `slice_rows`.
     """
-    distinct = choices.select(*CHOICE).distinct()
+    distinct = materialize(choices.select(*CHOICE).distinct())
     wanted = distinct.select("country_name", "wanted_key").distinct()
     # The whole country is every choice's last candidate, with neither a key nor a similarity.
-    candidates = similar_regions(wanted, cells.where(F.col("period") == ALL_WEEKS), cutoff)
+    candidates = _candidate_regions(distinct, cells, cutoff)
     candidates = candidates.unionByName(wanted, allowMissingColumns=True)
     with_facts = (
         join_on(distinct, candidates, ["country_name", "wanted_key"])

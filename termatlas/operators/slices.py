@@ -37,7 +37,7 @@ def ranked_facts(
     The names are worked out once per region and then looked up.
     """
     rows, place = rankable(observations), ["country_name", "region_name"]
-    names = region_match_key(name_regions(observations.select(*place).distinct(), aliases, mode))
+    names = region_match_key(name_regions(rows.select(*place).distinct(), aliases, mode))
     facts = coerce_dates(rows).select(*_IDENTITY, "translate", *DATE_COLUMNS, "score", "rank")
     return lookup_join(facts.distinct(), materialize(names.drop("region_name_cleaned")), place)
 
@@ -93,9 +93,20 @@ def merge_term_stats(stats: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def slice_term_stats(facts: DataFrame) -> DataFrame:
-    """The term stats of every country and region over all weeks, translated and not."""
-    return term_stats(display_term(every_slice(facts), F.col("translated")), SLICE)
+def slice_term_stats(facts: DataFrame, countries: DataFrame | None = None) -> DataFrame:
+    """The term stats of every country and region over all weeks, translated and not.
+
+    Given `countries`, the terms are those that a word cloud can draw. Facts are summed up per
+    region before they are shared out to their four slices.
+    """
+    summed = facts.groupBy(*REGION, "term", "translate").agg(
+        F.count("*").alias("count"),
+        F.max(ranks.standing(F.col("rank"), F.col("week"))).alias("standing"),
+    )
+    sliced, translated = every_slice(summed), F.col("translated")
+    if countries is None:
+        return merge_term_stats(display_term(sliced, translated), SLICE)
+    return merge_term_stats(script_aware_term(sliced, countries, translated), SLICE)
 
 
 def term_counts(stats: DataFrame, by: Sequence[str]) -> DataFrame:

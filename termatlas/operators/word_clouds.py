@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from termatlas.functions.words import is_number, singular, tokens, without_possessive
 from termatlas.operators.filters import present
-from termatlas.operators.joins import join_on, reference_join
+from termatlas.operators.joins import join_on, lookup_join, reference_join
 from termatlas.operators.ordering import top_per_group
 from termatlas.scratch import materialize
 
@@ -46,10 +46,11 @@ def phrase_frequencies(
     """The word cloud as it is drawn: strong two-word phrases stay together, in their usual case.
 
     Two words form a phrase if they follow each other within terms far more often than chance
-    explains. The occurrences in a phrase no longer count for its words alone. Gives each `text`
-    with its number of `words`, its `count` and its `weight` up to 1.
+    explains. An occurrence within a phrase, or within two that overlap, no longer counts for its
+    word alone. Gives each lower-case `word` or phrase, its `display` form, `count` and `weight`.
     """
-    counts = materialize(_word_and_pair_counts(stats, by, stop_words))
+    places = materialize(_words_in_context(stats, by, stop_words))
+    counts = materialize(_word_and_pair_counts(places, by))
     words = counts.where(F.col("second").isNull()).drop("second")
 
     pairs = counts.where(present("second"))
@@ -60,50 +61,46 @@ def phrase_frequencies(
     score = _collocation_score(*map(F.col, ("count", "first_count", "second_count", "total")))
     phrases = materialize(pairs.where(score > min_score).select(*counts.columns))
 
-    taken = (
-        phrases.select(*by, "count", F.explode(F.array("first", "second")).alias("first"))
-        .groupBy(*by, "first")
-        .agg(F.sum("count").alias("taken"))
-    )
-    left_over = (
-        join_on(words, taken, [*by, "first"], "left")
-        .withColumn("count", F.col("count") - F.coalesce("taken", F.lit(0)))
-        .where(F.col("count") > 0)
-    )
-    drawn = left_over.select(*by, "text", F.lit(1).alias("words"), "count").unionByName(
-        phrases.select(*by, "text", F.lit(2).alias("words"), "count")
-    )
-    return _heaviest(drawn, by, "text", max_words)
+    known = phrases.select(*by, "first", "second")
+    for pair in (["first", "second"], ["before", "first"]):
+        places = lookup_join(places, known.toDF(*by, *pair), [*by, *pair], "left_anti", True)
+    outside = places.groupBy(*by, "first").agg(F.sum("count").alias("count"))
+    left_over = join_on(outside, words.drop("count"), [*by, "first"])
+    entry = [*by, F.lower("display").alias("word"), "display", "count"]
+    return _heaviest(left_over.select(*entry).union(phrases.select(*entry)), by, "word", max_words)
 
 
-def _word_and_pair_counts(stats: DataFrame, by: Sequence[str], stop_words: DataFrame) -> DataFrame:
-    """The `count` and usual `text` of each stem (`first`) and pair of stems (`first`, `second`)."""
+def _words_in_context(stats: DataFrame, by: Sequence[str], stop_words: DataFrame) -> DataFrame:
+    """Each usable word's stem as `first`, with the stems `before` and after it (`second`)."""
     split = stats.select(*by, "count", tokens(F.col("display_term")).alias("tokens"))
-    placed = split.select("*", F.posexplode_outer("tokens").alias("_nth", "first_text"))
-    placed = placed.withColumn("second_text", F.get("tokens", F.col("_nth") + 1))
+    placed = split.select("*", F.posexplode_outer("tokens").alias("_nth", "_token"))
     stops = stop_words.select("word", F.lit(True).alias("is_stop"))
-    for place in ("first", "second"):
+    for place, step in {"before": -1, "first": 0, "second": 1}.items():
         usable = F.col("is_stop").isNull() & ~is_number(F.col("word"))
+        text = without_possessive(F.get("tokens", F.col("_nth") + step))
         placed = (
-            placed.withColumn(f"{place}_text", without_possessive(F.col(f"{place}_text")))
-            .withColumn("word", F.lower(f"{place}_text"))
+            placed.withColumns({f"{place}_text": text, "word": F.lower(text)})
             .transform(reference_join, stops, ["word"])
             .withColumn(place, F.when(usable, singular(F.col("word"))))
             .drop("word", "is_stop")
         )
+    return placed.where(present("first")).drop("tokens", "_nth", "_token", "before_text")
+
 
+def _word_and_pair_counts(places: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The `count` and usual `display` of each stem (`first`) and pair (`first`, `second`)."""
     is_pair = F.col("is_pair")
     text = F.concat_ws(" ", "first_text", F.when(is_pair, F.col("second_text")))
     spellings = (
-        placed.withColumn("is_pair", F.explode(F.lit([False, True])))
-        .where(present("first") & (~is_pair | present("second")))
+        places.withColumn("is_pair", F.explode(F.lit([False, True])))
+        .where(~is_pair | present("second"))
         .groupBy(*by, "first", F.when(is_pair, F.col("second")).alias("second"), text.alias("text"))
         .agg(F.sum("count").alias("count"))
     )
     # The singular if it occurs, in its most frequent capitalisation.
     usual = F.min(F.struct(F.length("text"), -F.col("count"), "text"))["text"]
     return spellings.groupBy(*by, "first", "second").agg(
-        usual.alias("text"), F.sum("count").alias("count")
+        usual.alias("display"), F.sum("count").alias("count")
     )
 
 

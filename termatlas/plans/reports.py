@@ -1,5 +1,7 @@
 """The dashboard's data as jobs: the global page, the regional page and the map layers."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from termatlas.operators import leaderboard, selections, slices
 from termatlas.operators.boundaries import boundary_names
 from termatlas.operators.cleaning import attach_term_groups
 from termatlas.operators.joins import join_on, reference_join
-from termatlas.operators.word_clouds import word_frequencies
+from termatlas.operators.word_clouds import phrase_frequencies, word_frequencies
 from termatlas.plans.publishing import publish, publish_all
 from termatlas.scratch import materialize
 from termatlas.session import run_together
@@ -58,13 +60,7 @@ def regional_report(
     `requests` maps each request to its `selection_id` and `slice_id`. `map_values` is written per
     selection, and `rank_tables` and `word_weights` per slice. A country without a map gets none.
     """
-    facts, boundaries = run_together(
-        facts.sparkSession,
-        lambda: materialize(facts.select(*_FACT_COLUMNS)),
-        lambda: boundary_names(boundaries),
-    )
-    mapped = reference_join(requests, boundaries, ["country_name"], "left_semi")
-    asked = selections.as_choices(mapped).fillna({"translated": True})
+    facts, boundaries, asked = _prepare_requests(requests, facts, boundaries)
     chosen = _resolve_selections(asked, facts)
 
     covered = _covered_cells(chosen, countries)
@@ -88,6 +84,25 @@ def regional_report(
     return publish_all(reports, output)["requests"].drop("selection_id", "slice_id")
 
 
+def request_word_clouds(
+    requests: DataFrame,
+    facts: DataFrame,
+    boundaries: DataFrame,
+    countries: DataFrame,
+    stop_words: DataFrame,
+) -> DataFrame:
+    """Each request's cloud of words and phrases, from its own weeks and region.
+
+    A cloud is worked out once for all requests that resolve to the same rows.
+    """
+    facts, _, asked = _prepare_requests(requests, facts, boundaries)
+    chosen, by = _resolve_selections(asked, facts), ["slice_id"]
+    covered = _covered_cells(chosen, countries).where("in_cloud")
+    stats = selections.chosen_term_stats(facts, covered, by)
+    sliced = join_on(asked, chosen, _SELECTION).select("request_id", *by)
+    return join_on(sliced, phrase_frequencies(stats, by, stop_words), by).drop(*by)
+
+
 def boundary_report(boundary_files: DataFrame, output: str) -> DataFrame:
     """Write the `unreadable_files`, and return every boundary with the extent a map must fit."""
     publish(geojson.unreadable_files(boundary_files), f"{output}/unreadable_files")
@@ -110,6 +125,19 @@ def map_layer_export(facts: DataFrame, boundaries: DataFrame, output: str) -> Da
     )
 
 
+def _prepare_requests(
+    requests: DataFrame, facts: DataFrame, boundaries: DataFrame
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The stored facts and boundary names, and the requests for countries that have a map."""
+    facts, names = run_together(
+        facts.sparkSession,
+        partial(materialize, facts.select(*_FACT_COLUMNS)),
+        partial(boundary_names, boundaries),
+    )
+    mapped = reference_join(requests, names, ["country_name"], "left_semi")
+    return facts, names, selections.as_choices(mapped).fillna({"translated": True})
+
+
 def _resolve_selections(asked: DataFrame, facts: DataFrame) -> DataFrame:
     """The distinct selections, resolved. Both ids are those of the first request concerned."""
     first_request = F.min("request_id").alias("selection_id")

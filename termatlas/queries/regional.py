@@ -1,7 +1,6 @@
 """The regional view: figures for every country and region, and answers to dashboard requests."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from termatlas.operators import selections, slices, word_clouds
 from termatlas.operators.boundaries import boundary_names
@@ -159,10 +158,15 @@ def regional_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def request_word_clouds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The word cloud that each request shows, with phrases, from its own weeks and region."""
+    inputs = Inputs(spark, data_dir)
+    lookups = boundaries_of(inputs), inputs["country_reference"], inputs["stop_words"]
+    return reports.request_word_clouds(inputs["dashboard_requests"], facts_of(inputs), *lookups)
+
+
 def _cloud_terms(inputs: Inputs) -> DataFrame:
-    sliced = slices.every_slice(facts_of(inputs))
-    drawable = slices.script_aware_term(sliced, inputs["country_reference"], F.col("translated"))
-    return slices.term_stats(drawable, SLICE)
+    return slices.slice_term_stats(facts_of(inputs), inputs["country_reference"])
 
 
 def _resolved_requests(inputs: Inputs) -> DataFrame:

@@ -1,11 +1,16 @@
 """Dashboard requests, against answering each of them on its own."""
 
+from collections import Counter
+
+from termatlas.operators import selections
+from termatlas.operators.word_clouds import phrase_frequencies
 from termatlas.plans import reports
 from termatlas.queries import regional
 from termatlas.queries.shared import boundaries_of, facts_of
+from termatlas.schemas import LONG, TEXT, columns
 from termatlas.sources.inputs import Inputs
 from tests import brute_force
-from tests.support import assert_same_rows, sql
+from tests.support import assert_same_rows, frame, sql
 
 
 def resolved(folder):
@@ -90,3 +95,34 @@ def test_regional_report_and_the_tables_it_writes(spark, data, tmp_path):
         written = spark.read.parquet(f"{tmp_path}/{name}")
         link = written.columns[0]
         assert_same_rows(requests.select("request_id", link).join(written, link).drop(link), rows)
+
+
+def test_each_requests_cloud_is_that_of_its_own_texts(spark, data):
+    latin = {row["country_name"] for row in sql(data, "FROM country_reference WHERE latin_script")}
+    texts = Counter()
+    for request, _, _, _, facts in resolved(data):
+        original = request["translated"] is False and request["country_name"] in latin
+        if request["country_name"] in brute_force.maps_by_country(data):
+            shown = "term" if original else "translate"
+            texts.update((request["request_id"], fact[shown]) for fact in facts)
+    schema = columns(request_id=LONG, display_term=TEXT, count=LONG)
+    stats = frame(spark, [(*text, count) for text, count in texts.items()], schema)
+    expected = phrase_frequencies(stats, ["request_id"], Inputs(spark, data)["stop_words"])
+    assert_same_rows(regional.request_word_clouds(spark, data), expected)
+
+
+def test_only_keys_without_an_exact_hit_are_matched_by_similarity(spark, awkward_data, monkeypatch):
+    similar_regions, asked = selections.similar_regions, set()
+
+    def noting(wanted, *arguments):
+        asked.update(wanted.select("country_name", "wanted_key").collect())
+        return similar_regions(wanted, *arguments)
+
+    monkeypatch.setattr(selections, "similar_regions", noting)
+    regional.resolve_region(spark, awkward_data)
+    missed = {
+        (request["country_name"], brute_force.match_key(request["region"]))
+        for request, kind, *_ in resolved(awkward_data)
+        if kind != "exact"
+    }
+    assert asked and asked <= missed
