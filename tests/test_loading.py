@@ -122,6 +122,16 @@ def test_the_sql_database_enforces_keys_and_loads_again(spark):
     assert_same_rows(database.scan_sql('SELECT * FROM "plain"'), tables["terms"])
 
 
+def test_scores_that_are_not_finite_survive_the_sql_database(spark):
+    scores = [float("nan"), float("inf"), float("-inf"), None, 1.5]
+    rows = frame(spark, [observation(score=score) for score in scores])
+    lookups = frame(spark, [], schemas.REGION_ALIASES), frame(spark, [], schemas.TERM_GROUPS)
+    database = SqlDatabase(spark, "jdbc:derby:memory:scores", connections=2)
+    load.database_load(rows, *lookups, database)
+    stored = database.scan_sql('SELECT * FROM "trends"').select("score")
+    assert_same_rows(stored, [(score,) for score in scores])
+
+
 def test_the_gate_stores_sound_files_whole_and_no_others(spark, data, tmp_path_factory):
     inputs, output = Inputs(spark, data), tmp_path_factory.mktemp("gate")
     delivered = extracts.accepted_records(parsed_lines_of(inputs))
