@@ -17,8 +17,8 @@ from termatlas.operators.spelling import MAX_DISTANCE
 from termatlas.operators.term_groups import MIN_POINTS
 from termatlas.plans import clean, extract, gate, grouping, incremental, load, refresh, reports
 from termatlas.plans.publishing import publish
+from termatlas.plans.reconcile import reconcile
 from termatlas.queries.catalog import all_queries
-from termatlas.scratch import materialize
 from termatlas.session import build_session
 from termatlas.sources import csv_tables, documents, extracts, geojson
 from termatlas.sources.inputs import Inputs
@@ -58,23 +58,25 @@ class Run:
 
     def lines(self) -> DataFrame:
         if self.options.csv:
-            return extracts.folder_lines(self.spark, self.options.csv)
+            return extracts.folder_lines(self.spark, self.options.csv, self.options.multi_line)
         return extracts.document_lines(self.inputs["csv_files"])
 
     def observations(self) -> DataFrame:
-        # Jobs read a few columns several times, so CSV is parsed once into a columnar table.
+        rejects = f"{self.output}/rejected_csv/observations"
         if self.options.csv:
-            return materialize(extracts.scan_trends_csv(self.spark, self.options.csv))
+            dialect = {"multi_line": self.options.multi_line, "quarantine": rejects}
+            return extracts.scan_trends_csv(self.spark, self.options.csv, **dialect)
         if self.options.cleaned_csv:
-            return materialize(csv_tables.scan_cleaned_csv(self.spark, self.options.cleaned_csv))
+            return csv_tables.scan_cleaned_csv(self.spark, self.options.cleaned_csv, rejects)
         return self.inputs["observations"]
 
     def facts(self) -> DataFrame:
         return ranked_facts(self.observations(), self.aliases, self.mode)
 
     def groups(self) -> DataFrame:
-        if self.options.term_groups_csv:
-            return csv_tables.scan_term_groups(self.spark, self.options.term_groups_csv)
+        if path := self.options.term_groups_csv:
+            rejects = f"{self.output}/rejected_csv/term_groups"
+            return csv_tables.scan_term_groups(self.spark, path, self.options.multi_line, rejects)
         return self.inputs["term_groups"]
 
     def boundaries(self) -> DataFrame:
@@ -126,9 +128,13 @@ def run_clean(run: Run) -> None:
 
 
 def run_load(run: Run) -> None:
-    """Replace the warehouse's wide table and star schema."""
-    tables = run.observations(), run.aliases, run.groups()
-    load.load_star_schema(*tables, run.warehouse(), run.mode).show()
+    """Audit the region names, and replace the warehouse's wide table and star schema."""
+    observations, warehouse = run.observations(), run.warehouse()
+    load.audit_region_names(observations, run.aliases, run.boundaries(), run.output, run.mode)
+    load.load_star_schema(observations, run.aliases, run.groups(), warehouse, run.mode).show()
+    if run.options.reconcile:
+        accounts = reconcile(observations, warehouse.table(warehouse.wide_table), warehouse.star())
+        publish(accounts, f"{run.output}/load_audits/reconciliation").show()
 
 
 def run_database_load(run: Run) -> None:
@@ -143,7 +149,9 @@ def run_gate(run: Run) -> None:
     """Store the delivered files whose keys are sound, and refuse the others whole."""
     folder = run.options.csv
     files = documents.list_files(run.spark, folder) if folder else run.inputs["csv_files"]
-    records = extracts.accepted_records(extracts.parse_lines(run.lines()))
+    parsed = extracts.parse_lines(run.lines())
+    publish(extracts.rejected_records(parsed), f"{run.output}/rejected_csv/observations")
+    records = extracts.accepted_records(parsed)
     gate.strict_load_gate(files, records, run.aliases, run.groups(), run.output).show()
 
 
@@ -153,9 +161,9 @@ def run_update(run: Run) -> None:
     terms = incremental.term_table(run.spark, f"{run.output}/terms")
     charts = incremental.chart_table(run.spark, f"{run.output}/charts")
     unlisted = incremental.unlisted_table(run.spark, f"{run.output}/unlisted")
-    updates = run.inputs["observation_updates"]
+    updates, groups = run.inputs["observation_updates"], run.groups()
     for batch, rows in incremental.deliveries(run.observations(), updates):
-        incremental.upsert_terms(terms, batch, rows, run.groups())
+        incremental.upsert_terms(terms, batch, rows, groups)
         incremental.append_new_facts(facts, batch, rows)
         incremental.merge_latest_charts(charts, unlisted, batch, rows)
 
@@ -183,6 +191,11 @@ def run_cluster(run: Run) -> None:
     grouping.publish_term_clusters(run.observations(), run.output, *density)
 
 
+def run_tune_clusters(run: Run) -> None:
+    """Find the clustering that best agrees with the curated groups, and write it as CSV."""
+    grouping.tune_term_clusters(run.observations(), run.groups(), run.output).show()
+
+
 def run_translate(run: Run) -> None:
     """Translate every term, and write the observations with missing translations filled in."""
     observations = run.observations()
@@ -192,7 +205,9 @@ def run_translate(run: Run) -> None:
 
 
 _STREAMS = {
-    "csv-ingest": lambda run: ingest.CsvIngest(run.spark, run.output, run.aliases),
+    "csv-ingest": lambda run: ingest.CsvIngest(
+        run.spark, run.output, run.aliases, run.options.multi_line
+    ),
     "wide-table": lambda run: ingest.WideTable(run.spark, run.output, run.aliases, run.groups()),
     "distinct-facts": lambda run: ingest.DistinctFacts(run.spark, run.output),
     "latest-charts": lambda run: ingest.LatestCharts(run.spark, run.output),
@@ -208,7 +223,7 @@ def run_stream(run: Run) -> None:
     if run.options.job != "csv-ingest":
         stream = run.inputs.stream("observations")
     elif run.options.csv:
-        stream = documents.watch_documents(run.spark, run.options.csv)
+        stream = documents.watch_files(run.spark, run.options.csv)
     else:
         stream = run.inputs.stream("csv_files")
     _STREAMS[run.options.job](run).start(stream, run.options.every).awaitTermination()
@@ -221,6 +236,7 @@ def build_parser() -> argparse.ArgumentParser:
     option("--data", required=True, help="folder with the input tables as <name>.parquet")
     option("--output", required=True, help="folder to write under")
     option("--csv", help="raw CSV file or folder to take the observations from")
+    option("--multi-line", action="store_true", help="quoted CSV fields may hold line breaks")
     option("--cleaned-csv", help="cleaned CSV folder to take the observations from")
     option("--term-groups-csv", help="CSV file or folder to take the term groups from")
     option("--boundaries", help="folder of GeoJSON documents to take the boundaries from")
@@ -250,7 +266,8 @@ def build_parser() -> argparse.ArgumentParser:
     study("--ranks", nargs=2, type=int, default=(1, TOP_RANKS), metavar=("BEST", "WORST"))
     command("audit", run_audit)
     command("clean", run_clean)
-    command("load", run_load)
+    loading = command("load", run_load).add_argument
+    loading("--reconcile", action="store_true", help="account for every raw row afterwards")
     command("database-load", run_database_load)
     command("gate", run_gate)
     command("update", run_update)
@@ -260,6 +277,7 @@ def build_parser() -> argparse.ArgumentParser:
     cluster = command("cluster", run_cluster).add_argument
     cluster("--max-distance", type=int, default=MAX_DISTANCE, help="edits between neighbours")
     cluster("--min-points", type=int, default=MIN_POINTS, help="size of a dense neighbourhood")
+    command("tune-clusters", run_tune_clusters)
     command("translate", run_translate)
     stream = command("stream", run_stream).add_argument
     stream("job", choices=_STREAMS)

@@ -13,7 +13,7 @@ from termatlas.operators.cleaning import clean_trends
 from termatlas.operators.filters import present
 from termatlas.operators.joins import reference_join
 from termatlas.operators.ordering import number_within
-from termatlas.schemas import DATE_COLUMNS
+from termatlas.schemas import DATE_COLUMNS, OBSERVATIONS
 
 COUNTRY_COLUMNS = ("country_name", "country_code")
 
@@ -40,17 +40,37 @@ def cleaning_null_profile(raw: DataFrame, aliases: DataFrame) -> DataFrame:
 
 def date_validity(raw: DataFrame, columns: Sequence[str] = DATE_COLUMNS) -> DataFrame:
     """Per date column: whether all values are dates, how many are not, and how many are null."""
-    verdicts = []
-    for column in columns:
-        invalid = F.count_if(_is_bad_date(column))
-        verdict = F.struct(
-            F.lit(column).alias("column_name"),
-            (invalid == 0).alias("valid"),
-            invalid.alias("invalid_count"),
-            F.count_if(F.isnull(column)).alias("missing_count"),
-        )
-        verdicts.append(verdict)
-    return raw.agg(F.array(*verdicts).alias("verdicts")).select(F.inline("verdicts"))
+    counts = {c: (F.count_if(_is_bad_date(c)), F.count_if(F.isnull(c))) for c in columns}
+    return _date_verdicts(raw, counts)
+
+
+def gaps_by_place(raw: DataFrame) -> DataFrame:
+    """Per (country_name, region_name): its `row_count`, and its `missing` and `invalid` values.
+
+    One scan thus serves the name map, `cleaned_null_profile` and `summed_date_validity`.
+    """
+    missing = (F.count_if(_is_missing(field)).alias(field.name) for field in raw.schema)
+    invalid = (F.count_if(_is_bad_date(column)).alias(column) for column in DATE_COLUMNS)
+    return raw.groupBy("country_name", "region_name").agg(
+        F.count("*").alias("row_count"),
+        F.struct(*missing).alias("missing"),
+        F.struct(*invalid).alias("invalid"),
+    )
+
+
+def cleaned_null_profile(places: DataFrame) -> DataFrame:
+    """The `null_profile` of the cleaned rows, from `gaps_by_place` with its regions named."""
+    counts = {(name,): _total(f"missing.{name}") for name in OBSERVATIONS.names}
+    counts |= {(name,): _total(f"invalid.{name}") for name in DATE_COLUMNS}
+    for name in ("region_name_cleaned", "region_name_final"):
+        counts[name,] = _total(F.when(F.isnull(name), F.col("row_count")))
+    return _tally(places, ["column_name"], counts, "missing", _total("row_count"))
+
+
+def summed_date_validity(places: DataFrame) -> DataFrame:
+    """The `date_validity` of the rows behind `gaps_by_place`."""
+    counts = {c: (_total(f"invalid.{c}"), _total(f"missing.{c}")) for c in DATE_COLUMNS}
+    return _date_verdicts(places, counts)
 
 
 def invalid_dates(raw: DataFrame, columns: Sequence[str] = DATE_COLUMNS) -> DataFrame:
@@ -63,10 +83,16 @@ def invalid_dates(raw: DataFrame, columns: Sequence[str] = DATE_COLUMNS) -> Data
     return found.select(*raw.columns, "fault.*")
 
 
-def locate_invalid_dates(records: DataFrame) -> DataFrame:
-    """The bad dates of delivered records by file, `position` among its records from 0, and text."""
+def locate_invalid_dates(records: DataFrame, gapless: bool = False) -> DataFrame:
+    """The bad dates of delivered records by file, `position` among its records from 0, and text.
+
+    If `line_order` is `gapless`, counting each file's records from 1, nothing needs sorting.
+    """
     dates = records.select("file_name", "line_order", *DATE_COLUMNS)
-    numbered = number_within(dates, "position", by=["file_name"], order=["line_order"], start=0)
+    if gapless:
+        numbered = dates.withColumn("position", F.col("line_order").cast("long") - 1)
+    else:
+        numbered = number_within(dates, "position", by=["file_name"], order=["line_order"], start=0)
     return invalid_dates(numbered).select("file_name", "position", "column_name", "raw_value")
 
 
@@ -173,7 +199,20 @@ def _tally(
     return wide.select(F.inline("entries"), "total_rows")
 
 
-def _total(column: str) -> Column:
+def _date_verdicts(df: DataFrame, counts: Mapping[str, tuple[Column, Column]]) -> DataFrame:
+    verdicts = [
+        F.struct(
+            F.lit(column).alias("column_name"),
+            (invalid == 0).alias("valid"),
+            invalid.alias("invalid_count"),
+            missing.alias("missing_count"),
+        )
+        for column, (invalid, missing) in counts.items()
+    ]
+    return df.agg(F.array(*verdicts).alias("verdicts")).select(F.inline("verdicts"))
+
+
+def _total(column: Column | str) -> Column:
     return F.coalesce(F.sum(column), F.lit(0))
 
 

@@ -29,6 +29,7 @@ JOINED_COLUMNS = (
     "week",
     "rank",
 )
+_PLACE = ["country_name", *PRIMARY_KEYS["regions"]]
 
 
 def country_versions(observations: DataFrame) -> DataFrame:
@@ -40,8 +41,7 @@ def region_versions(
     observations: DataFrame, aliases: DataFrame, mode: AliasMode = AliasMode.LITERAL
 ) -> DataFrame:
     """Every pair of derived names of each region. Aliases go by country name, which can vary."""
-    counted = _count_rows(observations, ["country_name", *PRIMARY_KEYS["regions"]])
-    return _sum_rows(cleaning.name_regions(counted, aliases, mode), STAR_TABLES["regions"].names)
+    return _named_regions(_count_rows(observations, _PLACE), aliases, mode)
 
 
 def term_versions(observations: DataFrame, groups: DataFrame) -> DataFrame:
@@ -56,10 +56,11 @@ def dimension_versions(
     groups: DataFrame,
     mode: AliasMode = AliasMode.LITERAL,
 ) -> dict[str, DataFrame]:
-    """The versions of all three dimensions, by table name."""
+    """The versions of all three dimensions, by table name. One scan serves the first two."""
+    places = materialize(_count_rows(observations, _PLACE))
     return {
-        "countries": country_versions(observations),
-        "regions": region_versions(observations, aliases, mode),
+        "countries": _sum_rows(places, STAR_TABLES["countries"].names),
+        "regions": _named_regions(places, aliases, mode),
         "terms": term_versions(observations, groups),
     }
 
@@ -126,11 +127,14 @@ def remap_region_final(df: DataFrame, name_map: DataFrame) -> DataFrame:
     """
     key = ["country_name", "region_name"]
     before = df.withColumnRenamed("region_name_final", "stored_region_name_final")
-    names = materialize(name_map.select(*key, "region_name_final"))
-    after = lookup_join(before, names, key, null_safe=True)
+    after = lookup_join(before, name_map.select(*key, "region_name_final"), key, null_safe=True)
     return after.select(*df.columns, "stored_region_name_final")
 
 
+def _named_regions(places: DataFrame, aliases: DataFrame, mode: AliasMode) -> DataFrame:
+    return _sum_rows(cleaning.name_regions(places, aliases, mode), STAR_TABLES["regions"].names)
+
+
 def _count_rows(df: DataFrame, by: Sequence[str]) -> DataFrame:
     return df.groupBy(*by).agg(F.count("*").alias("row_count"))
 

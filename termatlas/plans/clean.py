@@ -9,11 +9,12 @@ from termatlas.operators.boundaries import (
     poor_region_matches,
 )
 from termatlas.operators.cleaning import AliasMode
+from termatlas.operators.joins import lookup_join
 from termatlas.plans.publishing import publish_all
-from termatlas.schemas import CLEANED
+from termatlas.schemas import CLEANED, OBSERVATIONS
 from termatlas.scratch import materialize
 from termatlas.session import run_together
-from termatlas.sources.csv_tables import scan_cleaned_csv, write_csv
+from termatlas.sources.csv_tables import read_written_csv, write_csv
 from termatlas.sources.files import reads_from
 
 
@@ -47,13 +48,16 @@ def clean_export(
     if reads_from(observations, folder):
         # The job is cleaning its own output, and must not replace it while still reading it.
         observations = materialize(observations)
-    cleaned = cleaning.clean_trends(observations, aliases, mode).select(*CLEANED.names)
-    matches = best_boundary_match(cleaning.region_name_map(observations, aliases, mode), boundaries)
+    raw, place = observations.select(*OBSERVATIONS.names), ["country_name", "region_name"]
+    places = materialize(cleaning.name_regions(audits.gaps_by_place(raw), aliases, mode))
+    names = places.select(*place, "region_name_cleaned", "region_name_final")
+    cleaned = lookup_join(cleaning.coerce_dates(raw), names, place, null_safe=True)
+    matches = best_boundary_match(names, boundaries)
     codes = observations.select(*audits.COUNTRY_COLUMNS)
     reports = {
         "poor_match_counts": poor_match_counts(poor_region_matches(matches)),
-        "null_profile": audits.null_profile(cleaned),
-        "date_validity": audits.date_validity(observations),
+        "null_profile": audits.cleaned_null_profile(places),
+        "date_validity": audits.summed_date_validity(places),
         "country_code_mismatches": audits.country_code_mismatches(codes, countries),
     }
     run_together(
@@ -61,4 +65,4 @@ def clean_export(
         lambda: publish_all(reports, f"{output}/cleaning_audits"),
         lambda: write_csv(cleaned, folder),
     )
-    return scan_cleaned_csv(spark, folder)
+    return read_written_csv(spark, folder, CLEANED)

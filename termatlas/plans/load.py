@@ -9,7 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termatlas.operators import audits, cleaning, keys, star
+from termatlas.operators.boundaries import (
+    best_boundary_match,
+    poor_match_counts,
+    poor_region_matches,
+)
 from termatlas.operators.cleaning import AliasMode
+from termatlas.operators.joins import lookup_join
 from termatlas.plans.publishing import publish
 from termatlas.schemas import STAR_TABLES, WIDE
 from termatlas.scratch import materialize
@@ -109,6 +115,37 @@ def load_wide_table(
     return warehouse.replace_wide_table(wide_rows(observations, aliases, groups, mode))
 
 
+def audit_region_names(
+    observations: DataFrame,
+    aliases: DataFrame,
+    boundaries: DataFrame,
+    output: str,
+    mode: AliasMode = AliasMode.LITERAL,
+) -> DataFrame:
+    """Write and return the `poor_region_matches` of a load's rows, and write their counts."""
+    matches = best_boundary_match(cleaning.region_name_map(observations, aliases, mode), boundaries)
+    poor = publish(poor_region_matches(matches), f"{output}/load_audits/poor_region_matches")
+    publish(poor_match_counts(poor), f"{output}/load_audits/poor_match_counts")
+    return poor
+
+
+def load_audited_wide_table(
+    observations: DataFrame,
+    aliases: DataFrame,
+    groups: DataFrame,
+    boundaries: DataFrame,
+    warehouse: Warehouse,
+    output: str,
+    mode: AliasMode = AliasMode.LITERAL,
+) -> DataFrame:
+    """As `load_wide_table`, with `poor_match` on the rows whose region name is not on the map."""
+    key = ["country_name", "region_name_final"]
+    poor = audit_region_names(observations, aliases, boundaries, output, mode)
+    marks = poor.select("country", "region_in_dataset", F.lit(True)).toDF(*key, "poor_match")
+    marked = lookup_join(wide_rows(observations, aliases, groups, mode), marks, key)
+    return warehouse.replace_wide_table(marked.fillna({"poor_match": False}))
+
+
 def load_star_schema(
     observations: DataFrame,
     aliases: DataFrame,

@@ -5,11 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from termatlas.operators import audits, charts, keys, star
 from termatlas.plans import clean
 from termatlas.queries.cleaning import CLEAN_TRENDS_SQL, COERCE_DATES_SQL, date_sql
-from termatlas.queries.shared import load_inputs_of, parsed_lines_of
+from termatlas.queries.shared import load_inputs_of
 from termatlas.queries.warehouse import DIM_COUNTRIES_SQL, DIM_REGIONS_SQL, DIM_TERMS_SQL
 from termatlas.schemas import DIMENSIONS
 from termatlas.scratch import new_folder
-from termatlas.sources.extracts import accepted_records
+from termatlas.sources.extracts import document_lines, parse_lines
 from termatlas.sources.inputs import Inputs
 
 
@@ -63,8 +63,8 @@ DATE_VALIDITY_SQL = " UNION ALL ".join(
 
 def invalid_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every bad date in the delivered files, by file, record position and raw text."""
-    parsed = parsed_lines_of(Inputs(spark, data_dir))
-    return audits.locate_invalid_dates(accepted_records(parsed, keep_order=True))
+    lines = document_lines(Inputs(spark, data_dir)["csv_files"], accepted_only=True)
+    return audits.locate_invalid_dates(parse_lines(lines), gapless=True)
 
 
 def country_values(spark: SparkSession, data_dir: str) -> DataFrame:

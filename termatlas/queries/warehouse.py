@@ -5,7 +5,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 
 from termatlas.operators import star
-from termatlas.plans import gate, incremental, load, recovery, refresh
+from termatlas.plans import gate, incremental, load, reconcile, recovery, refresh
 from termatlas.queries.cleaning import (
     CLEAN_REGION_NAMES_SQL,
     CLEAN_TRENDS_SQL,
@@ -114,6 +114,14 @@ SELECT 'trends', count(*), 0 FROM ({DISTINCT_FACTS_SQL})
 """
 
 
+def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the warehouse, and account per country for what became of every raw row."""
+    inputs, warehouse = Inputs(spark, data_dir), scratch_warehouse(spark)
+    load.load_star_schema(*load_inputs_of(inputs), warehouse)
+    wide = warehouse.table(warehouse.wide_table)
+    return reconcile.reconcile(inputs["observations"], wide, warehouse.star())
+
+
 def restart_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that readers see while a reload with all deliveries is stopped, and after it."""
     inputs = Inputs(spark, data_dir)

@@ -3,12 +3,13 @@
 A batch is written to a folder of its own and then marked as committed. Readers see committed
 folders only, so a batch that stopped halfway shows nothing and can be run again, and one that is
 already committed is skipped. Committed files are never changed. One job writes a table at a time.
+It lists the table's folders once, and from then on only those of the batch that it has written.
 """
 
 import re
 from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,6 +41,8 @@ class AppendTable:
     location: str
     schema: T.StructType
     partition: Column | None = None
+    # The partitions of each committed batch, once this object has written one.
+    _known: dict[int, list[int]] = field(default_factory=dict, init=False, repr=False)
 
     def append(self, batch: int, rows: DataFrame) -> None:
         """Add `rows`, unless this batch has been added before."""
@@ -52,6 +55,7 @@ class AppendTable:
             rows = rows.withColumn("part", self.partition).hint("rebalance", "part")
         files.replacing(rows, folder).partitionBy("part").parquet(folder)
         files.touch(self.spark, f"{folder}/{_MARKER}")
+        self._known.update(self._list(folder.rpartition("/")[2] if self._known else "batch=*"))
 
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """The committed rows, of all partitions or of the given ones."""
@@ -65,17 +69,15 @@ class AppendTable:
 
     def batches(self) -> set[int]:
         """The numbers of the committed batches."""
-        return set(map(_batch_of, files.glob(self.spark, self.location, f"batch=*/{_MARKER}")))
+        return set(self._known or self._list("batch=*"))
 
     def pieces(self, partitions: Collection[int] | None = None) -> list[tuple[int, int]]:
         """Each committed (batch, partition) that has rows, oldest first."""
-        committed = self.batches()
-        folders = files.glob(self.spark, self.location, "batch=*/part=*")
-        found = ((_batch_of(folder), int(folder.rpartition("=")[2])) for folder in folders)
         return sorted(
             (batch, part)
-            for batch, part in found
-            if batch in committed and (partitions is None or part in partitions)
+            for batch, parts in (self._known or self._list("batch=*")).items()
+            for part in parts
+            if partitions is None or part in partitions
         )
 
     def read_pieces(self, pieces: Collection[tuple[int, int]]) -> DataFrame:
@@ -97,6 +99,13 @@ class AppendTable:
             raise ValueError(f"Batch {batch} arrives after batch {max(committed)} was applied")
         return batch not in committed
 
+    def _list(self, pattern: str) -> dict[int, list[int]]:
+        markers = files.glob(self.spark, self.location, f"{pattern}/{_MARKER}")
+        committed = {_batch_of(marker): [] for marker in markers}
+        for folder in files.glob(self.spark, self.location, f"{pattern}/part=*"):
+            committed.get(_batch_of(folder), []).append(int(folder.rpartition("=")[2]))
+        return committed
+
 
 class MergeTable:
     """A table in which a batch replaces the partitions that it touches and leaves the others."""
@@ -119,7 +128,7 @@ class MergeTable:
 
     def merge(self, batch: int, rows: DataFrame, combine: Combine) -> None:
         """Replace the partitions that `rows` fall in with their stored rows and `rows` combined."""
-        if not self._versions.batches():
+        if not self.exists():
             self.replace(batch, combine(self.read(), rows))
         elif self._versions.is_next(batch):
             with _cached(rows):
@@ -129,6 +138,10 @@ class MergeTable:
         """The current rows, of all partitions or of the given ones."""
         return self._versions.read_pieces(self._current(partitions))
 
+    def exists(self) -> bool:
+        """Whether any batch has been committed."""
+        return bool(self._versions.batches())
+
     def partitions_written_by(self, batch: int) -> set[int]:
         """The partitions that a committed batch replaced."""
         return {part for writer, part in self._versions.pieces() if writer == batch}
@@ -179,6 +192,11 @@ class UpsertTable:
         """The current row of every key."""
         return self._latest(self._history())
 
+    def written_by(self, batch: int) -> DataFrame:
+        """The rows that a committed batch stored, which include those of all its own keys."""
+        pieces = [piece for piece in self._changes.pieces() if piece[0] == batch]
+        return self._changes.read_pieces(pieces).drop("written_by")
+
     def _history(self) -> DataFrame:
         batches = sorted(self._changes.batches())
         last_rewrite = max(batches[:: self.rewrite_every], default=INITIAL_BATCH)

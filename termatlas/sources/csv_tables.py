@@ -1,8 +1,12 @@
 """The CSV tables that the jobs publish, in a dialect that keeps any text intact."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from termatlas import schemas
+from termatlas.functions.dates import parse_date
+from termatlas.sources.extracts import scan_csv
 from termatlas.sources.files import replacing
 
 # Quotes are doubled, backslashes are plain text and outer spaces stay.
@@ -13,7 +17,7 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-# Quoted line breaks stop a reader from splitting a file, so no file may grow large.
+# Quoted line breaks stop Spark's reader from splitting a file, so no file may grow large.
 _ROWS_PER_FILE = 2_000_000
 
 
@@ -23,14 +27,26 @@ def write_csv(df: DataFrame, folder: str) -> None:
     writer.csv(folder, lineSep="\n")
 
 
-def scan_cleaned_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """Cleaned observations. Only empty fields are null, so `NA` stays a code or a region name."""
+def read_written_csv(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
+    """What `write_csv` wrote, without staging it. Empty text comes back as null."""
     reader = spark.read.options(**_DIALECT, lineSep="\n", multiLine=True, enforceSchema=False)
-    return reader.schema(schemas.CLEANED).csv(folder)
+    return reader.schema(schema).csv(folder)
 
 
-def scan_term_groups(spark: SparkSession, path: str) -> DataFrame:
-    """A term group table, bound by header name. An empty field is null and `""` is empty text."""
-    # With any null token other than the empty one, Spark tells those two apart.
-    reader = spark.read.options(**_DIALECT, multiLine=True, nullValue="\uffff")
-    return reader.csv(path).select(*schemas.TERM_GROUPS.names)
+def scan_cleaned_csv(spark: SparkSession, path: str, quarantine: str | None = None) -> DataFrame:
+    """Cleaned observations, from files in any column order. See `scan_csv`.
+
+    Only empty fields are null, so `NA` stays a code or a region name.
+    """
+    # As text, the score can also be NaN or infinite.
+    loose = schemas.columns(schemas.CLEANED, score=schemas.TEXT)
+    rows = scan_csv(spark, path, loose, [""], multi_line=True, quarantine=quarantine)
+    dates = {name: parse_date(F.col(name)) for name in schemas.DATE_COLUMNS}
+    return rows.withColumns(dates | {"score": F.col("score").try_cast("double")})
+
+
+def scan_term_groups(
+    spark: SparkSession, path: str, multi_line: bool = False, quarantine: str | None = None
+) -> DataFrame:
+    """Term groups, from files in any column order. An empty field is null, `""` is empty text."""
+    return scan_csv(spark, path, schemas.TERM_GROUPS, [], multi_line, quarantine)

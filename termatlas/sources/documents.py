@@ -1,8 +1,10 @@
-"""Folders of small text files, read as one (file_name, content) row per file."""
+"""Folders of text files: listed, watched, or read as one (file_name, content) row per file."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+_FILE_COLUMNS = "path string, modificationTime timestamp, length long, content binary"
+
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every file in `folder`."""
@@ -14,11 +16,12 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.format("binaryFile").load(folder).select(source_file_name())
 
 
-def watch_documents(spark: SparkSession, folder: str, files_per_batch: int = 10_000) -> DataFrame:
-    """A stream of the files that appear in `folder`. A file name is taken in only once."""
+def watch_files(spark: SparkSession, folder: str, files_per_batch: int = 10_000) -> DataFrame:
+    """A stream of the `path` of each file that appears in `folder`, once per file name."""
     reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, fileNameOnly=True)
     # By default, a file that is a week older than the newest one seen would be skipped.
-    return _as_documents(reader.option("maxFileAge", "36500d").text(folder, wholetext=True))
+    reader = reader.option("maxFileAge", "36500d").format("binaryFile").schema(_FILE_COLUMNS)
+    return reader.load(folder).select("path")
 
 
 def source_file_name() -> Column:

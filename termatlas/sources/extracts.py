@@ -5,9 +5,10 @@ CSV reader binds a declared schema by position and takes one null token, so the
 lines here, and each line is bound to the schema through its own file's header.
 """
 
+import logging
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -15,6 +16,9 @@ from termatlas import schemas
 from termatlas.operators.joins import lookup_join
 from termatlas.scratch import materialize
 from termatlas.sources.documents import source_file_name
+from termatlas.sources.files import replacing
+
+log = logging.getLogger(__name__)
 
 # Whole values that stand for null, as pandas and the tools that export through it spell them.
 NULL_TOKENS = (
@@ -40,38 +44,51 @@ NULL_TOKENS = (
 )
 
 _FIELD_AND_COMMA = r'("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'
-_DECIMAL = r"\A[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]{1,2})?\z"
-_WHOLE = r"\A[+-]?[0-9]+(?:\.0*)?\z"
+_NUMBER = r"\A[+-]?(?=\.?[0-9])([0-9]*+)(?:\.([0-9]*+))?(?:[eE]([+-]?[0-9]++))?\z"
+# A quote between two ordinary characters neither opens nor closes a field.
+_FIELD_QUOTE = r'(?<![^,"])"|"(?![^,"\r])'
 _BYTE_ORDER_MARK = "\ufeff"
 
 
-def document_lines(documents: DataFrame) -> DataFrame:
-    """The record lines of (file_name, content) rows, each with its `header` and `line_order`."""
+def document_lines(documents: DataFrame, accepted_only: bool = False) -> DataFrame:
+    """The record lines of (file_name, content) rows, each with its `header` and `line_order`.
+
+    The order counts from 1. With `accepted_only`, lines that would be rejected take no number.
+    """
+
+    def fits(line: Column) -> Column:
+        commas = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(",")))
+        return (commas < F.size("header")) | (F.size(_fields(line)) <= F.size("header"))
+
     lines = F.array_remove(F.split(F.replace("content", F.lit("\r\n"), F.lit("\n")), "\n"), "")
     # For a plain explode, Spark adds a filter on its input and so splits every file three times.
-    numbered = F.posexplode_outer("lines").alias("line_order", "line")
+    numbered = F.posexplode_outer(F.filter("lines", fits) if accepted_only else "lines")
     return (
         documents.select("file_name", lines.alias("lines"))
         .withColumn("header", _header_fields(F.get("lines", 0)))
-        .select("file_name", "header", numbered)
+        .select("file_name", "header", numbered.alias("line_order", "line"))
         .where(F.col("line_order") > 0)
     )
 
 
-def folder_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The record lines of a CSV file or a folder of them. Many tasks share a large file."""
+def folder_lines(spark: SparkSession, path: str | list[str], multi_line: bool = False) -> DataFrame:
+    """The record lines of CSV files or a folder of them. Many tasks share a large file.
+
+    With `multi_line`, a quoted field may hold line breaks, and a record's `line` then has them too.
+    """
     block = F.col("_metadata.file_block_start").alias("block")
     # Line ids only hold within one scan, so the lines are stored before they are read twice.
     lines = materialize(
-        spark.read.text(path, lineSep="\n")
-        .select(
+        spark.read.text(path, lineSep="\n").select(
             "_metadata.file_path",
             source_file_name(),
             F.struct(block, F.monotonically_increasing_id().alias("id")).alias("line_order"),
-            F.regexp_replace("value", r"\r\z", "").alias("line"),
+            F.col("value").alias("line"),
         )
-        .where(F.col("line") != "")
     )
+    if multi_line:
+        lines = _join_quoted_lines(lines)
+    lines = lines.withColumn("line", F.regexp_replace("line", r"\r\z", "")).where("line != ''")
     first_lines = materialize(
         lines.where(F.col("line_order.block") == 0)
         .groupBy("file_path")
@@ -95,14 +112,16 @@ def parse_lines(
     """Bind each line to `schema` by header name, and say whether it is `rejected`.
 
     Unknown columns are ignored. Absent columns, missing trailing fields and unreadable numbers
-    are null. A line with more fields than its header is rejected and keeps its text in `line`.
+    are null, and so is an empty field unless it is quoted and no null token. A line with more
+    fields than its header is rejected and keeps its text in `line`.
     """
 
     def text_of(name: str) -> Column:
         return F.get("fields", F.array_position("header", name).cast("int") - 1).alias(name)
 
     rejected = F.size("fields") > F.size("header")
-    texts = lines.withColumn("fields", _fields(F.col("line"))).select(
+    fields = _fields(F.col("line")) if "" in null_tokens else _quoted_fields(F.col("line"))
+    texts = lines.withColumn("fields", fields).select(
         "file_name",
         "line_order",
         rejected.alias("rejected"),
@@ -123,18 +142,79 @@ def rejected_records(parsed: DataFrame) -> DataFrame:
     return parsed.where("rejected").select("file_name", "line")
 
 
-def scan_trends_csv(
-    spark: SparkSession, path: str, null_tokens: Sequence[str] = NULL_TOKENS
+def scan_csv(
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType,
+    null_tokens: Sequence[str],
+    multi_line: bool = False,
+    quarantine: str | None = None,
 ) -> DataFrame:
-    """The observations in a raw CSV file or a folder of them."""
-    parsed = parse_lines(folder_lines(spark, path), null_tokens=null_tokens)
+    """The rows of a CSV file or a folder of them, parsed once into a columnar table.
+
+    Rejected records are counted, and replace the table in the folder `quarantine`. Without such a
+    folder, they are an error.
+    """
+    parsed = materialize(parse_lines(folder_lines(spark, path, multi_line), schema, null_tokens))
+    rejected = rejected_records(parsed)
+    count = rejected.count()
+    if quarantine:
+        replacing(rejected, quarantine).parquet(quarantine)
+        log.log(logging.WARNING if count else logging.INFO, "Quarantined %d records", count)
+    elif count:
+        raise ValueError(f"{count} records in {path} have more fields than their header")
     return accepted_records(parsed).drop("file_name")
 
 
+def scan_trends_csv(
+    spark: SparkSession,
+    path: str,
+    null_tokens: Sequence[str] = NULL_TOKENS,
+    multi_line: bool = False,
+    quarantine: str | None = None,
+) -> DataFrame:
+    """The observations in a raw CSV file or a folder of them. See `scan_csv`."""
+    return scan_csv(spark, path, schemas.OBSERVATIONS, null_tokens, multi_line, quarantine)
+
+
+def _join_quoted_lines(lines: DataFrame) -> DataFrame:
+    """Join the lines from each one that leaves a quote open to the one that closes it.
+
+    Such lines come in turns, so counting them, block by block, tells where each line belongs. A
+    quote that is never closed joins nothing.
+    """
+    block = ["file_path", "block"]
+    marked = lines.withColumns(
+        {"block": F.col("line_order.block"), "odd": F.regexp_count("line", F.lit(_FIELD_QUOTE)) % 2}
+    )
+    blocks = materialize(marked.groupBy(*block).agg(F.sum("odd").alias("odd")))
+    if blocks.where("odd > 0").isEmpty():
+        return lines
+
+    in_file = Window.partitionBy("file_path")
+    before = F.sum("odd").over(in_file.orderBy("block")) - F.col("odd")
+    counts = blocks.select(*block, before.alias("before"), F.sum("odd").over(in_file).alias("all"))
+    so_far = F.col("before") + F.sum("odd").over(Window.partitionBy(*block).orderBy("line_order"))
+    placed = lookup_join(marked, counts, block, "inner").withColumn("so_far", so_far)
+    closed_by = F.col("so_far") + F.col("so_far") % 2
+    is_part = ((F.col("odd") == 1) | (F.col("so_far") % 2 == 1)) & (closed_by <= F.col("all"))
+    in_order = F.sort_array(F.collect_list(F.struct("line_order", "line")))["line"]
+    joined = (
+        placed.where(is_part)
+        .groupBy("file_path", "file_name", closed_by)
+        .agg(F.min("line_order").alias("line_order"), F.array_join(in_order, "\n").alias("line"))
+    )
+    whole = placed.where(~is_part).select(*lines.columns)
+    return materialize(whole.union(joined.select(*lines.columns)))
+
+
 def _fields(line: Column) -> Column:
+    return F.when(line.contains('"'), _quoted_fields(line)).otherwise(F.split(line, ","))
+
+
+def _quoted_fields(line: Column) -> Column:
     with_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
-    plain = F.split(line, ",")
-    return F.when(line.contains('"'), F.transform(with_quotes, _unquoted)).otherwise(plain)
+    return F.transform(with_quotes, _unquoted)
 
 
 def _header_fields(line: Column) -> Column:
@@ -143,15 +223,24 @@ def _header_fields(line: Column) -> Column:
 
 def _unquoted(field: Column) -> Column:
     inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.like('"%"'), inner).otherwise(field)
+    return F.when(field.like('"%"'), inner).when(field != "", field)
 
 
 def _typed(field: T.StructField, null_tokens: Sequence[str]) -> Column:
     text = F.col(field.name)
     if field.dataType == schemas.DOUBLE:
-        value = F.when(text.rlike(_DECIMAL), text.try_cast("double"))
+        value = F.when(text.rlike(_NUMBER), text.try_cast("double"))
     elif field.dataType == schemas.INT:
-        value = F.when(text.rlike(_WHOLE), F.substring_index(text, ".", 1).try_cast("int"))
+        whole = text.rlike(_NUMBER) & (F.isnotnull(text.try_cast("int")) | _has_no_fraction(text))
+        value = F.when(whole, text.try_cast("double").try_cast("int"))
     else:
         value = text
     return F.when(~text.isin(list(null_tokens)), value)
+
+
+def _has_no_fraction(number: Column) -> Column:
+    """Whether the last digit other than zero, if any, ends up before the decimal point."""
+    units, fraction, exponent = (F.regexp_extract(number, _NUMBER, group) for group in (1, 2, 3))
+    digits = F.length(F.rtrim(F.concat(units, fraction), F.lit("0")))
+    point = F.length(units) + F.coalesce(exponent.try_cast("double"), F.lit(0))
+    return (digits == 0) | (digits <= point)

@@ -20,18 +20,27 @@ _WINDOW_TERM = ["window_start", "final_term"]
 
 
 class Leaderboard(StreamJob):
-    """Adds each batch to the stored rank-one counts, and then replaces the stored leaderboard."""
+    """Adds each batch to the stored rank-one counts, and then replaces the stored leaderboard.
+
+    Counts only rise, so the new leaders are among the old ones and the counts just written.
+    """
 
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(location)
         counts = columns(country_name=TEXT, translate=TEXT, count=LONG)
         board = columns(country_name=TEXT, top_terms=TEXT, count=LONG, position=INT)
         self.counts = UpsertTable(spark, f"{location}/counts", counts, _COUNTRY_TERM)
+        self.leaders = MergeTable(spark, f"{location}/leaders", counts)
         self.board = MergeTable(spark, f"{location}/leaderboard", board)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         self.counts.merge(batch, leaderboard.rank_one_counts(rows), _add_counts)
-        self.board.replace(batch, leaderboard.country_leaderboard(self.counts.read()))
+        # Without stored leaders to go by, every count is a contender.
+        risen = self.counts.written_by(batch) if self.leaders.exists() else self.counts.read()
+        contenders = self.leaders.read().unionByName(risen)
+        highest = contenders.groupBy(*_COUNTRY_TERM).agg(F.max("count").alias("count"))
+        self.leaders.replace(batch, leaderboard.leading_terms(highest))
+        self.board.replace(batch, leaderboard.country_leaderboard(self.leaders.read()))
 
     def result(self) -> DataFrame:
         return self.board.read()

@@ -15,24 +15,34 @@ from termatlas.plans.load import wide_rows
 from termatlas.schemas import CLEANED, FACTS, TEXT, WIDE, columns
 from termatlas.sources import extracts
 from termatlas.sources.batch_tables import AppendTable, MergeTable
+from termatlas.sources.files import literal_glob
 from termatlas.streaming.runner import StreamJob
 
 
 class CsvIngest(StreamJob):
     """Appends the cleaned records of arriving CSV files, and quarantines their rejected lines.
 
-    The stream has one (file_name, content) row per file, as `documents.watch_documents` gives.
+    The stream has a row per file: its (file_name, content), or its `path` as `watch_files` gives
+    it. A file that comes by path may be of any size, and is read by many tasks.
     """
 
-    def __init__(self, spark: SparkSession, location: str, aliases: DataFrame):
+    def __init__(
+        self, spark: SparkSession, location: str, aliases: DataFrame, multi_line: bool = False
+    ):
         super().__init__(location)
-        self.aliases = aliases
+        self.aliases, self.multi_line = aliases, multi_line
         named = columns(file_name=TEXT)
         self.records = AppendTable(spark, f"{location}/records", columns(named, CLEANED))
         self.quarantine = AppendTable(spark, f"{location}/quarantine", columns(named, line=TEXT))
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        parsed = extracts.parse_lines(extracts.document_lines(rows))
+        if "content" in rows.columns:
+            lines = extracts.document_lines(rows)
+        else:
+            # The stream limits the files of a batch.
+            paths = [literal_glob(row.path) for row in rows.collect()]
+            lines = extracts.folder_lines(rows.sparkSession, paths, self.multi_line)
+        parsed = extracts.parse_lines(lines)
         self.quarantine.append(batch, extracts.rejected_records(parsed))
         self.records.append(batch, clean_trends(extracts.accepted_records(parsed), self.aliases))
 

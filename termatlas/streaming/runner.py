@@ -10,6 +10,8 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from termatlas.scratch import temporary_steps
+
 
 class StreamJob(ABC):
     """A job that keeps its tables and its checkpoint under one `location`."""
@@ -31,6 +33,11 @@ class StreamJob(ABC):
         """The stream whose rows `apply` receives. Stateful jobs aggregate here."""
         return stream
 
+    def take_batch(self, rows: DataFrame, batch: int) -> None:
+        """Apply a micro-batch, and leave none of its intermediate tables behind."""
+        with temporary_steps():
+            self.apply(rows, batch)
+
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Look for new input every `interval`, or without one work off what is there and stop."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
@@ -39,7 +46,7 @@ class StreamJob(ABC):
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.location}/checkpoint")
             .trigger(**trigger)
-            .foreachBatch(self.apply)
+            .foreachBatch(self.take_batch)
             .start()
         )
 

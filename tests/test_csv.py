@@ -90,14 +90,68 @@ def test_any_text_survives_the_cleaned_csv(spark, tmp_path):
     rows = [nothing | dict.fromkeys(first_middle_and_last, text) for text in texts]
     rows += [nothing, nothing | {"week": datetime.date.min, "score": float("-inf")}]
     csv_tables.write_csv(frame(spark, rows, schemas.CLEANED), str(tmp_path))
+    assert_same_rows(csv_tables.read_written_csv(spark, str(tmp_path), schemas.CLEANED), rows)
     assert_same_rows(csv_tables.scan_cleaned_csv(spark, str(tmp_path)), rows)
 
 
+def test_cleaned_files_may_have_any_column_order(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("week,region_name_final\n2025-03-16,NA\n")
+    (tmp_path / "b.csv").write_text("region_name_final,week\nNA,2025-03-16\n")
+    rows = csv_tables.scan_cleaned_csv(spark, str(tmp_path)).select("region_name_final", "week")
+    assert rows.collect() == [("NA", datetime.date(2025, 3, 16))] * 2
+
+
+def test_scores_and_ranks_follow_one_grammar(spark, tmp_path):
+    numbers = {
+        "1e99": (1e99, None),
+        "1e100": (1e100, None),
+        "1.5e+002": (150.0, 150),
+        "1e1": (10.0, 10),
+        "300e-2": (3.0, 3),
+        "25e-1": (2.5, None),
+        "3.00000000000000000001": (3.0, None),
+        "-.0": (0.0, 0),
+        "+7.": (7.0, 7),
+        "2147483648": (2.0**31, None),
+        **dict.fromkeys([".", "e5", "1e", " 1", "1d", "0x1", "Infinity"], (None, None)),
+    }
+    lines = ["term,score,rank", *(f"{text},{text},{text}" for text in numbers)]
+    (tmp_path / "a.csv").write_text("\n".join(lines))
+    rows = extracts.scan_trends_csv(spark, str(tmp_path)).select("term", "score", "rank")
+    assert_same_rows(rows, [(text, *values) for text, values in numbers.items()])
+
+
+def test_quoted_line_breaks_are_kept_on_request(spark, tmp_path, settings):
+    settings({"spark.sql.files.maxPartitionBytes": "16"})
+    lines = ["term,translate", '"two\nlines",a', '5" disk,b', '"""\r\n\n,","c\nd"', ""]
+    lines += ['"open,e', "f,g"]
+    (tmp_path / "a.csv").write_bytes("\r\n".join(lines).encode())
+    rows = extracts.scan_trends_csv(spark, str(tmp_path), multi_line=True)
+    expected = [("two\nlines", "a"), ('5" disk', "b"), ('"\r\n\n,', "c\nd")]
+    expected += [('"open', "e"), ("f", "g")]
+    assert_same_rows(rows.select("term", "translate"), expected)
+
+
+def test_rejected_records_never_vanish(spark, csv_folder, tmp_path):
+    with pytest.raises(ValueError, match="1 records"):
+        extracts.scan_trends_csv(spark, csv_folder)
+    extracts.scan_trends_csv(spark, csv_folder, quarantine=str(tmp_path / "rejected"))
+    assert spark.read.parquet(str(tmp_path / "rejected")).first()[0] == "ragged.csv"
+
+
+def test_each_term_group_file_has_its_own_header_and_may_be_split(spark, tmp_path, settings):
+    settings({"spark.sql.files.maxPartitionBytes": "2000"})
+    (tmp_path / "a.csv").write_text("translate,normalized_term\n" + "soccer,sport\n" * 500)
+    (tmp_path / "b.csv").write_text("normalized_term,translate\nsport,soccer\n")
+    assert_same_rows(csv_tables.scan_term_groups(spark, str(tmp_path)), [("soccer", "sport")] * 501)
+    assert extracts.folder_lines(spark, str(tmp_path)).where("line_order.block > 0").count() > 300
+
+
 def test_term_groups_bind_by_name_and_keep_empty_text(spark, tmp_path):
     rows = [("", "NA"), (None, "null"), ('a "b",\nc', None)]
     turned = frame(spark, rows, schemas.TERM_GROUPS).select("normalized_term", "translate")
     csv_tables.write_csv(turned, str(tmp_path))
-    assert_same_rows(csv_tables.scan_term_groups(spark, str(tmp_path)), rows)
+    assert_same_rows(csv_tables.scan_term_groups(spark, str(tmp_path), multi_line=True), rows)
 
 
 def test_a_folder_with_other_files_is_not_replaced(spark, tmp_path):

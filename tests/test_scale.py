@@ -10,10 +10,20 @@ from pyspark.sql import functions as F
 
 from termatlas import scratch
 from termatlas.operators import affinity
+from termatlas.operators.filters import filter_region
 from termatlas.operators.joins import join_on, lookup_join
 from termatlas.operators.ordering import mark_leaders, number_rows, number_within
 from termatlas.plans.load import wide_rows
-from termatlas.queries import cleaning, history, leaderboard, quality, regional, streams, warehouse
+from termatlas.queries import (
+    cleaning,
+    history,
+    leaderboard,
+    maps,
+    quality,
+    regional,
+    streams,
+    warehouse,
+)
 from termatlas.sources.inputs import Inputs
 from tests.support import assert_same_rows, executed_plan, observation, records, sql, write_tables
 
@@ -48,7 +58,8 @@ def small_partitions(settings):
 def test_a_hot_key_is_spread_over_many_tasks(spark, no_broadcast, small_partitions):
     rows = skewed_rows(spark).withColumn("load", F.xxhash64(F.monotonically_increasing_id()))
     joined = lookup_join(rows, spark.range(5000).toDF("key").distinct(), ["key"])
-    sizes = Counter(row["task"] for row in records(joined.withColumn("task", F.spark_partition_id())))
+    placed = records(joined.withColumn("task", F.spark_partition_id()))
+    sizes = Counter(row["task"] for row in placed)
     assert max(sizes.values()) < sizes.total() / 4
 
 
@@ -129,6 +140,20 @@ def test_cleaning_neither_shuffles_nor_calls_python(spark, small_data):
     assert "Python" not in plan + executed_plan(regional.ranked_facts(spark, small_data))
 
 
+def test_region_names_are_scored_once(spark, small_data):
+    plan = executed_plan(maps.poor_region_matches(spark, small_data))
+    assert plan.partition("Initial Plan")[0].count("ArrowEvalPython") == 1
+
+
+def test_a_region_filter_reaches_the_scan(spark):
+    facts = scratch.materialize(spark.sql("SELECT 'iledeux' AS region_name_norm"))
+    assert "EqualTo(region_name_norm,iledeux)" in executed_plan(filter_region(facts, "Île-Deux"))
+
+
+def test_bad_dates_are_located_without_a_shuffle(spark, small_data):
+    assert "Exchange" not in executed_plan(quality.invalid_dates(spark, small_data))
+
+
 def test_top_words_are_trimmed_before_the_shuffle(spark, small_data):
     assert "200, Partial" in executed_plan(regional.word_frequencies(spark, small_data))
 

@@ -2,6 +2,7 @@
 
 import os
 import random
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,10 +10,11 @@ from pyspark.errors import StreamingQueryException
 
 from termatlas.queries import leaderboard, streams, warehouse
 from termatlas.schemas import OBSERVATIONS
-from termatlas.sources.documents import watch_documents
+from termatlas.sources import extracts, files
+from termatlas.sources.documents import watch_files
 from termatlas.sources.inputs import Inputs
 from termatlas.streaming import aggregates, ingest
-from tests.support import arrow_table, assert_same_rows, sql
+from tests.support import arrow_table, assert_same_rows, frame, observation, sql
 
 JOBS = [
     (ingest.WideTable, ["region_aliases", "term_groups"], warehouse.WIDE_TABLE_SQL),
@@ -63,16 +65,56 @@ def test_each_file_in_a_watched_folder_is_taken_in_once(spark, awkward_data, tmp
     watched.mkdir()
     delivered = sql(awkward_data, "FROM csv_files")
 
-    def deliver(files, age_in_days=0):
-        for file in files:
+    def deliver(arrivals, age_in_days=0):
+        for file in arrivals:
             path = watched / file["file_name"]
             path.write_bytes(file["content"].encode())
             os.utime(path, (0, path.stat().st_mtime - age_in_days * 86_400))
         aliases = Inputs(spark, awkward_data)["region_aliases"]
         job = ingest.CsvIngest(spark, str(tmp_path / "job"), aliases)
-        return job, watch_documents(spark, str(watched), files_per_batch=3)
+        return job, watch_files(spark, str(watched), files_per_batch=3)
 
     crash_after_storing(*deliver(delivered[:4]))
     job, stream = deliver(delivered[2:], age_in_days=30)
     assert_same_rows(job.catch_up(stream), streams.stream_csv_ingest(spark, awkward_data))
     assert job.quarantine.read().collect() == [("ragged.csv", "1,2,too,long,by,one,")]
+
+
+def test_a_large_arriving_file_is_read_by_many_tasks(
+    spark, empty_data, tmp_path, settings, monkeypatch
+):
+    settings({"spark.sql.files.maxPartitionBytes": "10000"})
+    (tmp_path / "incoming").mkdir()
+    (tmp_path / "incoming" / "large [1].csv").write_text("term,rank\n" + '"a\nb",1\n' * 5000)
+    parse_lines, blocks = extracts.parse_lines, []
+
+    def counting(lines):
+        blocks.append(lines.select("line_order.block").distinct().count())
+        return parse_lines(lines)
+
+    monkeypatch.setattr(extracts, "parse_lines", counting)
+    aliases = Inputs(spark, empty_data)["region_aliases"]
+    job = ingest.CsvIngest(spark, str(tmp_path / "job"), aliases, multi_line=True)
+    stored = job.catch_up(watch_files(spark, str(tmp_path / "incoming")))
+    assert_same_rows(stored.groupBy("term", "rank").count(), [("a\nb", 1, 5000)])
+    assert blocks[0] >= 4
+
+
+def test_a_long_run_leaves_nothing_behind_and_lists_no_more(spark, tmp_path, monkeypatch):
+    glob, listed = files.glob, []
+
+    def counting(*arguments):
+        found = glob(*arguments)
+        listed[-1] += len(found)
+        return found
+
+    monkeypatch.setattr(files, "glob", counting)
+    job = aggregates.Leaderboard(spark, str(tmp_path))
+    shared = spark.conf.get("spark.checkpoint.dir")
+    before = set(Path(shared).glob("*/*"))
+    for batch in range(30):
+        listed.append(0)
+        job.take_batch(frame(spark, [observation(translate="old" if batch < 15 else "new")]), batch)
+    assert len(set(listed[1:])) == 1
+    assert set(Path(shared).glob("*/*")) == before
+    assert job.result().collect() == [("Arland", "new, old", 15, 1)]
