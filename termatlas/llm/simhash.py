@@ -5,7 +5,7 @@ buckets of their keys, where their bit distance is verified. No link is missed.
 """
 
 from collections.abc import Iterator
-from functools import partial
+from functools import reduce
 from itertools import islice, repeat
 
 import numpy as np
@@ -14,19 +14,21 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termatlas.llm.batches import add_text_columns, enumerate_runs, spare_name
+from termatlas.llm.batches import Batches, add_text_columns, spare_name, whole_groups
 from termatlas.llm.golay import MAX_DISTANCE, GolayCode
 from termatlas.llm.tables import document_key
-from termatlas.operators.joins import join_on
+from termatlas.operators.joins import lookup_join, spread
 from termatlas.operators.linking import EDGES, label_components, star_edges
 from termatlas.scratch import materialize, short_lived_shuffles, temporary_steps
 
 SHINGLE_WORDS = 3
 HASH_SEED = 42
-# A bucket with more fingerprints than this is split before they are compared.
+# A bucket with more fingerprints than about this is split before they are compared.
 BUCKET_SIZE = 2048
 
+_SAMPLED_PER_BUCKET = 32
 _SHINGLES_AT_ONCE = 2**15
+_ENTRIES_AT_ONCE = 10_000
 
 
 def add_fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
@@ -81,20 +83,20 @@ def link_fingerprints(
     """
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"Golay keys cover distances of 0 to {MAX_DISTANCE} bits")
-    distinct = fingerprints.select("fingerprint").distinct()
-    entries = distinct.mapInArrow(_golay_entries, "bucket bigint, fingerprint bigint")
-    verify = partial(_verify, max_distance=max_distance)
+    distinct = spread(fingerprints.select("fingerprint"), "fingerprint").distinct()
+    # A sample is enough to tell which buckets to split, as that changes no result.
+    odds = max(1, bucket_size // _SAMPLED_PER_BUCKET)
+    is_drawn = F.pmod(F.xxhash64("fingerprint"), F.lit(odds)) == 0
+    entries, drawn = _with_keys(distinct), _with_keys(distinct.where(is_drawn))
 
-    edges = None
+    found = []
     while True:
-        buckets = materialize(_shared_buckets(entries, bucket_size))
-        entries = materialize(join_on(entries, buckets, ["bucket"]))
-        members = entries.where("NOT crowded").groupBy("bucket").agg(F.collect_list("fingerprint"))
-        found = members.drop("bucket").mapInArrow(verify, EDGES)
-        edges = found if edges is None else edges.union(found)
-        if buckets.where("crowded").isEmpty():
-            return materialize(edges)
-        entries = _split(entries.where("crowded"))
+        crowded = materialize(_crowded_buckets(drawn, bucket_size // odds))
+        found.append(_verify(lookup_join(entries, crowded, ["bucket"], "left_anti"), max_distance))
+        if crowded.isEmpty():
+            return materialize(reduce(lambda some, more: some.union(more), found))
+        entries = materialize(_split(entries, crowded))
+        drawn = entries.where(is_drawn)
 
 
 def _groups(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
@@ -119,23 +121,27 @@ def _fingerprint(text: bytes, shingle_words: int) -> int:
     return int(np.packbits(2 * votes > len(hashes)).view("<i8")[0])
 
 
-def _golay_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _with_keys(fingerprints: DataFrame) -> DataFrame:
+    """Each fingerprint once for each of its Golay keys, as `bucket`."""
     code = GolayCode()
-    for batch in batches:
-        fingerprints = batch["fingerprint"].to_numpy()
-        keys, rows = code.keys(fingerprints)
-        yield pa.record_batch([keys, fingerprints[rows]], ["bucket", "fingerprint"])
 
+    def list_keys(batches: Batches) -> Batches:
+        for batch in batches:
+            values = batch["fingerprint"].to_numpy()
+            keys, rows = code.keys(values)
+            yield pa.record_batch([keys, values[rows]], ["bucket", "fingerprint"])
 
-def _shared_buckets(entries: DataFrame, bucket_size: int) -> DataFrame:
-    """The buckets of several fingerprints, with the bits `varying` among them."""
+    return fingerprints.mapInArrow(list_keys, "bucket bigint, fingerprint bigint")
+
+
+def _crowded_buckets(entries: DataFrame, most: int) -> DataFrame:
+    """The buckets of more than `most` fingerprints, with the bits `varying` among them."""
     varying = F.bit_or("fingerprint").bitwiseXOR(F.bit_and("fingerprint"))
-    crowded = (F.count("*") > bucket_size) & (F.bit_count(varying) > MAX_DISTANCE)
-    buckets = entries.groupBy("bucket").agg(varying.alias("varying"), crowded.alias("crowded"))
-    return buckets.where("varying != 0")
+    buckets = entries.groupBy("bucket").agg(varying.alias("varying"), F.count("*").alias("size"))
+    return buckets.where((F.col("size") > most) & (F.bit_count("varying") > MAX_DISTANCE))
 
 
-def _split(entries: DataFrame) -> DataFrame:
+def _split(entries: DataFrame, crowded: DataFrame) -> DataFrame:
     """Deal each bucket's varying bits into four masks. Linked fingerprints agree under one."""
 
     @F.arrow_udf("array<bigint>")
@@ -148,25 +154,28 @@ def _split(entries: DataFrame) -> DataFrame:
             left ^= lowest
         return pa.array(masks.tolist(), pa.list_(pa.int64()))
 
-    masked = entries.withColumn("mask", F.explode(deal("varying")))
+    masks = materialize(crowded.select("bucket", F.explode(deal("varying")).alias("mask")))
     narrower = F.xxhash64("bucket", "mask", F.col("fingerprint").bitwiseAND(F.col("mask")))
+    masked = lookup_join(entries, masks, ["bucket"], "inner")
     return masked.select(narrower.alias("bucket"), "fingerprint")
 
 
-def _verify(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
-    """Compare each fingerprint with those after it in its bucket, one step ahead at a time."""
-    for batch in batches:
-        sizes = batch[0].value_lengths().to_numpy()
-        fingerprints = batch[0].flatten().to_numpy().view(np.uint64)
-        buckets, places = enumerate_runs(sizes)
-        ahead = sizes[buckets] - places - 1
-        edges = np.empty((2, 0), np.uint64)
-        active = np.arange(len(fingerprints))
-        for step in range(1, sizes.max(initial=0)):
-            active = active[ahead[active] >= step]
-            pairs = fingerprints[[active, active + step]]
-            near = np.bitwise_count(pairs[0] ^ pairs[1]) <= max_distance
-            edges = np.hstack([edges, pairs[:, near]])
-            if edges.shape[1] > 2 * len(fingerprints):
-                edges = np.array(star_edges(*edges))
-        yield pa.record_batch(list(star_edges(*edges.view(np.int64))), ["node", "other"])
+def _verify(entries: DataFrame, max_distance: int) -> DataFrame:
+    """Join the entries with themselves on `bucket`, by merging, and link those that are near."""
+
+    def link(batches: Batches) -> Batches:
+        for batch in whole_groups(batches, "bucket", _ENTRIES_AT_ONCE):
+            buckets, fingerprints = (column.to_numpy() for column in batch.columns)
+            edges, active, step = np.empty((2, 0), np.int64), np.arange(len(batch)), 0
+            while len(active):
+                step += 1
+                active = active[active + step < len(batch)]
+                active = active[buckets[active] == buckets[active + step]]
+                pairs = fingerprints[np.array([active, active + step])]
+                near = np.bitwise_count((pairs[0] ^ pairs[1]).view(np.uint64)) <= max_distance
+                edges = np.hstack([edges, pairs[:, near]])
+                if edges.shape[1] > 2 * len(batch):
+                    edges = np.array(star_edges(*edges))
+            yield pa.record_batch(list(star_edges(*edges)), ["node", "other"])
+
+    return entries.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(link, EDGES)
