@@ -1,10 +1,14 @@
 """Rule-based quality filtering with thresholds that adapt to each language and source.
 
 What is a normal word length or share of capitals differs between languages and sources, so no
-rule has a fixed cutoff. Each signal's quartiles are read from a KLL sketch per language and
+rule has a fixed cutoff. Each signal's quartiles are read from a quantile sketch per language and
 source, and a document fails a rule if it lies far outside them. Unlike cutting off a percentile,
-that rejects nothing from a clean source. Sketches merge: those of a language's sources stand in
-for a source with few documents, and those of stored batches can be combined with a new batch's.
+that rejects nothing from a clean source.
+
+The sketch is DDSketch (Masson et al., 2019), which counts values in bins of equal relative width.
+Sketches merge by adding counts, so a verdict never depends on partitioning or on retried tasks.
+Merged over a language's sources, they stand in for a source with few documents, and those of
+stored batches can be merged with a new batch's.
 
 Everything here is a built-in Spark function.
 """
@@ -12,7 +16,7 @@ Everything here is a built-in Spark function.
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termatlas.llm.batches import spare_name
@@ -45,11 +49,13 @@ GROUP = ["lang", "source"]
 FENCE = 4.0
 # Quartiles of fewer documents than this are not relied on.
 MIN_GROUP = 50
-SKETCH_SIZE = 2000
+# A quantile read from a sketch is within this share of the true one.
+ACCURACY = 0.0025
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 
+_BIN_RATIO = (1 + ACCURACY) / (1 - ACCURACY)
 _BLANK, _NOT_BLANK = r"[\x20\x09-\x0D]", r"[^\x20\x09-\x0D]"
 _SYMBOLS = "#*$%&|<>"
 _COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -88,30 +94,49 @@ def measure(docs: DataFrame) -> DataFrame:
 
 
 def sketch_signals(measured: DataFrame) -> DataFrame:
-    """Per language and source: the `documents` that pass the base check, and a sketch per rule."""
-    sketches = [F.kll_sketch_agg_double(name, SKETCH_SIZE).alias(name) for name in RULES]
-    passed = measured.where("NOT base_failed")
-    return passed.groupBy(*GROUP).agg(F.count("*").alias("documents"), *sketches)
+    """Per language, source and `rule`: the `documents` past the base check in each `bin`.
+
+    Bins are logarithmic, and the value zero has the null bin.
+    """
+    values = measured.where("NOT base_failed").unpivot(GROUP, list(RULES), "rule", "value")
+    binned = values.groupBy(*GROUP, "rule", F.ceil(F.log(_BIN_RATIO, "value")).alias("bin"))
+    return binned.agg(F.count("*").alias("documents"))
+
+
+def quartiles(sketches: DataFrame, by: list[str]) -> DataFrame:
+    """Merge the sketches of each rule and group `by`, and read the `first` and `third` quartile."""
+    merged = sketches.groupBy(*by, "rule", "bin").agg(F.sum("documents").alias("documents"))
+    # A sketch has a few thousand bins at most.
+    sketch = Window.partitionBy(*by, "rule")
+    rank = F.sum("documents").over(sketch.orderBy("bin")) / F.sum("documents").over(sketch)
+    value = F.coalesce(2 * F.pow(_BIN_RATIO, "bin") / (_BIN_RATIO + 1), F.lit(0.0))
+    return (
+        merged.withColumn("rank", rank)
+        .groupBy(*by, "rule")
+        .agg(
+            F.sum("documents").alias("documents"),
+            F.min(F.when(F.col("rank") >= 0.25, value)).alias("first"),
+            F.min(F.when(F.col("rank") >= 0.75, value)).alias("third"),
+        )
+    )
 
 
 def thresholds(sketches: DataFrame, fence: float = FENCE, min_group: int = MIN_GROUP) -> DataFrame:
     """Per language and source, `limits`: the `low` and `high` threshold of each rule.
 
-    `sketches` may hold several rows of a group, such as one per batch. A group of fewer than
-    `min_group` documents takes the thresholds of its language as a whole.
+    `sketches` may be the union of several batches'. A group of fewer than `min_group` documents
+    takes the thresholds of its language as a whole.
     """
 
-    def limits_by(*keys: str) -> DataFrame:
-        merged = sketches.groupBy(*keys).agg(
-            F.sum("documents").alias("documents"),
-            *(F.kll_merge_agg_double(name, SKETCH_SIZE).alias(name) for name in RULES),
-        )
-        limits = F.struct(*(_fences(name, fence).alias(name) for name in RULES))
-        return merged.select(*keys, "documents", limits.alias("limits"))
+    def limits_by(by: list[str]) -> DataFrame:
+        fences = (F.max(F.when(F.col("rule") == name, _fences(name, fence))) for name in RULES)
+        limits = F.struct(*(each.alias(name) for name, each in zip(RULES, fences)))
+        groups = quartiles(sketches, by).groupBy(*by)
+        return groups.agg(F.max("documents").alias("documents"), limits.alias("limits"))
 
-    wider = limits_by("lang").select("lang", F.col("limits").alias("wider"))
+    wider = limits_by(["lang"]).select("lang", F.col("limits").alias("wider"))
     limits = F.when(F.col("documents") >= min_group, F.col("limits")).otherwise(F.col("wider"))
-    return join_on(limits_by(*GROUP), wider, ["lang"]).select(*GROUP, limits.alias("limits"))
+    return join_on(limits_by(GROUP), wider, ["lang"]).select(*GROUP, limits.alias("limits"))
 
 
 def judge(docs: DataFrame, fence: float = FENCE, min_group: int = MIN_GROUP) -> DataFrame:
@@ -120,8 +145,7 @@ def judge(docs: DataFrame, fence: float = FENCE, min_group: int = MIN_GROUP) ->
     A row is kept if it passes the base check and every rule; a value on a threshold passes. A null
     language or source is a group like any other. Null and empty texts fail the base check.
     Repeated rows each count and are each returned. Other columns are ignored, and an empty table
-    gives an empty one. Beyond `SKETCH_SIZE` documents in a group its quartiles are estimates,
-    off by about 0.2% in rank and not the same in every run.
+    gives an empty one.
     """
     measured = materialize(measure(docs))
     limits = materialize(thresholds(sketch_signals(measured), fence, min_group))
@@ -146,8 +170,7 @@ def keep_sound(docs: DataFrame, fence: float = FENCE, min_group: int = MIN_GROUP
 
 
 def _fences(name: str, fence: float) -> Column:
-    rule = RULES[name]
-    first, third = (F.kll_sketch_get_quantile_double(name, F.lit(rank)) for rank in (0.25, 0.75))
+    rule, first, third = RULES[name], F.col("first"), F.col("third")
     reach = fence * F.greatest(third - first, F.lit(rule.least_spread))
     return F.struct(
         F.when(F.lit(rule.too_low), first - reach).alias("low"),

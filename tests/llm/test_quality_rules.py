@@ -3,6 +3,9 @@
 import re
 from collections import Counter
 
+import numpy as np
+import pytest
+
 from termatlas.llm import quality_rules, queries
 from termatlas.llm.tables import read_table
 from tests.llm.corpus import ODD_TEXTS, documents, prose, table, with_clashing_columns
@@ -60,6 +63,15 @@ def test_sketches_of_batches_merge_to_those_of_the_whole(spark):
     assert not re.search("Python|Arrow|Pandas", executed_plan(whole))
 
 
+def test_sketched_quartiles_are_close_to_the_true_ones(spark, small_data):
+    measured = quality_rules.measure(read_table(spark, small_data, "documents"))
+    passed = measured.where("NOT base_failed").toPandas()
+    for row in records(quality_rules.quartiles(quality_rules.sketch_signals(measured), ["lang"])):
+        values = passed[passed.lang == row["lang"]][row["rule"]]
+        true = np.quantile(values, [0.25, 0.75], method="inverted_cdf")
+        assert [row["first"], row["third"]] == pytest.approx(true, rel=quality_rules.ACCURACY)
+
+
 def test_an_empty_table(spark):
     assert quality_rules.judge(documents(spark, [])).isEmpty()
 
