@@ -10,7 +10,7 @@ from termatlas.llm import language, packing, quality_model, simhash, suffix_dedu
 from termatlas.llm.queries import BYTE_TOKENIZER
 from termatlas.llm.tables import read_table
 from termatlas.llm.vocabulary import tokenizer_path
-from termatlas.scratch import materialize, release
+from termatlas.scratch import release, temporary_steps
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,6 +55,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table `documents`. Each reads what the one before it stored."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        earlier, docs = docs, materialize(stage(spark, docs, sf_dir))
+        with temporary_steps() as keep:
+            earlier, docs = docs, keep(stage(spark, docs, sf_dir))
         release(earlier)
     return docs
