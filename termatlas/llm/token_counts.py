@@ -11,13 +11,12 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termatlas.llm.batches import SLICE_BYTES, offsets_of, slices, valid_text
-from termatlas.llm.vocabulary import Tokenizer, encode_each, pre_tokenize, ship_tokenizer
+from termatlas.llm.vocabulary import Tokenizer, encode_each, look_up, pre_tokenize, ship_tokenizer
 from termatlas.scratch import materialize, short_lived_shuffles, temporary_steps
 
 # The broadcast part holds at most so many pre-tokens of at most so many bytes.
@@ -101,10 +100,10 @@ def _tally(
     batches: Iterator[pa.RecordBatch], load: Callable[[], Tokenizer], common: Broadcast
 ) -> Iterator[pa.RecordBatch]:
     """Per document: the tokens of its common pre-tokens, and the frequencies of its other ones."""
+    common_pieces = np.append(common.value["pieces"].to_numpy(), -1)
     for batch, words, bounds in _pre_tokenized(batches, load()):
         coded = words.dictionary_encode()
-        places = pc.index_in(coded.dictionary, common.value["word"])
-        pieces = common.value["pieces"].take(places).fill_null(-1).to_numpy()
+        pieces = common_pieces[look_up(coded.dictionary, common.value["word"])]
 
         rows = np.repeat(np.arange(len(batch)), np.diff(bounds))
         pairs, frequencies = np.unique(rows << 32 | coded.indices.to_numpy(), return_counts=True)

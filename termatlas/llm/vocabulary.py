@@ -12,9 +12,11 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tokenizers
 from pyspark.sql import SparkSession
+from tokenizers.pre_tokenizers import ByteLevel
 
 from termatlas.llm.batches import flatten, offsets_of, unflatten
 from termatlas.llm.normalizer import SPACE_MARK, Normalizer
@@ -22,7 +24,8 @@ from termatlas.llm.normalizer import SPACE_MARK, Normalizer
 # The bytes of pre-tokens whose ids a task remembers.
 CACHE_BYTES = 8 * 2**20
 
-_WORDS_AT_ONCE = 2000
+_WORDS_AT_ONCE, _WORDS_PER_TEXT = 2000, 100
+_ID_LISTS = pa.list_(pa.int32())
 
 # Field numbers of a SentencePiece model file, and the kinds of piece in it.
 _PIECES, _TRAINER, _NORMALIZER = 1, 2, 3
@@ -83,8 +86,8 @@ class PieceTokenizer:
     def normalize(self, texts: pa.Array) -> pa.Array:
         return self.align(texts)[0]
 
-    def encode_words(self, words: pa.Array) -> list[list[int]]:
-        return self._plain.encode(words.to_pylist(), num_threads=1)
+    def encode_words(self, words: pa.Array) -> pa.ListArray:
+        return pa.array(self._plain.encode(words.to_pylist(), num_threads=1), _ID_LISTS)
 
     def widths(self, ids: np.ndarray, normalized: pa.Scalar) -> np.ndarray:
         """How many bytes of the normalised text each of its ids stands for."""
@@ -108,26 +111,42 @@ class JsonTokenizer:
         self._tokenizer.no_padding()
 
         spec = json.loads(definition)
-        splitter = spec.get("pre_tokenizer") or {}
+        splitter, model = spec.get("pre_tokenizer") or {}, spec["model"]
+        added = spec.get("added_tokens", [])
         by_word = (
             spec.get("normalizer") is None
             and splitter.get("type") == "ByteLevel"
             and splitter.get("use_regex", True)
             and not splitter.get("add_prefix_space")
-            and not any(
-                token["lstrip"] or token["rstrip"] or re.search(r"\s", token["content"])
-                for token in spec.get("added_tokens", [])
-            )
+            and not (model.get("continuing_subword_prefix") or model.get("end_of_word_suffix"))
+            and all(byte in model["vocab"] for byte in ByteLevel.alphabet())
+            and not any(t["lstrip"] or t["rstrip"] or re.search(r"\s", t["content"]) for t in added)
         )
         self.separators = list(b" \n") if by_word else []
+        # A byte-level vocabulary writes each byte as one character.
+        widths = {number: len(token) for token, number in model["vocab"].items()} if by_word else {}
+        widths |= {token["id"]: len(token["content"].encode()) for token in added}
+        self._widths = np.zeros(max(widths, default=0) + 1, np.int32)
+        self._widths[list(widths)] = list(widths.values())
 
     def normalize(self, texts: pa.Array) -> pa.Array:
         return texts
 
-    def encode_words(self, words: pa.Array) -> list[list[int]]:
-        texts = words.cast(pa.large_string()).to_pylist()
-        encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [encoding.ids for encoding in encoded]
+    def encode_words(self, words: pa.Array) -> pa.ListArray:
+        """A call costs more than a word, so many words go in one text and are told apart after."""
+        data, offsets = flatten(words)
+        apart = ~_safe_cuts(data, self.separators)[offsets]
+        apart[::_WORDS_PER_TEXT] = True
+        ids = self._encode(unflatten(data, offsets[apart]))
+        if apart.all():
+            return ids
+        reached = offsets_of(self._widths.take(ids.values.to_numpy()))
+        return pa.ListArray.from_arrays(reached.searchsorted(offsets), ids.values)
+
+    def _encode(self, texts: pa.Array) -> pa.ListArray:
+        listed = texts.cast(pa.large_string()).to_pylist()
+        encoded = self._tokenizer.encode_batch_fast(listed, add_special_tokens=False)
+        return pa.array([encoding.ids for encoding in encoded], _ID_LISTS)
 
 
 Tokenizer = PieceTokenizer | JsonTokenizer
@@ -143,14 +162,7 @@ def ship_tokenizer(spark: SparkSession, path: str) -> Callable[[], Tokenizer]:
 def pre_tokenize(normalized: pa.Array, tokenizer: Tokenizer) -> tuple[pa.Array, np.ndarray]:
     """The pre-tokens of all texts in a row, and the offsets between which those of each lie."""
     data, offsets = flatten(normalized)
-    # Unicode white space beyond ASCII starts with C2, or with E1 to E3.
-    may_end_blank = data <= ord(" ")
-    may_end_blank[1:] |= data[:-1] == 0xC2
-    may_end_blank[2:] |= (data[:-2] >= 0xE1) & (data[:-2] <= 0xE3)
-
-    is_cut = np.zeros(len(data) + 1, bool)
-    for separator in tokenizer.separators:
-        is_cut[1:-1] |= (data[1:] == separator) & ~may_end_blank[:-1]
+    is_cut = _safe_cuts(data, tokenizer.separators)
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     return unflatten(data, cuts), np.searchsorted(cuts, offsets)
@@ -162,29 +174,50 @@ class CachingEncoder:
     def __init__(self, tokenizer: Tokenizer, cache_bytes: int = CACHE_BYTES) -> None:
         self._tokenizer, self._cache_bytes = tokenizer, cache_bytes
         self._words = pa.array([], pa.large_binary())
-        self._ids = pa.array([], pa.list_(pa.int32()))
+        self._ids = pa.array([], _ID_LISTS)
 
     def __call__(self, normalized: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the offsets between which those of each lie."""
         words, bounds = pre_tokenize(normalized, self._tokenizer)
-        known = len(self._words)
-        # Codes are dealt in order of appearance, so the known words keep theirs.
-        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        new_ids = encode_each(coded.dictionary[known:], self._tokenizer)
-        ids = pa.concat_arrays([self._ids, new_ids])
-
-        room = np.searchsorted(flatten(coded.dictionary)[1][1:], self._cache_bytes)
-        self._words, self._ids = coded.dictionary[:room], ids[:room]
-        encoded = ids.take(coded.indices[known:])
+        coded = words.dictionary_encode()
+        places = look_up(coded.dictionary, self._words)
+        new = coded.dictionary.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+        known = pa.concat_arrays([self._words, new])
+        ids = pa.concat_arrays([self._ids, encode_each(new, self._tokenizer)])
+
+        room = np.searchsorted(flatten(known)[1][1:], self._cache_bytes)
+        self._words, self._ids = known[:room], ids[:room]
+        encoded = ids.take(places.take(coded.indices.to_numpy()))
         return encoded.values.to_numpy(), encoded.offsets.to_numpy()[bounds]
 
 
+def look_up(distinct: pa.Array, known: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """The place of each distinct word among the known ones, or -1."""
+    # The hash table is built on the smaller side.
+    found = pc.index_in(known, distinct).fill_null(-1).to_numpy()
+    places = np.full(len(distinct), -1, np.int32)
+    places[found[found >= 0]] = np.flatnonzero(found >= 0)
+    return places
+
+
 def encode_each(words: pa.Array, tokenizer: Tokenizer) -> pa.ListArray:
     """The list of ids of each pre-token."""
-    kind = pa.list_(pa.int32())
     parts = (words[at : at + _WORDS_AT_ONCE] for at in range(0, len(words), _WORDS_AT_ONCE))
-    encoded = [pa.array(tokenizer.encode_words(part), kind) for part in parts]
-    return pa.chunked_array(encoded, kind).combine_chunks()
+    return pa.chunked_array(list(map(tokenizer.encode_words, parts)), _ID_LISTS).combine_chunks()
+
+
+def _safe_cuts(data: np.ndarray, separators: list[int]) -> np.ndarray:
+    """For each offset up to the end: whether a separator follows other than white space there."""
+    # Unicode white space beyond ASCII starts with C2, or with E1 to E3.
+    may_end_blank = data <= ord(" ")
+    may_end_blank[1:] |= data[:-1] == 0xC2
+    may_end_blank[2:] |= (data[:-2] >= 0xE1) & (data[:-2] <= 0xE3)
+
+    is_cut = np.zeros(len(data) + 1, bool)
+    for separator in separators:
+        is_cut[1:-1] |= (data[1:] == separator) & ~may_end_blank[:-1]
+    return is_cut
 
 
 def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
