@@ -92,8 +92,10 @@ def _fits_broadcast(df: DataFrame) -> bool:
     threshold = int(number) * 1024 ** ["", *"kmgtp"].index(unit)
     if threshold <= 0:
         return False
-    (size,) = df.agg(F.sum(sum(map(_field_bytes, df.schema), F.lit(_ROW_BYTES)))).collect()[0]
-    return (size or 0) <= threshold
+    # More rows than these cannot fit, so one task can stop there however large the table is.
+    enough = df.coalesce(1).limit(threshold // (_ROW_BYTES + _FIELD_BYTES * len(df.columns)) + 1)
+    size = F.sum(sum(map(_field_bytes, df.schema), F.lit(_ROW_BYTES)))
+    return (enough.agg(size).collect()[0][0] or 0) <= threshold
 
 
 def _field_bytes(field: T.StructField) -> Column:

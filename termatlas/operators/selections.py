@@ -109,27 +109,33 @@ def similar_regions(wanted: DataFrame, regions: DataFrame, cutoff: float = GOOD_
 def closest_data_region(choices: DataFrame, cells: DataFrame) -> DataFrame:
     """Add the most similar `region_name_norm` that has facts in any week, if one is close."""
     key = ["country_name", "wanted_key"]
-    wanted = choices.select(*key, F.lit([ALL_WEEKS]).alias("periods")).distinct()
-    candidates = _candidate_regions(wanted, cells, GOOD_MATCH)
+    wanted = choices.select(*key, F.lit([ALL_WEEKS]).alias("periods"))
+    candidates = _candidate_regions(_exact_hits(wanted, cells), cells, GOOD_MATCH)
     closest = first_per_group(candidates, key, [F.desc("similarity"), F.desc("region_name_norm")])
     return join_on(choices, closest, key, "left")
 
 
-def _candidate_regions(choices: DataFrame, cells: DataFrame, cutoff: float) -> DataFrame:
-    """Each wanted key itself where it has facts, and similar ones where a choice finds none."""
-    own_cells = cells.select(*CELL, "fact_rows").withColumnRenamed("region_name_norm", "wanted_key")
-    looked_up = materialize(
-        choices.where(present("wanted_key"))
-        .withColumn("period", F.explode("periods"))
-        .transform(join_on, own_cells, ["country_name", "wanted_key", "period"], "left")
+def _exact_hits(choices: DataFrame, cells: DataFrame) -> DataFrame:
+    """The distinct choices, with `hit` where the wanted key itself has facts in their periods."""
+    own = cells.select(*CELL, "fact_rows").withColumnRenamed("region_name_norm", "wanted_key")
+    return materialize(
+        choices.select(*CHOICE)
+        .distinct()
+        .withColumn("period", F.explode_outer("periods"))
+        .transform(join_on, own, ["country_name", "wanted_key", "period"], "left")
         .groupBy(*CHOICE)
-        .agg(F.bool_or(present("fact_rows")).alias("hit"))
+        .agg(F.bool_or(present("wanted_key", "fact_rows")).alias("hit"))
     )
+
+
+def _candidate_regions(looked_up: DataFrame, cells: DataFrame, cutoff: float) -> DataFrame:
+    """Each wanted key itself where it is a hit, and similar keys where it is not."""
     exact = looked_up.where("hit").selectExpr(
         "country_name", "wanted_key", "wanted_key AS region_name_norm", "1D AS similarity"
     )
     regions = cells.where(F.col("period") == ALL_WEEKS)
-    return exact.union(similar_regions(looked_up.where("NOT hit"), regions, cutoff)).distinct()
+    missed = looked_up.where(present("wanted_key") & ~F.col("hit"))
+    return exact.union(similar_regions(missed, regions, cutoff)).distinct()
 
 
 def resolve_region(choices: DataFrame, cells: DataFrame, cutoff: float = GOOD_MATCH) -> DataFrame:
@@ -139,7 +145,7 @@ def resolve_region(choices: DataFrame, cells: DataFrame, cutoff: float = GOOD_MA
     key has, and otherwise `all`: the whole country. The most similar key wins, ties to the largest.
     Also adds `matched_key`, `matched_name`, `similarity` and `slice_rows`.
     """
-    distinct = materialize(choices.select(*CHOICE).distinct())
+    distinct = _exact_hits(choices, cells)
     wanted = distinct.select("country_name", "wanted_key").distinct()
     # The whole country is every choice's last candidate, with neither a key nor a similarity.
     candidates = _candidate_regions(distinct, cells, cutoff)

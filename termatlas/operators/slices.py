@@ -37,7 +37,8 @@ def ranked_facts(
     The names are worked out once per region and then looked up.
     """
     rows, place = rankable(observations), ["country_name", "region_name"]
-    names = region_match_key(name_regions(rows.select(*place).distinct(), aliases, mode))
+    places = filter_rank_band(observations).select(*place).distinct()
+    names = region_match_key(name_regions(places, aliases, mode))
     facts = coerce_dates(rows).select(*_IDENTITY, "translate", *DATE_COLUMNS, "score", "rank")
     return lookup_join(facts.distinct(), materialize(names.drop("region_name_cleaned")), place)
 

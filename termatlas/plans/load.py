@@ -17,7 +17,7 @@ from termatlas.operators.boundaries import (
 from termatlas.operators.cleaning import AliasMode
 from termatlas.operators.joins import lookup_join
 from termatlas.plans.publishing import publish
-from termatlas.schemas import STAR_TABLES, WIDE
+from termatlas.schemas import WIDE
 from termatlas.scratch import materialize
 from termatlas.session import run_together
 from termatlas.sources.jdbc import SqlDatabase
@@ -25,6 +25,9 @@ from termatlas.sources.warehouse import QUARANTINE, Warehouse
 
 log = logging.getLogger(__name__)
 
+# Each table comes after those that it refers to.
+_GENERATIONS = (("countries",), ("regions", "terms"), ("trends",))
+
 
 class BrokenKeys(RuntimeError):
     """The tables of a load break a primary or foreign key, and were not published."""
@@ -86,8 +89,9 @@ def publish_star(tables: Mapping[str, DataFrame], warehouse: Warehouse) -> dict[
     if broken:
         raise BrokenKeys("; ".join(f"{name}: {count} findings" for name, count in broken))
     load_id = warehouse.begin_load()
-    for name in STAR_TABLES:
-        warehouse.stage(load_id, name, tables[name])
+    for generation in _GENERATIONS:
+        stagings = (partial(warehouse.stage, load_id, name, tables[name]) for name in generation)
+        run_together(warehouse.spark, *stagings)
     warehouse.publish(load_id)
     log.info("Published load %d in %s", load_id, warehouse.database)
     return warehouse.star(load_id)
@@ -162,8 +166,12 @@ def load_star_schema(
         partial(load_wide_table, observations, aliases, groups, warehouse, mode),
         partial(build_star, observations, aliases, groups, mode),
     )
-    rejected = publish(built.rejected, f"{warehouse.location}/{QUARANTINE}")
-    stored = {"wide": wide, **publish_star(built.tables, warehouse)}
+    rejected, published = run_together(
+        observations.sparkSession,
+        partial(publish, built.rejected, f"{warehouse.location}/{QUARANTINE}"),
+        partial(publish_star, built.tables, warehouse),
+    )
+    stored = {"wide": wide, **published}
     rejections = rejected.groupBy("table_name").agg(F.count("*").alias("rejected_rows"))
     return row_counts(stored, "stored_rows").join(rejections, "table_name", "left").fillna(0)
 

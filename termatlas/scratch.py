@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from termatlas.sources import files
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SUCCESS_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 _application_folders: dict[tuple[str, str], str] = {}
 _step_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
@@ -49,7 +50,7 @@ def materialize(df: DataFrame, compression: str | None = None) -> DataFrame:
     true size in place of an estimate.
     """
     folder = _unused_path(df.sparkSession, "step")
-    df.write.parquet(folder, compression=compression)
+    df.write.option(_SUCCESS_MARKER, False).parquet(folder, compression=compression)
     stored = files.read_back(df, folder)
     _step_folders[stored] = folder
     if (steps := _block_steps.get()) is not None:
