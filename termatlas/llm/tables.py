@@ -26,4 +26,6 @@ def document_key() -> Column:
 
     It is never null, and it tells apart different texts that came under one `doc_id`.
     """
-    return F.struct(F.col("doc_id").alias("doc_id"), F.hash("text").alias("version"))
+    # Nullable like any stored field, so that a join needs no cast and can reuse a partitioning.
+    version = F.when(F.isnotnull("text"), F.xxhash64("text"))
+    return F.struct(F.col("doc_id").alias("doc_id"), version.alias("version"))
