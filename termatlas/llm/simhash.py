@@ -83,7 +83,7 @@ def link_fingerprints(
     """
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"Golay keys cover distances of 0 to {MAX_DISTANCE} bits")
-    distinct = spread(fingerprints.select("fingerprint"), "fingerprint").distinct()
+    distinct = spread(fingerprints.select("fingerprint").distinct(), "fingerprint")
     # A sample is enough to tell which buckets to split, as that changes no result.
     odds = max(1, bucket_size // _SAMPLED_PER_BUCKET)
     is_drawn = F.pmod(F.xxhash64("fingerprint"), F.lit(odds)) == 0
