@@ -55,6 +55,8 @@ def add_text_columns(
         for values in compute(batch[rows] for batch in batches for rows in slices(batch)):
             arrays = [pa.array(value, field.type) for value, field in zip(values, fields)]
             yield pa.StructArray.from_arrays(arrays, fields=fields)
+        # The worker may now sit idle while others run.
+        pa.default_memory_pool().release_unused()
 
     # Marked so that a filter on the result does not get a copy of the call to itself.
     return add_fields(docs, F.arrow_udf(evaluate, struct).asNondeterministic()(valid_text()))

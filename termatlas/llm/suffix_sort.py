@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from termatlas.llm.batches import flatten
 from termatlas.scratch import materialize
 
-BUCKET_SUFFIXES = 100_000
+BUCKET_SUFFIXES = 40_000
 
 
 def mark_equal_prefixes(suffixes: DataFrame, bucket_size: int = BUCKET_SUFFIXES) -> DataFrame:
