@@ -5,11 +5,12 @@ average of its features' vectors, and a softmax layer maps that to the two label
 by stochastic gradient descent on a bounded sample, and the model then scores every document.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -71,11 +72,12 @@ def train_quality_model(
     )
     chosen = docs.sparkSession.createDataFrame(chosen.toArrow(), chosen.schema)
     sample = texts.join(F.broadcast(chosen), "document").drop("document").distinct().toArrow()
-    sample = sample.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-    return fit(sample["text"].to_pylist(), sample["quality"].to_pylist(), steps)
+    rows = pc.sort_indices(sample, [("doc_id", "ascending"), ("text", "ascending")]).to_pylist()
+    in_order = (sample["text"][row].as_py() for row in rows)
+    return fit(in_order, [sample["quality"][row].as_py() for row in rows], steps)
 
 
-def fit(texts: Sequence[str], labels: Sequence[int], steps: int = STEPS) -> QualityModel:
+def fit(texts: Iterable[str], labels: Sequence[int], steps: int = STEPS) -> QualityModel:
     """Take `steps` gradient steps of one text each, in shuffled epochs and at a falling rate."""
     chance = np.random.default_rng(0)
     embeddings = np.zeros((2**BUCKET_BITS, DIMENSIONS), np.float32)
