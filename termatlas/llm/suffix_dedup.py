@@ -97,14 +97,12 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_BYTES) -> DataFrame:
     cut = spare_name()
     results = _with_cut(docs, cut, window, BUCKET_SUFFIXES, whole_characters=True)
     changed, text = F.size(F.col(cut)["spans"]) > 0, F.col(cut)["kept"].cast("string")
-    updates = {"text": text, "n_chars": F.length(text)}
-    return results.where(~changed | (text != "")).withColumns(
-        {
-            name: F.when(changed, value).otherwise(F.col(name))
-            for name, value in updates.items()
-            if name in docs.columns
-        }
-    ).drop(cut)
+    updates = {
+        name: F.when(changed, value).otherwise(F.col(name))
+        for name, value in {"text": text, "n_chars": F.length(text)}.items()
+        if name in docs.columns
+    }
+    return results.where(~changed | (text != "")).withColumns(updates).drop(cut)
 
 
 def _first_runs(texts: DataFrame, window: int, reach: int) -> DataFrame:
