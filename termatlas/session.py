@@ -14,8 +14,6 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join partition even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Join by hash, not by sorting, where every partition of a side is measured to be small.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Jobs that loop generate the same code in every pass; the default cache holds too little of it.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression makes building a plan several times slower.
@@ -25,11 +23,9 @@ SETTINGS = {
 # On one machine tasks are small, and Spark's defaults spend more on setting them up than on rows.
 LOCAL_SETTINGS = {
     "spark.buffer.pageSize": "4m",
-    "spark.shuffle.checksum.enabled": "false",
     "spark.shuffle.sort.bypassMergeThreshold": "1",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.artifact.isolation.enabled": "false",
-    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
     "spark.sql.files.openCostInBytes": "1m",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
     "spark.sql.ui.explainMode": "simple",
