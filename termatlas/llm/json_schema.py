@@ -1,8 +1,8 @@
-"""Parsing JSON and checking it against a JSON Schema, with built-in Spark functions.
+"""Canonical JSON and checks against a JSON Schema, with built-in Spark functions.
 
-Both are variant columns, so each row may have its own schema. The keywords understood are `type`,
-`enum`, `const`, `minimum`, `maximum`, `minLength`, `maxLength`, `minItems`, `maxItems`, `items`,
-`required`, `properties` and `additionalProperties`, at any depth. Others are ignored.
+Values and schemas are variant columns, so each row may have its own schema. The keywords understood
+are `type`, `enum`, `const`, `minimum`, `maximum`, `minLength`, `maxLength`, `minItems`, `maxItems`,
+`items`, `required`, `properties` and `additionalProperties`, at any depth. Others are ignored.
 """
 
 from pyspark.sql import Column
@@ -12,6 +12,26 @@ from termatlas.llm.expressions import flagged, let
 
 _NODES = "array<struct<path: string, value: variant, schema: variant>>"
 _OBJECT, _ARRAY = "map<string, variant>", "array<variant>"
+# A string, a number, or the stretch up to the next of those.
+_TOKEN = r'"(?:[^"\\]++|\\.)*+"|[-0-9][-0-9.E]*+|[^-0-9"]++'
+# How Spark writes a number that it read as a double, where a decimal would look different.
+_DOUBLE = r"[0-9]E|\.0(?![0-9])"
+
+
+def canonical_json(text: Column) -> Column:
+    """The one spelling of a JSON text's value, or null where `parse_strictly` gives null.
+
+    Keys are sorted and there is no optional white space. A number has no trailing zeros, and no
+    exponent unless it would take over 38 digits, so `1e2`, `100.0` and `100` are all `100`.
+    Numbers that come with an exponent or with over 38 digits are rounded to double precision.
+    """
+
+    def respell(written: Column) -> Column:
+        tokens = F.transform(F.regexp_extract_all(written, F.lit(_TOKEN), 0), _without_exponent)
+        plain = F.to_json(F.try_parse_json(F.array_join(tokens, "")))
+        return F.when(written.rlike(_DOUBLE), plain).otherwise(written)
+
+    return let(F.to_json(parse_strictly(text)), respell)
 
 
 def parse_strictly(text: Column) -> Column:
@@ -55,6 +75,17 @@ def violations(value: Column, schema: Column, exempt: str) -> Column:
     return F.sort_array(F.aggregate(levels, start, descend)["found"])
 
 
+def _without_exponent(token: Column) -> Column:
+    """A number such as `-1.5E-7` written out in full. Any other token stays as it is."""
+    digits = F.regexp_replace(token, r"^-|\.|0*E.*", "")
+    point = F.substring_index(token, "E", -1).try_cast("int") + 1
+    padded = F.concat(F.repeat(F.lit("0"), 1 - point), digits)
+    fraction = F.overlay(padded, F.lit("."), F.greatest(point, F.lit(1)) + 1, 0)
+    plain = F.when(point < F.length(digits), fraction).otherwise(F.rpad(digits, point, "0"))
+    signed = F.concat(F.regexp_extract(token, "^-?", 0), plain)
+    return F.when(token.rlike("^[-0-9.]+E"), signed).otherwise(token)
+
+
 def _node(path: Column, value: Column, schema: Column) -> Column:
     return F.struct(path.alias("path"), value.alias("value"), schema.alias("schema"))
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termatlas.llm.expressions import flagged, let
-from termatlas.llm.json_schema import parse_strictly, violations
+from termatlas.llm.json_schema import canonical_json, violations
 from termatlas.operators.joins import join_on, lookup_join
 from termatlas.scratch import materialize
 
@@ -34,8 +34,8 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
 
     Order a conversation's rows by (`turn`, `step`, `source_turn`). A turn's text is step 0. Its
     calls follow, each after those that it depends on and otherwise as listed, and each directly
-    followed by its result, from whichever `source_turn` that came. JSON has sorted keys, no
-    optional white space and no null fields of ours; unparsable arguments are kept as a string.
+    followed by its result, from whichever `source_turn` that came. JSON is as `canonical_json`
+    writes it and has no null fields of ours; unparsable arguments are kept as a string.
 
     Nothing is dropped. A fault is named in `errors` of the row that has it:
 
@@ -79,7 +79,7 @@ def _ordered_calls(messages: DataFrame) -> DataFrame:
                 F.array_distinct(references).alias("references"),
             )
 
-        return let(F.to_json(parse_strictly(call["arguments"])), described)
+        return let(canonical_json(call["arguments"]), described)
 
     ordered = let(F.transform("tool_calls", read), _sort_topologically)
     return messages.select("conv_id", "turn", F.posexplode(ordered)).select(
@@ -152,6 +152,7 @@ def _call_rows(calls: DataFrame, ledger: DataFrame, tools: DataFrame) -> DataFra
         .distinct()
     )
     schemas = tools.groupBy("name").agg(F.min("parameters").alias("parameters"))
+    schemas = schemas.withColumn("parameters", canonical_json(F.col("parameters")))
     linked = (
         lookup_join(calls, schemas.withColumn("known", F.lit(True)), ["name"])
         .transform(join_on, ledger, _CALL, "left")

@@ -3,10 +3,13 @@
 import json
 import random
 import re
+from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from termatlas.llm.json_schema import canonical_json
 from termatlas.llm.tool_calls import MESSAGES, TOOLS, link_tool_calls
 from tests.llm.corpus import with_clashing_columns
 from tests.support import executed_plan, frame, records
@@ -33,6 +36,7 @@ BOOKING = {
 BOOKINGS = {
     '{"town": "Ys", "nights": 9.0, "board": null, "note": null, "guests": [{"age": 1.5}]}': [],
     '{"town": {"$ref": "first"}, "version": 2, "extras": {"pool": true}}': [],
+    '{"town": "Ys", "version": 0.2e1, "board": 0e0}': [],
     "{}": ["$.town: required"],
     "[]": ["$: type"],
     '{"town": 5, "nights": "5"}': ["$.nights: type", "$.town: type"],
@@ -194,6 +198,21 @@ def test_json_is_canonical(columns_of):
     ]
 
 
+def test_equal_numbers_have_one_spelling(spark):
+    expected = {
+        "[1e2, 100.0, 100, 1000E-1, -0.0, -0e0]": "[100,100,100,100,0,0]",
+        f"[1e40, {10**40}]": "[1.0E40,1.0E40]",
+        r'{"1.0E9": "\"2.0E9\" \\", "b": 1e9}': r'{"1.0E9":"\"2.0E9\" \\","b":1000000000}',
+        "[true, false, null, 1e-38]": f"[true,false,null,0.{'0' * 37}1]",
+    }
+    for digits in ("1", "-25", "123456789"):
+        for exponent in range(-20, 9):
+            plain = f"{Decimal(f'{digits}e{exponent}'):f}"
+            expected |= {f"{digits}e{exponent}": plain, plain: plain}
+    texts = frame(spark, [(text,) for text in expected], StructType.fromDDL("text string"))
+    assert dict(texts.select("text", canonical_json(F.col("text"))).collect()) == expected
+
+
 def test_very_long_texts_survive(columns_of):
     call, answer = (json.loads(message) for (message,) in columns_of(LONG, "message"))
     assert call["tool_call"]["arguments"]["text"] == answer["content"] == LONG_TEXT
