@@ -53,23 +53,21 @@ def identify_languages(
     there are no profiles get `und` and 0. Equally near languages go by name. Every row is
     returned, repeated or not, and the new columns replace any of the same `names`.
     """
-    load = ship(docs.sparkSession, _collect_profiles(profiles))
-
-    def compute(parts: Iterator[pa.Array]):
-        model, letters = load(), _letter_table()
-        for texts in parts:
-            counted = (_count_grams(text, letters) for text in texts.to_pylist())
-            yield zip(*(model.nearest(*counts, size) for counts in counted))
-
-    return add_text_columns(docs, f"{names[0]} string, {names[1]} double", compute)
+    return _identify(docs, _collect_profiles(profiles), size, names)
 
 
 def keep_known_languages(
     docs: DataFrame, profiles: DataFrame, min_score: float = MIN_SCORE
 ) -> DataFrame:
-    """The rows, unchanged, that `identify_languages` gives a language with at least `min_score`."""
+    """The rows, unchanged, that `identify_languages` gives a language with at least `min_score`.
+
+    Without any profile there is nothing to judge by, and every text that has a letter stays.
+    """
+    collected = _collect_profiles(profiles)
+    if not len(collected.languages):
+        return docs.where(valid_text().rlike(r"\p{L}"))
     language, score = spare_name(), spare_name()
-    identified = identify_languages(docs, profiles, names=(language, score))
+    identified = _identify(docs, collected, DOCUMENT_GRAMS, (language, score))
     known = (F.col(language) != UNDETERMINED) & (F.col(score) >= min_score)
     return identified.where(known).drop(language, score)
 
@@ -96,6 +94,18 @@ class _Profiles(NamedTuple):
         return self.languages[best], 1 - distances[best] / (penalty * len(profile))
 
 
+def _identify(docs: DataFrame, profiles: _Profiles, size: int, names: tuple[str, str]) -> DataFrame:
+    load = ship(docs.sparkSession, profiles)
+
+    def compute(parts: Iterator[pa.Array]):
+        model, letters = load(), _letter_table()
+        for texts in parts:
+            counted = (_count_grams(text, letters) for text in texts.to_pylist())
+            yield zip(*(model.nearest(*counts, size) for counts in counted))
+
+    return add_text_columns(docs, f"{names[0]} string, {names[1]} double", compute)
+
+
 def _collect_profiles(profiles: DataFrame) -> _Profiles:
     most = MAX_LANGUAGES * LANGUAGE_GRAMS
     table = profiles.select("lang", "gram", "position").limit(most + 1).toArrow()

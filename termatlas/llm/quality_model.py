@@ -35,12 +35,13 @@ _MULTIPLIER, _MIXER = np.uint32(0x9E3779B1), np.uint32(0x85EBCA6B)
 
 @dataclass(frozen=True)
 class QualityModel:
-    """A vector per hash bucket, the softmax layer, and the number of texts it was trained on."""
+    """A vector per hash bucket, the softmax layer, and the numbers of texts it was trained on."""
 
     embeddings: np.ndarray
     weights: np.ndarray
     bias: np.ndarray
     examples: int
+    good_examples: int
 
 
 def train_quality_model(
@@ -99,7 +100,7 @@ def fit(texts: Iterable[str], labels: Sequence[int], steps: int = STEPS) -> Qual
         embeddings[buckets] = vectors - np.outer(shares, pace * _EMBEDDING_RATE * weights @ error)
         weights -= pace * _OUTPUT_RATE * np.outer(hidden, error)
         bias -= pace * _OUTPUT_RATE * error
-    return QualityModel(embeddings, weights, bias, len(bags))
+    return QualityModel(embeddings, weights, bias, len(bags), sum(labels))
 
 
 def score_quality(docs: DataFrame, model: QualityModel, name: str = "score") -> DataFrame:
