@@ -14,17 +14,21 @@ from termatlas.scratch import release, temporary_steps
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letters or resemble no language that `docs` labels."""
+    """Drop texts that are null, have no letters or resemble no language that `docs` labels.
+
+    If `docs` labels no language there is nothing to judge by, and all texts with letters stay.
+    """
     return language.keep_known_languages(docs, language.learn_profiles(docs))
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier, trained on those of `docs` that `labels` covers, scores as poor.
 
-    If none of them has a label there is nothing to judge by, and all stay.
+    Unless it saw both good and poor ones there is nothing to judge by, and all stay.
     """
     model = quality_model.train_quality_model(docs, read_table(spark, sf_dir, "labels"))
-    return quality_model.keep_good(docs, model) if model.examples else docs
+    saw_both = 0 < model.good_examples < model.examples
+    return quality_model.keep_good(docs, model) if saw_both else docs
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
