@@ -9,7 +9,7 @@ from termatlas.llm.queries import BYTE_TOKENIZER
 from termatlas.llm.vocabulary import tokenizer_path
 from termatlas.scratch import materialize
 from tests.llm.corpus import documents, prose, table, with_clashing_columns
-from tests.support import records
+from tests.support import assert_same_rows, records
 
 CLEAN = [prose(seed, 400) for seed in range(40)]
 # Made-up spam.
@@ -61,6 +61,18 @@ def test_the_packed_ids_are_those_of_the_cleaned_texts(spark, data_dir):
     assert texts == [*CLEAN, *(before + after for before, after in FRAMES)]
 
 
+def test_a_corpus_without_languages_loses_only_texts_without_letters(spark, data_dir):
+    docs = with_clashing_columns(documents(spark, [CLEAN[0], *UNREADABLE], lang=None))
+    kept = corpus_pipeline.filter_languages(spark, docs, data_dir)
+    assert_same_rows(kept, docs.where("doc_id IN (0, 4)"))
+
+
+def test_labels_of_one_kind_drop_nothing(spark, tmp_path):
+    docs = documents(spark, [JUNK[0], *CLEAN[:3]])
+    folder = write_data(spark, tmp_path, docs, [(0, 0, 0)])
+    assert_same_rows(corpus_pipeline.filter_quality(spark, docs, folder), docs)
+
+
 def test_empty_tables(spark, tmp_path):
     empty = write_data(spark, tmp_path, documents(spark, []), [])
     assert corpus_pipeline.run(spark, empty).isEmpty()
