@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from termatlas.functions.ranks import CHART_DEPTH
 from termatlas.operators.cleaning import coerce_dates
 from termatlas.operators.filters import filter_rank_band, is_finite, present
-from termatlas.operators.joins import join_on, lookup_join
+from termatlas.operators.joins import join_on, lookup_join, spread
 from termatlas.operators.selections import by_period, with_periods
 from termatlas.operators.slices import display_term
 
@@ -36,9 +36,9 @@ def estimate_request_metrics(requests: DataFrame, sketches: DataFrame) -> DataFr
     """Each request's distinct term counts for its country and weeks, from `term_sketches` alone."""
     scope = ["country_name", "periods", "translated"]
     asked = with_periods(requests).fillna({"translated": True}).select("request_id", *scope)
+    # A scope's periods lie together, so its sketches are merged where they are looked up.
     estimates = (
-        asked.select(*scope)
-        .distinct()
+        spread(asked.select(*scope).distinct(), *scope)
         .withColumn("period", F.explode("periods"))
         .transform(lookup_join, sketches, ["country_name", "period", "translated"], "inner")
         .groupBy(*scope)

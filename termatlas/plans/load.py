@@ -84,11 +84,11 @@ def build_star(
 
 def publish_star(tables: Mapping[str, DataFrame], warehouse: Warehouse) -> dict[str, DataFrame]:
     """Check the keys of the four tables, stage them parents first, and publish them together."""
-    # At most one row per constraint.
-    broken = keys.broken_constraints(tables).collect()
+    # The check gives at most one row per constraint. The catalog is prepared while it runs.
+    check = keys.broken_constraints(tables).collect
+    broken, load_id = run_together(warehouse.spark, check, warehouse.begin_load)
     if broken:
         raise BrokenKeys("; ".join(f"{name}: {count} findings" for name, count in broken))
-    load_id = warehouse.begin_load()
     for generation in _GENERATIONS:
         stagings = (partial(warehouse.stage, load_id, name, tables[name]) for name in generation)
         run_together(warehouse.spark, *stagings)

@@ -17,6 +17,7 @@ from termatlas.sources import geojson
 
 _SELECTION = [*selections.CHOICE, "translated"]
 _SLICE = ["country_name", "matched_key", "periods", "translated"]
+_USES = ["shown", "in_cloud"]
 _FACT_COLUMNS = [*slices.REGION, "region_name_final", "term", "translate", "week", "rank"]
 
 
@@ -63,21 +64,25 @@ def regional_report(
     facts, boundaries, asked = _prepare_requests(requests, facts, boundaries)
     chosen = _resolve_selections(asked, facts)
 
-    covered = _covered_cells(chosen, countries)
-    stats = selections.chosen_term_stats(facts, covered, ["slice_id", "shown", "in_cloud"])
-    stats = materialize(stats)
-    shown, by = stats.where("shown"), ["slice_id"]
+    covered, by = _covered_cells(chosen, countries), ["slice_id"]
+    map_values = selections.region_highlight(chosen, boundaries, "selection_id")
+    stats, regions, _ = run_together(
+        facts.sparkSession,
+        lambda: materialize(selections.chosen_term_stats(facts, covered, [*by, *_USES])),
+        lambda: materialize(selections.regions_selected(facts, covered, by)),
+        partial(publish, map_values, f"{output}/map_values"),
+    )
 
+    shown = stats.where("shown")
     answers = (
         slices.term_counts(shown, by)
         .join(slices.most_frequent_term(shown, by), by, "left")
-        .join(selections.regions_selected(facts, covered, by), by, "left")
+        .join(regions, by, "left")
     )
     answered = join_on(asked, chosen.join(answers, by, "left"), _SELECTION)
     every_request = requests.select("request_id").join(answered, "request_id", "left")
     reports = {
         "requests": _request_metrics(every_request),
-        "map_values": selections.region_highlight(chosen, boundaries, "selection_id"),
         "rank_tables": slices.best_term_ranks(shown, by),
         "word_weights": word_frequencies(stats.where("in_cloud"), by, stop_words),
     }
