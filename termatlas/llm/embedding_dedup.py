@@ -7,10 +7,13 @@ when neither vector probes the other's list.
 
 A list is searched in tiles of bounded size. A tile reports link counts and a spanning forest,
 never the pairs, so a large group of near copies is shared among tasks and stays small on the wire.
+The lists are searched in waves, so that the shuffle files of only a few probes exist at a time.
 """
 
 import math
 from collections.abc import Callable, Iterator
+from functools import reduce
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +24,7 @@ from termatlas.llm.batches import flatten, ship, unflatten
 from termatlas.llm.quantizer import SUBSPACE_WIDTH, Quantizer
 from termatlas.operators.joins import join_on, spread
 from termatlas.operators.linking import label_components, star_edges
-from termatlas.scratch import materialize, short_lived_shuffles, temporary_steps
+from termatlas.scratch import materialize, release, short_lived_shuffles, temporary_steps
 
 MIN_COSINE = 0.95
 # The share of pairs at just the threshold that the probes should find. Closer ones are easier.
@@ -29,8 +32,13 @@ TARGET_RECALL = 0.995
 # The index is fitted on about so many vector components at most, and has at most so many lists.
 SAMPLE_VALUES = 2**22
 MAX_LISTS = 2**13
-# A tile holds about so many members and so many probing vectors at most.
-TILE_ROWS = 1024
+# A tile holds about so many members and so many probing vectors at most. Smaller tiles need less
+# memory, but each vector of a long list is then shuffled to more of them.
+TILE_ROWS = 2**14
+# Within a tile, so many vectors are compared with so many others at a time.
+BLOCK_ROWS = 2**10
+# A wave covers so many of each vector's probes on average.
+PROBES_PER_WAVE = 2
 
 _FINDINGS = "node bigint, other bigint, links bigint"
 # Covers rounding in the single-precision tables.
@@ -44,6 +52,7 @@ def near_duplicate_vectors(
     sample_values: int = SAMPLE_VALUES,
     max_lists: int = MAX_LISTS,
     tile_rows: int = TILE_ROWS,
+    block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
     """Each row's `vec_id`, `n_links`, `component_id` (the smallest id it reaches) and `kept`.
 
@@ -63,18 +72,23 @@ def near_duplicate_vectors(
             .agg(F.count("*").alias("copies"), F.min("vec_id").alias("first_id"))
             .withColumn("node", F.monotonically_increasing_id())
         )
+        nodes = materialize(distinct.drop("embedding"))
         count, length = distinct.agg(F.count("*"), F.max(F.size(vector))).first()
         if count:
             width = math.ceil(length / SUBSPACE_WIDTH) * SUBSPACE_WIDTH
             sample = _unit_rows(_sample(distinct, count, sample_values // width + 1), width)
             lists = min(math.isqrt(count), max_lists)
-            load = ship(spark, Quantizer.fit(sample, lists, min_cosine, target_recall))
+            quantizer = Quantizer.fit(sample, lists, min_cosine, target_recall)
+            load = ship(spark, quantizer)
             tiles = _tiles(materialize(_index(distinct, load)), tile_rows)
-            findings = materialize(_search(tiles, load, min_cosine))
+            release(distinct)
+            waves = math.ceil(quantizer.probes / PROBES_PER_WAVE)
+            parts = (tiles.where(F.col("list") % waves == wave) for wave in range(waves))
+            found = (materialize(_search(part, load, min_cosine, block_rows)) for part in parts)
+            findings = reduce(DataFrame.union, found)
         else:
             findings = spark.createDataFrame([], _FINDINGS)
 
-        nodes = distinct.drop("embedding")
         labelled = label_components(nodes, findings.where("node != other"), "first_id")
         linked = labelled.join(findings.groupBy("node").sum("links"), "node", "left")
         component = F.coalesce("leader", "vec_id")
@@ -146,7 +160,7 @@ def _tiles(index: DataFrame, tile_rows: int) -> DataFrame:
     listed = across("rows", lambda each: each * F.col("columns") + column)
     tiles = F.when(is_member, F.array_union(probing, listed)).otherwise(probing)
     return (
-        visits.join(F.broadcast(grids.where("columns > 0")), "list")
+        visits.join(F.broadcast(materialize(grids.where("columns > 0"))), "list")
         .withColumn("tile", F.explode(tiles))
         .select(
             *index.columns,
@@ -158,7 +172,9 @@ def _tiles(index: DataFrame, tile_rows: int) -> DataFrame:
     )
 
 
-def _search(tiles: DataFrame, load: Callable[[], Quantizer], min_cosine: float) -> DataFrame:
+def _search(
+    tiles: DataFrame, load: Callable[[], Quantizer], min_cosine: float, block_rows: int
+) -> DataFrame:
     """Edges from `node` to `other`, and a node's `links` in a tile as an edge to itself."""
     radius = math.sqrt(max(0.0, 2 - 2 * min_cosine)) + _SLACK
 
@@ -172,8 +188,7 @@ def _search(tiles: DataFrame, load: Callable[[], Quantizer], min_cosine: float)
         codes = flatten(tile["codes"])[0].reshape(len(tile), -1)
         asking, members = np.flatnonzero(tile["is_probing"]), np.flatnonzero(tile["is_member"])
 
-        ours = theirs = np.empty(0, np.int64)
-        if len(asking) and len(members):
+        def compare(asking: np.ndarray, members: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             estimates = quantizer.distances(vectors[asking], home, codes[members])
             near = (estimates <= (radius + errors[members]) ** 2) & (asking[:, None] != members)
             in_rows, in_columns = near.any(axis=1), near.any(axis=0)
@@ -182,16 +197,21 @@ def _search(tiles: DataFrame, load: Callable[[], Quantizer], min_cosine: float)
             ours, theirs = np.nonzero(near[in_rows][:, in_columns] & exact)
             ours, theirs = asking[ours], members[theirs]
 
-        # A pair whose vectors probe each other's lists is found twice, and counts once.
-        mutual = np.zeros(len(ours), bool)
-        for their_probe in probes.T:
-            mutual |= their_probe[theirs] == probes[ours, 0]
-        counts = (lengths[ours] == lengths[theirs]) & (~mutual | (nodes[ours] < nodes[theirs]))
-        ours, theirs = ours[counts], theirs[counts]
-
-        links = np.bincount(ours, copies[theirs], len(tile))
-        links += np.bincount(theirs, copies[ours], len(tile))
-        linked, (leaves, roots) = np.flatnonzero(links), star_edges(ours, theirs)
+            # A pair whose vectors probe each other's lists is found twice, and counts once.
+            mutual = np.zeros(len(ours), bool)
+            for their_probe in probes.T:
+                mutual |= their_probe[theirs] == probes[ours, 0]
+            counts = (lengths[ours] == lengths[theirs]) & (~mutual | (nodes[ours] < nodes[theirs]))
+            return ours[counts], theirs[counts]
+
+        links, forests = np.zeros(len(tile)), [np.empty((2, 0), np.int64)]
+        for block in product(_blocks(asking, block_rows), _blocks(members, block_rows)):
+            ours, theirs = compare(*block)
+            links += np.bincount(ours, copies[theirs], len(tile))
+            links += np.bincount(theirs, copies[ours], len(tile))
+            forests.append(star_edges(ours, theirs))
+
+        linked, (leaves, roots) = np.flatnonzero(links), star_edges(*np.hstack(forests))
         return pa.table(
             {
                 "node": nodes[np.concatenate([linked, leaves])],
@@ -201,3 +221,7 @@ def _search(tiles: DataFrame, load: Callable[[], Quantizer], min_cosine: float)
         )
 
     return spread(tiles, "list", "tile").groupBy("list", "tile").applyInArrow(search, _FINDINGS)
+
+
+def _blocks(rows: np.ndarray, size: int) -> list[np.ndarray]:
+    return [rows[start : start + size] for start in range(0, len(rows), size)]

@@ -46,13 +46,13 @@ def test_recall_just_above_the_threshold_and_no_link_below_it(spark):
     assert len(linked) >= 0.97 * sum(row[1] > 0 for row in expected)
 
 
-@pytest.mark.parametrize("tile_rows", [40, 1024])
-def test_a_large_group_is_counted_exactly_however_it_is_tiled(spark, tile_rows):
+@pytest.mark.parametrize("sizes", [{"tile_rows": 40}, {"tile_rows": 1024}, {"block_rows": 33}])
+def test_a_large_group_is_counted_exactly_however_it_is_tiled(spark, sizes):
     chance = np.random.default_rng(2)
     others = unit(chance.normal(size=(400, 20)))
     group = turned(others[[0] * 250], chance.uniform(0.975, 1, 250), chance)
     vectors = np.vstack([others, group, group[[0] * 30], others[:5]]).astype(np.float32)
-    found = near_duplicate_vectors(embeddings(spark, vectors), max_lists=3, tile_rows=tile_rows)
+    found = near_duplicate_vectors(embeddings(spark, vectors), max_lists=3, **sizes)
     assert_same_rows(found, plain_links(vectors))
 
 
