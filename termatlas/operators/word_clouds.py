@@ -26,8 +26,8 @@ def word_frequencies(
     """
     words = (
         stats.select(*by, "count", F.explode(tokens(F.col("display_term"))).alias("token"))
+        .where(~is_number(without_possessive(F.col("token"))))
         .withColumn("word", without_possessive(F.lower("token")))
-        .where(~is_number(F.col("word")))
         .transform(reference_join, stop_words.select("word"), ["word"], "left_anti")
         .groupBy(*by, singular(F.col("word")).alias("stem"))
         .agg(F.min(F.length("word")).alias("letters"), F.sum("count").alias("count"))
