@@ -1,9 +1,10 @@
 """Near-duplicate embeddings, found through an index of inverted lists and product quantisation.
 
-Every distinct vector is a member of one list and probes a few. Within a list, distances to the
-members' codes are looked up in tables, and the candidates are reranked by exact cosine. A member
-is ruled out only if it is too far even allowing for its coding error, so a pair is missed only
-when neither vector probes the other's list.
+Every distinct vector is a member of one list, and probes each list whose border lies within half
+the link radius of it, however many those are. Of two linked vectors, one therefore always probes
+the other's list. Within a list, distances to the members' codes are looked up in tables, and the
+candidates are reranked by exact cosine. A member is ruled out only if it is too far even allowing
+for its coding error, so no link is missed.
 
 A list is searched in tiles of bounded size. A tile reports link counts and a spanning forest,
 never the pairs, so a large group of near copies is shared among tasks and stays small on the wire.
@@ -20,15 +21,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termatlas.llm.batches import flatten, ship, unflatten
+from termatlas.llm.batches import flatten, offsets_of, ship, unflatten
 from termatlas.llm.quantizer import SUBSPACE_WIDTH, Quantizer
 from termatlas.operators.joins import join_on, spread
 from termatlas.operators.linking import label_components, star_edges
 from termatlas.scratch import materialize, release, short_lived_shuffles, temporary_steps
 
 MIN_COSINE = 0.95
-# The share of pairs at just the threshold that the probes should find. Closer ones are easier.
-TARGET_RECALL = 0.995
 # The index is fitted on about so many vector components at most, and has at most so many lists.
 SAMPLE_VALUES = 2**22
 MAX_LISTS = 2**13
@@ -43,12 +42,13 @@ PROBES_PER_WAVE = 2
 _FINDINGS = "node bigint, other bigint, links bigint"
 # Covers rounding in the single-precision tables.
 _SLACK = 1e-2
+# About so many pairs of a vector and a list are considered for a probe at a time.
+_PROBES_AT_ONCE = 2**20
 
 
 def near_duplicate_vectors(
     embeddings: DataFrame,
     min_cosine: float = MIN_COSINE,
-    target_recall: float = TARGET_RECALL,
     sample_values: int = SAMPLE_VALUES,
     max_lists: int = MAX_LISTS,
     tile_rows: int = TILE_ROWS,
@@ -56,10 +56,11 @@ def near_duplicate_vectors(
 ) -> DataFrame:
     """Each row's `vec_id`, `n_links`, `component_id` (the smallest id it reaches) and `kept`.
 
-    No pair below `min_cosine` is linked, and a pair right on it may be. An `embedding` that is
-    null, empty or zero, or holds a null or non-finite number, links with nothing, and vectors of
-    different lengths never link. Repeated rows are copies of each other, and each is returned. A
-    row without an id is never kept. Other columns are ignored, and an empty table stays empty.
+    Every pair above `min_cosine` is linked and none below it; a pair right on it may be. An
+    `embedding` that is null, empty or zero, or holds a null or non-finite number, links with
+    nothing, and vectors of different lengths never link. Repeated rows are copies of each other,
+    and each is returned. A row without an id is never kept. Other columns are ignored, and an
+    empty table stays empty.
     """
     spark, vector = embeddings.sparkSession, F.col("embedding")
     digest = F.struct(F.xxhash64(vector).alias("low"), F.xxhash64(F.lit(1), vector).alias("high"))
@@ -78,11 +79,12 @@ def near_duplicate_vectors(
             width = math.ceil(length / SUBSPACE_WIDTH) * SUBSPACE_WIDTH
             sample = _unit_rows(_sample(distinct, count, sample_values // width + 1), width)
             lists = min(math.isqrt(count), max_lists)
-            quantizer = Quantizer.fit(sample, lists, min_cosine, target_recall)
-            load = ship(spark, quantizer)
-            tiles = _tiles(materialize(_index(distinct, load)), tile_rows)
+            load = ship(spark, Quantizer.fit(sample, lists))
+            index = materialize(_index(distinct, load, min_cosine))
             release(distinct)
-            waves = math.ceil(quantizer.probes / PROBES_PER_WAVE)
+            tiles = _tiles(index, tile_rows)
+            (probes,) = index.agg(F.avg(F.size("probes"))).first()
+            waves = math.ceil(probes / PROBES_PER_WAVE)
             parts = (tiles.where(F.col("list") % waves == wave) for wave in range(waves))
             found = (materialize(_search(part, load, min_cosine, block_rows)) for part in parts)
             findings = reduce(DataFrame.union, found)
@@ -123,29 +125,38 @@ def _unit_rows(vectors: pa.Array, width: int) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def _index(distinct: DataFrame, load: Callable[[], Quantizer]) -> DataFrame:
-    """Add each vector's `probes` with its own list first, its `codes` and their `error`."""
-    vectors = distinct.select("node", "copies", "embedding")
+def _link_radius(min_cosine: float) -> float:
+    """How far apart two linked unit vectors lie at most."""
+    return math.sqrt(max(0.0, 2 - 2 * min_cosine))
+
+
+def _index(distinct: DataFrame, load: Callable[[], Quantizer], min_cosine: float) -> DataFrame:
+    """Add each vector's `home` list, the lists it `probes`, its `codes` and their `error`."""
+    vectors, radius = distinct.select("node", "copies", "embedding"), _link_radius(min_cosine)
+    names = [*vectors.columns, "home", "probes", "codes", "error"]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         quantizer = load()
-        width = quantizer.centres.shape[1]
-        for batch in batches:
-            lists, codes, errors = quantizer.encode(_unit_rows(batch["embedding"], width))
+        lists, width = quantizer.centres.shape
+        step = _PROBES_AT_ONCE // lists + 1
+        for batch in (each[at : at + step] for each in batches for at in range(0, len(each), step)):
+            units = _unit_rows(batch["embedding"], width)
+            homes, codes, errors = quantizer.encode(units)
+            probed = quantizer.probes(units, homes, radius)
+            visited = np.nonzero(probed)[1].astype(np.int32)
+            probes = pa.ListArray.from_arrays(offsets_of(probed.sum(axis=1)), visited)
             rows = np.arange(len(batch) + 1)
-            probes = pa.ListArray.from_arrays(rows * lists.shape[1], lists.ravel())
             packed = unflatten(codes.ravel(), rows * codes.shape[1]).cast(pa.binary())
-            columns = [*batch.columns, probes, packed, errors]
-            yield pa.record_batch(columns, [*batch.schema.names, "probes", "codes", "error"])
+            yield pa.record_batch([*batch.columns, homes, probes, packed, errors], names)
 
-    schema = f"{vectors.schema.toDDL()}, probes array<int>, codes binary, error float"
+    schema = f"{vectors.schema.toDDL()}, home int, probes array<int>, codes binary, error float"
     return vectors.mapInArrow(encode, schema)
 
 
 def _tiles(index: DataFrame, tile_rows: int) -> DataFrame:
     """Place each list's members in the columns of a grid, and its probing vectors in the rows."""
-    visits = index.select("*", F.posexplode("probes").alias("nth", "list"))
-    is_member = F.col("nth") == 0
+    visits = index.select("*", F.explode("probes").alias("list"))
+    is_member = F.col("list") == F.col("home")
     # One row per list.
     grids = visits.groupBy("list").agg(
         F.ceil(F.count("*") / tile_rows).alias("rows"),
@@ -163,7 +174,9 @@ def _tiles(index: DataFrame, tile_rows: int) -> DataFrame:
         visits.join(F.broadcast(materialize(grids.where("columns > 0"))), "list")
         .withColumn("tile", F.explode(tiles))
         .select(
-            *index.columns,
+            *index.drop("probes").columns,
+            # Sent along with every visit, a vector's probes would take the square of their number.
+            F.when(is_member, F.col("probes")).alias("probes"),
             "list",
             "tile",
             (F.expr("tile div columns") == row).alias("is_probing"),
@@ -176,7 +189,7 @@ def _search(
     tiles: DataFrame, load: Callable[[], Quantizer], min_cosine: float, block_rows: int
 ) -> DataFrame:
     """Edges from `node` to `other`, and a node's `links` in a tile as an edge to itself."""
-    radius = math.sqrt(max(0.0, 2 - 2 * min_cosine)) + _SLACK
+    radius = _link_radius(min_cosine) + _SLACK
 
     def search(tile: pa.Table) -> pa.Table:
         tile, quantizer = tile.combine_chunks().to_batches()[0], load()
@@ -184,7 +197,7 @@ def _search(
         nodes, copies, errors = (tile[name].to_numpy() for name in ("node", "copies", "error"))
         lengths = tile["embedding"].value_lengths().to_numpy()
         vectors = _unit_rows(tile["embedding"], width)
-        probes = tile["probes"].flatten().to_numpy().reshape(len(tile), -1)
+        homes = tile["home"].to_numpy()
         codes = flatten(tile["codes"])[0].reshape(len(tile), -1)
         asking, members = np.flatnonzero(tile["is_probing"]), np.flatnonzero(tile["is_member"])
 
@@ -194,13 +207,14 @@ def _search(
             in_rows, in_columns = near.any(axis=1), near.any(axis=0)
             asking, members = asking[in_rows], members[in_columns]
             exact = vectors[asking] @ vectors[members].T >= min_cosine
-            ours, theirs = np.nonzero(near[in_rows][:, in_columns] & exact)
-            ours, theirs = asking[ours], members[theirs]
+            rows, columns = np.nonzero(near[in_rows][:, in_columns] & exact)
+            ours, theirs = asking[rows], members[columns]
 
             # A pair whose vectors probe each other's lists is found twice, and counts once.
-            mutual = np.zeros(len(ours), bool)
-            for their_probe in probes.T:
-                mutual |= their_probe[theirs] == probes[ours, 0]
+            probes = tile["probes"].take(members)
+            probed = np.zeros((len(members), len(quantizer.centres)), bool)
+            probed[probes.value_parent_indices().to_numpy(), probes.flatten().to_numpy()] = True
+            mutual = probed[columns, homes[ours]]
             counts = (lengths[ours] == lengths[theirs]) & (~mutual | (nodes[ours] < nodes[theirs]))
             return ours[counts], theirs[counts]
 

@@ -9,36 +9,46 @@ CODES = 256
 
 _KMEANS_PASSES = 8
 _DISTANCES_AT_ONCE = 2**21
-_TRIAL_PAIRS = 2000
+# Covers rounding in double-precision squared distances and in their roots.
+_ROUNDING = 1e-6
 
 
 class Quantizer(NamedTuple):
-    """The lists' `centres`, a codebook per subspace, and how many lists a search `probes`."""
+    """The lists' `centres`, and a codebook per subspace."""
 
     centres: np.ndarray
     codebooks: np.ndarray
-    probes: int
 
     @classmethod
-    def fit(cls, sample: np.ndarray, lists: int, cosine: float, recall: float) -> "Quantizer":
-        """Learn from vectors whose width is a multiple of `SUBSPACE_WIDTH`.
-
-        The number of probes is the least that finds the share `recall` of pairs at `cosine`.
-        """
+    def fit(cls, sample: np.ndarray, lists: int) -> "Quantizer":
+        """Learn from vectors whose width is a multiple of `SUBSPACE_WIDTH`."""
         sample, chance = sample.astype(np.float32), np.random.default_rng(0)
         centres = _kmeans(sample, lists, chance)
-        residuals = _subspaces(sample - centres[_nearest(sample, centres)[:, 0]])
+        residuals = _subspaces(sample - centres[_nearest(sample, centres)])
         codebooks = np.array([_kmeans(part[: 32 * CODES], CODES, chance) for part in residuals])
-        return cls(centres, codebooks, _sufficient_probes(sample, centres, cosine, recall, chance))
+        return cls(centres, codebooks)
 
     def encode(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Per vector: the lists it probes with its own first, its codes, and their error."""
+        """Per vector: its own list, its codes, and their error."""
         vectors = vectors.astype(np.float32)
-        lists = _nearest(vectors, self.centres, self.probes)
-        residuals = _subspaces(vectors - self.centres[lists[:, 0]])
-        codes = np.array([_nearest(*each)[:, 0] for each in zip(residuals, self.codebooks)])
+        homes = _nearest(vectors, self.centres)
+        residuals = _subspaces(vectors - self.centres[homes])
+        codes = np.array([_nearest(*each) for each in zip(residuals, self.codebooks)])
         lost = residuals - np.take_along_axis(self.codebooks, codes[:, :, None], axis=1)
-        return lists, codes.T.astype(np.uint8), np.sqrt((lost**2).sum(axis=(0, 2)))
+        return homes, codes.T.astype(np.uint8), np.sqrt((lost**2).sum(axis=(0, 2)))
+
+    def probes(self, vectors: np.ndarray, homes: np.ndarray, radius: float) -> np.ndarray:
+        """Per vector and list, whether the vector probes it. It always probes its own.
+
+        The way between members of two lists crosses the plane midway between their centres. So of
+        two within `radius` of each other, one lies within half of that of the plane, and probes.
+        """
+        centres = self.centres.astype(np.float64)
+        distances = _squared_distances(vectors.astype(np.float64), centres)
+        gaps = np.sqrt(_squared_distances(centres[homes], centres).clip(min=0))
+        # This is the distance to the plane, times twice the gap between the centres.
+        excess = distances - np.take_along_axis(distances, homes[:, None], axis=1)
+        return excess <= radius * gaps + _ROUNDING
 
     def distances(self, queries: np.ndarray, home: int, codes: np.ndarray) -> np.ndarray:
         """Squared distances from exact queries to the coded members of list `home`, by lookup."""
@@ -60,43 +70,20 @@ def _squared_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
     return distances
 
 
-def _nearest(points: np.ndarray, centres: np.ndarray, count: int = 1) -> np.ndarray:
-    """The `count` nearest centres of each point, nearest first."""
+def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """The nearest centre of each point."""
     found, step = [], _DISTANCES_AT_ONCE // len(centres) + 1
     for start in range(0, len(points), step):
         distances = _squared_distances(points[start : start + step], centres)
-        order = distances.argmin(axis=1)[:, None] if count == 1 else distances.argsort(axis=1)
-        found.append(order[:, :count].astype(np.int32))
+        found.append(distances.argmin(axis=1).astype(np.int32))
     return np.concatenate(found)
 
 
 def _kmeans(points: np.ndarray, count: int, chance: np.random.Generator) -> np.ndarray:
     centres = points[chance.permutation(len(points))[:count]]
     for _ in range(_KMEANS_PASSES):
-        homes = _nearest(points, centres)[:, 0]
+        homes = _nearest(points, centres)
         sizes = np.bincount(homes, minlength=len(centres))
         sums = np.array([np.bincount(homes, column, len(centres)) for column in points.T]).T
         centres[sizes > 0] = sums[sizes > 0] / sizes[sizes > 0, None]
     return centres
-
-
-def _sufficient_probes(
-    sample: np.ndarray,
-    centres: np.ndarray,
-    cosine: float,
-    recall: float,
-    chance: np.random.Generator,
-) -> int:
-    """Try out pairs at just `cosine`. One is found if either vector probes the other's list."""
-
-    def turn(vectors: np.ndarray, cosine: float) -> np.ndarray:
-        aside = chance.normal(size=vectors.shape).astype(np.float32)
-        aside -= (aside * vectors).sum(axis=1, keepdims=True) * vectors
-        aside /= np.linalg.norm(aside, axis=1, keepdims=True)
-        return cosine * vectors + (1 - cosine**2) ** 0.5 * aside
-
-    # The centres were drawn towards the sample, so trials start well away from its points.
-    points = turn(sample[chance.integers(len(sample), size=_TRIAL_PAIRS)], 0.5)
-    ours, theirs = (_nearest(v, centres, len(centres)) for v in (points, turn(points, cosine)))
-    places = (ours == theirs[:, :1]).argmax(axis=1), (theirs == ours[:, :1]).argmax(axis=1)
-    return 1 + int(np.quantile(np.minimum(*places), recall, method="higher"))

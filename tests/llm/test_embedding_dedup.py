@@ -56,6 +56,22 @@ def test_a_large_group_is_counted_exactly_however_it_is_tiled(spark, sizes):
     assert_same_rows(found, plain_links(vectors))
 
 
+@pytest.mark.parametrize("cosines", [(1 - 1e-9, 1 - 1e-10), (0.99, 0.999), (0.96, 0.98)])
+def test_a_group_spread_over_many_lists_keeps_all_its_links(spark, cosines):
+    chance = np.random.default_rng(3)
+    others = unit(chance.normal(size=(2000, 64)))
+    group = turned(others[[0] * 1000], chance.uniform(*cosines, 1000), chance)
+    vectors = np.vstack([others, group]).astype(np.float32)
+    assert_same_rows(near_duplicate_vectors(embeddings(spark, vectors)), plain_links(vectors))
+
+
+@pytest.mark.parametrize("sizes", [{}, {"tile_rows": 40, "block_rows": 33}])
+def test_links_across_the_borders_of_lists_count_once_each(spark, sizes):
+    vectors = np.random.default_rng(4).normal(size=(3000, 3)).astype(np.float32)
+    found = near_duplicate_vectors(embeddings(spark, vectors), **sizes)
+    assert_same_rows(found, plain_links(vectors))
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]] * 2
     rows = [(number, vector, None) for number, vector in enumerate(unusable)]
