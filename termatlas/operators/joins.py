@@ -3,8 +3,10 @@
 They all keep the left side's columns in their order and add the right side's other columns.
 """
 
+import math
 import re
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +16,8 @@ from termatlas.scratch import is_local
 
 # What each row and each of its fields take up in a broadcast table, besides text and lists.
 _ROW_BYTES, _FIELD_BYTES = 16, 8
+# So many rows are sorted or grouped within a task's memory.
+ROWS_PER_TASK = 400_000
 
 
 def join_on(
@@ -67,10 +71,26 @@ def reference_join(
 
 
 def narrowed_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """Spare a later shuffle the rows that match none of `keys`, if that takes no shuffle itself."""
-    if not _fits_broadcast(keys):
+    """Spare a later shuffle nearly all the rows that match none of `keys`.
+
+    The keys are broadcast as a Bloom filter, which has one size however many they are.
+    """
+    words = _broadcast_bytes(rows) // (_ROW_BYTES + 2 * _FIELD_BYTES)
+    if words <= 0:
         return rows
-    return join_on(rows, F.broadcast(keys), keys.columns, "left_semi")
+    hashed = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys.columns))
+    word = F.pmod(F.shiftright("_hash", 18), F.lit(words))
+    bits = (F.expr(f"shiftleft(1L, int(shiftright(_hash, {n}) & 63))") for n in (0, 6, 12))
+    mask = reduce(lambda some, more: some.bitwiseOR(more), bits)
+    filled = keys.select(hashed.alias("_hash")).groupBy(word).agg(F.bit_or(mask))
+    sieve = F.broadcast(filled.toDF("_word", "_bits"))
+    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
+    return rows.withColumn("_hash", hashed).join(sieve, passes).select(*rows.columns)
+
+
+def tasks_for(df: DataFrame, rows: int) -> int:
+    """Enough tasks to use every core, and to bound each one's share of so many `rows`."""
+    return max(df.sparkSession.sparkContext.defaultParallelism, math.ceil(rows / ROWS_PER_TASK))
 
 
 def spread(df: DataFrame, *by: str) -> DataFrame:
@@ -86,10 +106,14 @@ def _task_count(df: DataFrame) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _fits_broadcast(df: DataFrame) -> bool:
+def _broadcast_bytes(df: DataFrame) -> int:
     setting = df.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
-    threshold = int(number) * 1024 ** ["", *"kmgtp"].index(unit)
+    return int(number) * 1024 ** ["", *"kmgtp"].index(unit)
+
+
+def _fits_broadcast(df: DataFrame) -> bool:
+    threshold = _broadcast_bytes(df)
     if threshold <= 0:
         return False
     # More rows than these cannot fit, so one task can stop there however large the table is.

@@ -8,11 +8,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termatlas.functions.names import match_key
+from termatlas.functions.ranks import standing
 from termatlas.functions.similarity import name_similarity, ngrams
 from termatlas.operators import slices
 from termatlas.operators.boundaries import GOOD_MATCH
 from termatlas.operators.filters import filter_rank_one, present
-from termatlas.operators.joins import join_on, lookup_join, reference_join, spread
+from termatlas.operators.joins import join_on, lookup_join, narrowed_to, reference_join, spread
 from termatlas.operators.ordering import first_per_group
 from termatlas.operators.slices import REGION
 from termatlas.scratch import materialize
@@ -235,14 +236,41 @@ def covered_cells(chosen: DataFrame) -> DataFrame:
 
 
 def chosen_term_stats(facts: DataFrame, covered: DataFrame, by: list[str]) -> DataFrame:
-    """The term stats of the slices `by`, given the cells they cover and whether `translated`."""
-    cell = [*CELL, "translated"]
-    rows = slices.display_term(by_period(slices.every_slice(facts)), F.col("translated"))
-    needed = lookup_join(rows, covered.select(*cell).distinct(), cell, "left_semi", null_safe=True)
-    shared_out = lookup_join(
-        slices.term_stats(needed, cell), covered.select(*cell, *by), cell, "inner", null_safe=True
+    """The term stats of the slices `by`, given the cells they cover and whether `translated`.
+
+    Facts are summed up, or narrowed to the weeks asked for, before they are shared out to slices.
+    """
+
+    def summed(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*CELL, "term", "translate").agg(
+            F.sum("count").alias("count"), F.max("standing").alias("standing")
+        )
+
+    def shared_out(rows: DataFrame, cells: DataFrame) -> DataFrame:
+        found = lookup_join(rows, cells, CELL, "inner", null_safe=True)
+        return slices.display_term(found, F.col("translated"))
+
+    region, wanted = F.col("region_name_norm"), covered.select(*CELL, "translated", *by)
+    timeless = F.col("period") == ALL_WEEKS
+    dated = wanted.where(~timeless).select(*CELL)
+    single = facts.select(
+        *REGION,
+        F.col("week").cast("string").alias("period"),
+        "term",
+        "translate",
+        F.lit(1).cast("long").alias("count"),
+        standing(F.col("rank"), F.col("week")).alias("standing"),
+    )
+    national = single.withColumn("region_name_norm", F.lit(None).cast("string"))
+    weekly = narrowed_to(single, dated.where(region.isNotNull())).union(
+        summed(narrowed_to(national, dated.where(region.isNull())))
+    )
+    overall = summed(single.withColumn("period", F.lit(ALL_WEEKS))).withColumn(
+        "region_name_norm", F.explode(F.array(region, F.lit(None)))
     )
-    return slices.merge_term_stats(shared_out, by)
+    over_all_weeks = shared_out(overall, wanted.where(timeless))
+    in_some_weeks = shared_out(weekly, wanted.where(~timeless))
+    return slices.merge_term_stats(over_all_weeks.union(in_some_weeks), by)
 
 
 def regions_selected(facts: DataFrame, covered: DataFrame, by: list[str]) -> DataFrame:

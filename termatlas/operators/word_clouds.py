@@ -1,19 +1,24 @@
 """Word clouds as tables. They start from term stats, so a term is split once per slice."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termatlas.functions.words import is_number, singular, tokens, without_possessive
 from termatlas.operators.filters import present
-from termatlas.operators.joins import join_on, lookup_join, reference_join
+from termatlas.operators.joins import join_on, lookup_join, reference_join, tasks_for
 from termatlas.operators.ordering import top_per_group
+from termatlas.operators.phrases import draw_clouds
 from termatlas.scratch import materialize
 
 MAX_WORDS = 200
 # The log-likelihood ratio (Dunning, 1993) above which two neighbouring words are a phrase.
 PHRASE_SCORE = 30.0
+# A slice with more terms than these is counted by many tasks.
+TASK_TERMS = 500_000
+_WORDS_PER_TERM = 3
 
 
 def word_frequencies(
@@ -42,13 +47,53 @@ def phrase_frequencies(
     stop_words: DataFrame,
     max_words: int = MAX_WORDS,
     min_score: float = PHRASE_SCORE,
+    task_terms: int = TASK_TERMS,
 ) -> DataFrame:
     """The word cloud as it is drawn: strong two-word phrases stay together, in their usual case.
 
     Two words form a phrase if they follow each other within terms far more often than chance
     explains. An occurrence within a phrase, or within two that overlap, no longer counts for its
     word alone. Gives each lower-case `word` or phrase, its `display` form, `count` and `weight`.
+
+    Terms are shuffled to their slice before they are split, and only finished clouds leave a task.
+    Just the slices with more than `task_terms` terms are counted by shuffling their words.
     """
+    count = F.col("count").cast("long")
+    terms = stats.where(present("display_term")).select(*by, "display_term", count)
+    terms, rules = materialize(terms, "zstd"), (by, stop_words, max_words, min_score)
+    large = materialize(terms.groupBy(*by).count().where(F.col("count") > task_terms).select(*by))
+    if large.isEmpty():
+        return _clouds_within_tasks(terms, *rules)
+    few, many = (join_on(terms, F.broadcast(large), by, how) for how in ("left_anti", "left_semi"))
+    return _clouds_within_tasks(few, *rules).union(_clouds_across_tasks(many, *rules))
+
+
+def _clouds_within_tasks(
+    stats: DataFrame, by: Sequence[str], stop_words: DataFrame, max_words: int, min_score: float
+) -> DataFrame:
+    tasks = tasks_for(stats, _WORDS_PER_TERM * stats.count())
+    # Most slices are tiny, so they are handled in lots. Several lots to a task even out the load.
+    lot = F.pmod(F.xxhash64(*by), F.lit(8 * tasks))
+    words = (
+        stats.withColumn("_lot", lot)
+        .repartition(tasks, "_lot")
+        .select("*", F.posexplode_outer(tokens(F.col("display_term"))).alias("_nth", "_token"))
+        .withColumn("_place", F.monotonically_increasing_id())
+        .withColumn("display", without_possessive(F.col("_token")))
+        .where(~is_number(F.col("display")))
+        .withColumn("word", F.lower("display"))
+        .transform(reference_join, stop_words.select("word"), ["word"], "left_anti")
+        .withColumn("_stem", singular(F.col("word")))
+        .drop("display_term", "_token")
+    )
+    schema = words.select(*by, "word", "display", "count", F.lit(1.0).alias("weight")).schema
+    draw = partial(draw_clouds, by=list(by), max_words=max_words, min_score=min_score)
+    return words.groupBy("_lot").applyInArrow(lambda table: draw(table), schema.toNullable())
+
+
+def _clouds_across_tasks(
+    stats: DataFrame, by: Sequence[str], stop_words: DataFrame, max_words: int, min_score: float
+) -> DataFrame:
     places = materialize(_words_in_context(stats, by, stop_words))
     counts = materialize(_word_and_pair_counts(places, by))
     words = counts.where(F.col("second").isNull()).drop("second")
