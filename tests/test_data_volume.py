@@ -1,9 +1,12 @@
 """How much the jobs shuffle and store, and that moving less changes no result."""
 
+import random
+
 from termatlas import scratch
-from termatlas.operators import selections, slices
-from termatlas.schemas import REGION_ALIASES
-from tests.support import frame, observation
+from termatlas.operators import overlap, selections, slices, task_buckets
+from termatlas.schemas import REGION_ALIASES, TEXT, columns
+from tests import brute_force
+from tests.support import assert_same_rows, frame, observation
 from tests.traffic import traffic
 
 
@@ -37,3 +40,30 @@ def test_facts_are_not_shuffled_once_for_every_cell_they_fall_in(spark, settings
         stats = seen.run(selections.chosen_term_stats(facts, covered, ["slice_id"]))
     assert [sum(row["count"] for row in stats if row[0] == n) for n in range(3)] == [86, 301, 3000]
     assert seen.shuffled() < 1500
+
+
+def templated(count):
+    """Made-up texts that share a few templates, and some very short ones."""
+    chance = random.Random(5)
+    shapes = "when is the {} marathon", "{} forecast today", "{}"
+    names = ("".join(chance.choices("abcdeF", k=chance.randint(2, 7))) for _ in range(count))
+    return sorted({chance.choice(shapes).format(name) for name in names})
+
+
+def as_translations(spark, texts):
+    return frame(spark, [(text,) for text in texts], columns(translate=TEXT))
+
+
+def test_crowded_trigram_buckets_are_split_without_a_shuffle(spark):
+    texts = templated(400)
+    with traffic() as seen:
+        found = seen.run(overlap.overlapping_term_pairs(as_translations(spark, texts), crowd=4))
+    assert_same_rows(found, brute_force.overlapping_pairs(texts))
+    assert seen.shuffled("bucket") + seen.stored < 12 * len(texts)
+
+
+def test_trigram_buckets_too_large_for_a_task_lose_no_pair(spark, monkeypatch):
+    monkeypatch.setattr(task_buckets, "TASK_ENTRIES", 12)
+    texts = templated(200)
+    found = overlap.overlapping_term_pairs(as_translations(spark, texts), crowd=4)
+    assert_same_rows(found, brute_force.overlapping_pairs(texts))
