@@ -28,19 +28,26 @@ def star_edges(ends: np.ndarray, other_ends: np.ndarray) -> tuple[np.ndarray, np
     return nodes[linked], nodes[root[linked]]
 
 
+def component_roots(edges: DataFrame, max_passes: int = MAX_PASSES) -> DataFrame:
+    """As `connected_components`, for stored edges from `node` to `other`.
+
+    Edges with a common end are first contracted within tasks, which leaves the distributed passes
+    little to do.
+    """
+    tasks = edges.count() // EDGES_PER_TASK + 1
+    ends = "node", "other"
+    nearby = edges.select(*ends).repartitionByRange(tasks, F.least(*ends), F.greatest(*ends))
+    return connected_components(nearby.mapInArrow(_contract, EDGES), max_passes)
+
+
 def label_components(
     members: DataFrame, edges: DataFrame, label: str, max_passes: int = MAX_PASSES
 ) -> DataFrame:
     """Add `leader` to `members`: the smallest `label` among all that its `node` is connected to.
 
-    Both inputs are read more than once, so they should be stored. Edges with a common end are
-    first contracted within tasks, which leaves the distributed passes little to do.
+    Both inputs are read more than once, so they should be stored.
     """
-    tasks = edges.count() // EDGES_PER_TASK + 1
-    ends = "node", "other"
-    nearby = edges.select(*ends).repartitionByRange(tasks, F.least(*ends), F.greatest(*ends))
-    roots = connected_components(nearby.mapInArrow(_contract, EDGES), max_passes)
-    rooted = join_on(members, roots, ["node"], "left")
+    rooted = join_on(members, component_roots(edges, max_passes), ["node"], "left")
     linked = rooted.where(F.isnotnull("root")).select("root", label)
     own = members.select(F.col("node").alias("root"), label)
     leaders = linked.union(own).groupBy("root").agg(F.min(label).alias("leader"))

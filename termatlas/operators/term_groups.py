@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termatlas.operators.blocking import CROWD
@@ -10,7 +10,8 @@ from termatlas.operators.cleaning import attach_term_groups
 from termatlas.operators.filters import present
 from termatlas.operators.graphs import MAX_PASSES, follow_pointers
 from termatlas.operators.joins import join_on
-from termatlas.operators.linking import label_components
+from termatlas.operators.linking import component_roots
+from termatlas.operators.ordering import number_rows
 from termatlas.operators.spelling import MAX_DISTANCE, near_texts, spellings_of
 from termatlas.scratch import materialize, temporary_steps
 
@@ -19,10 +20,15 @@ MIN_POINTS = 3
 
 @dataclass(frozen=True)
 class SpellingGraph:
-    """Lower-case texts as numbered `points`, and enough of their `links` for exact clusters."""
+    """Lower-case texts as numbered `points`, and enough of their `links` for exact clusters.
+
+    Points are numbered in the order of their names, so clustering needs the numbers alone. A node's
+    `reach` lists how many spellings lie within 0, 1, 2 and more edits of it.
+    """
 
     spellings: DataFrame
     points: DataFrame
+    nodes: DataFrame
     links: DataFrame
 
     @classmethod
@@ -31,52 +37,75 @@ class SpellingGraph:
     ) -> "SpellingGraph":
         """A graph that serves these settings, and any that are smaller."""
         spellings = spellings_of(observations)
-        points = materialize(
-            spellings.groupBy("text")
-            .agg(F.min("translate").alias("name"), F.count("*").alias("weight"))
-            .withColumn("node", F.monotonically_increasing_id())
+        texts = spellings.groupBy("text").agg(
+            F.min("translate").alias("name"), F.count("*").alias("weight")
         )
+        points = number_rows(texts, "node", order=["name"])
         ends = points.select("text", "node", "weight")
-        links = materialize(
+        pairs = materialize(
             near_texts(spellings, max_distance, crowd, witnesses=max(min_points, 1))
             .transform(join_on, ends.toDF("text_a", "node", "weight"), ["text_a"])
             .transform(join_on, ends.toDF("text_b", "other", "other_weight"), ["text_b"])
             .drop("text_a", "text_b")
         )
-        return cls(spellings, points, links)
+        neighbours = pairs.selectExpr(
+            "stack(2, node, other_weight, other, weight) AS (node, weight)", "distance"
+        )
+        within = (F.when(F.col("distance") <= n, F.col("weight")) for n in range(max_distance + 1))
+        nodes = materialize(
+            neighbours.union(points.select("node", "weight", F.lit(0)))
+            .groupBy("node")
+            .agg(F.array(*map(F.sum, within)).alias("reach"))
+        )
+        links = materialize(
+            join_on(pairs.select("node", "other", "distance"), nodes, ["node"]).transform(
+                join_on, nodes.toDF("other", "other_reach"), ["other"]
+            )
+        )
+        return cls(spellings, points, nodes, links)
 
     def clusters(
         self, max_distance: int, min_points: int, max_passes: int = MAX_PASSES
     ) -> DataFrame:
         """What `cluster_terms` returns."""
-        links = self.links.where(F.col("distance") <= max_distance)
-        both_ways = links.selectExpr(
-            "stack(2, node, other, other_weight, other, node, weight) AS (node, other, weight)"
-        )
-        cores = materialize(
-            self.points.unionByName(both_ways, allowMissingColumns=True)
-            .groupBy("node")
-            .agg(F.min("name").alias("name"), F.sum("weight").alias("points"))
-            .where(F.col("points") >= min_points)
+        return self.spelled_out(self.members(max_distance, min_points, max_passes))
+
+    def members(
+        self, max_distance: int, min_points: int, max_passes: int = MAX_PASSES
+    ) -> DataFrame:
+        """Each clustered `node` with its `weight`, `is_core` and the node that is its `leader`."""
+
+        def is_core(reach: str) -> Column:
+            return F.array_max(F.slice(reach, 1, max_distance + 1)) >= min_points
+
+        links = self.links.where(F.col("distance") <= max_distance).withColumns(
+            {"core": is_core("reach"), "other_core": is_core("other_reach")}
         )
-        between_cores = materialize(
-            links.select("node", "other")
-            .transform(join_on, cores.select("node"), ["node"], "left_semi")
-            .transform(join_on, cores.selectExpr("node AS other"), ["other"], "left_semi")
+        roots = component_roots(links.where("core AND other_core"), max_passes)
+        cores = self.nodes.where(is_core("reach"))
+        borders = links.where("core != other_core").selectExpr(
+            "if(core, other, node)", "if(core, other_reach, reach)[0]", "if(core, node, other)"
         )
-        labelled = label_components(cores, between_cores, "name", max_passes)
-        labels = (
-            both_ways.select("node", "other")
-            .union(cores.select("node", "node"))
-            .transform(join_on, labelled.selectExpr("node AS other", "leader"), ["other"])
-            .groupBy("node")
+        return (
+            cores.selectExpr("node", "reach[0] AS weight", "node AS via")
+            .union(borders)
+            .transform(join_on, roots.toDF("via", "root"), ["via"], "left")
+            .groupBy("node", "weight")
             .agg(
-                F.min("leader").alias("normalized_term"),
-                F.bool_or(F.col("node") == F.col("other")).alias("is_core"),
+                F.min(F.coalesce("root", "via")).alias("leader"),
+                F.bool_or(F.col("node") == F.col("via")).alias("is_core"),
             )
         )
-        named = join_on(self.spellings, self.points.join(labels, "node"), ["text"])
-        return named.select("translate", "normalized_term", "is_core")
+
+    def spelled_out(self, members: DataFrame) -> DataFrame:
+        """Each spelling of the `members`, with its leader's name as `normalized_term`."""
+        labels = self.points.selectExpr("node AS leader", "name AS normalized_term")
+        return (
+            join_on(members, labels, ["leader"])
+            .transform(join_on, self.points.select("node", "text"), ["node"])
+            .transform(join_on, self.spellings, ["text"])
+            .select("translate", "normalized_term", "is_core")
+        )
 
 
 def cluster_terms(

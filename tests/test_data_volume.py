@@ -2,8 +2,11 @@
 
 import random
 
+import pytest
+
 from termatlas import scratch
-from termatlas.operators import overlap, selections, slices, task_buckets
+from termatlas.operators import overlap, selections, slices, spelling, task_buckets
+from termatlas.operators.term_groups import SpellingGraph
 from termatlas.schemas import REGION_ALIASES, TEXT, columns
 from tests import brute_force
 from tests.support import assert_same_rows, frame, observation
@@ -67,3 +70,30 @@ def test_trigram_buckets_too_large_for_a_task_lose_no_pair(spark, monkeypatch):
     texts = templated(200)
     found = overlap.overlapping_term_pairs(as_translations(spark, texts), crowd=4)
     assert_same_rows(found, brute_force.overlapping_pairs(texts))
+
+
+def test_trying_a_cluster_setting_shuffles_no_text(spark, no_broadcast):
+    texts = templated(150)
+    graph = SpellingGraph.of(as_translations(spark, texts), 3, 5, crowd=10)
+    with traffic() as seen:
+        members = scratch.materialize(graph.members(3, 5))
+    assert seen.shuffled("text") == seen.shuffled("name") == 0 < seen.shuffled()
+    assert_same_rows(graph.spelled_out(members), brute_force.dbscan(texts, 3, 5))
+
+
+@pytest.mark.parametrize(
+    ("join", "module"),
+    [(spelling.similar_term_pairs, "segment_search"), (overlap.overlapping_term_pairs, "overlap")],
+)
+def test_a_task_does_not_compare_all_texts_of_a_template(spark, monkeypatch, join, module):
+    row_pairs, compared = task_buckets.row_pairs, spark.sparkContext.accumulator(0)
+
+    def counting(entries, due):
+        for anchors, probes in row_pairs(entries, due):
+            compared.add(len(anchors))
+            yield anchors, probes
+
+    monkeypatch.setattr(f"termatlas.operators.{module}.row_pairs", counting)
+    text = "concat('when is the big winter ', left(md5(string(id)), 10), ' forecast today')"
+    join(spark.range(3000).selectExpr(f"{text} AS translate")).collect()
+    assert 0 < compared.value < 3000 * 50
