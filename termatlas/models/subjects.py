@@ -122,14 +122,16 @@ def _links_by_words(nodes: DataFrame, min_cosine: float) -> DataFrame:
         .agg(rarest_first.alias("rest"), F.sum("weight").alias("total"))
     )
     needs = min_cosine**2 * F.col("total") - 1e-6
-    entries = _split_by_word(bags.withColumns({"bucket": F.lit(0), "needs": needs}))
-    cosine = _weight(F.array_intersect("a", "b")) / F.sqrt(F.col("total_a") * F.col("total_b"))
+    # Each entry has its whole word set with it, so a pair is judged before it is ever shuffled.
+    whole = F.struct("text", "total", "rest")
+    entries = _split_by_word(bags.withColumns({"bucket": F.lit(0), "needs": needs, "text": whole}))
+    a, b = F.col("text_a"), F.col("text_b")
+    cosine = _weight(F.array_intersect(a["rest"], b["rest"])) / F.sqrt(a["total"] * b["total"])
     close = (
         candidate_pairs(entries, _split_by_word)
-        .distinct()
-        .transform(join_on, bags.toDF("text_a", "a", "total_a"), ["text_a"])
-        .transform(join_on, bags.toDF("text_b", "b", "total_b"), ["text_b"])
         .where(F.round(cosine, 9) >= min_cosine)
+        .selectExpr("text_a.text AS text_a", "text_b.text AS text_b")
+        .distinct()
     )
     equal = join_on(worded, sets, ["words"]).where("node != text")
     return equal.selectExpr("node", "text AS other").union(close.select("text_a", "text_b"))

@@ -1,25 +1,31 @@
 """Linking vectors that point the same way, by random-hyperplane hashing (Charikar, 2002).
 
-Vectors meet in the buckets of several hash tables, and are compared exactly there. A large bucket
-is compared tile by tile in many tasks, and a tile reports only enough links to connect its groups.
+Vectors meet in the buckets of several hash tables. A large bucket is compared tile by tile in many
+tasks, and a tile reports only enough links to connect its groups. A vector goes to its buckets as
+one byte per component. That turns it by a known angle at most, so few pairs are left in doubt, and
+those are settled by the vectors themselves.
 """
 
 import math
 from collections.abc import Iterator
+from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termatlas.operators.filters import is_finite
-from termatlas.operators.joins import join_on, spread
-from termatlas.operators.linking import EDGES, star_edges
+from termatlas.operators.joins import join_on, lookup_join, tasks_for
+from termatlas.operators.linking import star_edges
 from termatlas.scratch import materialize
 
 # The chance of comparing a pair that only just reaches the threshold. Closer pairs do better.
 RECALL = 0.95
 TILE_ROWS = 1024
+# A bucket is cut into parts of so many tiles, and every two parts meet in a task.
+_TILES_PER_PART = 16
+_ROW_PAIRS = "row bigint, other_row bigint, sure boolean"
 
 
 def link_directions(vectors: DataFrame, min_cosine: float, tile_rows: int = TILE_ROWS) -> DataFrame:
@@ -28,7 +34,8 @@ def link_directions(vectors: DataFrame, min_cosine: float, tile_rows: int = TILE
     A vector that is null, zero, not finite or not of the most common length links nothing.
     """
     sound = F.forall("vector", is_finite) & F.exists("vector", lambda value: value != 0)
-    vectors = materialize(vectors.where(sound).select("node", "vector"))
+    row = F.monotonically_increasing_id().alias("row")
+    vectors = materialize(vectors.where(sound).select(row, "node", "vector"))
     count, length = vectors.agg(F.count("*"), F.mode(F.size("vector"), True)).first()
     if not count:
         return vectors.selectExpr("node", "node AS other")
@@ -38,31 +45,78 @@ def link_directions(vectors: DataFrame, min_cosine: float, tile_rows: int = TILE
     tables = math.ceil(math.log(1 - RECALL) / math.log(1 - same_bucket))
     planes = np.random.default_rng(0).normal(size=(length, tables * bits))
 
-    def unit_rows(listed: pa.Array) -> np.ndarray:
-        matrix = listed.flatten().to_numpy().reshape(-1, length).astype(np.float64)
-        return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
-
-    @F.arrow_udf("array<bigint>")
-    def buckets_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for listed in batches:
-            sides = (unit_rows(listed) @ planes > 0).reshape(-1, tables, bits)
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            units = _unit_rows(batch["vector"].flatten().to_numpy().reshape(-1, length))
+            sides = (units @ planes > 0).reshape(-1, tables, bits)
             buckets = sides @ (1 << np.arange(bits)) | np.arange(tables) << bits
-            yield pa.ListArray.from_arrays(np.arange(len(listed) + 1) * tables, buckets.ravel())
-
-    def link(tile: pa.Table) -> pa.Table:
-        nodes, units = tile["node"].to_numpy(), unit_rows(tile["vector"].combine_chunks())
-        ends, other_ends = np.nonzero(units @ units.T >= min_cosine)
-        return pa.table(list(star_edges(nodes[ends], nodes[other_ends])), ["node", "other"])
+            listed = pa.ListArray.from_arrays(np.arange(len(batch) + 1) * tables, buckets.ravel())
+            codes = np.rint(127 * units / abs(units).max(axis=1, keepdims=True)).astype(np.int8)
+            turn = 2 * np.arcsin(np.linalg.norm(units - _unit_rows(codes), axis=1) / 2)
+            columns = [batch["row"], pa.array(map(bytes, codes), pa.binary()), turn, listed]
+            yield pa.record_batch(columns, ["row", "code", "turn", "buckets"])
 
     usual = vectors.where(F.size("vector") == length)
-    hashed = materialize(usual.withColumn("buckets", buckets_of("vector")))
-    entries = hashed.select("node", "vector", F.explode("buckets").alias("bucket"))
-    parts = entries.groupBy("bucket").agg(F.ceil(F.count("*") / tile_rows).alias("parts"))
-    own, other = F.pmod(F.xxhash64("node", "vector"), F.col("parts")), F.col("other")
-    tiles = (
-        join_on(entries, parts, ["bucket"])
+    hashed = materialize(
+        usual.mapInArrow(encode, "row bigint, code binary, turn double, buckets array<bigint>")
+    )
+    angle, doubt = math.acos(min_cosine), 2 * hashed.agg(F.max("turn")).first()[0] + 1e-6
+    possible = math.cos(min(angle + doubt, math.pi))
+    certain = math.cos(angle - doubt) if angle > doubt else math.inf
+
+    tasks, bucket = tasks_for(hashed, count * tables), F.explode("buckets").alias("bucket")
+    parts = F.ceil(F.count("*") / (_TILES_PER_PART * tile_rows)).alias("parts")
+    large = materialize(hashed.select(bucket).groupBy("bucket").agg(parts).where("parts > 1"))
+    own, other = F.pmod(F.xxhash64("row"), F.col("parts")), F.col("other")
+    meetings = (
+        hashed.select("row", "code", "buckets")
+        .repartition(tasks, "row")
+        .select("row", "code", bucket)
+        .transform(lookup_join, large, ["bucket"])
+        .fillna({"parts": 1})
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        .withColumns({"low": F.least(own, other), "high": F.greatest(own, other)})
+        .withColumn("meeting", F.least(own, other) * F.col("parts") + F.greatest(own, other))
+        .select("bucket", "meeting", "row", "code")
+        .repartition(tasks, "bucket", "meeting")
+        .groupBy("bucket", "meeting")
+    )
+    pairs = meetings.applyInArrow(lambda met: _link(met, possible, certain, tile_rows), _ROW_PAIRS)
+    cosine = _dot("vector", "its") / F.sqrt(_dot("vector", "vector") * _dot("its", "its"))
+    return (
+        join_on(pairs.distinct(), vectors, ["row"])
+        .withColumn("vector", F.when(~F.col("sure"), F.col("vector")))
+        .transform(join_on, vectors.toDF("other_row", "other", "its"), ["other_row"])
+        .where((F.col("node") != F.col("other")) & (F.col("sure") | (cosine >= min_cosine)))
+        .select("node", "other")
     )
-    tile = ["bucket", "low", "high"]
-    return spread(tiles, *tile).groupBy(*tile).applyInArrow(link, EDGES)
+
+
+def _link(met: pa.Table, possible: float, certain: float, tile_rows: int) -> pa.Table:
+    """Enough `sure` pairs to connect what is `certain`, and the `possible` ones that add to it."""
+    # In one order, the same group gives the same pairs in every table.
+    met = met.sort_by("row")
+    rows, codes = met["row"].to_numpy(), b"".join(met["code"].to_numpy())
+    units = _unit_rows(np.frombuffer(codes, np.int8).reshape(len(met), -1))
+    root, doubtful = np.arange(len(met)), []
+    for low, high in combinations_with_replacement(range(0, len(met), tile_rows), 2):
+        cosines = units[low : low + tile_rows] @ units[high : high + tile_rows].T
+        places = np.flatnonzero(cosines >= possible)
+        ends = np.add(np.divmod(places, cosines.shape[1]), [[low], [high]])
+        joining, joined = star_edges(*root[ends[:, cosines.flat[places] >= certain]])
+        root[joining] = joined
+        root = root[root]
+        doubtful.append(ends[:, (ends[0] < ends[1]) & (root[ends[0]] != root[ends[1]])])
+    ends, linked = np.hstack(doubtful), np.flatnonzero(root != np.arange(len(met)))
+    pairs = rows[np.hstack([[linked, root[linked]], ends[:, root[ends[0]] != root[ends[1]]]])]
+    sure = np.arange(pairs.shape[1]) < len(linked)
+    return pa.table({"row": pairs.min(axis=0), "other_row": pairs.max(axis=0), "sure": sure})
+
+
+def _unit_rows(matrix: np.ndarray) -> np.ndarray:
+    matrix = matrix.astype(np.float64)
+    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+
+
+def _dot(a: str, b: str) -> Column:
+    products = F.zip_with(a, b, lambda x, y: x.cast("double") * y)
+    return F.aggregate(products, F.lit(0.0), lambda so_far, product: so_far + product)

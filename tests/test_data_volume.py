@@ -2,10 +2,12 @@
 
 import random
 
+import numpy as np
 import pytest
 
 from termatlas import scratch
 from termatlas.operators import overlap, selections, slices, spelling, task_buckets
+from termatlas.operators.directions import link_directions
 from termatlas.operators.term_groups import SpellingGraph
 from termatlas.schemas import REGION_ALIASES, TEXT, columns
 from tests import brute_force
@@ -97,3 +99,25 @@ def test_a_task_does_not_compare_all_texts_of_a_template(spark, monkeypatch, joi
     text = "concat('when is the big winter ', left(md5(string(id)), 10), ' forecast today')"
     join(spark.range(3000).selectExpr(f"{text} AS translate")).collect()
     assert 0 < compared.value < 3000 * 50
+
+
+def test_vectors_stay_out_of_the_hash_tables_and_close_calls_are_exact(spark):
+    chance = np.random.default_rng(2)
+    planes = np.linalg.qr(chance.normal(size=(300, 32, 2))).Q
+    cosines = np.where(np.arange(300) % 2, 0.90001, 0.89999)[:, None]
+    turned = planes[..., 0] * cosines + planes[..., 1] * np.sqrt(1 - cosines**2)
+    vectors = np.vstack([planes[..., 0], turned]).tolist()
+    table = spark.createDataFrame(list(enumerate(vectors)), "node long, vector array<float>")
+    with traffic() as seen:
+        edges = {tuple(sorted(edge)) for edge in seen.run(link_directions(table, 0.9, 16))}
+    assert edges <= {(n, n + 300) for n in range(1, 300, 2)} and len(edges) > 135
+    assert seen.shuffled("vector", "bucket") == 0
+
+
+def test_a_bucket_cut_into_parts_stays_connected(spark):
+    vectors = (1 + np.random.default_rng(3).normal(0, 0.01, (100, 8))).tolist()
+    table = spark.createDataFrame(list(enumerate(vectors)), "node long, vector array<float>")
+    edges, reached = link_directions(table, 0.99, tile_rows=2).collect(), {0}
+    for _ in vectors:
+        reached |= {end for edge in edges if reached.intersection(edge) for end in edge}
+    assert len(reached) == 100
