@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from termatlas.operators.joins import join_on
+from termatlas.operators.joins import join_on, tasks_for
 from termatlas.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -42,12 +42,23 @@ def group_leaders(df: DataFrame, by: Sequence[str], measure: Column) -> DataFram
     return join_on(measured, highest, [*by, "_measure"], "left_semi").drop("_measure")
 
 
-def number_rows(df: DataFrame, name: str, order: Order = (), start: int = 1) -> DataFrame:
+def in_ranges(df: DataFrame, *by: str) -> DataFrame:
+    """Deal the rows out in ranges of `by`, a bounded number to each task.
+
+    Grouping by these and more columns then takes no other shuffle. For rows that mostly differ,
+    that replaces the hash table of a whole input split, which Spark would build and gain little by.
+    """
+    return df.repartitionByRange(tasks_for(df, df.count()), *by)
+
+
+def number_rows(
+    df: DataFrame, name: str, order: Order = (), start: int = 1, compression: str | None = None
+) -> DataFrame:
     """Add a gapless bigint `name` that counts from `start`, along `order` if one is given.
 
     Every partition numbers its own rows, and shifts them by the rows in the partitions before it.
     """
-    stored, runs = _stored_runs(df, [], order)
+    stored, runs = _stored_runs(df, [], order, compression)
     parts, shifts, last_number = [], [], start - 1
     # One row per partition.
     for part, rows, last_id in sorted(runs.collect()):
@@ -70,13 +81,15 @@ def number_within(
     return numbered.select(*df.columns, (F.col("_id") + F.col("_shift")).alias(name))
 
 
-def _stored_runs(df: DataFrame, by: Sequence[str], order: Order) -> tuple[DataFrame, DataFrame]:
+def _stored_runs(
+    df: DataFrame, by: Sequence[str], order: Order, compression: str | None = None
+) -> tuple[DataFrame, DataFrame]:
     """The rows with ids that are consecutive per partition, and each group's run in each partition.
 
     The rows are stored before they are counted, so a lost executor cannot change what was counted.
     """
     arranged = df.orderBy(*by, *order) if order else df
     places = {"_part": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
-    stored = materialize(arranged.withColumns(places))
+    stored = materialize(arranged.withColumns(places), compression)
     extent = F.count("*").alias("rows"), F.max("_id").alias("last_id")
     return stored, stored.groupBy(*by, "_part").agg(*extent)

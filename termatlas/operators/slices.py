@@ -13,7 +13,7 @@ from termatlas.functions import ranks
 from termatlas.operators.cleaning import AliasMode, coerce_dates, name_regions, region_match_key
 from termatlas.operators.filters import filter_rank_band, present
 from termatlas.operators.joins import join_on, lookup_join, reference_join
-from termatlas.operators.ordering import first_per_group
+from termatlas.operators.ordering import first_per_group, in_ranges
 from termatlas.schemas import DATE_COLUMNS
 from termatlas.scratch import materialize
 
@@ -40,7 +40,8 @@ def ranked_facts(
     places = filter_rank_band(observations).select(*place).distinct()
     names = region_match_key(name_regions(places, aliases, mode))
     facts = coerce_dates(rows).select(*_IDENTITY, "translate", *DATE_COLUMNS, "score", "rank")
-    return lookup_join(facts.distinct(), materialize(names.drop("region_name_cleaned")), place)
+    distinct = in_ranges(facts, *place, "term", *DATE_COLUMNS).distinct()
+    return lookup_join(distinct, materialize(names.drop("region_name_cleaned")), place)
 
 
 def every_slice(facts: DataFrame) -> DataFrame:

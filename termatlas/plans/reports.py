@@ -68,7 +68,7 @@ def regional_report(
     map_values = selections.region_highlight(chosen, boundaries, "selection_id")
     stats, regions, _ = run_together(
         facts.sparkSession,
-        lambda: materialize(selections.chosen_term_stats(facts, covered, [*by, *_USES])),
+        lambda: materialize(selections.chosen_term_stats(facts, covered, [*by, *_USES]), "zstd"),
         lambda: materialize(selections.regions_selected(facts, covered, by)),
         partial(publish, map_values, f"{output}/map_values"),
     )
@@ -136,7 +136,7 @@ def _prepare_requests(
     """The stored facts and boundary names, and the requests for countries that have a map."""
     facts, names = run_together(
         facts.sparkSession,
-        partial(materialize, facts.select(*_FACT_COLUMNS)),
+        partial(materialize, facts.select(*_FACT_COLUMNS), "zstd"),
         partial(boundary_names, boundaries),
     )
     mapped = reference_join(requests, names, ["country_name"], "left_semi")

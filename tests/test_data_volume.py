@@ -4,9 +4,10 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from termatlas import scratch
-from termatlas.operators import overlap, selections, slices, spelling, task_buckets
+from termatlas.operators import joins, overlap, selections, slices, spelling, task_buckets
 from termatlas.operators.directions import link_directions
 from termatlas.operators.term_groups import SpellingGraph
 from termatlas.schemas import REGION_ALIASES, TEXT, columns
@@ -121,3 +122,14 @@ def test_a_bucket_cut_into_parts_stays_connected(spark):
     for _ in vectors:
         reached |= {end for edge in edges if reached.intersection(edge) for end in edge}
     assert len(reached) == 100
+
+
+def rows_by_task(df):
+    return [row["count"] for row in df.groupBy(F.spark_partition_id()).count().collect()]
+
+
+def test_ranked_facts_come_in_bounded_runs_of_one_region(spark, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 100, raising=False)
+    facts = slices.ranked_facts(observations(spark), frame(spark, [], REGION_ALIASES))
+    assert max(rows_by_task(facts)) < 200
+    assert facts.select("region_name", F.spark_partition_id()).distinct().count() < 30 + 5
