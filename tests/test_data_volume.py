@@ -10,7 +10,8 @@ from termatlas import scratch
 from termatlas.operators import joins, overlap, selections, slices, spelling, task_buckets
 from termatlas.operators.directions import link_directions
 from termatlas.operators.term_groups import SpellingGraph
-from termatlas.schemas import REGION_ALIASES, TEXT, columns
+from termatlas.operators.word_clouds import phrase_frequencies
+from termatlas.schemas import LONG, REGION_ALIASES, STOP_WORDS, TEXT, columns
 from tests import brute_force
 from tests.support import assert_same_rows, frame, observation
 from tests.traffic import traffic
@@ -133,3 +134,26 @@ def test_ranked_facts_come_in_bounded_runs_of_one_region(spark, monkeypatch):
     facts = slices.ranked_facts(observations(spark), frame(spark, [], REGION_ALIASES))
     assert max(rows_by_task(facts)) < 200
     assert facts.select("region_name", F.spark_partition_id()).distinct().count() < 30 + 5
+
+
+def cloud_terms(spark):
+    """Made-up terms of two small slices, and of a large one whose name is null."""
+    chance = random.Random(6)
+    words = ["World Cup", "world cups", "the", "NASA's", "nasa", "2025", "new york times", "Été"]
+    rows = [
+        (place, " ".join(chance.choices(words, k=4)), chance.randint(1, 9))
+        for place in ["a"] * 50 + ["b"] * 3 + [None] * 250
+    ]
+    stats = frame(spark, rows, columns(place=TEXT, display_term=TEXT, count=LONG))
+    return stats, ["place"], frame(spark, [("the",)], STOP_WORDS)
+
+
+def test_a_cloud_shuffles_its_terms_and_not_their_words(spark):
+    with traffic() as seen:
+        assert seen.run(phrase_frequencies(*cloud_terms(spark)))
+    assert seen.shuffled() + seen.stored < 3 * 303
+
+
+def test_a_slice_too_large_for_a_task_gets_the_same_cloud(spark):
+    spread_out = phrase_frequencies(*cloud_terms(spark), max_words=6, task_terms=10)
+    assert_same_rows(spread_out, phrase_frequencies(*cloud_terms(spark), max_words=6))
