@@ -15,7 +15,7 @@ from termatlas.operators.cleaning import AliasMode
 from termatlas.operators.filters import filter_rank_band, present
 from termatlas.operators.joins import join_on, lookup_join
 from termatlas.operators.keys import stack
-from termatlas.operators.ordering import first_per_group, number_rows
+from termatlas.operators.ordering import first_per_group, in_ranges, number_rows
 from termatlas.schemas import FACTS, PRIMARY_KEYS, STAR_TABLES
 from termatlas.scratch import materialize
 
@@ -30,6 +30,7 @@ JOINED_COLUMNS = (
     "rank",
 )
 _PLACE = ["country_name", *PRIMARY_KEYS["regions"]]
+_FACT_ORDER = ["week", "country_code", "region_name", "refresh_date", "rank", "term"]
 
 
 def country_versions(observations: DataFrame) -> DataFrame:
@@ -95,13 +96,15 @@ def rejected_rows(versions: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def distinct_facts(observations: DataFrame) -> DataFrame:
-    """Each fact once. Rows that differ only in the spelling of a date are one fact."""
-    return cleaning.coerce_dates(observations).select(*FACTS.names).distinct()
+    """Each fact once, ordered by week. Rows that differ only in a date's spelling are one fact."""
+    facts = cleaning.coerce_dates(observations).select(*FACTS.names)
+    return in_ranges(facts, *_FACT_ORDER).distinct().sortWithinPartitions(*_FACT_ORDER)
 
 
 def assign_trend_ids(facts: DataFrame, start: int = 1) -> DataFrame:
     """Give the facts a gapless serial `trend_id`."""
-    return number_rows(facts, "trend_id", start=start).select("trend_id", *facts.columns)
+    numbered = number_rows(facts, "trend_id", start=start, compression="zstd")
+    return numbered.select("trend_id", *facts.columns)
 
 
 def fact_trends(observations: DataFrame) -> DataFrame:

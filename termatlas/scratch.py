@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from termatlas.sources import files
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
 _SUCCESS_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 _application_folders: dict[tuple[str, str], str] = {}
@@ -99,6 +100,17 @@ def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
+@contextmanager
+def small_splits(spark: SparkSession) -> Iterator[None]:
+    """Within the block, a task reads no more of a compressed table than it can sort in memory."""
+    before = spark.conf.get(_SPLIT_BYTES)
+    spark.conf.set(_SPLIT_BYTES, "16m")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SPLIT_BYTES, before)
+
+
 def _unused_path(spark: SparkSession, label: str) -> str:
     """A path within the one folder that this application makes, and removes when it ends."""
     place = spark.sparkContext.applicationId, shared_folder(spark)

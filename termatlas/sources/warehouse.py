@@ -8,6 +8,7 @@ published load. A load that stops halfway therefore stays invisible and can simp
 
 import re
 import time
+from contextlib import nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from termatlas.schemas import LONG, STAR_TABLES, columns
+from termatlas.scratch import small_splits
 from termatlas.sources import files
 
 # The folder for the dimension rows that a load rejects.
@@ -22,6 +24,7 @@ QUARANTINE = "quarantine"
 
 # Facts are partitioned by week, which is what the regional view filters on.
 _PARTITIONS = {"trends": ["week"]}
+_COMPRESSION = "zstd"
 
 
 @dataclass(frozen=True)
@@ -42,7 +45,7 @@ class Warehouse:
     def replace_wide_table(self, rows: DataFrame) -> DataFrame:
         """Replace the wide table, creating the database if it is absent, and read it back."""
         self._create_database()
-        writer = rows.write.option("path", self._folder(self.wide_table))
+        writer = rows.write.options(path=self._folder(self.wide_table), compression=_COMPRESSION)
         writer.saveAsTable(self._name(self.wide_table), format="parquet", mode="overwrite")
         return self.table(self.wide_table)
 
@@ -51,14 +54,15 @@ class Warehouse:
         return max(time.time_ns() // 1000, (self.published_load() or 0) + 1)
 
     def stage(self, load_id: int, name: str, rows: DataFrame) -> None:
-        """Store one table of a load, out of the readers' sight."""
-        if name in _PARTITIONS:
-            # A rebalance gives few files per partition, yet splits a partition that is too large.
-            rows = rows.hint("rebalance", *_PARTITIONS[name])
+        """Store one table of a load, out of the readers' sight.
+
+        Each task writes a file for each week it has, so facts should come in ranges of weeks.
+        """
         arranged = rows.withColumn("load_id", F.lit(load_id)).select(
             *self.table(f"{name}_loads").columns
         )
-        arranged.write.insertInto(self._name(f"{name}_loads"))
+        with small_splits(self.spark) if name in _PARTITIONS else nullcontext():
+            arranged.write.insertInto(self._name(f"{name}_loads"))
 
     def publish(self, load_id: int) -> None:
         """Switch all four views to a staged load at once."""
@@ -118,7 +122,7 @@ class Warehouse:
         partitioning = f"PARTITIONED BY ({', '.join(partitions)})" if partitions else ""
         self.spark.sql(
             f"CREATE TABLE {self._name(table)} ({schema.toDDL()}) USING parquet {partitioning}"
-            f" LOCATION {_literal(folder)}"
+            f" OPTIONS (compression {_literal(_COMPRESSION)}) LOCATION {_literal(folder)}"
         )
         if partitions and files.glob(self.spark, folder, "load_id=*"):
             # Without a metastore, a new session has to find the loads of earlier ones.

@@ -7,11 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from termatlas import scratch
-from termatlas.operators import joins, overlap, selections, slices, spelling, task_buckets
+from termatlas.operators import joins, overlap, selections, slices, spelling, star, task_buckets
 from termatlas.operators.directions import link_directions
 from termatlas.operators.term_groups import SpellingGraph
 from termatlas.operators.word_clouds import phrase_frequencies
-from termatlas.schemas import LONG, REGION_ALIASES, STOP_WORDS, TEXT, columns
+from termatlas.schemas import LONG, REGION_ALIASES, STOP_WORDS, TERM_GROUPS, TEXT, columns
+from termatlas.sources.warehouse import Warehouse
 from tests import brute_force
 from tests.support import assert_same_rows, frame, observation
 from tests.traffic import traffic
@@ -157,3 +158,16 @@ def test_a_cloud_shuffles_its_terms_and_not_their_words(spark):
 def test_a_slice_too_large_for_a_task_gets_the_same_cloud(spark):
     spread_out = phrase_frequencies(*cloud_terms(spark), max_words=6, task_terms=10)
     assert_same_rows(spread_out, phrase_frequencies(*cloud_terms(spark), max_words=6))
+
+
+def lookups(spark):
+    return frame(spark, [], REGION_ALIASES), frame(spark, [], TERM_GROUPS)
+
+
+def test_facts_are_staged_without_another_shuffle(spark, tmp_path, monkeypatch):
+    facts, warehouse = star.fact_trends(observations(spark)), Warehouse(spark, tmp_path, "staging")
+    load_id, writer = warehouse.begin_load(), type(facts.write)
+    with traffic() as seen:
+        monkeypatch.setattr(writer, "insertInto", lambda self, _: seen.run(self._df))
+        warehouse.stage(load_id, "trends", facts)
+    assert seen.shuffled() == 0
