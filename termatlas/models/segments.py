@@ -2,6 +2,7 @@
 
 A region's profile counts its facts per translation, scaled to length 1. The vocabulary has no
 bound, so neither profiles nor centres are ever vectors: both are tables of (owner, term, weight).
+Regions and terms are numbered once, so that the passes shuffle no text.
 """
 
 import logging
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from termatlas.operators.filters import present
 from termatlas.operators.graphs import NotConverged
-from termatlas.operators.joins import join_on, lookup_join
+from termatlas.operators.joins import join_on, lookup_join, tasks_for
 from termatlas.operators.ordering import first_per_group
 from termatlas.operators.slices import REGION
 from termatlas.scratch import materialize, release, temporary_steps
@@ -22,6 +23,7 @@ SEGMENTS = 8
 # Segments should leave no more than this share of the profiles' squared distance to their mean.
 MAX_RESIDUE = 0.9
 _EPSILON = 1e-9
+_MEMBER = [*REGION, "fact_rows", "length", "region"]
 
 
 def region_segments(
@@ -37,11 +39,10 @@ def region_segments(
     No segment stays empty while some region differs from its own segment's centre. While the
     result leaves more than `MAX_RESIDUE`, the search starts anew, and the best run is returned.
     """
-    profiles = _profiles(facts)
-    regions = materialize(profiles.groupBy(*REGION).agg(F.sum("count").alias("fact_rows")))
+    profiles, regions = _profiles(facts)
     if not (count := regions.count()):
-        return regions.withColumn("segment", F.lit(0))
-    totals = profiles.groupBy("translate").agg(F.sum("weight").alias("total"))
+        return regions.select(*REGION, "fact_rows", F.lit(0).alias("segment"))
+    totals = profiles.groupBy("term").agg(F.sum("weight").alias("total"))
     scatter = count - totals.agg(F.sum(F.pow("total", 2))).first()[0] / count
 
     best, least = None, float("inf")
@@ -76,7 +77,7 @@ def _settle(
         ).first()
         vacant = [segment for segment in range(segments) if segment not in sizes]
         if misplaced > tolerance * sum(sizes.values()):
-            members = measured.select(*REGION, F.col("nearest").alias("segment"))
+            members = measured.select(*_MEMBER, F.col("nearest").alias("segment"))
         elif vacant and off_centre:
             members = materialize(_fill_vacancies(measured, vacant))
         else:
@@ -84,11 +85,25 @@ def _settle(
     raise NotConverged(f"Regions were still moving after {max_passes} passes")
 
 
-def _profiles(facts: DataFrame) -> DataFrame:
-    counts = facts.where(present("translate")).groupBy(*REGION, "translate").count()
-    lengths = counts.groupBy(*REGION).agg(F.sqrt(F.sum(F.pow("count", 2))).alias("length"))
-    weight = F.col("count") / F.col("length")
-    return materialize(join_on(counts, lengths, REGION).withColumn("weight", weight).drop("length"))
+def _profiles(facts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The `count` and `weight` of each numbered `region` and `term`, and the regions themselves."""
+    counted = facts.where(present("translate")).groupBy(*REGION, "translate").count()
+    counts = materialize(counted, "zstd")
+    regions = materialize(
+        counts.groupBy(*REGION)
+        .agg(F.sum("count").alias("fact_rows"), F.sqrt(F.sum(F.pow("count", 2))).alias("length"))
+        .withColumn("region", F.monotonically_increasing_id())
+    )
+    term = F.min("row").over(Window.partitionBy("translate")).alias("term")
+    profiles = materialize(
+        lookup_join(counts, regions, REGION, "inner", null_safe=True)
+        .select("region", "translate", "count", "length")
+        .repartition(tasks_for(counts, counts.count()), "translate")
+        .withColumn("row", F.monotonically_increasing_id())
+        .select("region", term, "count", (F.col("count") / F.col("length")).alias("weight"))
+    )
+    release(counts)
+    return profiles, regions
 
 
 def _starting_segments(
@@ -106,25 +121,24 @@ def _starting_segments(
         luck = -F.col("fact_rows") / F.log((draw + 0.5) / 2**32)
         appeal = F.round("distance", 9) if start % 2 else F.col("distance") * luck
         apart = members.where(F.col("distance") > _EPSILON)
-        seed = apart.orderBy(appeal.desc(), draw, *REGION).select(*REGION).first()
+        seed = apart.orderBy(appeal.desc(), draw, *REGION).select("region").first()
         if seed is None:
             break
-        its_own = [F.col(name).eqNullSafe(seed[name]) for name in REGION]
-        its_terms = profiles.where(its_own[0] & its_own[1]).selectExpr("translate", "weight AS its")
+        its_own = profiles.where(F.col("region") == seed.region)
         products = (
-            join_on(profiles, its_terms, ["translate"])
-            .groupBy(*REGION)
+            lookup_join(profiles, its_own.selectExpr("term", "weight AS its"), ["term"], "inner")
+            .groupBy("region")
             .agg(F.sum(F.col("weight") * F.col("its")).alias("product"))
         )
         distance = 2 - 2 * F.coalesce("product", F.lit(0.0))
         is_nearer = distance < F.col("distance") - _EPSILON
         nearer = F.when(is_nearer, segment).otherwise(F.col("segment"))
         members = materialize(
-            join_on(members, products, REGION, "left")
+            join_on(members, products, ["region"], "left")
             .withColumns({"distance": F.least(distance, "distance"), "segment": nearer})
             .drop("product")
         )
-    return members.select(*REGION, "segment")
+    return members.select(*_MEMBER, "segment")
 
 
 def _with_nearest_centre(
@@ -132,26 +146,31 @@ def _with_nearest_centre(
 ) -> DataFrame:
     """Each region's squared `distance` to its own centre, and the `nearest` segment."""
     segment, weight = F.col("segment"), F.col("weight")
-    placed = lookup_join(profiles, members, REGION, "inner")
+    placed = lookup_join(profiles, members.select("region", "segment"), ["region"], "inner")
     totals = [F.sum(F.when(segment == n, weight).otherwise(0.0)) for n in range(segments)]
     means = [total / sizes.get(n, 1) for n, total in enumerate(totals)]
-    centres = materialize(placed.groupBy("translate").agg(F.array(*means).alias("centres")))
+    centres = materialize(placed.groupBy("term").agg(F.array(*means).alias("centres")))
     centre = [F.get("centres", n) for n in range(segments)]
     squares = centres.agg(*(F.sum(value * value) for value in centre)).first()
 
+    products = (
+        lookup_join(profiles.drop("weight"), centres, ["term"], "inner")
+        .groupBy("region")
+        .agg(F.array(*(F.sum(F.col("count") * value) for value in centre)).alias("products"))
+    )
+    product = [F.get("products", n) / F.col("length") for n in range(segments)]
     # A profile has length 1, so its squared distance to a centre c is 1 - 2 (profile . c) + |c|^2.
     distances = [
-        1 - 2 * F.sum(weight * centre[n]) + squares[n] if n in sizes else F.lit(float("inf"))
+        1 - 2 * product[n] + squares[n] if n in sizes else F.lit(float("inf"))
         for n in range(segments)
     ]
     own, least = F.get("distances", segment), F.array_min("distances")
     closer = F.when(least < own - _EPSILON, F.array_position("distances", least).cast("int") - 1)
     return (
-        lookup_join(placed, centres, ["translate"], "inner")
-        .groupBy(*REGION, "segment")
-        .agg(F.sum("count").alias("fact_rows"), F.array(*distances).alias("distances"))
+        join_on(members, products, ["region"])
+        .withColumn("distances", F.array(*distances))
         .withColumns({"distance": own, "nearest": closer.otherwise(segment)})
-        .drop("distances")
+        .drop("products", "distances")
     )
 
 
@@ -163,4 +182,4 @@ def _fill_vacancies(measured: DataFrame, vacant: list[int]) -> DataFrame:
     vacancy = F.get(F.lit(vacant), F.row_number().over(Window.orderBy(*farthest_first)) - 1)
     moves = outliers.select(*REGION, vacancy.alias("vacancy"))
     moved = join_on(measured, moves, REGION, "left")
-    return moved.select(*REGION, F.coalesce("vacancy", "segment").alias("segment"))
+    return moved.select(*_MEMBER, F.coalesce("vacancy", "segment").alias("segment"))

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from termatlas import scratch
+from termatlas.models import segments
 from termatlas.operators import joins, overlap, selections, slices, spelling, star, task_buckets
 from termatlas.operators.directions import link_directions
 from termatlas.operators.term_groups import SpellingGraph
@@ -14,7 +15,7 @@ from termatlas.operators.word_clouds import phrase_frequencies
 from termatlas.schemas import LONG, REGION_ALIASES, STOP_WORDS, TERM_GROUPS, TEXT, columns
 from termatlas.sources.warehouse import Warehouse
 from tests import brute_force
-from tests.support import assert_same_rows, frame, observation
+from tests.support import assert_same_rows, frame, observation, records
 from tests.traffic import traffic
 
 
@@ -171,3 +172,12 @@ def test_facts_are_staged_without_another_shuffle(spark, tmp_path, monkeypatch):
         monkeypatch.setattr(writer, "insertInto", lambda self, _: seen.run(self._df))
         warehouse.stage(load_id, "trends", facts)
     assert seen.shuffled() == 0
+
+
+def test_the_passes_over_region_profiles_shuffle_no_text(spark, no_broadcast):
+    facts = observations(spark).withColumn("region_name_norm", F.col("region_name"))
+    with traffic() as seen:
+        found = records(segments.region_segments(facts, segments=2, max_starts=1))
+    assert {row["segment"] for row in found} == {0, 1}
+    assert [row["fact_rows"] for row in found] == [600] * 5
+    assert sum("translate" in names for _, names in seen.shuffles) <= 3
