@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from termatlas.functions import names
 from termatlas.functions.dates import parse_date
-from termatlas.operators.joins import lookup_join, reference_join
+from termatlas.operators.joins import common_first_join, lookup_join, reference_join
 from termatlas.schemas import DATE_COLUMNS
 
 
@@ -116,14 +116,18 @@ def compare_alias_modes(observations: DataFrame, aliases: DataFrame) -> DataFram
     return both.select(*literal.drop("row_count").columns, changed.alias("changed"), "row_count")
 
 
-def attach_term_groups(df: DataFrame, groups: DataFrame) -> DataFrame:
+def attach_term_groups(df: DataFrame, groups: DataFrame, common_first: bool = False) -> DataFrame:
     """Add `normalized_term`, the label of the row's translation, and `final_term`.
 
     `final_term` falls back to the translation. A null translation matches a null one, and a
-    translation that `groups` lists several times gives its rows that many times.
+    translation that `groups` lists several times gives its rows that many times. `common_first`
+    shuffles less where the rows are cheap to read again and many share their translation.
     """
     labels = groups.select("translate", "normalized_term")
-    labelled = lookup_join(df, labels, ["translate"], null_safe=True)
+    if common_first:
+        labelled = common_first_join(df, labels, ["translate"])
+    else:
+        labelled = lookup_join(df, labels, ["translate"], null_safe=True)
     return labelled.withColumn("final_term", F.coalesce("normalized_term", "translate"))
 
 

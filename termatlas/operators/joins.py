@@ -6,18 +6,20 @@ They all keep the left side's columns in their order and add the right side's ot
 import math
 import re
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from termatlas.scratch import is_local
+from termatlas.scratch import is_local, materialize
 
 # What each row and each of its fields take up in a broadcast table, besides text and lists.
 _ROW_BYTES, _FIELD_BYTES = 16, 8
 # So many rows are sorted or grouped within a task's memory.
 ROWS_PER_TASK = 400_000
+# The size that a lookup row is taken to have, and the share of rows that shows the common keys.
+_LOOKUP_ROW_BYTES, _KEY_SAMPLE = 100, 0.05
 
 
 def join_on(
@@ -70,6 +72,25 @@ def reference_join(
     return join_on(rows, F.broadcast(reference), on, how, null_safe=False)
 
 
+def common_first_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> DataFrame:
+    """A null-safe left `lookup_join` in which the rows with the commonest keys are not shuffled.
+
+    Where the whole lookup is too large to broadcast, its part for those keys still is. The rows are
+    then read twice, and their keys a third time for a sample, which only decides each row's way.
+    """
+    if _fits_broadcast(lookup):
+        return join_on(rows, F.broadcast(lookup), on, "left")
+    look_up = partial(lookup_join, on=on, null_safe=True)
+    room = _broadcast_bytes(rows) // _LOOKUP_ROW_BYTES
+    if room <= 0:
+        return look_up(rows, lookup)
+    counts = rows.select(*on).sample(_KEY_SAMPLE, seed=0).groupBy(*on).count()
+    common = materialize(counts.orderBy(F.desc("count")).limit(room).select(*on))
+    its_part = materialize(look_up(lookup, common, how="left_semi"))
+    usual, rare = (look_up(rows, common, how=how) for how in ("left_semi", "left_anti"))
+    return look_up(usual, its_part).union(look_up(rare, lookup))
+
+
 def narrowed_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """Spare a later shuffle nearly all the rows that match none of `keys`.
 

@@ -50,7 +50,7 @@ def wide_rows(
     """The observations, cleaned and with their term groups. Any further columns come first."""
     further = [column for column in observations.columns if column not in WIDE.names]
     # Groups are attached first: theirs is the join that may shuffle, and raw rows are narrower.
-    grouped = cleaning.attach_term_groups(observations, groups)
+    grouped = cleaning.attach_term_groups(observations, groups, common_first=True)
     return cleaning.clean_trends(grouped, aliases, mode).select(*further, *WIDE.names)
 
 

@@ -21,10 +21,10 @@ _DIALECT = {
 _ROWS_PER_FILE = 2_000_000
 
 
-def write_csv(df: DataFrame, folder: str) -> None:
+def write_csv(df: DataFrame, folder: str, compression: str | None = None) -> None:
     """Replace the CSV table in `folder`. Every file has a header and there is no index column."""
     writer = replacing(df, folder).options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE)
-    writer.csv(folder, lineSep="\n")
+    writer.csv(folder, lineSep="\n", compression=compression)
 
 
 def read_written_csv(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:

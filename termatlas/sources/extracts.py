@@ -84,22 +84,25 @@ def folder_lines(spark: SparkSession, path: str | list[str], multi_line: bool =
             source_file_name(),
             F.struct(block, F.monotonically_increasing_id().alias("id")).alias("line_order"),
             F.col("value").alias("line"),
-        )
+        ),
+        "zstd",
     )
     if multi_line:
         lines = _join_quoted_lines(lines)
     lines = lines.withColumn("line", F.regexp_replace("line", r"\r\z", "")).where("line != ''")
+    lines = lines.withColumn("id", F.col("line_order.id"))
+    starts = lines.where(F.col("line_order.block") == 0).groupBy("file_path")
+    first_ids = materialize(starts.agg(F.min("id").alias("id")).select("id"))
     first_lines = materialize(
-        lines.where(F.col("line_order.block") == 0)
-        .groupBy("file_path")
-        .agg(
-            F.min("line_order").alias("header_order"),
-            _header_fields(F.min_by("line", "line_order")).alias("header"),
+        lookup_join(lines, first_ids, ["id"], "inner").select(
+            "file_path",
+            F.col("id").alias("header_id"),
+            _header_fields(F.col("line")).alias("header"),
         )
     )
     return (
         lookup_join(lines, first_lines, ["file_path"], "inner")
-        .where(F.col("line_order") != F.col("header_order"))
+        .where(F.col("id") != F.col("header_id"))
         .select("file_name", "header", "line_order", "line")
     )
 
@@ -155,7 +158,8 @@ def scan_csv(
     Rejected records are counted, and replace the table in the folder `quarantine`. Without such a
     folder, they are an error.
     """
-    parsed = materialize(parse_lines(folder_lines(spark, path, multi_line), schema, null_tokens))
+    lines = folder_lines(spark, path, multi_line)
+    parsed = materialize(parse_lines(lines, schema, null_tokens).drop("line_order"), "zstd")
     rejected = rejected_records(parsed)
     count = rejected.count()
     if quarantine:
@@ -181,31 +185,54 @@ def _join_quoted_lines(lines: DataFrame) -> DataFrame:
     """Join the lines from each one that leaves a quote open to the one that closes it.
 
     Such lines come in turns, so counting them, block by block, tells where each line belongs. A
-    quote that is never closed joins nothing.
+    quote that is never closed joins nothing. Only the lines to be joined are sorted: the ids of a
+    block are consecutive, which shows what lies between two of them.
     """
-    block = ["file_path", "block"]
-    marked = lines.withColumns(
-        {"block": F.col("line_order.block"), "odd": F.regexp_count("line", F.lit(_FIELD_QUOTE)) % 2}
+    block, line_id, so_far = ["file_path", "block"], F.col("id"), F.col("so_far")
+    quotes = F.regexp_count("line", F.lit(_FIELD_QUOTE))
+    odd = F.col("line").contains('"') & (quotes % 2 == 1)
+    marked = lines.select("*", "line_order.*", odd.alias("odd"))
+    blocks = materialize(
+        marked.groupBy(*block).agg(
+            F.count_if("odd").alias("odd"),
+            F.min("id").alias("start"),
+            F.min(F.when(F.col("odd"), line_id)).alias("first_odd"),
+            (F.max("id") + 1).alias("end"),
+        )
     )
-    blocks = materialize(marked.groupBy(*block).agg(F.sum("odd").alias("odd")))
     if blocks.where("odd > 0").isEmpty():
         return lines
 
-    in_file = Window.partitionBy("file_path")
+    in_file, in_block = Window.partitionBy("file_path"), Window.partitionBy(*block).orderBy("id")
     before = F.sum("odd").over(in_file.orderBy("block")) - F.col("odd")
-    counts = blocks.select(*block, before.alias("before"), F.sum("odd").over(in_file).alias("all"))
-    so_far = F.col("before") + F.sum("odd").over(Window.partitionBy(*block).orderBy("line_order"))
-    placed = lookup_join(marked, counts, block, "inner").withColumn("so_far", so_far)
-    closed_by = F.col("so_far") + F.col("so_far") % 2
-    is_part = ((F.col("odd") == 1) | (F.col("so_far") % 2 == 1)) & (closed_by <= F.col("all"))
+    counts = blocks.withColumns({"before": before, "all": F.sum("odd").over(in_file)})
+    turns = materialize(
+        lookup_join(marked.where("odd"), counts.select(*block, "before", "all", "end"), block)
+        .withColumn("so_far", F.col("before") + F.row_number().over(in_block))
+        .withColumn("end", F.coalesce(F.lead("id").over(in_block), "end")),
+        "zstd",
+    )
+    closed_by = so_far + so_far % 2
+    is_closed = closed_by <= F.col("all")
+    stretches = turns.select("so_far", "all", (line_id + 1).alias("start"), "end").union(
+        counts.select("before", "all", "start", F.coalesce("first_odd", "end"))
+    )
+    quoted = stretches.where((so_far % 2 == 1) & is_closed & (F.col("start") < F.col("end")))
+    ids = F.explode(F.sequence("start", F.col("end") - 1))
+    inner = materialize(quoted.select(ids.alias("id"), "so_far"))
+
+    even, carried = marked.where("NOT odd"), [*lines.columns, "so_far"]
+    between = lookup_join(even, inner, ["id"], "inner").select(*carried)
     in_order = F.sort_array(F.collect_list(F.struct("line_order", "line")))["line"]
     joined = (
-        placed.where(is_part)
+        between.union(turns.where(is_closed).select(*carried))
         .groupBy("file_path", "file_name", closed_by)
         .agg(F.min("line_order").alias("line_order"), F.array_join(in_order, "\n").alias("line"))
+        .select(*lines.columns)
+        .union(turns.where(~is_closed).select(*lines.columns))
     )
-    whole = placed.where(~is_part).select(*lines.columns)
-    return materialize(whole.union(joined.select(*lines.columns)))
+    whole = lookup_join(even, inner, ["id"], "left_anti").select(*lines.columns)
+    return whole.union(materialize(joined, "zstd"))
 
 
 def _fields(line: Column) -> Column:

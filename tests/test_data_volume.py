@@ -13,6 +13,7 @@ from termatlas.operators.directions import link_directions
 from termatlas.operators.term_groups import SpellingGraph
 from termatlas.operators.word_clouds import phrase_frequencies
 from termatlas.schemas import LONG, REGION_ALIASES, STOP_WORDS, TERM_GROUPS, TEXT, columns
+from termatlas.sources import extracts
 from termatlas.sources.warehouse import Warehouse
 from tests import brute_force
 from tests.support import assert_same_rows, frame, observation, records
@@ -181,3 +182,15 @@ def test_the_passes_over_region_profiles_shuffle_no_text(spark, no_broadcast):
     assert {row["segment"] for row in found} == {0, 1}
     assert [row["fact_rows"] for row in found] == [600] * 5
     assert sum("translate" in names for _, names in seen.shuffles) <= 3
+
+
+def test_only_lines_within_quotes_are_shuffled(spark, tmp_path, settings):
+    settings({"spark.sql.files.maxPartitionBytes": "2k"})
+    long_term = "\n".join(f"line {n}" for n in range(500))
+    plain = "".join(f"term {n},1\n" for n in range(3000))
+    (tmp_path / "a.csv").write_text(f'term,rank\n"a,\n\nb",2\n{plain}"{long_term}",3\nlast,1\n')
+    with traffic() as seen:
+        read = extracts.scan_trends_csv(spark, str(tmp_path), multi_line=True)
+    assert read.count() == 3003
+    assert_same_rows(read.where("rank > 1").select("term"), [("a,\n\nb",), (long_term,)])
+    assert seen.shuffled() < 1000
