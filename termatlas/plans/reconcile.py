@@ -7,7 +7,7 @@ per country how the one number turns into the other.
 import logging
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termatlas.functions.ranks import TOP_RANKS
@@ -15,6 +15,7 @@ from termatlas.operators.cleaning import coerce_dates
 from termatlas.operators.filters import present
 from termatlas.operators.joins import lookup_join
 from termatlas.operators.keys import stack
+from termatlas.operators.ordering import in_ranges
 from termatlas.operators.star import star_join
 from termatlas.schemas import FACTS
 from termatlas.scratch import materialize
@@ -45,15 +46,12 @@ def reconcile(observations: DataFrame, wide: DataFrame, star: Mapping[str, DataF
     keyed = present("country_code", "region_name", "term")
     kept_terms = star["terms"].selectExpr("term", "translate AS kept")
     shown_names = star["countries"].selectExpr("country_code", "country_name AS shown")
-    retranslated = ~F.col("translate").eqNullSafe(F.col("kept"))
-    facts = materialize(
-        lookup_join(coerce_dates(observations.where(in_band & keyed)), kept_terms, ["term"])
-        .groupBy("country_name", *FACTS.names)
-        .agg(F.count("*").alias("rows"), F.count_if(retranslated).alias("retranslated"))
-        .transform(lookup_join, shown_names, ["country_code"])
-    )
-    stays = F.col("country_name").eqNullSafe(F.col("shown")).cast("int")
-    arrivals = facts.select(F.col("shown").alias("country_name"), *FACTS.names).distinct()
+    eligible = coerce_dates(observations.where(in_band & keyed))
+    wordings = eligible.groupBy("country_name", "term", "translate").count()
+    retranslated = lookup_join(wordings, kept_terms, ["term"]).where("NOT translate <=> kept")
+    facts = lookup_join(materialize(_fact_counts(eligible)), shown_names, ["country_code"])
+    staying = F.when(F.col("country_name").eqNullSafe(F.col("shown")), F.col("own")).otherwise(0)
+    arrivals = facts.withColumn("country_name", F.col("shown"))
 
     def entries(df: DataFrame, **counts: Column | int) -> DataFrame:
         named = (F.lit(count).cast("long").alias(name) for name, count in counts.items())
@@ -66,14 +64,14 @@ def reconcile(observations: DataFrame, wide: DataFrame, star: Mapping[str, DataF
         "wide": entries(wide, wide_rows=1),
         "joined": entries(star_join(star), joined_rows=1),
         # What moves in is all that is shown under a name, less what was its own to begin with.
-        "shown": entries(arrivals, moved_in=1),
+        "shown": entries(arrivals, moved_in=F.col("firsts")),
         "own": entries(
             facts,
-            merged_rows=F.col("rows") - 1,
-            moved_out=1 - stays,
-            moved_in=-stays,
-            retranslated_rows=F.col("retranslated"),
+            merged_rows=F.col("rows") - F.col("own"),
+            moved_out=F.col("own") - staying,
+            moved_in=-staying,
         ),
+        "retranslated": entries(retranslated, retranslated_rows=F.col("count")),
     }
     totals = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in _COUNTS)
     accounts = materialize(stack("part", parts).groupBy("country_name").agg(*totals))
@@ -87,3 +85,24 @@ def reconcile(observations: DataFrame, wide: DataFrame, star: Mapping[str, DataF
 def unbalanced(accounts: DataFrame) -> DataFrame:
     """The countries whose joined rows the other counts do not explain."""
     return accounts.where(f"joined_rows != {_EXPECTED}")
+
+
+def _fact_counts(eligible: DataFrame) -> DataFrame:
+    """The `rows` and `own` facts of each country name and code, from one shuffle of the rows.
+
+    A fact that comes under several names counts among the `firsts` of only one of them.
+    """
+    nth_name = F.row_number().over(Window.partitionBy(*FACTS.names).orderBy("country_name"))
+    return (
+        eligible.select("country_name", *FACTS.names)
+        .transform(in_ranges, "country_code", "region_name", "week", "term")
+        .groupBy("country_name", *FACTS.names)
+        .count()
+        .withColumn("is_first", nth_name == 1)
+        .groupBy("country_name", "country_code")
+        .agg(
+            F.sum("count").alias("rows"),
+            F.count("*").alias("own"),
+            F.count_if("is_first").alias("firsts"),
+        )
+    )

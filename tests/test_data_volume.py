@@ -12,6 +12,7 @@ from termatlas.operators import joins, overlap, selections, slices, spelling, st
 from termatlas.operators.directions import link_directions
 from termatlas.operators.term_groups import SpellingGraph
 from termatlas.operators.word_clouds import phrase_frequencies
+from termatlas.plans import load, reconcile
 from termatlas.schemas import LONG, REGION_ALIASES, STOP_WORDS, TERM_GROUPS, TEXT, columns
 from termatlas.sources import extracts
 from termatlas.sources.warehouse import Warehouse
@@ -194,3 +195,12 @@ def test_only_lines_within_quotes_are_shuffled(spark, tmp_path, settings):
     assert read.count() == 3003
     assert_same_rows(read.where("rank > 1").select("term"), [("a,\n\nb",), (long_term,)])
     assert seen.shuffled() < 1000
+
+
+def test_reconciling_shuffles_the_facts_once(spark):
+    rows = observations(spark)
+    tables = load.build_star(rows, *lookups(spark)).tables
+    with traffic() as seen:
+        accounts = reconcile.reconcile(rows, rows, tables)
+    assert_same_rows(accounts, [("Arland", 3000, 3000, 0, 0, 0, 0, 0, 3000, 0)])
+    assert seen.shuffled() + seen.stored < 1.2 * 3000
