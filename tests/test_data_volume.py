@@ -10,7 +10,7 @@ from termatlas import scratch
 from termatlas.models import segments
 from termatlas.operators import joins, overlap, selections, slices, spelling, star, task_buckets
 from termatlas.operators.directions import link_directions
-from termatlas.operators.term_groups import SpellingGraph
+from termatlas.operators.term_groups import SpellingGraph, cluster_terms, reach_of_groups
 from termatlas.operators.word_clouds import phrase_frequencies
 from termatlas.plans import load, reconcile
 from termatlas.schemas import LONG, REGION_ALIASES, STOP_WORDS, TERM_GROUPS, TEXT, columns
@@ -204,3 +204,18 @@ def test_reconciling_shuffles_the_facts_once(spark):
         accounts = reconcile.reconcile(rows, rows, tables)
     assert_same_rows(accounts, [("Arland", 3000, 3000, 0, 0, 0, 0, 0, 3000, 0)])
     assert seen.shuffled() + seen.stored < 1.2 * 3000
+
+
+def one_template(spark):
+    """Made-up texts that share their start and end, in groups of three spellings."""
+    name = "concat(left(md5(string(id div 3)), 12), id % 3)"
+    text = f"concat('when is the big ', {name}, ' forecast today') AS translate"
+    return spark.range(900).selectExpr(text, "'Arland' AS country_name")
+
+
+def test_reclustering_stores_no_bucket_entries(spark):
+    rows = one_template(spark)
+    with traffic() as seen:
+        reach = seen.run(reach_of_groups(rows, cluster_terms(rows)))
+    assert [row["spellings"] for row in reach] == [3] * 300
+    assert seen.stored < 20 * 900
