@@ -219,3 +219,9 @@ def test_reclustering_stores_no_bucket_entries(spark):
         reach = seen.run(reach_of_groups(rows, cluster_terms(rows)))
     assert [row["spellings"] for row in reach] == [3] * 300
     assert seen.stored < 20 * 900
+
+
+def test_clusters_are_exact_where_buckets_are_too_large_for_a_task(spark, monkeypatch):
+    monkeypatch.setattr(task_buckets, "TASK_ENTRIES", 40)
+    texts = [f"room {n}" for n in range(130)] + [chr(0x4E00 + n) for n in range(60)]
+    assert_same_rows(cluster_terms(as_translations(spark, texts)), brute_force.dbscan(texts))
