@@ -225,3 +225,9 @@ def test_clusters_are_exact_where_buckets_are_too_large_for_a_task(spark, monkey
     monkeypatch.setattr(task_buckets, "TASK_ENTRIES", 40)
     texts = [f"room {n}" for n in range(130)] + [chr(0x4E00 + n) for n in range(60)]
     assert_same_rows(cluster_terms(as_translations(spark, texts)), brute_force.dbscan(texts))
+
+
+def test_crowded_segment_buckets_are_split_without_a_shuffle(spark):
+    with traffic() as seen:
+        assert len(seen.run(spelling.similar_term_pairs(one_template(spark)))) == 900
+    assert seen.shuffled("bucket") < 16 * 900
