@@ -231,3 +231,15 @@ def test_crowded_segment_buckets_are_split_without_a_shuffle(spark):
     with traffic() as seen:
         assert len(seen.run(spelling.similar_term_pairs(one_template(spark)))) == 900
     assert seen.shuffled("bucket") < 16 * 900
+
+
+def test_rows_with_common_translations_get_their_group_without_a_shuffle(spark, settings):
+    listed = [(f"wording {n}", f"group {n}") for n in range(1, 2000)]
+    groups = frame(spark, [*listed, ("wording 1", "other"), (None, "blank")], TERM_GROUPS)
+    rare = [observation(translate=text) for text in (None, "wording 900", "unlisted")]
+    rows, aliases = observations(spark).union(frame(spark, rare)), lookups(spark)[0]
+    expected = load.wide_rows(rows, aliases, groups).collect()
+    settings({"spark.sql.autoBroadcastJoinThreshold": "2k"})
+    with traffic() as seen:
+        assert_same_rows(seen.run(load.wide_rows(rows, aliases, groups)), expected)
+    assert seen.shuffled("score") < 300
