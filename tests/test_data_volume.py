@@ -243,3 +243,10 @@ def test_rows_with_common_translations_get_their_group_without_a_shuffle(spark,
     with traffic() as seen:
         assert_same_rows(seen.run(load.wide_rows(rows, aliases, groups)), expected)
     assert seen.shuffled("score") < 300
+
+
+def test_stored_facts_keep_each_week_in_few_files(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path), "few_files")
+    stored = load.load_star(observations(spark), *lookups(spark), warehouse)
+    assert star.star_join(stored).count() == 3000
+    assert 10 <= len(list(tmp_path.glob("trends_loads/*/*/*.zstd.parquet"))) < 10 + 8
