@@ -41,8 +41,8 @@ def unseen_facts(table: AppendTable, rows: DataFrame) -> DataFrame:
     facts = star.distinct_facts(rows)
     if not table.batches():
         return facts
-    listings = coerce_dates(rows).select(*charts.LISTING).distinct()
-    stored = narrowed_to(table.read(table.partitions_of(listings)), listings)
+    offered = coerce_dates(rows).select(*FACTS.names).drop("score")
+    stored = narrowed_to(table.read(table.partitions_of(offered)), offered)
     return join_on(facts, stored.select(*FACTS.names), FACTS.names, "left_anti")
 
 

@@ -12,7 +12,7 @@ from termatlas.operators import joins, overlap, selections, slices, spelling, st
 from termatlas.operators.directions import link_directions
 from termatlas.operators.term_groups import SpellingGraph, cluster_terms, reach_of_groups
 from termatlas.operators.word_clouds import phrase_frequencies
-from termatlas.plans import load, reconcile
+from termatlas.plans import incremental, load, reconcile
 from termatlas.schemas import LONG, REGION_ALIASES, STOP_WORDS, TERM_GROUPS, TEXT, columns
 from termatlas.sources import extracts
 from termatlas.sources.warehouse import Warehouse
@@ -250,3 +250,14 @@ def test_stored_facts_keep_each_week_in_few_files(spark, tmp_path):
     stored = load.load_star(observations(spark), *lookups(spark), warehouse)
     assert star.star_join(stored).count() == 3000
     assert 10 <= len(list(tmp_path.glob("trends_loads/*/*/*.zstd.parquet"))) < 10 + 8
+
+
+def test_a_delivery_too_large_to_broadcast_shuffles_few_stored_facts(spark, tmp_path, settings):
+    rows = [observation(region_name=f"place {n}") for n in range(3100)]
+    table = incremental.fact_table(spark, str(tmp_path / "facts"))
+    incremental.append_new_facts(table, 1, frame(spark, rows[:3000]))
+    settings({"spark.sql.autoBroadcastJoinThreshold": "2k"})
+    with traffic() as seen:
+        unseen = seen.run(incremental.unseen_facts(table, frame(spark, rows[2900:])))
+    assert sorted(row.region_name for row in unseen) == [f"place {n}" for n in range(3000, 3100)]
+    assert seen.shuffled() < 1500
