@@ -261,3 +261,9 @@ def test_a_delivery_too_large_to_broadcast_shuffles_few_stored_facts(spark, tmp_
         unseen = seen.run(incremental.unseen_facts(table, frame(spark, rows[2900:])))
     assert sorted(row.region_name for row in unseen) == [f"place {n}" for n in range(3000, 3100)]
     assert seen.shuffled() < 1500
+
+
+def test_no_task_holds_more_than_its_share_of_the_facts(spark, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 100, raising=False)
+    sizes = rows_by_task(star.distinct_facts(observations(spark)))
+    assert sum(sizes) == 3000 and max(sizes) < 200
