@@ -267,3 +267,10 @@ def test_no_task_holds_more_than_its_share_of_the_facts(spark, monkeypatch):
     monkeypatch.setattr(joins, "ROWS_PER_TASK", 100, raising=False)
     sizes = rows_by_task(star.distinct_facts(observations(spark)))
     assert sum(sizes) == 3000 and max(sizes) < 200
+
+
+def test_a_large_first_batch_is_shared_out_before_repeats_are_dropped(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 200, raising=False)
+    rows, table = observations(spark), incremental.fact_table(spark, str(tmp_path / "facts"))
+    sizes = rows_by_task(incremental.unseen_facts(table, rows.union(rows)))
+    assert sum(sizes) == 3000 and max(sizes) < 200
