@@ -98,17 +98,13 @@ def merge_term_stats(stats: DataFrame, by: Sequence[str]) -> DataFrame:
 def slice_term_stats(facts: DataFrame, countries: DataFrame | None = None) -> DataFrame:
     """The term stats of every country and region over all weeks, translated and not.
 
-    Given `countries`, the terms are those that a word cloud can draw. Facts are summed up per
-    region before they are shared out to their four slices.
+    Given `countries`, the terms are those that a word cloud can draw. Ranked facts come in runs of
+    one country and region, so each task sums up its part of all four slices ahead of one shuffle.
     """
-    summed = facts.groupBy(*REGION, "term", "translate").agg(
-        F.count("*").alias("count"),
-        F.max(ranks.standing(F.col("rank"), F.col("week"))).alias("standing"),
-    )
-    sliced, translated = every_slice(summed), F.col("translated")
+    sliced, translated = every_slice(facts), F.col("translated")
     if countries is None:
-        return merge_term_stats(display_term(sliced, translated), SLICE)
-    return merge_term_stats(script_aware_term(sliced, countries, translated), SLICE)
+        return term_stats(display_term(sliced, translated), SLICE)
+    return term_stats(script_aware_term(sliced, countries, translated), SLICE)
 
 
 def term_counts(stats: DataFrame, by: Sequence[str]) -> DataFrame:

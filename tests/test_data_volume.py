@@ -274,3 +274,11 @@ def test_a_large_first_batch_is_shared_out_before_repeats_are_dropped(spark, tmp
     rows, table = observations(spark), incremental.fact_table(spark, str(tmp_path / "facts"))
     sizes = rows_by_task(incremental.unseen_facts(table, rows.union(rows)))
     assert sum(sizes) == 3000 and max(sizes) < 200
+
+
+def test_the_terms_of_all_slices_are_summed_up_with_one_shuffle(spark):
+    facts = scratch.materialize(slices.ranked_facts(observations(spark), lookups(spark)[0]))
+    with traffic() as seen:
+        stats = seen.run(slices.slice_term_stats(facts))
+    assert [row["count"] for row in stats] == [150] * 4 * 20
+    assert len(seen.shuffles) == 1
