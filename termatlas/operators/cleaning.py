@@ -116,14 +116,17 @@ def compare_alias_modes(observations: DataFrame, aliases: DataFrame) -> DataFram
     return both.select(*literal.drop("row_count").columns, changed.alias("changed"), "row_count")
 
 
-def attach_term_groups(df: DataFrame, groups: DataFrame, common_first: bool = False) -> DataFrame:
+def attach_term_groups(
+    df: DataFrame, groups: DataFrame, common_first: bool = False, further: Sequence[str] = ()
+) -> DataFrame:
     """Add `normalized_term`, the label of the row's translation, and `final_term`.
 
     `final_term` falls back to the translation. A null translation matches a null one, and a
     translation that `groups` lists several times gives its rows that many times. `common_first`
     shuffles less where the rows are cheap to read again and many share their translation.
+    The `further` columns of `groups` are added too.
     """
-    labels = groups.select("translate", "normalized_term")
+    labels = groups.select("translate", "normalized_term", *further)
     if common_first:
         labelled = common_first_join(df, labels, ["translate"])
     else:

@@ -131,10 +131,14 @@ def reach_of_groups(observations: DataFrame, groups: DataFrame) -> DataFrame:
     """Each term group's row `count` and number of `spellings` per country."""
     key = ["translate", "country_name"]
     counted = observations.where(present(*key)).groupBy(*key).count()
+    # A spelling meets each of its labels once, so counting spellings takes no shuffle of its own.
+    label = F.coalesce("normalized_term", "translate").alias("normalized_term")
+    labels = materialize(groups.groupBy("translate", label).agg(F.count("*").alias("listings")))
+    rows = F.col("count") * F.coalesce("listings", F.lit(1))
     return (
-        attach_term_groups(counted, groups)
+        attach_term_groups(counted, labels, further=["listings"])
         .groupBy("final_term", "country_name")
-        .agg(F.sum("count").alias("count"), F.count_distinct("translate").alias("spellings"))
+        .agg(F.sum(rows).alias("count"), F.count("*").alias("spellings"))
     )
 
 

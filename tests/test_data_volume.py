@@ -282,3 +282,14 @@ def test_the_terms_of_all_slices_are_summed_up_with_one_shuffle(spark):
         stats = seen.run(slices.slice_term_stats(facts))
     assert [row["count"] for row in stats] == [150] * 4 * 20
     assert len(seen.shuffles) == 1
+
+
+def test_spellings_are_counted_without_a_shuffle_of_their_own(spark, no_broadcast):
+    listed = [("wording 1", "a"), ("wording 1", "a"), ("wording 2", "a"), ("wording 2", "b")]
+    groups = frame(spark, [*listed, ("wording 3", None), ("wording 3", "wording 3")], TERM_GROUPS)
+    rows = observations(spark).where("translate RLIKE ' [1-4]$'")
+    with traffic() as seen:
+        reach = seen.run(reach_of_groups(rows, groups).drop("country_name"))
+    expected = [("a", 450, 2), ("b", 150, 1), ("wording 3", 300, 1), ("wording 4", 150, 1)]
+    assert_same_rows(reach, expected)
+    assert seen.shuffled("final_term", "country_name", "translate") == 0
