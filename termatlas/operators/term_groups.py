@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termatlas.operators.blocking import CROWD
@@ -33,18 +33,30 @@ class SpellingGraph:
 
     @classmethod
     def of(
-        cls, observations: DataFrame, max_distance: int, min_points: int, crowd: int = CROWD
+        cls,
+        observations: DataFrame,
+        max_distance: int,
+        min_points: int,
+        crowd: int = CROWD,
+        with_loners: bool = True,
     ) -> "SpellingGraph":
-        """A graph that serves these settings, and any that are smaller."""
+        """A graph that serves these settings, and any that are smaller.
+
+        Spellings without a neighbour are noise unless `min_points` is 1. They are mostly the
+        larger part, and become points only `with_loners`.
+        """
         spellings = spellings_of(observations)
+        near = near_texts(spellings, max_distance, crowd, witnesses=max(min_points, 1))
+        if not with_loners:
+            near = materialize(near, "zstd")
+            spellings = materialize(_with_neighbours(spellings, near), "zstd")
         texts = spellings.groupBy("text").agg(
             F.min("translate").alias("name"), F.count("*").alias("weight")
         )
         points = number_rows(texts, "node", order=["name"])
         ends = points.select("text", "node", "weight")
         pairs = materialize(
-            near_texts(spellings, max_distance, crowd, witnesses=max(min_points, 1))
-            .transform(join_on, ends.toDF("text_a", "node", "weight"), ["text_a"])
+            join_on(near, ends.toDF("text_a", "node", "weight"), ["text_a"])
             .transform(join_on, ends.toDF("text_b", "other", "other_weight"), ["text_b"])
             .drop("text_a", "text_b")
         )
@@ -123,7 +135,8 @@ def cluster_terms(
     Spellings that differ only in case have the same neighbours, so they are one weighted node.
     """
     with temporary_steps() as keep:
-        graph = SpellingGraph.of(observations, max_distance, min_points)
+        loners_count = min_points <= 1
+        graph = SpellingGraph.of(observations, max_distance, min_points, with_loners=loners_count)
         return keep(graph.clusters(max_distance, min_points, max_passes))
 
 
@@ -155,3 +168,14 @@ def flatten_term_groups(groups: DataFrame, max_passes: int = MAX_PASSES) -> Data
     )
     ends = follow_pointers(pointers, max_passes)
     return ends.withColumnsRenamed({"node": "translate", "root": "normalized_term"})
+
+
+def _with_neighbours(spellings: DataFrame, near: DataFrame) -> DataFrame:
+    """The spellings whose text is `near` another, or is also that of another spelling."""
+    linked = near.select(F.explode(F.array("text_a", "text_b")).alias("text")).distinct()
+    return (
+        spellings.join(linked.withColumn("linked", F.lit(True)).hint("merge"), "text", "left")
+        .withColumn("variants", F.count("*").over(Window.partitionBy("text")))
+        .where("linked OR variants > 1")
+        .select(*spellings.columns)
+    )

@@ -293,3 +293,13 @@ def test_spellings_are_counted_without_a_shuffle_of_their_own(spark, no_broadcas
     expected = [("a", 450, 2), ("b", 150, 1), ("wording 3", 300, 1), ("wording 4", 150, 1)]
     assert_same_rows(reach, expected)
     assert seen.shuffled("final_term", "country_name", "translate") == 0
+
+
+def test_spellings_without_a_neighbour_are_stored_only_once(spark):
+    close = ["harbour", "harbours", "harbor", "Ferry", "ferry", "FERRY", "Tram", "tram"]
+    rows = spark.range(1000).selectExpr("md5(string(id)) AS translate")
+    rows = rows.union(as_translations(spark, close))
+    with traffic() as seen:
+        assert_same_rows(seen.run(cluster_terms(rows)), brute_force.dbscan(close))
+    assert seen.stored < 1.2 * 1000
+    assert cluster_terms(rows, min_points=1).where("is_core").count() == 1008
