@@ -51,6 +51,9 @@ def search(batch: pa.RecordBatch, k: int, crowd: int, few: int) -> Iterator[pa.R
     rank = pc.rank(texts, tiebreaker="dense").to_numpy().astype(np.int64)
     entries["order"] = rank - length * len(batch)
     singles, doubles = _outlines(letters, length)
+    # A row with both roles gives an entry for each.
+    role, rows = np.nonzero([entries["anchor"], entries["probe"]])
+    entries = chosen(entries, rows) | {"anchor": role == 0, "probe": role == 1}
 
     def found(a: np.ndarray, **given: np.ndarray | pa.Array) -> pa.RecordBatch:
         kinds = {"text_b": texts.type, "bucket": pa.int64(), "anchor": pa.bool_()}

@@ -303,3 +303,19 @@ def test_spellings_without_a_neighbour_are_stored_only_once(spark):
         assert_same_rows(seen.run(cluster_terms(rows)), brute_force.dbscan(close))
     assert seen.stored < 1.2 * 1000
     assert cluster_terms(rows, min_points=1).where("is_core").count() == 1008
+
+
+def test_a_text_goes_to_each_of_its_buckets_once_and_without_its_rest(spark):
+    with traffic() as seen:
+        assert len(seen.run(spelling.similar_term_pairs(one_template(spark)))) == 900
+    assert 0 < seen.shuffled("bucket") <= 12 * 900
+    assert seen.shuffled("rest") == 0
+
+
+def test_segment_buckets_too_large_for_a_task_lose_no_pair(spark, monkeypatch):
+    texts = [f"room {n}" for n in range(60)] + [chr(0x4E00 + n) for n in range(60)] + ["", "ab"]
+    rows = as_translations(spark, texts)
+    every = rows.toDF("a").crossJoin(rows.toDF("b")).selectExpr("*", "levenshtein(a, b) AS edits")
+    monkeypatch.setattr(task_buckets, "TASK_ENTRIES", 40)
+    expected = every.where("a < b AND edits <= 2").collect()
+    assert_same_rows(spelling.similar_term_pairs(rows), expected)
