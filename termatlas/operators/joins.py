@@ -5,13 +5,16 @@ They all keep the left side's columns in their order and add the right side's ot
 
 import math
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial, reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from termatlas.functions.arrays import group_numbers
 from termatlas.scratch import is_local, materialize
 
 # What each row and each of its fields take up in a broadcast table, besides text and lists.
@@ -20,6 +23,8 @@ _ROW_BYTES, _FIELD_BYTES = 16, 8
 ROWS_PER_TASK = 400_000
 # The size that a lookup row is taken to have, and the share of rows that shows the common keys.
 _LOOKUP_ROW_BYTES, _KEY_SAMPLE = 100, 0.05
+# So much of a task's rows is put in order at a time.
+_BUNCH_BYTES = 32 * 2**20
 
 
 def join_on(
@@ -77,18 +82,44 @@ def common_first_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) ->
 
     Where the whole lookup is too large to broadcast, its part for those keys still is. The rows are
     then read twice, and their keys a third time for a sample, which only decides each row's way.
+    The other rows are `bunched`, since their share grows with the number of keys.
     """
     if _fits_broadcast(lookup):
         return join_on(rows, F.broadcast(lookup), on, "left")
     look_up = partial(lookup_join, on=on, null_safe=True)
     room = _broadcast_bytes(rows) // _LOOKUP_ROW_BYTES
     if room <= 0:
-        return look_up(rows, lookup)
+        return look_up(bunched(rows, *on), lookup)
     counts = rows.select(*on).sample(_KEY_SAMPLE, seed=0).groupBy(*on).count()
     common = materialize(counts.orderBy(F.desc("count")).limit(room).select(*on))
     its_part = materialize(look_up(lookup, common, how="left_semi"))
     usual, rare = (look_up(rows, common, how=how) for how in ("left_semi", "left_anti"))
-    return look_up(usual, its_part).union(look_up(rare, lookup))
+    return look_up(usual, its_part).union(look_up(bunched(rare, *on), lookup))
+
+
+def bunched(df: DataFrame, *by: str) -> DataFrame:
+    """Put rows that are equal in `by` next to each other within their task, ahead of a shuffle.
+
+    A shuffle is compressed in small blocks, so repeated text costs little only if it comes close
+    together. Unlike a sort of the whole partition, this holds a bounded run and never spills.
+    """
+
+    def arranged(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+        run = pa.concat_batches(held)
+        return run.take(np.argsort(group_numbers(*(run[key] for key in by)), kind="stable"))
+
+    def in_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in batches:
+            held.append(batch)
+            size += batch.nbytes
+            if size >= _BUNCH_BYTES:
+                yield arranged(held)
+                held, size = [], 0
+        if held:
+            yield arranged(held)
+
+    return df.mapInArrow(in_runs, df.schema)
 
 
 def narrowed_to(rows: DataFrame, keys: DataFrame) -> DataFrame:

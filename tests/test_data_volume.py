@@ -319,3 +319,31 @@ def test_segment_buckets_too_large_for_a_task_lose_no_pair(spark, monkeypatch):
     monkeypatch.setattr(task_buckets, "TASK_ENTRIES", 40)
     expected = every.where("a < b AND edits <= 2").collect()
     assert_same_rows(spelling.similar_term_pairs(rows), expected)
+
+
+def recurring_terms(spark):
+    """60,000 made-up facts in one task. Each has a text of 128 bytes that recurs far apart."""
+    text = F.sha2((F.col("id") % 6000).cast("string"), 512)
+    usual = frame(spark, [observation()])
+    rows = spark.range(60_000, numPartitions=1).crossJoin(F.broadcast(usual))
+    varied = {"term": text, "translate": text, "score": F.col("id").cast("double")}
+    return rows.withColumns(varied).select(*usual.columns)
+
+
+def test_rows_with_rare_translations_shuffle_less_than_their_text(spark, settings):
+    rows = recurring_terms(spark)
+    groups = rows.where("score < 100").selectExpr("translate", "'listed' AS normalized_term")
+    settings({"spark.sql.autoBroadcastJoinThreshold": "2k"})
+    wide = load.wide_rows(rows, lookups(spark)[0], groups)
+    with traffic() as seen:
+        labels = [row.final_term for row in seen.run(wide)]
+    assert (labels.count("listed"), len(labels)) == (1000, 60_000)
+    assert seen.shuffled_bytes < 64 * 60_000
+
+
+def test_bunching_in_many_runs_keeps_every_row(spark, settings, monkeypatch):
+    monkeypatch.setattr(joins, "_BUNCH_BYTES", 2000)
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    odd = [observation(translate=text, score=None) for text in (None, "", "Été", None)]
+    rows = observations(spark, 500).union(frame(spark, odd))
+    assert_same_rows(joins.bunched(rows, "translate"), rows)

@@ -13,6 +13,7 @@ class Traffic:
 
     shuffles: list[tuple[int, set[str]]] = field(default_factory=list)
     stored: int = 0
+    shuffled_bytes: int = 0
 
     def run(self, df):
         """Collect `df`, and add its shuffles."""
@@ -33,6 +34,7 @@ class Traffic:
         elif kind == "ShuffleExchangeExec":
             rows = node.metrics().apply("shuffleRecordsWritten").value()
             self.shuffles.append((rows, set(node.schema().fieldNames())))
+            self.shuffled_bytes += node.metrics().apply("shuffleBytesWritten").value()
         for nth in range(node.children().size()):
             self._add(node.children().apply(nth))
 
