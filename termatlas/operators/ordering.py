@@ -6,11 +6,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from termatlas.operators.joins import join_on, tasks_for
+from termatlas.operators.joins import bunched, join_on, tasks_for
 from termatlas.scratch import materialize
 
 Order = Sequence[Column | str]
 
+# Fewer rows than these are shuffled sooner than they are bunched.
+_BUNCH_FROM_ROWS = 1_000_000
+
 
 def top_per_group(df: DataFrame, by: Sequence[str], order: Order, limit: int) -> DataFrame:
     """The first `limit` rows of each group, with their `position` from 1.
@@ -42,13 +45,17 @@ def group_leaders(df: DataFrame, by: Sequence[str], measure: Column) -> DataFram
     return join_on(measured, highest, [*by, "_measure"], "left_semi").drop("_measure")
 
 
-def in_ranges(df: DataFrame, *by: str) -> DataFrame:
+def in_ranges(df: DataFrame, *by: Column | str, recurring: Sequence[str] = ()) -> DataFrame:
     """Deal the rows out in ranges of `by`, a bounded number to each task.
 
     Grouping by these and more columns then takes no other shuffle. For rows that mostly differ,
     that replaces the hash table of a whole input split, which Spark would build and gain little by.
+    A large table is first `bunched` by the text columns named as `recurring`.
     """
-    return df.repartitionByRange(tasks_for(df, df.count()), *by)
+    rows = df.count()
+    if recurring and rows >= _BUNCH_FROM_ROWS:
+        df = bunched(df, *recurring)
+    return df.repartitionByRange(tasks_for(df, rows), *by)
 
 
 def number_rows(

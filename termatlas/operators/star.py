@@ -98,7 +98,8 @@ def rejected_rows(versions: Mapping[str, DataFrame]) -> DataFrame:
 def distinct_facts(observations: DataFrame) -> DataFrame:
     """Each fact once, ordered by week. Rows that differ only in a date's spelling are one fact."""
     facts = cleaning.coerce_dates(observations).select(*FACTS.names)
-    return in_ranges(facts, *_FACT_ORDER).distinct().sortWithinPartitions(*_FACT_ORDER)
+    dealt = in_ranges(facts, *_FACT_ORDER, recurring=["term"])
+    return dealt.distinct().sortWithinPartitions(*_FACT_ORDER)
 
 
 def assign_trend_ids(facts: DataFrame, start: int = 1) -> DataFrame:

@@ -347,3 +347,11 @@ def test_bunching_in_many_runs_keeps_every_row(spark, settings, monkeypatch):
     odd = [observation(translate=text, score=None) for text in (None, "", "Été", None)]
     rows = observations(spark, 500).union(frame(spark, odd))
     assert_same_rows(joins.bunched(rows, "translate"), rows)
+
+
+def test_many_facts_shuffle_less_than_their_terms(spark, monkeypatch):
+    monkeypatch.setattr("termatlas.operators.ordering._BUNCH_FROM_ROWS", 1000, raising=False)
+    with traffic() as seen:
+        facts = seen.run(star.distinct_facts(recurring_terms(spark)))
+    assert sorted(row.score for row in facts) == list(range(60_000))
+    assert seen.shuffled_bytes < 64 * 60_000
