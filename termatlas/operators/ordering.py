@@ -25,7 +25,7 @@ def top_per_group(df: DataFrame, by: Sequence[str], order: Order, limit: int) ->
     return df.withColumn("position", position).where(F.col("position") <= limit)
 
 
-def first_per_group(df: DataFrame, by: Sequence[str], order: Order) -> DataFrame:
+def first_per_group(df: DataFrame, by: Sequence[Column | str], order: Order) -> DataFrame:
     """The first row of each group, trimmed before the shuffle as in `top_per_group`."""
     nth = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
     return df.withColumn("_nth", nth).where(F.col("_nth") == 1).drop("_nth")

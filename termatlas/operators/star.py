@@ -96,10 +96,17 @@ def rejected_rows(versions: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def distinct_facts(observations: DataFrame) -> DataFrame:
-    """Each fact once, ordered by week. Rows that differ only in a date's spelling are one fact."""
+    """Each fact once, ordered by week. Rows that differ only in a date's spelling are one fact.
+
+    A task holds its bounded share once: the sort that orders it also brings repeats together.
+    """
     facts = cleaning.coerce_dates(observations).select(*FACTS.names)
-    dealt = in_ranges(facts, *_FACT_ORDER, recurring=["term"])
-    return dealt.distinct().sortWithinPartitions(*_FACT_ORDER)
+    # Adding zero turns -0.0 into 0.0, after which equal scores have equal text. As a number, the
+    # score would make Spark shuffle once more.
+    facts = facts.withColumn("score", F.col("score") + F.lit(0))
+    key = [*_FACT_ORDER, F.col("score").cast("string")]
+    dealt = in_ranges(facts, *key, recurring=["term"])
+    return first_per_group(dealt, key, ["score"]).sortWithinPartitions(*_FACT_ORDER)
 
 
 def assign_trend_ids(facts: DataFrame, start: int = 1) -> DataFrame:

@@ -355,3 +355,18 @@ def test_many_facts_shuffle_less_than_their_terms(spark, monkeypatch):
         facts = seen.run(star.distinct_facts(recurring_terms(spark)))
     assert sorted(row.score for row in facts) == list(range(60_000))
     assert seen.shuffled_bytes < 64 * 60_000
+
+
+def test_facts_that_differ_only_in_score_are_shared_out_too(spark, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 100)
+    facts = star.distinct_facts(frame(spark, [observation(score=n / 7) for n in range(2000)]))
+    with traffic() as seen:
+        assert len(seen.run(facts)) == seen.shuffled() == 2000
+    assert max(rows_by_task(facts)) < 200
+
+
+def test_equal_scores_are_one_fact_however_they_are_written(spark):
+    scores = [-0.0, 0.0, None, float("nan"), float("inf"), 0.3, 0.1 + 0.2] * 2
+    facts = star.distinct_facts(frame(spark, [observation(score=score) for score in scores]))
+    found = sorted(str(row.score) for row in facts.collect())
+    assert found == ["0.0", "0.3", "0.30000000000000004", "None", "inf", "nan"]
