@@ -44,15 +44,19 @@ class AppendTable:
     # The partitions of each committed batch, once this object has written one.
     _known: dict[int, list[int]] = field(default_factory=dict, init=False, repr=False)
 
-    def append(self, batch: int, rows: DataFrame) -> None:
-        """Add `rows`, unless this batch has been added before."""
+    def append(self, batch: int, rows: DataFrame, arranged: bool = False) -> None:
+        """Add `rows`, unless this batch has been added before.
+
+        Rows are gathered by partition, unless they come `arranged` with few partitions to a task.
+        """
         if batch in self.batches():
             return
         rows, folder = rows.select(*self.schema.names), self.folder(batch)
         if self.partition is None:
             rows = rows.withColumn("part", F.lit(0))
         else:
-            rows = rows.withColumn("part", self.partition).hint("rebalance", "part")
+            rows = rows.withColumn("part", self.partition)
+            rows = rows if arranged else rows.hint("rebalance", "part")
         files.replacing(rows, folder).partitionBy("part").parquet(folder)
         files.touch(self.spark, f"{folder}/{_MARKER}")
         self._known.update(self._list(folder.rpartition("/")[2] if self._known else "batch=*"))

@@ -73,7 +73,9 @@ class DistinctFacts(StreamJob):
         self.table = AppendTable(spark, f"{location}/facts", FACTS, month_number(F.col("week")))
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        self.table.append(batch, unseen_facts(self.table, rows))
+        # With no stored facts to be joined to, the facts stay in their bounded ranges of weeks.
+        is_first = not self.table.batches()
+        self.table.append(batch, unseen_facts(self.table, rows), arranged=is_first)
 
     def result(self) -> DataFrame:
         return self.table.read()

@@ -16,6 +16,7 @@ from termatlas.plans import incremental, load, reconcile
 from termatlas.schemas import LONG, REGION_ALIASES, STOP_WORDS, TERM_GROUPS, TEXT, columns
 from termatlas.sources import extracts
 from termatlas.sources.warehouse import Warehouse
+from termatlas.streaming.ingest import DistinctFacts
 from tests import brute_force
 from tests.support import assert_same_rows, frame, observation, records
 from tests.traffic import traffic
@@ -370,3 +371,11 @@ def test_equal_scores_are_one_fact_however_they_are_written(spark):
     facts = star.distinct_facts(frame(spark, [observation(score=score) for score in scores]))
     found = sorted(str(row.score) for row in facts.collect())
     assert found == ["0.0", "0.3", "0.30000000000000004", "None", "inf", "nan"]
+
+
+def test_a_backlog_of_one_month_is_written_in_bounded_shares(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 100)
+    job = DistinctFacts(spark, str(tmp_path))
+    job.take_batch(observations(spark), 0)
+    sizes = [row["count"] for row in job.result().groupBy("_metadata.file_path").count().collect()]
+    assert sum(sizes) == 3000 and max(sizes) < 200
