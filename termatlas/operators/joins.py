@@ -92,6 +92,9 @@ def common_first_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) ->
         return look_up(bunched(rows, *on), lookup)
     counts = rows.select(*on).sample(_KEY_SAMPLE, seed=0).groupBy(*on).count()
     common = materialize(counts.orderBy(F.desc("count")).limit(room).select(*on))
+    if not _fits_broadcast(common):
+        # With keys this long, telling common rows from rare ones would itself shuffle them all.
+        return look_up(bunched(rows, *on), lookup)
     its_part = materialize(look_up(lookup, common, how="left_semi"))
     usual, rare = (look_up(rows, common, how=how) for how in ("left_semi", "left_anti"))
     return look_up(usual, its_part).union(look_up(bunched(rare, *on), lookup))
